@@ -28,10 +28,15 @@ def active_vacancies(tables: StoreTables) -> DataFrame:
     return all_vacancies(tables).where(F.col("is_active") & F.col("vacancy_id").isNotNull())
 
 
+def is_comparable(currency_code: Column, salary_period: Column) -> Column:
+    """Whether pay is stated in RUB per month. Gross and net are pooled, and nothing is converted."""
+    return (currency_code == "RUB") & (salary_period == "month")
+
+
 def comparable_salaries(tables: StoreTables) -> DataFrame:
-    """Midpoints in RUB per month, as `salary_mid` and as whole `cents`. Nothing is converted."""
+    """The comparable midpoints, as `salary_mid` and as whole `cents`."""
     return (
-        tables.salary_info.where((F.col("currency_code") == "RUB") & (F.col("salary_period") == "month"))
+        tables.salary_info.where(is_comparable(F.col("currency_code"), F.col("salary_period")))
         .where(F.col("salary_from").isNotNull() | F.col("salary_to").isNotNull())
         .select("vacancy_id", midpoint().alias("salary_mid"))
         .withColumn("cents", (F.col("salary_mid") * 100).cast("bigint"))
@@ -53,11 +58,6 @@ def with_links(vacancies: DataFrame, tables: StoreTables) -> DataFrame:
     return vacancies.join(tables.vacancy_skills.select("vacancy_id", "skill_id", "is_required"), "vacancy_id")
 
 
-def skill_sets(links: DataFrame) -> DataFrame:
-    """The sorted `skill_ids` of each linked vacancy. No set is larger than the skills dimension."""
-    return links.groupBy("vacancy_id").agg(F.sort_array(F.collect_set("skill_id")).alias("skill_ids"))
-
-
 def with_role_names(frame: DataFrame, tables: StoreTables) -> DataFrame:
     """Add `role_code` and `role_name` by `role_id`."""
     return frame.join(tables.job_roles.select(F.col("id").alias("role_id"), "role_code", "role_name"), "role_id")

@@ -17,10 +17,10 @@ from vacancylake.functions.columns import all_of, any_of
 WantedRanks = Callable[[Column], list[tuple[Column, Column]]]
 
 
-def histogram_of(frame: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+def histogram_of(frame: DataFrame, keys: Sequence[str], value: Column, weight: Column | None = None) -> DataFrame:
     """How often each value occurs in each group, as (keys, `value`, `weight`). Null keys form no group."""
     keyed = frame.where(all_of(F.col(key).isNotNull() for key in keys))
-    return keyed.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight"))
+    return keyed.groupBy(*keys, value.alias("value")).agg((F.count("*") if weight is None else F.sum(weight)).alias("weight"))
 
 
 def with_band(histogram: DataFrame, width: int) -> DataFrame:

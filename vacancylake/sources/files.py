@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vacancylake.sources.filesystem import FileSystemPath, literal_path
 from vacancylake.sources.formats import as_batches, delivered_records
 from vacancylake.sources.scratch import materialize
+from vacancylake.sources.tables import small_table
 
 
 def read_files(
@@ -24,9 +25,8 @@ def read_files(
     whole = sorted(ids.keys() - set(by_line))
 
     def listing(chosen: list[str]) -> DataFrame:
-        rows = spark.createDataFrame([(ids[file], file) for file in chosen], "file_id bigint, file_name string")
-        # Written, so that Spark knows its size and sends it to the files instead of shuffling them.
-        return materialize(rows, "listing").withColumns({"source_name": F.lit(source_name), "collected_at": collected_at})
+        rows = small_table(spark, [(ids[file], file) for file in chosen], "file_id bigint, file_name string")
+        return rows.withColumns({"source_name": F.lit(source_name), "collected_at": collected_at})
 
     records = delivered_records(_whole_files(spark, whole, listing(whole)))
     return records.unionByName(_line_records(spark, by_line, listing(by_line))) if by_line else records

@@ -20,7 +20,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write `frame` to a new work folder and read it back. The folder stays for lazy readers."""
-    return _write_and_read(frame, work_folder(frame.sparkSession, label))
+    return _write_and_read(frame.sparkSession, frame, work_folder(frame.sparkSession, label))
 
 
 class Scratch:
@@ -32,7 +32,7 @@ class Scratch:
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Compute `frame` now and return the written result."""
-        return _write_and_read(frame, f"{self._folder}/{uuid.uuid4().hex}")
+        return _write_and_read(self._spark, frame, f"{self._folder}/{uuid.uuid4().hex}")
 
     def __enter__(self) -> Self:
         return self
@@ -41,9 +41,9 @@ class Scratch:
         FileSystemPath(self._spark, self._folder).remove()
 
 
-def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,9 +1,12 @@
 """Parquet tables read under their declared schemas."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vacancylake.schemas import SCHEMAS
 
@@ -23,6 +26,13 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "source_records"))
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A few local rows as a table. Sent through Arrow, it needs no Python worker and has a known size."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores ahead of costly work on its text.
 
