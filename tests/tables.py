@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vacancylake.schemas import SCHEMAS
+from vacancylake.schemas import SCHEMAS, STORE_SCHEMAS
 
 
 def at(text):
@@ -146,3 +146,24 @@ def _close(first, second):
     if first is None or second is None:
         return first is second
     return math.isclose(first, second, rel_tol=1e-11, abs_tol=1e-11)
+
+
+def assert_sound(tables):
+    """The six tables have their declared columns, unique keys and resolved foreign keys."""
+    rows = {name: rows_of(tables[name]) for name in STORE_SCHEMAS}
+    for name, schema in STORE_SCHEMAS.items():
+        assert tables[name].schema.simpleString() == StructType.fromDDL(schema).simpleString()
+        assert all(row["created_at"] for row in rows[name])
+
+    def values(table, *columns):
+        return [tuple(row[column] for column in columns) for row in rows[table]]
+
+    keys = [("job_roles", "role_code"), ("skills", "skill_slug"), ("vacancies", "source_name", "source_vacancy_id")]
+    keys += [(name, "id") for name in ("job_roles", "skills", "vacancies", "raw_source_metadata")]
+    keys += [("salary_info", "vacancy_id"), ("raw_source_metadata", "vacancy_id"), ("vacancy_skills", "vacancy_id", "skill_id")]
+    for key in keys:
+        assert len({value for value in values(*key) if None not in value}) == len(rows[key[0]]), key
+    targets = {("vacancies", "role_id"): "job_roles", ("vacancy_skills", "skill_id"): "skills"}
+    targets |= {(name, "vacancy_id"): "vacancies" for name in ("salary_info", "vacancy_skills", "raw_source_metadata")}
+    for column, target in targets.items():
+        assert set(values(*column)) <= set(values(target, "id")), column

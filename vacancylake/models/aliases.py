@@ -5,8 +5,10 @@ missing from the list, yet the description mentions that skill about as often as
 mention any listed skill. A merely related term is listed beside the skill instead. Each pair of
 term and skill is scored by how much likelier its vacancies are under the first story than by
 chance. Spelling sets the prior odds, so a typo needs little context and a translation needs more.
+Typos may well stand beside the right spelling, so for them that rate is learned from the data.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,11 +23,10 @@ from vacancylake.records.attributes import listed_text, mentioned_text
 from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import spread
 
-# The chance that a list names one skill twice, under two spellings.
+# The chance that a list names one skill twice, under two proper names.
 _LISTED_TWICE = 0.01
 
-# Prior odds that an unknown term means a given skill, for any term and for one within an edit of it.
-_PRIOR_ODDS = 0.001
+# How much each letter of a spelling adds to the odds that a term within one edit of it is its typo.
 _TYPO_ODDS_PER_LETTER = 3.0
 
 # Short words are one edit away from too many others for that to mean anything.
@@ -57,13 +58,13 @@ def propose_aliases(records: DataFrame, skills: DataFrame, rules: DataFrame, min
         .groupBy("term", "code")
         .agg(F.count_if("is_listed").alias("listed_beside"), F.count_if(~F.col("is_listed")).alias("mentioned_instead"))
     )
-    scored = (
+    pairs = keep(
         context.join(_near_spellings(unknown, known), ["term", "code"], "full")
         .join(unknown, "term")
         .join(_base_counts(sightings), "code", "left")
         .fillna(0)
-        .withColumn("log_odds", _log_odds(listings, sightings))
     )
+    scored = pairs.withColumn("log_odds", _log_odds(**_overall_rates(listings, sightings, known, pairs)))
     # The stories compete: with each other, and with the term meaning no known skill at all.
     rivals = Window.partitionBy("term")
     top = F.greatest(F.max("log_odds").over(rivals), F.lit(0.0))
@@ -149,16 +150,33 @@ def _near_spellings(unknown: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _log_odds(listings: DataFrame, sightings: DataFrame) -> Column:
+def _overall_rates(listings: DataFrame, sightings: DataFrame, known: DataFrame, pairs: DataFrame) -> dict[str, float]:
+    """The four numbers that `_log_odds` needs about the data as a whole."""
+
+    def rate(hits: Column, tries: Column) -> Column:
+        return (F.zeroifnull(hits) + 1) / (F.zeroifnull(tries) + 2)
+
+    typos = pairs.where(F.col("near_spelling").isNotNull())
+    figures = {
+        "vacancies": listings.select(F.count("*")),
+        "skills": known.select(F.count_distinct("code")),
+        "echo_rate": sightings.where("is_listed").select(rate(F.count_if("is_mentioned"), F.count("*"))),
+        "typo_beside_rate": typos.select(rate(F.sum("listed_beside"), F.sum("vacancy_count"))),
+    }
+    rows = run_together(pairs.sparkSession, {name: figure.first for name, figure in figures.items()})
+    return {name: row[0] for name, row in rows.items()}
+
+
+def _log_odds(vacancies: int, skills: int, echo_rate: float, typo_beside_rate: float) -> Column:
     """The logarithm of the odds that a term means a skill rather than nothing known."""
-    vacancies = listings.select(F.count("*") + 2).scalar()
-    listed_rate, mentioned_rate = ((F.col(name) + 0.5) / vacancies for name in ("ever_listed", "ever_only_mentioned"))
-    echo_rate = sightings.where("is_listed").select((F.count_if("is_mentioned") + 1) / (F.count("*") + 2)).scalar()
+    listed_rate, mentioned_rate = ((F.col(name) + 0.5) / (vacancies + 2) for name in ("ever_listed", "ever_only_mentioned"))
+    beside_rate = F.when(F.col("near_spelling").isNull(), _LISTED_TWICE).otherwise(typo_beside_rate)
     silent = F.col("vacancy_count") - F.col("listed_beside") - F.col("mentioned_instead")
-    typo_prior = (F.length("near_spelling") - _FREE_LETTERS) * F.log(F.lit(_TYPO_ODDS_PER_LETTER))
+    typo_prior = (F.length("near_spelling") - _FREE_LETTERS) * math.log(_TYPO_ODDS_PER_LETTER)
+    # Any other term is as likely to mean one of the skills as to mean none.
     return (
-        F.coalesce(typo_prior, F.log(F.lit(_PRIOR_ODDS)))
-        + F.col("listed_beside") * F.log(F.least(F.lit(1.0), _LISTED_TWICE / listed_rate))
-        + F.col("mentioned_instead") * F.log(echo_rate / mentioned_rate)
-        + silent * F.log((1 - echo_rate) / (1 - listed_rate - mentioned_rate))
+        F.coalesce(typo_prior, F.lit(-math.log1p(skills)))
+        + F.col("listed_beside") * F.log(beside_rate / listed_rate)
+        + F.col("mentioned_instead") * F.log((1 - beside_rate) * echo_rate / mentioned_rate)
+        + silent * F.log((1 - beside_rate) * (1 - echo_rate) / (1 - listed_rate - mentioned_rate))
     )

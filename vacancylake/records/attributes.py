@@ -12,8 +12,13 @@ from vacancylake.functions.terms import contains_any, lowered
 from vacancylake.functions.text import comma_pieces
 from vacancylake.functions.times import parse_instant
 from vacancylake.records.fields import cleaned, listed_skills
+from vacancylake.schemas import MONEY
 from vacancylake.taxonomy import BUILT_IN, Taxonomy, Term
 
+_SALARY_TYPE = f"""struct<
+    salary_from {MONEY}, salary_to {MONEY}, salary_mid {MONEY}, overflowed boolean,
+    currency_code string, gross_type string, salary_period string>"""
+
 
 def role_text() -> Column:
     """The lower-cased text that decides the role."""
@@ -123,18 +128,9 @@ def salary(bounds: Column) -> Column:
     currency = _respell("currency_code", vocabulary.CURRENCY_SPELLINGS, vocabulary.DEFAULT_CURRENCY)
     gross_type = _respell("gross_type", vocabulary.GROSS_SPELLINGS, vocabulary.UNKNOWN)
     period = _respell("salary_period", vocabulary.PERIOD_SPELLINGS, vocabulary.DEFAULT_PERIOD)
-    return F.when(
-        low.isNotNull() | high.isNotNull(),
-        F.struct(
-            as_money(low).alias("salary_from"),
-            as_money(high).alias("salary_to"),
-            midpoint(as_money(low), as_money(high)).alias("salary_mid"),
-            (overflows(low) | overflows(high)).alias("overflowed"),
-            currency.alias("currency_code"),
-            gross_type.alias("gross_type"),
-            period.alias("salary_period"),
-        ),
-    )
+    amounts = [as_money(low), as_money(high)]
+    values = F.struct(*amounts, midpoint(*amounts), overflows(low) | overflows(high), currency, gross_type, period)
+    return F.when(low.isNotNull() | high.isNotNull(), values.cast(_SALARY_TYPE))
 
 
 def _first_named(text: Column, terms_by_code: Mapping[str, Iterable[Term]], otherwise: str) -> Column:

@@ -35,7 +35,7 @@ def read_files(
 def _whole_files(spark: SparkSession, files: list[str], listing: DataFrame) -> DataFrame:
     contents = spark.read.format("binaryFile").load([literal_path(file) for file in files])
     texts = contents.select(F.col("path").alias("file_name"), F.try_validate_utf8(F.col("content").cast("string")).alias("text"))
-    return _with_listing(texts, listing)
+    return _with_listing(texts, listing, text=F.lit(""))
 
 
 def _line_records(spark: SparkSession, files: list[str], listing: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def _line_records(spark: SparkSession, files: list[str], listing: DataFrame) ->
     return as_batches(_with_listing(numbered, listing).withColumn("problem", F.lit(None).cast("string")))
 
 
-def _with_listing(contents: DataFrame, listing: DataFrame) -> DataFrame:
-    """Join contents to their files. Spark reads no row from an empty file, so those get one of nulls."""
-    empty = listing.join(contents.select("file_name").distinct(), "file_name", "left_anti")
+def _with_listing(contents: DataFrame, listing: DataFrame, **if_empty: Column) -> DataFrame:
+    """Join contents to their files. Spark reads no row from an empty file, so each of those is given one."""
+    empty = listing.join(contents.select("file_name").distinct(), "file_name", "left_anti").withColumns(if_empty)
     return contents.join(listing, "file_name").unionByName(empty, allowMissingColumns=True)

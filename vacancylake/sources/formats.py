@@ -96,7 +96,9 @@ def as_batches(records: DataFrame) -> DataFrame:
 
 
 def _cells(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1), _unquote)
+    """The unquoted cells of a line; none if it is empty."""
+    led_by_comma = F.when(line != "", F.concat(F.lit(","), line)).otherwise(line)
+    return F.transform(F.regexp_extract_all(led_by_comma, F.lit(f",({_CELL})"), 1), _unquote)
 
 
 def _unquote(cell: Column) -> Column:
