@@ -17,8 +17,8 @@ CORE_ENTRY_SKILLS = Selection(levels=ENTRY_LEVELS, skill_slugs=("python", "sql",
 
 
 def list_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored role, by name."""
-    return slices.roles(StoreTables.in_folder(spark, data_dir))
+    """Every stored role by name, with how many vacancies it has."""
+    return slices.role_sizes(StoreTables.in_folder(spark, data_dir))
 
 
 def top_skills_for_slice(

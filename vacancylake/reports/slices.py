@@ -53,6 +53,15 @@ def roles(tables: StoreTables) -> DataFrame:
     return numbered(tables.job_roles.select("role_code", "role_name"), "role_name", "role_code")
 
 
+def role_sizes(tables: StoreTables) -> DataFrame:
+    """Every stored role by name, with its vacancies and how many of them are open. An unused role shows zeros."""
+    counts = tables.vacancies.groupBy(F.col("role_id").alias("id")).agg(
+        F.count("*").alias("vacancy_count"), F.count_if("is_active").alias("active_count")
+    )
+    sized = tables.job_roles.join(counts, "id", "left").select("role_code", "role_name", *counts.columns[1:])
+    return numbered(sized.fillna(0), "role_name", "role_code")
+
+
 def top_skills(tables: StoreTables, selection: Selection = EVERYTHING, rank_limit: int = 10) -> DataFrame:
     """The first `rank_limit` skills of each selected role and level."""
     if not 1 <= rank_limit <= MAX_RANK_LIMIT:

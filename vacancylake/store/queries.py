@@ -130,13 +130,8 @@ def purge_closed_vacancies(
 ) -> DataFrame:
     """Delete the vacancies closed long ago and report how many rows each table lost."""
     store = working_store(spark, data_dir, store_dir)
-
-    def counts(column: str) -> DataFrame:
-        tables = store.tables()
-        return row_counts({name: tables[name] for name in STORE_SCHEMAS}, "table_name", column)
-
-    before = counts("rows_before")
+    before = store.sizes().withColumnRenamed("row_count", "rows_before")
     purge_closed(store, cutoff)
-    return before.join(counts("rows_after"), "table_name").select(
+    return before.join(store.sizes().withColumnRenamed("row_count", "rows_after"), "table_name").select(
         "table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"), "rows_after"
     )

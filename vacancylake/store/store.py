@@ -2,10 +2,11 @@
 
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vacancylake.marts import MARTS
+from vacancylake.operators.counts import row_counts
 from vacancylake.schemas import STORE_SCHEMAS
 from vacancylake.sources.filesystem import FileSystemPath
 from vacancylake.sources.scratch import work_folder
@@ -47,7 +48,15 @@ class Store(VersionedTables):
 
     def tables(self) -> StoreTables:
         """The tables as last committed. They do not change under a reader."""
-        return StoreTables(self.current().read)
+        snapshot = self.current()
+        if not snapshot.version:
+            raise FileNotFoundError(f"no store has been created in {self.folder}")
+        return StoreTables(snapshot.read)
+
+    def sizes(self) -> DataFrame:
+        """The `row_count` of each of the six tables as last committed."""
+        tables = self.tables()
+        return row_counts({name: tables[name] for name in STORE_SCHEMAS}, "table_name", "row_count")
 
     def expose(self, prefix: str = "") -> Self:
         """Make the six tables and the five marts readable by name in this session's SQL.
