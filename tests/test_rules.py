@@ -14,7 +14,7 @@ from tests import plain
 from tests.tables import at, frame, payload, record, rows_of
 from vacancylake.functions import documents, numbers, terms
 from vacancylake.functions.entities import decode_entities
-from vacancylake.functions.text import clean_text
+from vacancylake.functions.text import clean_texts
 from vacancylake.functions.times import parse_instant
 from vacancylake.records.normalize import normalize
 from vacancylake.sources.formats import csv_records
@@ -40,6 +40,10 @@ def check(spark, function, cases):
     assert dict(zip(cases, apply(spark, function, cases), strict=True)) == cases
 
 
+def clean_text(text):
+    return clean_texts(F.array(text))[0]
+
+
 def normalized(spark, *fields, **options):
     records = [record(number, payload(number, **values)) for number, values in enumerate(fields)]
     return rows_of(normalize(frame(spark, "source_records", records), **options).orderBy("record_id"))
@@ -73,6 +77,27 @@ def test_cleaning_of_generated_markup(spark, texts):
     assert apply(spark, clean_text, texts) == [plain.clean(text) for text in texts]
 
 
+@few_large_examples
+@given(tables_of(*'{}[],:" \\', '"a":', '"b":', "1", "1,", "01", "null", "tru", "NaN", '"x"', "'x'", "\n", "{}", "[]"))
+def test_members_are_read_from_exactly_the_well_formed_objects(spark, texts):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def member(text):
+        try:
+            return json.dumps(json.loads(text, parse_constant=refuse).get("a", "absent"), separators=(",", ":"))
+        except (ValueError, AttributeError):
+            return None
+
+    def read(text):
+        members = documents.parse_members(text, ["a"])
+        return F.when(members.isNotNull(), F.coalesce(F.to_json(members["a"]), F.lit('"absent"')))
+
+    frames = ["%s", '{"a":%s}', '{"b":%s,"a":2}', '{"a":[%s],"b":3}', '{"a":1}%s', '{"a":1,"a":%s,"b":3}']
+    texts = [frame % text[:length] for text in texts for frame in frames for length in (1, 2, 4, None)]
+    assert apply(spark, read, texts) == list(map(member, texts))
+
+
 @few_large_examples
 @given(tables_of(*'ab,,"" \\я\n', "\r\n"))
 def test_generated_csv_files(spark, texts):

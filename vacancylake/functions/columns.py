@@ -45,5 +45,7 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None) -> Colu
 
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:
-    """An array of the labels whose condition holds. A null condition does not hold."""
-    return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))
+    """An array of the non-empty labels whose condition holds. A null condition does not hold."""
+    # `array_compact` is a lambda underneath, and would keep the conditions out of generated code.
+    labels = [F.when(condition, label).otherwise("") for label, condition in conditions.items()]
+    return F.array_remove(F.array(*labels), "")

@@ -1,5 +1,6 @@
 """JSON documents as variants: strict parsing, canonical text and containment."""
 
+from collections.abc import Iterable
 from decimal import Decimal
 from typing import Any
 
@@ -10,6 +11,9 @@ from vacancylake.functions.columns import all_of, first_label, let
 
 _END_MARK = "end of document"
 
+# `from_json` must be told to refuse what is not standard, and to say when it has salvaged a broken text.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
+
 # Enough optional places to write any double without an exponent.
 _PLAIN_NUMBER = "0." + "#" * 340
 
@@ -37,7 +41,23 @@ def parse_document(text: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """`text` as a variant, or null unless it is a JSON object."""
-    return F.when(text.rlike(r"^\s*\{"), parse_document(text))
+    return F.when(text.startswith("{") | text.rlike(r"^\s+\{"), parse_document(text))
+
+
+def parse_members(text: Column, keys: Iterable[str]) -> Column:
+    """A struct with a variant for each of `keys`, or null unless `text` is a JSON object.
+
+    This is as strict as `parse_object`, and much cheaper because other members are only skipped.
+    """
+    members = "".join(f"`{key}` variant, " for key in keys)
+    schema = f"parts array<struct<{members}`{_END_MARK}` variant>>, malformed string"
+    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(f',{{"{_END_MARK}":0}}]}}'))
+
+    def first_part(parsed: Column) -> Column:
+        ends_in_time = F.get(parsed["parts"], 1)[_END_MARK].isNotNull()
+        return F.when(parsed["malformed"].isNull() & ends_in_time, parsed["parts"][0])
+
+    return let(F.from_json(wrapped, schema, _STRICT), first_part)
 
 
 def as_list(value: Column) -> Column:
@@ -52,7 +72,7 @@ def as_map(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A variant as text: strings as they are, numbers in plain decimal form, the rest as JSON."""
-    plain = F.call_function("format_number", value.cast("double"), F.lit(_PLAIN_NUMBER))
+    plain = F.call_function("format_number", F.try_variant_get(value, "$", "double"), F.lit(_PLAIN_NUMBER))
     return F.when(F.schema_of_variant(value) == "DOUBLE", plain).otherwise(value.cast("string"))
 
 

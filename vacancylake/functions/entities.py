@@ -25,18 +25,28 @@ _REMAPPED = {
     if (character := html.unescape(f"&#{number};")) != chr(number)
 }
 
-_NUMERIC = "^&#(?:[0-9]+|[xX][0-9a-fA-F]+);?"
+# Most references in real texts are these. No reference can be made of what they stand for, so
+# replacing them first does not change the result.
+_EVERYDAY = ("lt;", "gt;", "nbsp;")
+
+_NUMERIC = "^#(?:[0-9]+|[xX][0-9a-fA-F]+);?"
 
 
 def decode_entities(text: Column) -> Column:
     """Decode named, decimal and hexadecimal references once, so `&amp;lt;` gives `&lt;`."""
-    pieces = F.split(text, "(?=&)")
-    decoded = F.transform(
-        pieces, lambda piece: F.when(piece.rlike(_NUMERIC), _numeric(piece)).otherwise(_named(piece))
-    )
+    simplified = text
+    for name in _EVERYDAY:
+        simplified = F.replace(simplified, F.lit(f"&{name}"), F.lit(html5[name]))
+    decoded = F.transform(F.split(simplified, "&"), _decode_piece)
     return F.when(text.contains("&"), F.array_join(decoded, "")).otherwise(text)
 
 
+def _decode_piece(piece: Column, position: Column) -> Column:
+    """Every piece but the first follows an ampersand, which is put back unless a reference begins there."""
+    decoded = F.when(piece.rlike(_NUMERIC), _numeric(piece)).otherwise(_named(piece))
+    return F.when(position == 0, piece).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), piece)))
+
+
 def _lookup(table: dict[str, str], key: Column) -> Column:
     constant = F.from_json(F.lit(json.dumps(table, separators=(",", ":"))), "map<string,string>")
     return F.try_element_at(constant, key)
@@ -45,20 +55,20 @@ def _lookup(table: dict[str, str], key: Column) -> Column:
 def _named(piece: Column) -> Column:
     """`piece` with its leading name decoded: a full one, else the longest that needs no semicolon."""
     candidates = F.array(
-        F.regexp_extract(piece, "^&([A-Za-z0-9]+;)", 1),
-        F.regexp_extract(piece, f"^&({'|'.join(_NAMES_WITHOUT_SEMICOLON)})", 1),
+        F.regexp_extract(piece, "^[A-Za-z0-9]+;", 0),
+        F.regexp_extract(piece, f"^(?:{'|'.join(_NAMES_WITHOUT_SEMICOLON)})", 0),
     )
     readings = F.transform(
         F.array_remove(candidates, ""),
-        lambda name: F.concat(_lookup(_NAMED, name), F.substr(piece, F.length(name) + 2)),
+        lambda name: F.concat(_lookup(_NAMED, name), F.substr(piece, F.length(name) + 1)),
     )
-    return F.coalesce(F.get(F.array_compact(readings), 0), piece)
+    return F.get(F.array_compact(readings), 0)
 
 
 def _numeric(piece: Column) -> Column:
     """`piece` with its leading number decoded. Eight significant digits are already out of range."""
-    decimal = F.regexp_extract(piece, "^&#0*([0-9]{1,8})", 1)
-    hexadecimal = F.conv(F.regexp_extract(piece, "^&#[xX]0*([0-9a-fA-F]{1,8})", 1), 16, 10)
+    decimal = F.regexp_extract(piece, "^#0*([0-9]{1,8})", 1)
+    hexadecimal = F.conv(F.regexp_extract(piece, "^#[xX]0*([0-9a-fA-F]{1,8})", 1), 16, 10)
     number = F.coalesce(hexadecimal, decimal).cast("bigint")
     return F.concat(let(number, _character), F.regexp_replace(piece, _NUMERIC, ""))
 

@@ -8,6 +8,7 @@ be compiled per row.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -25,8 +26,16 @@ def lowered(*parts: Column | str) -> Column:
 
 
 def contains_any(text: Column, terms: Iterable[Term]) -> Column:
-    """Whether a lower-cased text holds one of the given terms."""
-    return any_of(_contains(text, *([term] if isinstance(term, str) else term)) for term in terms)
+    """Whether a lower-cased text holds one of the given terms.
+
+    Most texts lack a term's longest word altogether, and a substring test finds that out several
+    times faster than a pattern. Terms with the same longest word share the test.
+    """
+    patterns = defaultdict(list)
+    for term in terms:
+        phrases = [phrase.lower() for phrase in ([term] if isinstance(term, str) else term)]
+        patterns[max(" ".join(phrases).split(" "), key=len)].append(_pattern(*phrases))
+    return any_of(text.contains(word) & text.rlike("|".join(alike)) for word, alike in patterns.items())
 
 
 def searchable(text: Column | str) -> Column:
@@ -47,16 +56,14 @@ def occurs(text: Column, term: Column, later_term: Column) -> Column:
     return text.contains(term) & (later_term.isNull() | (F.position(later_term, text, end) > 0))
 
 
-def _contains(text: Column, phrase: str, later_phrase: str | None = None) -> Column:
-    pattern = _whole_word(phrase)
-    if later_phrase is not None:
-        # The atomic group settles on the first occurrence, which keeps the search linear.
-        pattern = f"(?s)^(?>.*?{pattern}).*?{_whole_word(later_phrase)}"
-    # Most texts lack the phrase altogether, and a substring test finds that out several times faster.
-    return text.contains(phrase.lower()) & text.rlike(pattern)
+def _pattern(phrase: str, later_phrase: str | None = None) -> str:
+    if later_phrase is None:
+        return _whole_word(phrase)
+    # The atomic group settles on the first occurrence, which keeps the search linear.
+    return f"(?s:^(?>.*?{_whole_word(phrase)}).*?{_whole_word(later_phrase)})"
 
 
 def _whole_word(phrase: str) -> str:
     # Leading with the literal lets the engine skip ahead instead of testing every position.
-    literal = re.escape(phrase.lower())
+    literal = re.escape(phrase)
     return f"{literal}(?<![{_WORD_CHARACTERS}]{literal})(?![{_WORD_CHARACTERS}])"

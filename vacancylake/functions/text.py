@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vacancylake.functions.columns import let
 from vacancylake.functions.entities import decode_entities
 
 # A run of tags and white space. The possessive quantifiers keep long runs off the stack.
@@ -13,13 +12,14 @@ _GAP = r"(?:<[^>]++>|[\p{IsWhite_Space}\x1c-\x1f])++"
 _SKIP_PLAIN = "(?=[^A-z])(?! [A-z])"
 
 
-def clean_text(text: Column) -> Column:
-    """Decode character references, turn tags and white space into single spaces, and trim.
+def clean_texts(texts: Column) -> Column:
+    """Clean each text of an array: decode character references, turn tags and white space into single spaces, trim.
 
-    Empty results are null. Decoding comes first, so escaped markup is removed as well.
+    Empty results are null. Decoding comes first, so escaped markup is removed as well. Taking an
+    array lets one copy of this large expression serve all fields of a record.
     """
-    squeezed = F.trim(F.regexp_replace(decode_entities(text), _SKIP_PLAIN + _GAP, " "))
-    return let(squeezed, lambda result: F.when(result != "", result))
+    squeezed = F.transform(texts, lambda text: F.trim(F.regexp_replace(decode_entities(text), _SKIP_PLAIN + _GAP, " ")))
+    return F.transform(squeezed, lambda text: F.when(text != "", text))
 
 
 def words(text: Column) -> Column:

@@ -19,7 +19,7 @@ from vacancylake.insights.dictionary import latest_listings
 from vacancylake.operators.groups import pick_first, pick_last
 from vacancylake.operators.ids import fill_ids
 from vacancylake.operators.rule_matching import match_rules
-from vacancylake.records.attributes import listed_text, mentioned_text
+from vacancylake.records.attributes import SEARCH_TEXTS
 from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import spread
 
@@ -36,7 +36,7 @@ _FREE_LETTERS = 2
 def propose_aliases(records: DataFrame, skills: DataFrame, rules: DataFrame, min_confidence: float = 0.9) -> DataFrame:
     """New rules in the shape of `taxonomy_rules`, each with its evidence and its `confidence`."""
     keep = partial(materialize, label="aliases")
-    texts = [listed_text().alias("listed"), mentioned_text().alias("mentioned")]
+    texts = [SEARCH_TEXTS[f"{place}_text"]().alias(place) for place in ("listed", "mentioned")]
     inputs = run_together(
         records.sparkSession,
         {

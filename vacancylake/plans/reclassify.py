@@ -9,7 +9,7 @@ from vacancylake.concurrency import run_together
 from vacancylake.functions.times import instant_or_now
 from vacancylake.operators.groups import pick_first
 from vacancylake.operators.rule_matching import match_rules
-from vacancylake.records import attributes
+from vacancylake.records.attributes import SEARCH_TEXTS, skill_link
 from vacancylake.records.fields import with_fields
 from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.tables import StoreTables, spread
@@ -21,6 +21,10 @@ from vacancylake.vocabulary import UNKNOWN
 
 _FALLBACK = BUILT_IN.fallback_role
 
+# The kind of rule that each text of a record is searched with, and the fields that the texts are made of.
+_RULE_KINDS = {"role_text": "role", "level_text": "seniority", "listed_text": "skill", "mentioned_text": "skill"}
+_SEARCHED_FIELDS = ["title", "role_hint", "seniority_level", "skills", "description_text"]
+
 
 def classify_payloads(raw_rows: DataFrame, rules: DataFrame) -> DataFrame:
     """The `role_code`, `seniority_level` and `skill_list` of each raw row's vacancy under `rules`.
@@ -28,21 +32,15 @@ def classify_payloads(raw_rows: DataFrame, rules: DataFrame) -> DataFrame:
     The matching role and level rules with the lowest `rule_id` win, and every skill rule counts.
     """
 
-    def text(purpose: str, kind: str, value: Column) -> Column:
-        return F.struct(F.lit(purpose).alias("purpose"), F.lit(kind).alias("kind"), value.alias("text"))
-
     def only(purpose: str, value: str) -> Column:
-        return F.when(F.col("purpose") == purpose, F.col(value))
+        return F.when(F.col("purpose") == f"{purpose}_text", F.col(value))
 
-    names = ["title", "role_hint", "seniority_level", "skills", "description_text"]
-    searched = F.array(
-        text("role", "role", attributes.role_text()),
-        text("level", "seniority", attributes.level_text()),
-        text("listed", "skill", attributes.listed_text()),
-        text("mentioned", "skill", attributes.mentioned_text()),
-    )
+    searched = [
+        F.struct(F.lit(name).alias("purpose"), F.lit(kind).alias("kind"), SEARCH_TEXTS[name]().alias("text"))
+        for name, kind in _RULE_KINDS.items()
+    ]
     payloads = spread(raw_rows.select("vacancy_id", "source_payload"))
-    texts = with_fields(payloads, names, "source_payload").select("vacancy_id", F.inline(searched))
+    texts = with_fields(payloads, _SEARCHED_FIELDS, "source_payload").select("vacancy_id", F.inline(F.array(searched)))
     found = (
         match_rules(texts, ["vacancy_id", "purpose"], rules)
         .groupBy("vacancy_id")
@@ -56,7 +54,7 @@ def classify_payloads(raw_rows: DataFrame, rules: DataFrame) -> DataFrame:
         "vacancy_id",
         F.coalesce("role", F.lit(_FALLBACK.code)).alias("role_code"),
         F.coalesce("level", F.lit(UNKNOWN)).alias("seniority_level"),
-        F.transform(slugs, lambda slug: attributes.skill_link(slug, F.array_contains("listed", slug))).alias("skill_list"),
+        F.transform(slugs, lambda slug: skill_link(slug, F.array_contains("listed", slug))).alias("skill_list"),
     )
 
 

@@ -1,67 +1,67 @@
-"""The attributes of a vacancy, each as an expression over the `fields` column of its record."""
+"""The attributes of a vacancy, each as an expression over the fields of its record.
+
+Those that search a text read it from a column, so that it is assembled once however many terms
+are looked for: see `with_search_texts`.
+"""
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake import vocabulary
-from vacancylake.functions.columns import any_of, first_label, let
+from vacancylake.functions.columns import any_of, first_label
 from vacancylake.functions.numbers import as_money, midpoint, overflows, parse_amount
 from vacancylake.functions.terms import contains_any, lowered
 from vacancylake.functions.text import comma_pieces
 from vacancylake.functions.times import parse_instant
 from vacancylake.records.fields import cleaned, listed_skills
 from vacancylake.schemas import MONEY
-from vacancylake.taxonomy import BUILT_IN, Taxonomy, Term
+from vacancylake.taxonomy import BUILT_IN, Concept, Taxonomy, Term
 
 _SALARY_TYPE = f"""struct<
     salary_from {MONEY}, salary_to {MONEY}, salary_mid {MONEY}, overflowed boolean,
     currency_code string, gross_type string, salary_period string>"""
+_LINKS_TYPE = "array<struct<skill_slug string, is_required boolean, match_source string>>"
 
+# The lower-cased texts that decide the role and the level, and in which a skill counts as required
+# or as optional. The listed items are joined, so a phrase may span two of them.
+SEARCH_TEXTS = {
+    "role_text": lambda: lowered(cleaned("title"), cleaned("role_hint")),
+    "level_text": lambda: lowered(cleaned("title"), cleaned("seniority_level")),
+    "listed_text": lambda: lowered(listed_skills()),
+    "mentioned_text": lambda: lowered(cleaned("title"), cleaned("description_text")),
+}
 
-def role_text() -> Column:
-    """The lower-cased text that decides the role."""
-    return lowered(cleaned("title"), cleaned("role_hint"))
-
-
-def level_text() -> Column:
-    """The lower-cased text that decides the seniority level."""
-    return lowered(cleaned("title"), cleaned("seniority_level"))
-
-
-def listed_text() -> Column:
-    """The lower-cased text in which a skill counts as required. A phrase may span two items."""
-    return lowered(listed_skills())
 
-
-def mentioned_text() -> Column:
-    """The lower-cased text in which a skill counts as optional."""
-    return lowered(cleaned("title"), cleaned("description_text"))
+def with_search_texts(records: DataFrame, names: Iterable[str] = SEARCH_TEXTS) -> DataFrame:
+    """Add the named `SEARCH_TEXTS` to records that have their fields."""
+    return records.withColumns({name: SEARCH_TEXTS[name]() for name in names})
 
 
 def role_code(taxonomy: Taxonomy = BUILT_IN) -> Column:
-    """The first role of the taxonomy that the title and the role hint name."""
-    return _first_named(role_text(), {role.code: role.terms for role in taxonomy.roles}, taxonomy.fallback_role.code)
+    """The first role of the taxonomy that `role_text` names."""
+    return _first_named("role_text", {role.code: role.terms for role in taxonomy.roles}, taxonomy.fallback_role.code)
 
 
 def seniority_level(taxonomy: Taxonomy = BUILT_IN) -> Column:
-    """The first level of the taxonomy that the title and the level field name: by default the lowest."""
-    return _first_named(level_text(), taxonomy.levels, vocabulary.UNKNOWN)
+    """The first level of the taxonomy that `level_text` names: by default the lowest."""
+    return _first_named("level_text", taxonomy.levels, vocabulary.UNKNOWN)
 
 
 def skill_list(taxonomy: Taxonomy = BUILT_IN) -> Column:
-    """The skills found, by slug, as structs of `skill_slug`, `is_required` and `match_source`."""
-
-    def find(text: Column) -> Column:
-        hits = [F.when(contains_any(text, skill.terms), skill.code) for skill in taxonomy.skills]
-        return F.array_compact(F.array(*hits).cast("array<string>"))
+    """The skills in `listed_text` and `mentioned_text`, by slug, each as a `skill_link`."""
 
-    def combine(found: Column) -> Column:
-        slugs = F.sort_array(F.array_union(found[0], found[1]))
-        return F.transform(slugs, lambda slug: skill_link(slug, F.array_contains(found[0], slug)))
+    def link_if_found(skill: Concept) -> Column:
+        required, optional = (F.array(skill_link(F.lit(skill.code), F.lit(listed))) for listed in (True, False))
+        return (
+            F.when(contains_any(F.col("listed_text"), skill.terms), required)
+            .when(contains_any(F.col("mentioned_text"), skill.terms), optional)
+            .otherwise(F.array())
+        )
 
-    return let(F.transform(F.array(listed_text(), mentioned_text()), find), combine)
+    by_slug = sorted(taxonomy.skills, key=lambda skill: skill.code)
+    return F.concat(F.array().cast(_LINKS_TYPE), *map(link_if_found, by_slug))
 
 
 def skill_link(slug: Column, is_listed: Column) -> Column:
@@ -87,14 +87,13 @@ def employment_type() -> Column:
 
 
 def work_format() -> Column:
-    """The format that the format field, title and description hint at, none having priority."""
-    return let(
-        lowered(cleaned("work_format"), cleaned("title"), cleaned("description_text")),
-        lambda text: first_label(
-            {name: any_of(map(text.contains, hints)) for name, hints in vocabulary.WORK_FORMAT_HINTS.items()},
-            vocabulary.UNKNOWN,
-        ),
-    )
+    """The format that the format field and `mentioned_text` hint at, neither having priority."""
+    texts = [F.lower(cleaned("work_format")), F.col("mentioned_text")]
+    hinted = {
+        name: any_of(text.contains(hint) for text in texts for hint in hints)
+        for name, hints in vocabulary.WORK_FORMAT_HINTS.items()
+    }
+    return first_label(hinted, vocabulary.UNKNOWN)
 
 
 def city() -> Column:
@@ -104,9 +103,8 @@ def city() -> Column:
 
 def country() -> Column:
     """The country field, else the last piece of a location that has several, else the default."""
-    last_piece = let(
-        comma_pieces(cleaned("location")), lambda pieces: F.when(F.size(pieces) > 1, F.element_at(pieces, -1))
-    )
+    pieces = comma_pieces(cleaned("location"))
+    last_piece = F.when(F.size(pieces) > 1, F.try_element_at(pieces, F.lit(-1)))
     return F.coalesce(cleaned("country"), last_piece, F.lit(vocabulary.DEFAULT_COUNTRY))
 
 
@@ -133,11 +131,8 @@ def salary(bounds: Column) -> Column:
     return F.when(low.isNotNull() | high.isNotNull(), values.cast(_SALARY_TYPE))
 
 
-def _first_named(text: Column, terms_by_code: Mapping[str, Iterable[Term]], otherwise: str) -> Column:
-    return let(
-        text,
-        lambda bound: first_label({code: contains_any(bound, terms) for code, terms in terms_by_code.items()}, otherwise),
-    )
+def _first_named(text: str, terms_by_code: Mapping[str, Iterable[Term]], otherwise: str) -> Column:
+    return first_label({code: contains_any(F.col(text), terms) for code, terms in terms_by_code.items()}, otherwise)
 
 
 def _respell(field: str, spellings: Mapping[str, Iterable[str]], otherwise: str) -> Column:

@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.functions.columns import computed_once, let
-from vacancylake.functions.documents import allow_repeated_keys, as_list, as_text, parse_object
-from vacancylake.functions.text import clean_text
+from vacancylake.functions.columns import computed_once
+from vacancylake.functions.documents import allow_repeated_keys, as_list, as_text, parse_members
+from vacancylake.functions.text import clean_texts
 from vacancylake.vocabulary import FIELD_KEYS
 
 # Separators between the skills of a list that was sent as one text.
@@ -15,36 +15,33 @@ _SKILL_SEPARATORS = r"[;\n|,]+"
 
 
 def with_fields(records: DataFrame, names: Iterable[str] = FIELD_KEYS, payload: str = "payload") -> DataFrame:
-    """Add the column `fields`, to be read with `cleaned`, `verbatim` and `json_value`.
+    """Add the fields in `names`, to be read with `cleaned`, `verbatim` and `json_value`, and `is_readable`.
 
     A field is the value of the first of its keys that is not null and does not clean to nothing;
-    `0`, `false` and `[]` are values. `fields` itself is null if the payload is no JSON object.
-    Each payload is parsed once, and only the fields in `names` are cleaned.
+    `0`, `false` and `[]` are values. A payload is readable if it is a JSON object. Each payload is
+    parsed once, and the keys of other fields are skipped.
     """
-    names = list(dict.fromkeys(names))
     allow_repeated_keys(records.sparkSession)
-    layout = ", ".join(f"`{key}` variant" for name in names for key in FIELD_KEYS[name])
-    members = F.try_variant_get(parse_object(F.col(payload)), "$", f"struct<{layout}>")
-
-    def choose(member: Column) -> Column:
-        # One lambda serves all fields, so the plan holds the cleaning expression only once.
-        offers = F.array(*(F.array(*(member[key] for key in FIELD_KEYS[name])) for name in names))
-        return F.when(member.isNotNull(), let(F.transform(offers, _first_present), by_name))
-
-    def by_name(chosen: Column) -> Column:
-        return F.struct(*(chosen[position].alias(name) for position, name in enumerate(names)))
-
-    return records.withColumn("fields", computed_once(let(members, choose)))
+    names = list(dict.fromkeys(names))
+    keys = [key for name in names for key in FIELD_KEYS[name]]
+    values = F.expr(f"array({', '.join(f'members.{key}' for key in keys)})")
+    choices = [column for name in names for column in _choice(name, keys)]
+    return (
+        records.withColumn("members", parse_members(F.col(payload), keys))
+        .withColumn("texts", computed_once(clean_texts(F.transform(values, as_text))))
+        .selectExpr("*", "members IS NOT NULL AS is_readable", *choices)
+        .drop("members", "texts")
+    )
 
 
 def cleaned(name: str) -> Column:
     """A field as cleaned text; null if it is missing."""
-    return F.col(f"fields.{name}.cleaned")
+    return F.col(f"cleaned_{name}")
 
 
 def json_value(name: str) -> Column:
     """A field as the variant that the source sent."""
-    return F.col(f"fields.{name}.value")
+    return F.col(f"sent_{name}")
 
 
 def verbatim(name: str) -> Column:
@@ -63,12 +60,11 @@ def listed_skills() -> Column:
         F.split(verbatim("skills"), _SKILL_SEPARATORS),
         F.array(),
     )
-    return F.array_compact(F.transform(items, clean_text))
+    return F.array_compact(clean_texts(items))
 
 
-def _first_present(offers: Column) -> Column:
-    readings = F.transform(
-        F.array_compact(offers),
-        lambda value: F.struct(value.alias("value"), let(as_text(value), clean_text).alias("cleaned")),
-    )
-    return F.get(F.filter(readings, lambda reading: reading["cleaned"].isNotNull()), 0)
+def _choice(name: str, keys: list[str]) -> tuple[str, str]:
+    """SQL for the two columns of a field, given that `texts` holds the cleaned values in the order of `keys`."""
+    texts = {key: f"texts[{keys.index(key)}]" for key in FIELD_KEYS[name]}
+    cases = " ".join(f"WHEN {text} IS NOT NULL THEN members.{key}" for key, text in texts.items())
+    return f"coalesce({', '.join(texts.values())}) AS cleaned_{name}", f"CASE {cases} END AS sent_{name}"

@@ -19,23 +19,23 @@ def normalize(records: DataFrame, taxonomy: Taxonomy = BUILT_IN) -> DataFrame:
     columns. No row is dropped: `is_valid` and `is_loadable` give the verdict, and `message` and
     `broken_rules` the reasons.
     """
-    return (
-        check(records, FIELD_KEYS)
-        .withColumns(
-            {
-                **{name: cleaned(name) for name in TEXT_FIELDS},
-                "role_code": attributes.role_code(taxonomy),
-                "seniority_level": attributes.seniority_level(taxonomy),
-                "employment_type": attributes.employment_type(),
-                "work_format": attributes.work_format(),
-                "city": attributes.city(),
-                "country": attributes.country(),
-                "salary": attributes.salary(F.col("bounds")),
-                "skill_list": attributes.skill_list(taxonomy),
-                "message": rejection_message(),
-            }
-        )
-        .drop("fields", "bounds", "missing_fields")
+    return attributes.with_search_texts(check(records, FIELD_KEYS)).select(
+        *records.columns,
+        "source_vacancy_id",
+        *(cleaned(name).alias(name) for name in TEXT_FIELDS),
+        attributes.role_code(taxonomy).alias("role_code"),
+        attributes.seniority_level(taxonomy).alias("seniority_level"),
+        attributes.employment_type().alias("employment_type"),
+        attributes.work_format().alias("work_format"),
+        attributes.city().alias("city"),
+        attributes.country().alias("country"),
+        "published_at",
+        attributes.salary(F.col("bounds")).alias("salary"),
+        attributes.skill_list(taxonomy).alias("skill_list"),
+        "is_valid",
+        "is_loadable",
+        rejection_message().alias("message"),
+        "broken_rules",
     )
 
 

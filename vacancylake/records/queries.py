@@ -34,16 +34,19 @@ def split_skill_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_role_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role and seniority level of every record by the built-in rules."""
-    return with_fields(read_feed(spark, data_dir), ["title", "role_hint", "seniority_level"]).select(
+    records = with_fields(read_feed(spark, data_dir), ["title", "role_hint", "seniority_level"])
+    return attributes.with_search_texts(records, ["role_text", "level_text"]).select(
         "record_id", attributes.role_code().alias("role_code"), attributes.seniority_level().alias("seniority_level")
     )
 
 
 def map_work_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employment type and work format of every record."""
-    names = ["employment_type", "work_format", "title", "description_text"]
-    return with_fields(read_feed(spark, data_dir), names).select(
-        "record_id", attributes.employment_type().alias("employment_type"), attributes.work_format().alias("work_format")
+    records = with_fields(read_feed(spark, data_dir), ["employment_type", "work_format", "title", "description_text"])
+    return attributes.with_search_texts(records, ["mentioned_text"]).select(
+        "record_id",
+        attributes.employment_type().alias("employment_type"),
+        attributes.work_format().alias("work_format"),
     )
 
 
@@ -79,7 +82,8 @@ def normalize_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_record_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built-in skills of every record, telling listed ones from merely mentioned ones."""
     records = with_fields(read_feed(spark, data_dir), ["skills", "title", "description_text"])
-    return records.select("record_id", F.inline(attributes.skill_list()))
+    searchable = attributes.with_search_texts(records, ["listed_text", "mentioned_text"])
+    return searchable.select("record_id", F.inline(attributes.skill_list()))
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def watch_feed_health(records: DataFrame, tables: VersionedTables, every: str |
         .agg(
             F.count("*").alias("total_records"),
             F.count_if(~F.col("is_valid")).alias("invalid_records"),
-            F.count_if(F.col("fields").isNull()).alias("unreadable_records"),
+            F.count_if(~F.col("is_readable")).alias("unreadable_records"),
             F.count_if(is_refused()).alias("refused_records"),
         )
         .withColumn("window", F.col("window.start"))
