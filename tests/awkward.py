@@ -138,7 +138,14 @@ def tables():
         "job_roles": ROLES,
         "skills": SKILLS,
         "taxonomy_rules": [
-            {"rule_id": number, "kind": kind, "code": code, "display_name": code.upper(), "term": term, "later_term": later}
+            {
+                "rule_id": number,
+                "kind": kind,
+                "code": code,
+                "display_name": code.upper(),
+                "term": term,
+                "later_term": later,
+            }
             for number, (kind, code, term, later) in enumerate(RULES, start=1)
         ],
         "source_files": [
@@ -177,7 +184,9 @@ def _store(rng):
     for number in rng.sample(ids, 110):
         low, high = sorted(rng.choices(amounts, k=2))
         terms = rng.choice([{}] * 6 + [{"currency_code": "USD"}, {"salary_period": "year"}])
-        salaries.append(salary(number, *rng.choice([(low, high), (low, None), (None, low)]), salary_comment="kept", **terms))
+        salaries.append(
+            salary(number, *rng.choice([(low, high), (low, None), (None, low)]), salary_comment="kept", **terms)
+        )
     chances = {1: 0.85, 2: 0.6, 3: 0.5, 4: 0.3, 5: 0.2, 6: 0.2, 7: 0.1, 8: 0.02}
     links = [
         link(number, skill_id, rng.random() < 0.7)
@@ -207,7 +216,11 @@ def _feed(rng):
         ("manual", "2026-07-01", ODD_PAYLOADS),
         ("manual", "2026-07-02", [*REFUSED_PAYLOADS, payload(2, title="ML Engineer", skills="git")]),
         ("MANUAL", "2026-07-03", [payload("unknown-source"), "{}"]),
-        ("hh_ru", "2026-07-03T23:59:59", [payload(1), '{"company":"Example Works","title":"Data \\u0041nalyst","id":1}']),
+        (
+            "hh_ru",
+            "2026-07-03T23:59:59",
+            [payload(1), '{"company":"Example Works","title":"Data \\u0041nalyst","id":1}'],
+        ),
     ]
     # A third of these are of one vacancy, and the batches tie in time or come late.
     for day in ["2026-08-10", "2026-08-20", "2026-08-20", "2026-07-20", "2026-09-01", "2026-08-25"]:
@@ -235,12 +248,22 @@ def _staged():
     variations = [
         {"source_vacancy_id": "new", "title": "First", "skill_list": [item("sql", False), item("sql"), item("rust")]},
         {"source_vacancy_id": "new", "title": "Second", "salary": pay(None, 2), "skill_list": [item("sql")]},
-        {"source_vacancy_id": "new", "salary": pay(1, 2.01), "lineage": lineage, "skill_list": [item("go", False), item("go")]},
+        {
+            "source_vacancy_id": "new",
+            "salary": pay(1, 2.01),
+            "lineage": lineage,
+            "skill_list": [item("go", False), item("go")],
+        },
         {"source_vacancy_id": "new", "title": None},
         {"source_vacancy_id": "bare", "role_code": "geo_analyst", "role_name": "Geo Analyst", "skill_list": []},
         {"source_vacancy_id": "tab", "country": "\t"},
         *(
-            {"source_vacancy_id": str(number), "salary": pay(5, 5), "lineage": lineage, "skill_list": [item("python", False)]}
+            {
+                "source_vacancy_id": str(number),
+                "salary": pay(5, 5),
+                "lineage": lineage,
+                "skill_list": [item("python", False)],
+            }
             for number in range(1, 12)
         ),
         {"source_name": "Manual", "role_code": "analyst\n", "role_group": "ML", "country": "  "},

@@ -32,7 +32,8 @@ def midpoint(salary):
 
 
 def comparable(salary):
-    return midpoint(salary) if salary and (salary["currency_code"], salary["salary_period"]) == ("RUB", "month") else None
+    terms = salary and (salary["currency_code"], salary["salary_period"])
+    return midpoint(salary) if terms == ("RUB", "month") else None
 
 
 def month_of(row):
@@ -109,10 +110,12 @@ def describe(record):
     text = {name: clean(value) for name, value in values.items()}
 
     def coded(name, spellings, otherwise):
-        return {form: code for code, forms in spellings.items() for form in forms}.get((text[name] or "").lower(), otherwise)
+        codes = {form: code for code, forms in spellings.items() for form in forms}
+        return codes.get((text[name] or "").lower(), otherwise)
 
     listed = values["skills"]
-    items = list(filter(None, map(clean, listed if isinstance(listed, list) else re.split("[;,|\n]", text_of(listed) or ""))))
+    pieces = listed if isinstance(listed, list) else re.split("[;,|\n]", text_of(listed) or "")
+    items = list(filter(None, map(clean, pieces)))
     links = dict.fromkeys(skills_in(text["title"], text["description_text"]), (False, "regex"))
     links |= dict.fromkeys(skills_in(*items), (True, "manual"))
 
@@ -190,7 +193,8 @@ def sha256(text):
 
 def flat_salary(row):
     """The salary columns of a record or a vacancy, all null without one."""
-    return dict.fromkeys([*SALARY_COLUMNS, "salary_comment"]) | (row["salary"] or {}) | {"salary_mid": midpoint(row["salary"])}
+    nothing = dict.fromkeys([*SALARY_COLUMNS, "salary_comment"])
+    return nothing | (row["salary"] or {}) | {"salary_mid": midpoint(row["salary"])}
 
 
 def stored_vacancies(data_dir):
@@ -198,7 +202,8 @@ def stored_vacancies(data_dir):
     codes = {row["id"]: row["role_code"] for row in read_rows(data_dir, "job_roles")}
     slugs = {row["id"]: row["skill_slug"] for row in read_rows(data_dir, "skills")}
     salaries, links, raws = (
-        grouped(read_rows(data_dir, name), "vacancy_id") for name in ("salary_info", "vacancy_skills", "raw_source_metadata")
+        grouped(read_rows(data_dir, name), "vacancy_id")
+        for name in ("salary_info", "vacancy_skills", "raw_source_metadata")
     )
     return {
         (row["source_name"], row["source_vacancy_id"]): row
@@ -206,7 +211,10 @@ def stored_vacancies(data_dir):
             "role_code": codes[row["role_id"]],
             "salary": salaries.get(row["id"], [None])[0],
             "raw": raws.get(row["id"], [None])[0],
-            "links": {slugs[link["skill_id"]]: (link["is_required"], link["match_source"]) for link in links.get(row["id"], [])},
+            "links": {
+                slugs[link["skill_id"]]: (link["is_required"], link["match_source"])
+                for link in links.get(row["id"], [])
+            },
             "record_id": None,
         }
         for row in read_rows(data_dir, "vacancies")
@@ -294,6 +302,8 @@ def deliveries(data_dir):
             "unreadable": objects is None,
         }
         file["problem"] = next((problem for problem, applies in problems.items() if applies), None)
-        stamp = {"record_id": None, "batch_id": file["file_id"]} | {key: file[key] for key in ("source_name", "collected_at")}
-        file["records"] = [] if file["problem"] else [describe(stamp | {"payload": json.dumps(item)}) for item in objects]
+        stamp = {"record_id": None, "batch_id": file["file_id"]}
+        stamp |= {key: file[key] for key in ("source_name", "collected_at")}
+        taken = [] if file["problem"] else objects
+        file["records"] = [describe(stamp | {"payload": json.dumps(item)}) for item in taken]
     return files

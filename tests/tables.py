@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vacancylake.schemas import SCHEMAS, STORE_SCHEMAS
+from vacancylake.sources.tables import StoreTables
 
 
 def at(text):
@@ -30,7 +31,8 @@ def role(id, code, name=None, group="data"):
 
 
 def skill(id, slug, name=None, **values):
-    return {"id": id, "skill_slug": slug, "skill_name": name or slug, "is_active": True, "created_at": LONG_AGO} | values
+    names = {"skill_slug": slug, "skill_name": name or slug}
+    return {"id": id, "is_active": True, "created_at": LONG_AGO} | names | values
 
 
 def posting(**values):
@@ -90,6 +92,11 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def store_tables(spark, **tables):
+    """Store tables held in memory; those that are not given are empty."""
+    return StoreTables(lambda name: frame(spark, name, tables.get(name, [])))
+
+
 def write_folder(folder, **tables):
     """Write a data folder; the tables that are not given are empty."""
     for name in SCHEMAS:
@@ -128,7 +135,8 @@ def assert_same_rows(actual, expected, ignore=()):
         return exact_part(row), [row[name] or 0 for name in floats]
 
     seen, wanted = Counter(map(exact_part, found)), Counter(map(exact_part, expected))
-    assert not (seen - wanted or wanted - seen), f"unexpected {list(seen - wanted)[:3]}, missing {list(wanted - seen)[:3]}"
+    unexpected, missing = list(seen - wanted), list(wanted - seen)
+    assert not (unexpected or missing), f"unexpected {unexpected[:3]}, missing {missing[:3]}"
     for ours, theirs in zip(sorted(found, key=order), sorted(expected, key=order), strict=True):
         for name in floats:
             assert _close(ours[name], theirs[name]), f"{name}: {ours} against {theirs[name]}"
@@ -160,7 +168,11 @@ def assert_sound(tables):
 
     keys = [("job_roles", "role_code"), ("skills", "skill_slug"), ("vacancies", "source_name", "source_vacancy_id")]
     keys += [(name, "id") for name in ("job_roles", "skills", "vacancies", "raw_source_metadata")]
-    keys += [("salary_info", "vacancy_id"), ("raw_source_metadata", "vacancy_id"), ("vacancy_skills", "vacancy_id", "skill_id")]
+    keys += [
+        ("salary_info", "vacancy_id"),
+        ("raw_source_metadata", "vacancy_id"),
+        ("vacancy_skills", "vacancy_id", "skill_id"),
+    ]
     for key in keys:
         assert len({value for value in values(*key) if None not in value}) == len(rows[key[0]]), key
     targets = {("vacancies", "role_id"): "job_roles", ("vacancy_skills", "skill_id"): "skills"}

@@ -40,7 +40,10 @@ def test_json_files(spark, data_dir):
 
     result = queries.scan_json_files(spark, data_dir)
     assert_same_rows(result, expected.values(), ignore=["payload"])
-    assert all(plain.parsed(row["payload"]) == expected[row["file_id"], row["record_no"]]["document"] for row in rows_of(result))
+    assert all(
+        plain.parsed(row["payload"]) == expected[row["file_id"], row["record_no"]]["document"]
+        for row in rows_of(result)
+    )
 
 
 def test_csv_files(spark, data_dir):
@@ -79,7 +82,7 @@ def test_every_container_gives_the_same_vacancy(spark, tmp_path):
         {
             "array (1).json": f"[{payload('a', **fields)}]",
             "envelope 100%.JSON": f'{{"items": [{payload("b", **fields)}]}}',
-            "table.csv": "id,title,company,skills,salary_from\nc,Junior Data Scientist,Example Works,SQL; pandas,90 000",
+            "table.csv": f"id,company,{','.join(fields)}\nc,Example Works,{','.join(fields.values())}",
             "a+b lines.jsonl": f"\n{payload('d', **fields)}\n",
             "empty.json": "",
             "empty.csv": "",
@@ -106,7 +109,7 @@ def test_dry_run_reports_messages_and_touches_nothing(spark, tmp_path):
     paths = write_files(tmp_path, {"jobs.json": f'[{payload("a")}, {{"id": "b", "company": "C"}}, {{"company": "C"}}]'})
     report = ingest_files(Store(spark, str(tmp_path / "store")), paths, dry_run=True)
     (file,) = rows_of(report.files)
-    assert [file[name] for name in ("total_records", "valid_records", "invalid_records", "loaded_records")] == [3, 1, 2, 0]
+    assert [file[f"{kind}_records"] for kind in ("total", "valid", "invalid", "loaded")] == [3, 1, 2, 0]
     assert sorted(row["message"] for row in rows_of(report.set_aside)) == [
         "b: Missing required field: title",
         "row_3: Missing required field: source_vacancy_id, Missing required field: title",
@@ -136,9 +139,19 @@ def test_an_export_loads_again(spark, sample_dir, tmp_path):
     original = StoreTables.in_folder(spark, sample_dir)
     store = Store(spark, str(tmp_path))
     (folder,) = export_records(original, store).files["vacancy_records"].paths
-    report = ingest_files(store, [f"{folder}/source_name=hh_ru"], "hh_ru", json_lines=True, collected_at=at("2027-01-01"))
+    report = ingest_files(
+        store, [f"{folder}/source_name=hh_ru"], "hh_ru", json_lines=True, collected_at=at("2027-01-01")
+    )
     assert report.set_aside.isEmpty()
 
-    columns = [*VACANCY_KEY, "country", "vacancy_url", "published_at", "employment_type", "salary.salary_mid", "salary.gross_type"]
+    columns = [
+        *VACANCY_KEY,
+        "country",
+        "vacancy_url",
+        "published_at",
+        "employment_type",
+        "salary.salary_mid",
+        "salary.gross_type",
+    ]
     exported = nested_vacancies(original).where("source_name = 'hh_ru'")
     assert_same_rows(nested_vacancies(store.tables()).select(*columns), exported.select(*columns))

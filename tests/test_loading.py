@@ -55,14 +55,19 @@ def test_loading_again_changes_only_the_times_of_change(spark, awkward_dir, tmp_
     # A salary is created anew only where a record without pay deleted it on the way.
     histories = plain.grouped((row for row in plain.of_sound_batches(plain.feed(awkward_dir)) if row["valid"]), "key")
     keys = {row["id"]: (row["source_name"], row["source_vacancy_id"]) for row in rows_of(second.read("vacancies"))}
-    recreated = {keys[row["vacancy_id"]] for row in rows_of(second.read("salary_info")) if row["created_at"] == at("2026-10-02")}
-    assert recreated == {key for key, rows in histories.items() if rows[-1]["salary"] and not all(row["salary"] for row in rows)}
+    recreated = {
+        keys[row["vacancy_id"]] for row in rows_of(second.read("salary_info")) if row["created_at"] == at("2026-10-02")
+    }
+    assert recreated == {
+        key for key, rows in histories.items() if rows[-1]["salary"] and not all(row["salary"] for row in rows)
+    }
 
 
 def test_a_failed_load_leaves_the_store_as_it_was(spark, tmp_path):
     store = Store(spark, str(tmp_path)).create()
     load.load(store, frame(spark, "source_records", [record(1, payload("kept"))]))
-    failing = frame(spark, "source_records", [record(2, payload("lost"))]).withColumn("payload", F.raise_error("gone").cast("string"))
+    records = frame(spark, "source_records", [record(2, payload("lost"))])
+    failing = records.withColumn("payload", F.raise_error("gone").cast("string"))
     with pytest.raises(Exception, match="gone"):
         load.load(store, failing)
     assert [row["source_vacancy_id"] for row in rows_of(store.tables().vacancies)] == ["kept"]
@@ -74,7 +79,11 @@ def test_dry_run_counts_and_writes_nothing(spark, data_dir):
         valid, loadable = (sum(row[verdict] for row in rows) for verdict in ("valid", "loadable"))
         counts = {"total_records": len(rows), "valid_records": valid, "invalid_records": len(rows) - valid}
         counts |= {"refused_records": valid - loadable, "loaded_records": 0, "would_load": valid * (valid == loadable)}
-        expected.append(rows[0] | counts | {"source_known": rows[0]["source_name"] in ("hh_ru", "habr_career", "superjob", "manual")})
+        expected.append(
+            rows[0]
+            | counts
+            | {"source_known": rows[0]["source_name"] in ("hh_ru", "habr_career", "superjob", "manual")}
+        )
     shared = spark.conf.get("spark.checkpoint.dir")
     folders = set(os.listdir(shared))
     assert_same_rows(queries.dry_run_load_summary(spark, data_dir), expected)
@@ -107,7 +116,9 @@ def test_a_restart_ends_as_one_uninterrupted_load(spark, data_dir):
             "raw_count": sum(bool(row["raw"]) for row in rows),
         }
         for stage, applied in stages.items()
-        for source, rows in plain.grouped(plain.loaded(plain.stored_vacancies(data_dir), applied).values(), "source_name").items()
+        for source, rows in plain.grouped(
+            plain.loaded(plain.stored_vacancies(data_dir), applied).values(), "source_name"
+        ).items()
     )
     assert_same_rows(queries.resume_interrupted_load(spark, data_dir), expected)
 
@@ -125,7 +136,9 @@ def test_a_restart_skips_committed_batches_and_a_late_one_replaces_nothing(spark
 def test_vacancies_keep_their_ids_and_creation_times(spark, data_dir, tmp_path):
     before, after = before_and_after(data_dir)
     result = queries.upsert_vacancies(spark, data_dir, str(tmp_path))
-    assert_same_rows(result, (row | {"outcome": outcome(row, key in before)} for key, row in after.items()), ignore=["id"])
+    assert_same_rows(
+        result, (row | {"outcome": outcome(row, key in before)} for key, row in after.items()), ignore=["id"]
+    )
 
     ids = {(row["source_name"], row["source_vacancy_id"]): row["id"] for row in rows_of(result)}
     assert len(set(ids.values()) - {None}) == len(ids)
@@ -147,7 +160,12 @@ def test_a_deletion_on_the_way_loses_the_salary_comment(spark, data_dir):
 
 def test_links_of_reloaded_vacancies_are_replaced(spark, data_dir):
     expected = (
-        row | {"skill_slug": slug, "is_required": is_required, "match_source": source, "reloaded": row["record_id"] is not None}
+        row | {
+            "skill_slug": slug,
+            "is_required": is_required,
+            "match_source": source,
+            "reloaded": row["record_id"] is not None,
+        }
         for row in before_and_after(data_dir)[1].values()
         for slug, (is_required, source) in row["links"].items()
     )
@@ -170,10 +188,17 @@ def test_only_the_newest_payload_is_kept(spark, data_dir):
 
 
 def test_seen_codes_take_their_built_in_names(spark, data_dir):
-    stored = {("role", row["role_code"]): (row["id"], row["role_name"], row["role_group"]) for row in read_rows(data_dir, "job_roles")}
-    stored |= {("skill", row["skill_slug"]): (row["id"], row["skill_name"], row["skill_category"]) for row in read_rows(data_dir, "skills")}
+    stored = {
+        ("role", row["role_code"]): (row["id"], row["role_name"], row["role_group"])
+        for row in read_rows(data_dir, "job_roles")
+    }
+    stored |= {
+        ("skill", row["skill_slug"]): (row["id"], row["skill_name"], row["skill_category"])
+        for row in read_rows(data_dir, "skills")
+    }
     loadable = [row for row in plain.feed(data_dir) if row["loadable"]]
-    seen = {("role", row["role_code"]) for row in loadable} | {("skill", slug) for row in loadable for slug in row["links"]}
+    seen = {("role", row["role_code"]) for row in loadable}
+    seen |= {("skill", slug) for row in loadable for slug in row["links"]}
     concepts = {concept.code: concept for concept in (*BUILT_IN.roles, BUILT_IN.fallback_role, *BUILT_IN.skills)}
 
     rows = {(row["kind"], row["code"]): row for row in rows_of(queries.upsert_dimensions(spark, data_dir))}
@@ -217,5 +242,7 @@ def test_reclassifying_with_a_table_of_rules(spark, data_dir, tmp_path):
 
     tables = Store(spark, str(tmp_path)).tables()
     assert_sound(tables)
-    others = tables.vacancies.join(tables.raw_source_metadata.select(F.col("vacancy_id").alias("id")), "id", "left_anti")
+    others = tables.vacancies.join(
+        tables.raw_source_metadata.select(F.col("vacancy_id").alias("id")), "id", "left_anti"
+    )
     assert_same_rows(others, (row for row in stored if not row["raw"]))

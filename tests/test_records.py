@@ -11,14 +11,17 @@ from vacancylake.records import queries
 
 
 @pytest.mark.parametrize(
-    "query", [queries.clean_text_fields, queries.classify_role_and_level, queries.map_work_terms, queries.derive_city_country]
+    "query",
+    [queries.clean_text_fields, queries.classify_role_and_level, queries.map_work_terms, queries.derive_city_country],
 )
 def test_attributes_of_every_record(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), plain.feed(data_dir))
 
 
 def test_fields_are_conformed_but_not_cleaned(spark, data_dir):
-    expected = (row | {name: plain.text_of(value) for name, value in row["values"].items()} for row in plain.feed(data_dir))
+    expected = (
+        row | {name: plain.text_of(value) for name, value in row["values"].items()} for row in plain.feed(data_dir)
+    )
     assert_same_rows(queries.conform_aliased_fields(spark, data_dir), expected)
 
 
@@ -89,7 +92,8 @@ def test_equal_payloads_share_a_checksum(spark, data_dir):
         return dict(pairs)
 
     for row in rows_of(result):
-        assert json.loads(row["canonical_payload"], object_pairs_hook=sorted_members) == objects[row["record_id"]]["document"]
+        document = json.loads(row["canonical_payload"], object_pairs_hook=sorted_members)
+        assert document == objects[row["record_id"]]["document"]
         assert "\\u04" not in row["canonical_payload"]
         assert row["checksum"] == plain.sha256(row["canonical_payload"])
 
@@ -100,7 +104,8 @@ def valid_by_key(data_dir):
 
 def test_latest_record_wins(spark, data_dir):
     expected = (
-        rows[-1] | {"record_count": len(rows), "first_collected_at": rows[0]["collected_at"]} for rows in valid_by_key(data_dir)
+        rows[-1] | {"record_count": len(rows), "first_collected_at": rows[0]["collected_at"]}
+        for rows in valid_by_key(data_dir)
     )
     assert_same_rows(queries.latest_record_per_vacancy(spark, data_dir), expected)
 

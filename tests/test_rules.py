@@ -65,7 +65,8 @@ def test_cleaning(spark):
 
 
 def test_every_character_name_and_every_special_number(spark):
-    numbers_to_try = [*range(0x200), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F600, 0x10FFFF, 0x110000, 10**30]
+    numbers_to_try = [*range(0x200), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFE]
+    numbers_to_try += [0x1F600, 0x10FFFF, 0x110000, 10**30]
     texts = [f"a&{name}b" for name in html5]
     texts += [f"&#{number};&#x{number:x}z&#000000000{number}" for number in numbers_to_try]
     assert apply(spark, decode_entities, texts) == [html.unescape(text) for text in texts]
@@ -108,7 +109,16 @@ def test_generated_csv_files(spark, texts):
 @few_large_examples
 @given(tables_of(*"cC++. _я1", "net", "c++", ".net"))
 def test_whole_words_in_generated_texts(spark, texts):
-    rules = [("c", None), ("C++", None), (".net", None), ("+", None), ("c net", None), ("c++", ".NET"), ("c", "c"), ("+", "+")]
+    rules = [
+        ("c", None),
+        ("C++", None),
+        (".net", None),
+        ("+", None),
+        ("c net", None),
+        ("c++", ".NET"),
+        ("c", "c"),
+        ("+", "+"),
+    ]
 
     def both_ways(text):
         as_constants = [terms.contains_any(F.lower(text), [(term, later) if later else term]) for term, later in rules]
@@ -133,7 +143,14 @@ def test_instants(spark):
 
 
 def test_amounts(spark):
-    readable = {"120 000,50": "120000.50", "120,000": "120", "1e5": "100000", "-.005": "-0.01", "+5.": "5", "0e999": "0"}
+    readable = {
+        "120 000,50": "120000.50",
+        "120,000": "120",
+        "1e5": "100000",
+        "-.005": "-0.01",
+        "+5.": "5",
+        "0e999": "0",
+    }
     readable["1e-999999999"] = "0"
     junk = ["1,200.50", "100k", "1_000", "NaN", "Infinity", "1d", ".", "9999999999.995", "1e999999999"]
     cases = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(junk)
@@ -145,8 +162,9 @@ def test_midpoints_and_shares_round_half_away_from_zero(spark):
     table = small_table(spark, bounds, "salary_from decimal(12,2), salary_to decimal(12,2)")
     assert [row[0] for row in table.select(numbers.midpoint()).collect()] == [Decimal("100.02"), 90, 0, None]
 
-    table = small_table(spark, [(1, 32), (-1, 32), (57, 800), (3, 10), (3, 0), (10**15, 3 * 10**15)], "n bigint, d bigint")
-    assert [row[0] for row in table.select(numbers.share("n", "d")).collect()] == [0.0313, -0.0313, 0.0713, 0.3, None, 0.3333]
+    fractions = [(1, 32), (-1, 32), (57, 800), (3, 10), (3, 0), (10**15, 3 * 10**15)]
+    shares = small_table(spark, fractions, "part bigint, whole bigint").select(numbers.share("part", "whole"))
+    assert [row[0] for row in shares.collect()] == [0.0313, -0.0313, 0.0713, 0.3, None, 0.3333]
 
 
 @pytest.mark.parametrize(
@@ -185,9 +203,20 @@ def test_midpoints_and_shares_round_half_away_from_zero(spark):
         ),
         (
             "employment_type",
-            [({"employment": "Full Time"}, "full_time"), ({"employment": "fulltime"}, "unknown"), ({"employment": "intern"}, "internship")],
+            [
+                ({"employment": "Full Time"}, "full_time"),
+                ({"employment": "fulltime"}, "unknown"),
+                ({"employment": "intern"}, "internship"),
+            ],
+        ),
+        (
+            "city",
+            [
+                ({"location": "Austin, TX, USA"}, "Austin"),
+                ({"location": ", ,"}, None),
+                ({"location": "A", "city": "B"}, "B"),
+            ],
         ),
-        ("city", [({"location": "Austin, TX, USA"}, "Austin"), ({"location": ", ,"}, None), ({"location": "A", "city": "B"}, "B")]),
         ("country", [({"location": "Austin, TX, USA"}, "USA"), ({"location": "Berlin"}, "Russia")]),
     ],
 )
@@ -208,13 +237,20 @@ def test_listed_skills_are_required_and_mentioned_ones_optional(spark):
         [],
         [("postgresql", True)],
         [("machine_learning", True)],
-        [("a_b_testing", False), ("bi", False), ("postgresql", True), ("python", True), ("scikit-learn", False), ("sql", False)],
+        [
+            ("a_b_testing", False),
+            ("bi", False),
+            ("postgresql", True),
+            ("python", True),
+            ("scikit-learn", False),
+            ("sql", False),
+        ],
     ]
 
 
 def test_unknown_currency_and_period_count_as_roubles_per_month(spark):
     (row,) = normalized(spark, {"salary_to": "15", "currency": "gbp", "salary_period": "hourly"})
-    assert (row["salary"]["salary_mid"], row["salary"]["currency_code"], row["salary"]["salary_period"]) == (15, "RUB", "month")
+    assert [row["salary"][name] for name in ("salary_mid", "currency_code", "salary_period")] == [15, "RUB", "month"]
 
 
 def test_a_callers_taxonomy_replaces_the_built_in_one(spark):
@@ -224,7 +260,9 @@ def test_a_callers_taxonomy_replaces_the_built_in_one(spark):
         levels={"senior": ("Старший",)},
         skills=(Concept("dotnet", ".NET", "programming", (".NET",)),),
     )
-    first, second = normalized(spark, {"title": "старший c# web developer", "skills": ".net, sql"}, {"body": "asp.net"}, taxonomy=taxonomy)
+    first, second = normalized(
+        spark, {"title": "старший c# web developer", "skills": ".net, sql"}, {"body": "asp.net"}, taxonomy=taxonomy
+    )
     assert (first["role_code"], first["seniority_level"], len(first["skill_list"])) == ("developer", "senior", 1)
     assert (second["role_code"], second["seniority_level"], second["skill_list"]) == ("other", "unknown", [])
 
@@ -233,5 +271,7 @@ def test_json_containment(spark):
     pattern = {"a": [{"b": 1.5}, "x", []], "c.d": None, "e": {}, "f": 100}
     whole = {"a": ["x", [1], 3, {"b": 1.50, "z": 0}], "c.d": None, "e": {"k": 1}, "f": 1e2}
     spoilt = [{"a": ["x", []]}, {"a": [{"b": "1.5"}, "x", []]}, {"a": "x"}, {"c.d": "null"}, {"e": []}, {"f": "100"}]
-    cases = {json.dumps(whole): True, "[]": False, "{": False} | {json.dumps(whole | change): False for change in spoilt}
+    cases = {json.dumps(whole): True, "[]": False, "{": False} | {
+        json.dumps(whole | change): False for change in spoilt
+    }
     check(spark, lambda text: documents.json_contains(documents.parse_object(text), pattern), cases)

@@ -25,7 +25,9 @@ def test_the_store_ends_with_each_vacancys_latest_record(spark, data_dir):
 
 
 def test_each_dropped_file_is_taken_in_once(spark, data_dir):
-    days = plain.grouped(plain.deliveries(data_dir), lambda file: (file["source_name"], file["collected_at"].astimezone(UTC).date()))
+    days = plain.grouped(
+        plain.deliveries(data_dir), lambda file: (file["source_name"], file["collected_at"].astimezone(UTC).date())
+    )
     expected = []
     for (source, day), files in days.items():
         records = [row for file in files for row in file["records"]]
@@ -41,8 +43,9 @@ def test_corrections_are_taken_back_from_the_trend(spark, data_dir):
 
 
 def test_every_record_counts_in_seven_windows(spark, data_dir):
+    midnight = {"hour": 0, "minute": 0, "second": 0, "microsecond": 0}
     placed = (
-        row | {"window_start": row["collected_at"].replace(hour=0, minute=0, second=0, microsecond=0) - timedelta(days=back)}
+        row | {"window_start": row["collected_at"].replace(**midnight) - timedelta(days=back)}
         for row in plain.feed(data_dir)
         for back in range(7)
     )
@@ -60,7 +63,10 @@ def test_every_record_counts_in_seven_windows(spark, data_dir):
 
 def test_resends_are_dropped_across_restarts(spark, data_dir):
     expected = (
-        rows[0] | {"passed_records": len(set(map(plain.content_of, rows))), "distinct_titles": len({row["title"] for row in rows})}
+        rows[0] | {
+            "passed_records": len(set(map(plain.content_of, rows))),
+            "distinct_titles": len({row["title"] for row in rows}),
+        }
         for rows in plain.grouped((row for row in plain.feed(data_dir) if row["valid"]), "key").values()
     )
     assert_same_rows(queries.stream_drop_resends(spark, data_dir), expected)
@@ -76,7 +82,9 @@ def test_pay_changes_ignore_stale_and_silent_records(spark, data_dir):
         newest[key] = row["collected_at"]
         if mid is not None:
             if last_pay.get(key, mid) != mid:
-                events.append(row | {"previous_mid": last_pay[key], "salary_mid": mid, "mid_change": mid - last_pay[key]})
+                events.append(
+                    row | {"previous_mid": last_pay[key], "salary_mid": mid, "mid_change": mid - last_pay[key]}
+                )
             last_pay[key] = mid
     assert events
     assert_same_rows(queries.stream_salary_changes(spark, data_dir), events)

@@ -23,41 +23,28 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: Column) -> Column:
-    """`text` as a variant, or null unless it is exactly one well-formed JSON value.
-
-    Spark stops reading after the first value and ignores whatever follows. Parsing the text as
-    the first element of a list shows whether it ends where it should.
-    """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(
-        pair,
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(parsed, "$[0]", "variant"),
-        ),
-    )
-
-
 def parse_object(text: Column) -> Column:
     """`text` as a variant, or null unless it is a JSON object."""
-    return F.when(text.startswith("{") | text.rlike(r"^\s+\{"), parse_document(text))
+    return F.when(opens_with(text, "{"), _parse(text, "variant", f'"{_END_MARK}"'))
 
 
-def parse_members(text: Column, keys: Iterable[str]) -> Column:
-    """A struct with a variant for each of `keys`, or null unless `text` is a JSON object.
+def parse_members(text: Column, keys: Iterable[str], data_type: str = "variant") -> Column:
+    """A struct of the members `keys`, or null unless `text` is a JSON object in which they fit `data_type`.
 
-    This is as strict as `parse_object`, and much cheaper because other members are only skipped.
+    This is much cheaper than `parse_object`, because other members are only skipped.
     """
-    members = "".join(f"`{key}` variant, " for key in keys)
-    schema = f"parts array<struct<{members}`{_END_MARK}` variant>>, malformed string"
-    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(f',{{"{_END_MARK}":0}}]}}'))
+    members = "".join(f"`{key}` {data_type}, " for key in keys)
+    return _parse(text, f"struct<{members}`{_END_MARK}` variant>", f'{{"{_END_MARK}":0}}')
+
+
+def parse_elements(text: Column) -> Column:
+    """The elements of a JSON array, or null for any other text. Only single elements must fit in a variant."""
+    return _parse(text, "array<variant>", f'["{_END_MARK}"]')
 
-    def first_part(parsed: Column) -> Column:
-        ends_in_time = F.get(parsed["parts"], 1)[_END_MARK].isNotNull()
-        return F.when(parsed["malformed"].isNull() & ends_in_time, parsed["parts"][0])
 
-    return let(F.from_json(wrapped, schema, _STRICT), first_part)
+def opens_with(text: Column, bracket: str) -> Column:
+    """Whether `bracket` is the first character of `text` after any white space that JSON allows."""
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
 
 
 def as_list(value: Column) -> Column:
@@ -116,6 +103,21 @@ def json_contains(value: Column, pattern: Any) -> Column:
     return F.coalesce(_equals_scalar(value, pattern), F.lit(False))
 
 
+def _parse(text: Column, data_type: str, end_mark: str) -> Column:
+    """`text` as a `data_type`, or null unless it is exactly one well-formed JSON value of that type.
+
+    Spark stops reading after the first value and ignores whatever follows. So the text is put in a
+    list ahead of `end_mark`, a value of the same type, which shows whether it ends where it should.
+    """
+
+    def first_part(parsed: Column) -> Column:
+        ends_in_time = F.to_json(F.get(parsed["parts"], 1), {"ignoreNullFields": "true"}) == end_mark
+        return F.when(parsed["malformed"].isNull() & ends_in_time, parsed["parts"][0])
+
+    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(f",{end_mark}]}}"))
+    return let(F.from_json(wrapped, f"parts array<{data_type}>, malformed string", _STRICT), first_part)
+
+
 def _some_item_contains(items: Column, pattern: Any) -> Column:
     return F.exists(items, lambda item: json_contains(item, pattern))
 

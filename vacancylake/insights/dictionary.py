@@ -17,7 +17,7 @@ from vacancylake.records.validation import validate
 from vacancylake.schemas import LOAD_ORDER, VACANCY_KEY
 from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import StoreTables, spread
-from vacancylake.taxonomy import BUILT_IN, Taxonomy
+from vacancylake.taxonomy import BUILT_IN, Concept, Taxonomy
 
 
 def tag_texts(tables: StoreTables, rules: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def tag_texts(tables: StoreTables, rules: DataFrame) -> DataFrame:
     hits = match_rules(texts, ["vacancy_id"], rules).select(
         "vacancy_id", F.col("code").alias("skill_code"), "rule_id", rule_matches(F.col("title")).alias("in_title")
     )
-    links = with_skill_names(tables.vacancy_skills, tables).select("vacancy_id", F.col("skill_slug").alias("skill_code"))
+    links = with_skill_names(tables.vacancy_skills, tables).selectExpr("vacancy_id", "skill_slug AS skill_code")
     # A link enters as a row without a rule, so one shuffle both merges the hits and finds their links.
     return (
         hits.unionByName(links, allowMissingColumns=True)
@@ -48,10 +48,11 @@ def tag_texts(tables: StoreTables, rules: DataFrame) -> DataFrame:
 def latest_listings(records: DataFrame, *columns: Column, also: tuple[str, ...] = ()) -> DataFrame:
     """For each vacancy's latest valid record, its `employer`, its distinct lower-cased `terms` and any `columns`."""
     terms = F.array_distinct(F.transform(listed_skills(), lambda item: F.lower(item)))
+    employer = F.lower(cleaned("company_name"))
     listings = (
         validate(records, ["skills", *also])
         .where("is_valid")
-        .select(*VACANCY_KEY, *LOAD_ORDER, F.lower(cleaned("company_name")).alias("employer"), terms.alias("terms"), *columns)
+        .select(*VACANCY_KEY, *LOAD_ORDER, employer.alias("employer"), terms.alias("terms"), *columns)
     )
     return pick_last(listings, VACANCY_KEY, LOAD_ORDER)
 
@@ -72,7 +73,7 @@ def unmatched_terms(records: DataFrame, taxonomy: Taxonomy = BUILT_IN) -> DataFr
 
 def fuzzy_roles(vacancies: DataFrame, taxonomy: Taxonomy = BUILT_IN, max_edits: int = 2) -> DataFrame:
     """For each distinct title, the role whose phrase is fewest edits away from a run of its words."""
-    phrases = [(term, role.code) for role in taxonomy.roles for term in _phrases(role.name, role.terms)]
+    phrases = [(term, role.code) for role in taxonomy.roles for term in _phrases(role)]
     # Every word beyond a phrase's own costs an edit for its space, so longer runs cannot match.
     longest_run = max(len(phrase.split()) for phrase, _ in phrases) + max_edits
 
@@ -82,8 +83,8 @@ def fuzzy_roles(vacancies: DataFrame, taxonomy: Taxonomy = BUILT_IN, max_edits:
 
     def attempt(precedence: int, phrase: str, code: str) -> Column:
         distances = F.transform("runs", lambda run: F.levenshtein(run, F.lit(phrase), max_edits))
-        nearest = F.array_min(F.array_remove(distances, -1))
-        return F.struct(nearest.alias("edit_distance"), F.lit(precedence).alias("precedence"), F.lit(code).alias("role_code"))
+        nearest = F.array_min(F.array_remove(distances, -1)).alias("edit_distance")
+        return F.struct(nearest, F.lit(precedence).alias("precedence"), F.lit(code).alias("role_code"))
 
     attempts = F.array(*(attempt(precedence, *phrase) for precedence, phrase in enumerate(phrases)))
     best = F.array_min(F.filter(attempts, lambda tried: tried["edit_distance"].isNotNull()))
@@ -97,6 +98,6 @@ def fuzzy_roles(vacancies: DataFrame, taxonomy: Taxonomy = BUILT_IN, max_edits:
     )
 
 
-def _phrases(name: str, terms: tuple) -> list[str]:
+def _phrases(role: Concept) -> list[str]:
     """A role's display name and its plain terms, each once."""
-    return list(dict.fromkeys(phrase.lower() for phrase in (name, *terms) if isinstance(phrase, str)))
+    return list(dict.fromkeys(phrase.lower() for phrase in (role.name, *role.terms) if isinstance(phrase, str)))

@@ -34,13 +34,15 @@ def overview_cube(tables: StoreTables) -> DataFrame:
     """
     finest = histogram_of(with_salary(active_vacancies(tables), tables), ["role_id", *_CUBE[1:]], F.col("cents"))
     flags = {name: 1 << position for position, name in enumerate(reversed(_CUBE))}
+    labels = {
+        name: F.when(F.col("rolled_up").bitwiseAND(flag) > 0, "(all)").otherwise(F.col(name))
+        for name, flag in flags.items()
+    }
     keys = ["rolled_up", *_CUBE]
     histogram = (
         with_role_names(finest, tables)
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(flags.values())))))
-        .withColumns(
-            {name: F.when(F.col("rolled_up").bitwiseAND(flag) > 0, "(all)").otherwise(F.col(name)) for name, flag in flags.items()}
-        )
+        .withColumns(labels)
     )
     summary = pay_summary(histogram_of(histogram, keys, F.col("value"), F.col("weight")), keys)
     return summary.withColumnRenamed("total_vacancies", "vacancy_count").drop("average_salary_mid")

@@ -26,7 +26,10 @@ def repost_clusters(vacancies: DataFrame) -> DataFrame:
     edges = with_group_totals(bearers, ["mark"], "node", neighbour=(F.min("node"), F.min))
 
     members = marked.join(connected_components(edges, keep), "node", "left").select(
-        F.col("node").alias("vacancy_id"), F.coalesce("component", "node").alias("cluster_id"), "source_name", "collected_at"
+        F.col("node").alias("vacancy_id"),
+        F.coalesce("component", "node").alias("cluster_id"),
+        "source_name",
+        "collected_at",
     )
     clustered = with_group_totals(
         members,

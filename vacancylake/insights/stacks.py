@@ -34,6 +34,7 @@ def pair_affinity(tables: StoreTables) -> DataFrame:
         pairs = pairs.join(slugs, side).withColumn(f"{side}_skill", described).drop("skill_slug")
 
     a, b = F.least("first_skill", "second_skill"), F.greatest("first_skill", "second_skill")
+    by_chance = a["count"].cast("double") * b["count"]
     sized = pairs.where(F.col("first") != F.col("second")).join(Demand.of(tables).sizes(["role_id"]), "role_id")
     return with_role_names(sized, tables).select(
         "role_code",
@@ -42,7 +43,7 @@ def pair_affinity(tables: StoreTables) -> DataFrame:
         "together",
         a["count"].alias("count_a"),
         b["count"].alias("count_b"),
-        (F.col("together").cast("double") * F.col("group_size") / (a["count"].cast("double") * b["count"])).alias("lift"),
+        (F.col("together").cast("double") * F.col("group_size") / by_chance).alias("lift"),
     )
 
 
@@ -125,15 +126,16 @@ def learning_path(tables: StoreTables, steps: int = 10) -> DataFrame:
     path = small_table(spark, choices, "role_id bigint, step_no int, skill_slug string, newly_reached bigint")
     sizes = baskets.groupBy("role_id").agg(F.sum("weight").alias("size"))
     reached = F.sum("newly_reached").over(Window.partitionBy("role_id").orderBy("step_no"))
-    return with_role_names(path.join(sizes, "role_id").withColumn("reached", reached), tables).select(
-        "role_code", "step_no", "skill_slug", "newly_reached", "reached", share("reached", "size").alias("reached_share")
+    progress = path.join(sizes, "role_id").withColumns({"reached": reached, "reached_share": share(reached, "size")})
+    return with_role_names(progress, tables).select(
+        "role_code", "step_no", "skill_slug", "newly_reached", "reached", "reached_share"
     )
 
 
 def _best_next_skills(baskets: DataFrame, learned: dict[int, list[str]]) -> list[Row]:
     """Per role, the skill that completes most baskets; then the most required one; then the first slug."""
-    known = F.coalesce(*(F.when(F.col("role_id") == role, F.lit(slugs)) for role, slugs in learned.items()), F.array())
-    lacking = baskets.withColumn("lacking", F.array_except("items", known))
+    known = [F.when(F.col("role_id") == role_id, F.lit(slugs)) for role_id, slugs in learned.items()]
+    lacking = baskets.withColumn("lacking", F.array_except("items", F.coalesce(*known, F.array())))
     options = (
         lacking.withColumn("skill_slug", F.explode("lacking"))
         .groupBy("role_id", "skill_slug")

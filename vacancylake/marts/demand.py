@@ -1,6 +1,6 @@
 """Which skills each role and level asks for, overall and month by month."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.numbers import share
 from vacancylake.functions.times import vacancy_month
-from vacancylake.marts.population import (
-    COHORT,
-    COHORT_NAMES,
-    SKILL_NAMES,
-    active_vacancies,
-    with_links,
-    with_names,
-)
+from vacancylake.marts.population import COHORT, COHORT_NAMES, SKILL_NAMES, active_vacancies, with_links, with_names
+from vacancylake.operators import Keep
 from vacancylake.sources.tables import StoreTables
 
 MONTH_COHORT = ["month_start", *COHORT]
@@ -42,7 +36,7 @@ class Demand:
         )
         return cls(vacancies.withColumn("group_size", F.lit(1)), mentions)
 
-    def summed(self, keep: Callable[[DataFrame], DataFrame]) -> "Demand":
+    def summed(self, keep: Keep) -> "Demand":
         """The same demand from a small written table, so that several marts share one large join."""
         return Demand(self.postings, keep(self.counts(MONTH_COHORT)))
 

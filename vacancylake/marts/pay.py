@@ -23,8 +23,9 @@ from vacancylake.sources.tables import StoreTables
 from vacancylake.vocabulary import ENTRY_LEVELS
 
 # The money type has 10^12 values in cents, so this makes at most a million bands of a million values.
-SALARY_BAND_CENTS = 1_000_000
+SALARY_BAND_BITS = 20
 
+PAY_MEASURES = ["total_vacancies", "salary_vacancies", "salary_coverage", "median_salary_mid", "average_salary_mid"]
 PREMIUM_MEASURES = [
     "vacancies_with_skill",
     "vacancies_without_skill",
@@ -43,7 +44,7 @@ def pay_summary(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum(priced_weight).alias("salary_vacancies"),
         F.sum(F.col("value").cast("decimal(12,0)") * F.col("weight")).alias("total_cents"),
     )
-    medians = quantiles.exact_quantiles(histogram, keys, {"median_cents": 0.5}, SALARY_BAND_CENTS)
+    medians = quantiles.exact_quantiles(histogram, keys, {"median_cents": 0.5}, SALARY_BAND_BITS)
     return totals.join(medians, list(keys), "left").select(
         *keys,
         "total_vacancies",
@@ -58,9 +59,7 @@ def entry_level_overview(tables: StoreTables) -> DataFrame:
     """The volume and pay of intern and junior vacancies per role."""
     entry_level = active_vacancies(tables).where(F.col("seniority_level").isin(*ENTRY_LEVELS))
     histogram = quantiles.histogram_of(with_salary(entry_level, tables), COHORT, F.col("cents"))
-    return with_role_names(pay_summary(histogram, COHORT), tables).select(
-        *COHORT_NAMES, "total_vacancies", "salary_vacancies", "salary_coverage", "median_salary_mid", "average_salary_mid"
-    )
+    return with_role_names(pay_summary(histogram, COHORT), tables).select(*COHORT_NAMES, *PAY_MEASURES)
 
 
 def salary_premium(tables: StoreTables) -> DataFrame:
@@ -121,7 +120,7 @@ def compare_sides(middles: DataFrame, *extras: Column) -> DataFrame:
 
 
 def _banded_histogram(vacancies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return quantiles.with_band(quantiles.histogram_of(vacancies, keys, F.col("cents")), SALARY_BAND_CENTS)
+    return quantiles.with_band(quantiles.histogram_of(vacancies, keys, F.col("cents")), SALARY_BAND_BITS)
 
 
 def _side_weight() -> Column:

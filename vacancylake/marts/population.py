@@ -1,7 +1,10 @@
 """The vacancies, salaries and links that analyses are about.
 
 Facts are joined and aggregated by id, and names are attached last, to the small result. No join
-carries a broadcast hint: Spark broadcasts a side once it has measured it to be small.
+carries a broadcast hint: Spark broadcasts a dimension once it has measured it to be small.
+Vacancies, salaries and links all grow with the data and meet in sort-merge joins on `vacancy_id`,
+which is never skewed and lets each be shuffled once. That takes a hint, because ids compress so
+well that Spark would take millions of links for a table worth broadcasting.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -45,17 +48,18 @@ def comparable_salaries(tables: StoreTables) -> DataFrame:
 
 def priced_vacancies(tables: StoreTables) -> DataFrame:
     """The open vacancies that have a comparable salary."""
-    return active_vacancies(tables).join(comparable_salaries(tables), "vacancy_id")
+    return active_vacancies(tables).join(comparable_salaries(tables).hint("merge"), "vacancy_id")
 
 
 def with_salary(vacancies: DataFrame, tables: StoreTables) -> DataFrame:
     """Add `salary_mid` and `cents`, which are null without a comparable salary."""
-    return vacancies.join(comparable_salaries(tables), "vacancy_id", "left")
+    return vacancies.join(comparable_salaries(tables).hint("merge"), "vacancy_id", "left")
 
 
 def with_links(vacancies: DataFrame, tables: StoreTables) -> DataFrame:
     """One row per vacancy and linked skill. Links are unique, so counting rows counts vacancies."""
-    return vacancies.join(tables.vacancy_skills.select("vacancy_id", "skill_id", "is_required"), "vacancy_id")
+    links = tables.vacancy_skills.select("vacancy_id", "skill_id", "is_required")
+    return vacancies.join(links.hint("merge"), "vacancy_id")
 
 
 def with_role_names(frame: DataFrame, tables: StoreTables) -> DataFrame:

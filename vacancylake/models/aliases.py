@@ -9,7 +9,6 @@ Typos may well stand beside the right spelling, so for them that rate is learned
 """
 
 import math
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from vacancylake.operators.groups import pick_first, pick_last
 from vacancylake.operators.ids import fill_ids
 from vacancylake.operators.rule_matching import match_rules
 from vacancylake.records.attributes import SEARCH_TEXTS
-from vacancylake.sources.scratch import materialize
+from vacancylake.sources.scratch import Scratch, materialize
 from vacancylake.sources.tables import spread
 
 # The chance that a list names one skill twice, under two proper names.
@@ -35,22 +34,29 @@ _FREE_LETTERS = 2
 
 def propose_aliases(records: DataFrame, skills: DataFrame, rules: DataFrame, min_confidence: float = 0.9) -> DataFrame:
     """New rules in the shape of `taxonomy_rules`, each with its evidence and its `confidence`."""
-    keep = partial(materialize, label="aliases")
     texts = [SEARCH_TEXTS[f"{place}_text"]().alias(place) for place in ("listed", "mentioned")]
-    inputs = run_together(
-        records.sparkSession,
-        {
-            "known": lambda: keep(_known_spellings(skills, rules)),
-            "listings": lambda: keep(latest_listings(records, *texts, also=("description_text",))),
-        },
+    with Scratch(records.sparkSession) as scratch:
+        known, listings = scratch.keep_all(
+            _known_spellings(skills, rules), latest_listings(records, *texts, also=("description_text",))
+        )
+        unknown, sightings = scratch.keep_all(_unknown_terms(listings, known), _sightings(listings, known))
+        pairs = materialize(_evidence(listings, unknown, sightings, known), "aliases")
+        scored = pairs.withColumn("log_odds", _log_odds(**_overall_rates(listings, sightings, known, pairs)))
+
+    best = pick_last(_with_confidence(scored), ["term"], ["log_odds", "code"])
+    labels = pick_first(_known_spellings(skills, rules), ["code"], ["rule_id"])
+    proposals = (
+        best.where(F.col("confidence") >= min_confidence)
+        .join(labels.select("kind", "code", "display_name", "category"), "code")
+        .withColumns({"rule_id": F.lit(None).cast("bigint"), "later_term": F.lit(None).cast("string")})
     )
-    known, listings = inputs["known"], inputs["listings"]
-    found = run_together(
-        records.sparkSession,
-        {"unknown": lambda: keep(_unknown_terms(listings, known)), "sightings": lambda: keep(_sightings(listings, known))},
+    return fill_ids(proposals, "rule_id", ["term"], rules.select(F.col("rule_id").alias("id"))).select(
+        *rules.columns, "vacancy_count", "mentioned_instead", "listed_beside", "near_spelling", "confidence"
     )
-    unknown, sightings = found["unknown"], found["sightings"]
 
+
+def _evidence(listings: DataFrame, unknown: DataFrame, sightings: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per unknown term and skill that it shares a vacancy with or is spelt like, with all their counts."""
     context = (
         listings.select("record_id", F.explode("terms").alias("term"))
         .join(unknown, "term", "left_semi")
@@ -58,37 +64,21 @@ def propose_aliases(records: DataFrame, skills: DataFrame, rules: DataFrame, min
         .groupBy("term", "code")
         .agg(F.count_if("is_listed").alias("listed_beside"), F.count_if(~F.col("is_listed")).alias("mentioned_instead"))
     )
-    pairs = keep(
+    return (
         context.join(_near_spellings(unknown, known), ["term", "code"], "full")
         .join(unknown, "term")
         .join(_base_counts(sightings), "code", "left")
         .fillna(0)
     )
-    scored = pairs.withColumn("log_odds", _log_odds(**_overall_rates(listings, sightings, known, pairs)))
-    # The stories compete: with each other, and with the term meaning no known skill at all.
+
+
+def _with_confidence(scored: DataFrame) -> DataFrame:
+    """The stories of a term compete: with each other, and with its meaning no known skill at all."""
     rivals = Window.partitionBy("term")
     top = F.greatest(F.max("log_odds").over(rivals), F.lit(0.0))
-    weighed = scored.withColumns({"top": top, "weight": F.exp(F.col("log_odds") - top)}).withColumn(
+    return scored.withColumns({"top": top, "weight": F.exp(F.col("log_odds") - top)}).withColumn(
         "confidence", F.round(F.col("weight") / (F.sum("weight").over(rivals) + F.exp(-F.col("top"))), 4)
     )
-    best = pick_last(weighed, ["term"], ["log_odds", "code"]).where(F.col("confidence") >= min_confidence)
-
-    labels = pick_first(known.select("code", "rule_id", "display_name", "category"), ["code"], ["rule_id"]).drop("rule_id")
-    proposals = best.join(labels, "code").withColumn("rule_id", F.lit(None).cast("bigint"))
-    return fill_ids(proposals, "rule_id", ["term"], rules.select(F.col("rule_id").alias("id"))).select(
-        "rule_id",
-        F.lit("skill").alias("kind"),
-        "code",
-        "display_name",
-        "category",
-        "term",
-        F.lit(None).cast("string").alias("later_term"),
-        "vacancy_count",
-        "mentioned_instead",
-        "listed_beside",
-        "near_spelling",
-        "confidence",
-    )
 
 
 def _known_spellings(skills: DataFrame, rules: DataFrame) -> DataFrame:
@@ -136,7 +126,8 @@ def _near_spellings(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
     def variants(column: str) -> Column:
         cuts = F.sequence(F.lit(1), F.length(column) + 1)
-        return F.explode(F.array_distinct(F.transform(cuts, lambda cut: F.overlay(column, F.lit(""), cut, 1)))).alias("variant")
+        shortened = F.transform(cuts, lambda cut: F.overlay(column, F.lit(""), cut, 1))
+        return F.explode(F.array_distinct(shortened)).alias("variant")
 
     spellings = known.where(F.col("later_term").isNull()).select("code", F.lower("term").alias("spelling"))
     within_reach = F.length("term") <= spellings.select(F.max(F.length("spelling"))).scalar() + 1
@@ -169,7 +160,8 @@ def _overall_rates(listings: DataFrame, sightings: DataFrame, known: DataFrame,
 
 def _log_odds(vacancies: int, skills: int, echo_rate: float, typo_beside_rate: float) -> Column:
     """The logarithm of the odds that a term means a skill rather than nothing known."""
-    listed_rate, mentioned_rate = ((F.col(name) + 0.5) / (vacancies + 2) for name in ("ever_listed", "ever_only_mentioned"))
+    listed_rate = (F.col("ever_listed") + 0.5) / (vacancies + 2)
+    mentioned_rate = (F.col("ever_only_mentioned") + 0.5) / (vacancies + 2)
     beside_rate = F.when(F.col("near_spelling").isNull(), _LISTED_TWICE).otherwise(typo_beside_rate)
     silent = F.col("vacancy_count") - F.col("listed_beside") - F.col("mentioned_instead")
     typo_prior = (F.length("near_spelling") - _FREE_LETTERS) * math.log(_TYPO_ODDS_PER_LETTER)

@@ -38,8 +38,8 @@ def predict_roles(tables: StoreTables) -> DataFrame:
         item_tokens("stem", F.flatten(F.transform(lower_words("title"), _word_ends))),
         lower_words("description_text"),
     )
-    predicted = _classify(labelled.withColumn("tokens", tokens), "role_code", _classes(labelled, "role_code"))
-    return predicted.select("vacancy_id", "row_use", "role_code", F.col("predicted").alias("predicted_role"), "confidence")
+    scored = _classify(labelled.withColumn("tokens", tokens), "role_code", _classes(labelled, "role_code"))
+    return scored.select("vacancy_id", "row_use", "role_code", F.col("predicted").alias("predicted_role"), "confidence")
 
 
 def predict_levels(tables: StoreTables) -> DataFrame:
@@ -75,13 +75,14 @@ def _classes(labelled: DataFrame, label: str) -> list[str]:
 
 
 def _classify(examples: DataFrame, label: str, classes: list[str]) -> DataFrame:
-    """Fit on the training rows and add `predicted` and `confidence` to all; null if there is nothing to learn from."""
+    """Fit on the training rows and add `predicted` and `confidence` to all; null with nothing to learn from."""
     if not classes:
         return examples.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+    names = F.lit(classes)
     vectors = hashed(examples, _HASH_BITS)
-    training = training_rows(vectors).select("features", (F.array_position(F.lit(classes), F.col(label)) - 1).alias("label"))
+    training = training_rows(vectors).select("features", (F.array_position(names, F.col(label)) - 1).alias("label"))
     scored = NaiveBayes(smoothing=_SMOOTHING).fit(training).transform(vectors)
-    return scored.withColumns({"predicted": F.lit(classes)[F.col("prediction").cast("int")], "confidence": _confidence()})
+    return scored.withColumns({"predicted": names[F.col("prediction").cast("int")], "confidence": _confidence()})
 
 
 def _confidence() -> Column:
@@ -90,7 +91,9 @@ def _confidence() -> Column:
     Naive Bayes takes related words for independent evidence, so its own is almost always 1.
     """
     temperature = F.sqrt(F.size("tokens") + 1)
-    return let(
-        vector_to_array(F.col("rawPrediction")),
-        lambda scores: 1 / F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp((score - F.array_max(scores)) / temperature)),
-    )
+
+    def winning_share(scores: Column) -> Column:
+        weights = F.transform(scores, lambda score: F.exp((score - F.array_max(scores)) / temperature))
+        return 1 / F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+
+    return let(vector_to_array(F.col("rawPrediction")), winning_share)

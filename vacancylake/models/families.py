@@ -35,11 +35,13 @@ def cluster_vacancies(tables: StoreTables, output: VersionedTables, clusters: in
     )
     published = output.commit(output.prepare(draft, {"cluster_profiles": Replace(profiles)}))
 
-    means = published.read("cluster_profiles").groupBy("cluster_no").agg(
+    by_cluster = published.read("cluster_profiles").groupBy("cluster_no")
+    means = by_cluster.agg(
         F.map_from_entries(F.collect_list(F.struct("skill_id", "skill_share"))).alias("mean"),
         F.sum(F.pow("skill_share", 2)).alias("squared_norm"),
     )
-    distance = F.aggregate("skill_ids", F.col("squared_norm"), lambda total, skill: total + 1 - 2 * F.col("mean")[skill])
+    mean = F.col("mean")
+    distance = F.aggregate("skill_ids", F.col("squared_norm"), lambda total, skill: total + 1 - 2 * mean[skill])
     return members.join(means, "cluster_no").select(
         "vacancy_id",
         F.size("skill_ids").cast("bigint").alias("skill_count"),

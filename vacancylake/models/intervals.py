@@ -41,8 +41,12 @@ def premium_intervals(tables: StoreTables, level: float = 0.95, replicates: int
 
         return pd.Series(map(bounds, with_skill.itertuples(index=False), without_skill.itertuples(index=False)))
 
-    bounds = interval(*(F.struct(f"vacancies_{side}_skill", f"runs_{side}.value", f"runs_{side}.last_rank") for side in ("with", "without")))
-    return with_names(sides.withColumn("bounds", bounds), tables).select(
+    def side(name: str) -> Column:
+        return F.struct(f"vacancies_{name}_skill", f"runs_{name}.value", f"runs_{name}.last_rank")
+
+    # The rows are few but costly, and Spark would pack them into one task by their size.
+    dealt = sides.repartition(sides.sparkSession.sparkContext.defaultParallelism, "skill_id", "role_id")
+    return with_names(dealt.withColumn("bounds", interval(side("with"), side("without"))), tables).select(
         *COHORT_SKILL_CODES,
         "vacancies_with_skill",
         "vacancies_without_skill",

@@ -1,29 +1,13 @@
-"""Regressions on the logarithm of pay: what each skill adds, and what silent vacancies would offer."""
+"""Predicts what the vacancies that state no pay would offer."""
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.concurrency import run_together
-from vacancylake.marts.population import (
-    COHORT,
-    COHORT_SKILL,
-    active_vacancies,
-    employer,
-    priced_vacancies,
-    with_links,
-    with_salary,
-    with_skill_names,
-)
+from vacancylake.marts.population import COHORT, active_vacancies, employer, with_salary
 from vacancylake.models.features import hashed, item_tokens, row_use, training_rows, value_tokens, with_skill_ids
-from vacancylake.operators.itemsets import cooccurrence, weighted_baskets
 from vacancylake.sources.scratch import materialize
-from vacancylake.sources.tables import StoreTables, small_table
-
-# The normal equations have a row and a column per skill. Spark's own direct solver stops here too.
-MAX_SKILLS = 4096
+from vacancylake.sources.tables import StoreTables
 
 _HASH_BITS = 16
 _RIDGE = 2.0
@@ -32,34 +16,6 @@ _RIDGE = 2.0
 _PLAUSIBLE_DEVIATION = 1.0
 
 
-def adjusted_premiums(tables: StoreTables, penalty: float = 1.0) -> DataFrame:
-    """The factor by which each skill goes with pay, with role, level and all other skills held equal.
-
-    This is a ridge regression with a free constant per cohort. Spark reduces the vacancies to sums
-    per cohort, skill and pair of skills, whose number does not grow with the data, and the small
-    system that they form is solved exactly.
-    """
-    spark = tables.vacancies.sparkSession
-    priced = priced_vacancies(tables).where(F.col("cents") > 0).withColumn("log_pay", F.log("salary_mid"))
-    links = with_links(priced, tables)
-    skill_ids = sorted(row.id for row in tables.skills.select("id").take(MAX_SKILLS + 1))
-    if len(skill_ids) > MAX_SKILLS:
-        raise ValueError(f"the exact fit handles up to {MAX_SKILLS} skills")
-    sums = [F.count("*").alias("size"), F.sum("log_pay").alias("total")]
-    moments = run_together(
-        spark,
-        {
-            "cohorts": priced.groupBy(*COHORT).agg(*sums).toArrow,
-            "holders": links.groupBy(*COHORT_SKILL).agg(*sums).toArrow,
-            "pairs": cooccurrence(weighted_baskets(links, "vacancy_id", "skill_id")).toArrow,
-        },
-    )
-    counts, effects = _solve_ridge(skill_ids, penalty, **{name: table.to_pandas() for name, table in moments.items()})
-    rows = zip(skill_ids, counts.tolist(), np.exp(effects).tolist(), strict=True)
-    factors = small_table(spark, rows, "skill_id bigint, vacancy_count bigint, pay_factor double")
-    return with_skill_names(factors.where(F.col("vacancy_count") > 0), tables).select("skill_slug", "vacancy_count", "pay_factor")
-
-
 def predict_salaries(tables: StoreTables) -> DataFrame:
     """Each open vacancy's monthly pay as predicted from its role, level, place, employer, terms and skills.
 
@@ -84,32 +40,15 @@ def predict_salaries(tables: StoreTables) -> DataFrame:
     training_size, overall = training_rows(examples).select(F.count("*"), median).first()
     medians = materialize(training_rows(examples).groupBy(*COHORT).agg(median.alias("typical")), "typical-pay")
     typical = F.coalesce("typical", F.lit(overall))
-    vectors = hashed(examples.join(medians, COHORT, "left"), _HASH_BITS).withColumn("label", F.log("salary_mid") - typical)
-
-    if training_size:
-        regression = LinearRegression(regParam=_RIDGE / training_size, standardization=False, maxIter=20, solver="l-bfgs")
-        model = regression.fit(training_rows(vectors).where(F.abs("label") < _PLAUSIBLE_DEVIATION))
-        scored = model.transform(vectors)
-    else:
-        scored = vectors.withColumn("prediction", F.lit(0.0))
-    return scored.select("vacancy_id", "row_use", "salary_mid", F.exp(typical + F.col("prediction")).alias("predicted_mid"))
-
-
-def _solve_ridge(
-    skill_ids: list[int], penalty: float, cohorts: pd.DataFrame, holders: pd.DataFrame, pairs: pd.DataFrame
-) -> tuple[np.ndarray, np.ndarray]:
-    """The vacancies and the coefficient of each skill. Centring within cohorts removes their constants."""
-    cohorts = cohorts.set_index(COHORT)
-
-    def by_skill(frame: pd.DataFrame, index: list[str], rows: pd.Index, columns: str, values: str) -> np.ndarray:
-        wide = frame.pivot(index=index, columns=columns, values=values)
-        return wide.reindex(index=rows, columns=skill_ids).to_numpy(dtype=float, na_value=0.0)
-
-    held = by_skill(holders, COHORT, cohorts.index, "skill_id", "size")
-    paid = by_skill(holders, COHORT, cohorts.index, "skill_id", "total")
-    upper = by_skill(pairs, ["first"], pd.Index(skill_ids), "second", "together")
-    shares = held.T / cohorts["size"].to_numpy()
-
-    gram = upper + np.triu(upper, 1).T - shares @ held
-    moment = paid.sum(axis=0) - shares @ cohorts["total"].to_numpy()
-    return held.sum(axis=0).astype(np.int64), np.linalg.solve(gram + penalty * np.eye(len(skill_ids)), moment)
+    deviations = examples.join(medians, COHORT, "left").withColumn("label", F.log("salary_mid") - typical)
+    scored = _regress(hashed(deviations, _HASH_BITS), training_size)
+    predicted = F.exp(typical + F.col("prediction"))
+    return scored.select("vacancy_id", "row_use", "salary_mid", predicted.alias("predicted_mid"))
+
+
+def _regress(vectors: DataFrame, training_size: int) -> DataFrame:
+    """Fit `label` on the plausible training rows and add `prediction` to all rows."""
+    if not training_size:
+        return vectors.withColumn("prediction", F.lit(0.0))
+    regression = LinearRegression(regParam=_RIDGE / training_size, standardization=False, maxIter=20, solver="l-bfgs")
+    return regression.fit(training_rows(vectors).where(F.abs("label") < _PLAUSIBLE_DEVIATION)).transform(vectors)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancylake.models import aliases, classifiers, families, intervals, pay, sketches
+from vacancylake.models import aliases, classifiers, effects, families, intervals, pay, sketches
 from vacancylake.sources.tables import StoreTables, read_feed, read_table
 from vacancylake.sources.versioned import output_tables
 
@@ -29,7 +29,7 @@ def premium_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFram
 
 def adjusted_skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill's link to pay with role, level and all other skills held equal."""
-    return pay.adjusted_premiums(StoreTables.in_folder(spark, data_dir))
+    return effects.adjusted_premiums(StoreTables.in_folder(spark, data_dir))
 
 
 def estimate_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def infer_unknown_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_skill_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Job families found from the skills that vacancies ask for; their profiles are written as well."""
-    return families.cluster_vacancies(StoreTables.in_folder(spark, data_dir), output_tables(spark, output_dir, "families"))
+    output = output_tables(spark, output_dir, "families")
+    return families.cluster_vacancies(StoreTables.in_folder(spark, data_dir), output)
 
 
 def discover_skill_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

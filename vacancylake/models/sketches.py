@@ -33,8 +33,8 @@ _HLL_BITS = 14
 
 def salary_bands(tables: StoreTables, percentiles: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
     """Estimated percentiles of the comparable salaries of each role and level."""
-    bands = F.percentile_approx("cents", [percentile / 100 for percentile in percentiles], _ACCURACY)
-    cohorts = priced_vacancies(tables).groupBy(*COHORT).agg(F.count("*").alias("salary_vacancies"), bands.alias("bands"))
+    bands = F.percentile_approx("cents", [percentile / 100 for percentile in percentiles], _ACCURACY).alias("bands")
+    cohorts = priced_vacancies(tables).groupBy(*COHORT).agg(F.count("*").alias("salary_vacancies"), bands)
     return with_role_names(cohorts, tables).select(
         "role_code",
         "seniority_level",
@@ -53,7 +53,8 @@ def salary_premium(tables: StoreTables) -> DataFrame:
     priced = priced_vacancies(tables).select("vacancy_id", *COHORT, "cents")
     grid = F.percentile_approx("cents", [(slice_no + 0.5) / _GRID for slice_no in range(_GRID)], _ACCURACY)
     cohorts = priced.groupBy(*COHORT).agg(F.count("*").alias("size"), grid.alias("cohort_grid"))
-    holders = with_links(priced, tables).groupBy(*COHORT_SKILL).agg(F.count("*").alias("held"), grid.alias("skill_grid"))
+    links = with_links(priced, tables)
+    holders = links.groupBy(*COHORT_SKILL).agg(F.count("*").alias("held"), grid.alias("skill_grid"))
     others = F.col("size") - F.col("held")
     sides = materialize(
         holders.join(cohorts, COHORT)

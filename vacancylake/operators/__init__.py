@@ -1 +1,8 @@
 """Table operators that Spark lacks, or has only in a form that puts a whole group into one task."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+# Writes an intermediate table to shared storage and returns it as read back: see `sources.scratch`.
+Keep = Callable[[DataFrame], DataFrame]

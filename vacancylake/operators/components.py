@@ -4,15 +4,14 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 takes O(log^2 n) steps even on a long chain, and the number of edges never grows.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancylake.operators import Keep
 from vacancylake.operators.groups import with_group_totals
 
 
-def connected_components(edges: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     """From undirected (`node`, `neighbour`) pairs, each node's `component`: the smallest node in it.
 
     A node that is the smallest of its own component has no row. `keep` writes each step's edges,

@@ -5,11 +5,12 @@ the basket stands for. Sets are grown inside each row and counted before the shu
 counts move, and no item's baskets are ever gathered in one task as an FP-tree would need.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancylake.operators import Keep
 from vacancylake.operators.counts import stack
 
 
@@ -26,7 +27,7 @@ def cooccurrence(baskets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return pairs.groupBy(*keys, "first", "second").agg(F.sum("weight").alias("together"))
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, min_support: int, keep: Keep) -> DataFrame:
     """Every `itemset`, of any size, whose `support` reaches `min_support`, found level by level (Apriori).
 
     Each level scans `baskets` once. `keep` writes the level's frequent sets, so Spark knows their

@@ -20,12 +20,20 @@ WantedRanks = Callable[[Column], list[tuple[Column, Column]]]
 def histogram_of(frame: DataFrame, keys: Sequence[str], value: Column, weight: Column | None = None) -> DataFrame:
     """How often each value occurs in each group, as (keys, `value`, `weight`). Null keys form no group."""
     keyed = frame.where(all_of(F.col(key).isNotNull() for key in keys))
-    return keyed.groupBy(*keys, value.alias("value")).agg((F.count("*") if weight is None else F.sum(weight)).alias("weight"))
+    total = F.count("*") if weight is None else F.sum(weight)
+    return keyed.groupBy(*keys, value.alias("value")).agg(total.alias("weight"))
 
 
-def with_band(histogram: DataFrame, width: int) -> DataFrame:
-    """Add the `band` that each value falls in."""
-    return histogram.withColumn("band", F.call_function("div", F.col("value"), F.lit(width)))
+def with_band(histogram: DataFrame, band_bits: int) -> DataFrame:
+    """Add the `band`, 2 ** `band_bits` values wide, that each value falls in. A null value loses its weight.
+
+    The histogram is read twice, and Spark computes it once only if no filter is pushed into one
+    of the readings. So nulls are not filtered out, and `value` and `band` cannot be null, which
+    keeps joins on them from adding a filter of their own.
+    """
+    value = F.zeroifnull("value")
+    weight = F.when(F.col("value").isNull(), 0).otherwise(F.col("weight"))
+    return histogram.withColumns({"value": value, "weight": weight, "band": F.shiftright(value, band_bits)})
 
 
 def band_totals(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,19 +80,15 @@ def interpolated(fraction: float, among: Column | None = None) -> Column:
 
 
 def exact_quantiles(
-    histogram: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], band_width: int
+    histogram: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], band_bits: int
 ) -> DataFrame:
     """One row per group of (keys, `value`, `weight`), with a linearly interpolated column per fraction.
 
-    Null values are ignored, and a group without any other has no row. Keys must not be null. The
-    square root of the values' range is a good `band_width`.
+    Null values are ignored, and a group without any other has no row. Keys must not be null. Half
+    the bits of the values' range is a good `band_bits`.
     """
     wanted = ranks_around(list(fractions.values()))
-    # Nulls get no weight instead of being filtered out. A filter would be pushed below the
-    # histogram's shuffle, which the caller could then no longer share for its own totals.
-    weight = F.when(F.col("value").isNull(), 0).otherwise(F.col("weight"))
-    weighted = histogram.select(*keys, F.zeroifnull("value").alias("value"), weight.alias("weight"))
-    banded = with_band(weighted, band_width)
+    banded = with_band(histogram, band_bits)
     bands = locate_bands(band_totals(banded, keys), keys, wanted)
     values = locate_values(banded.join(bands, [*keys, "band"]), keys, wanted)
     return values.groupBy(*keys).agg(*(interpolated(at).alias(name) for name, at in fractions.items()))

@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vacancylake.operators import Keep
+
 
 class Fold(NamedTuple):
     """An aggregate of `value` whose results over two stretches of rows can be combined."""
@@ -30,7 +32,7 @@ def largest_of(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def in_segments(frame: DataFrame, order: Sequence[Column | str], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def in_segments(frame: DataFrame, order: Sequence[Column | str], keep: Keep) -> DataFrame:
     """Add `segment`, which never falls along `order`. Lead the order with the group's keys.
 
     The cuts come from a sample and may differ between two runs, so `keep` must write the result.
@@ -58,9 +60,7 @@ def with_preceding(
     )
 
 
-def with_rank(
-    frame: DataFrame, name: str, order: Sequence[Column | str], keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def with_rank(frame: DataFrame, name: str, order: Sequence[Column | str], keep: Keep) -> DataFrame:
     """Number the rows of a table of any size from 1, in an `order` that has no ties."""
     counted = with_preceding(in_segments(frame, order, keep), [], order, **{name: total_of(F.lit(1))})
     return counted.select(*frame.columns, (F.col(name) + 1).alias(name))

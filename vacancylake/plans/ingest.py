@@ -64,9 +64,8 @@ def preview(delivered: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> Ing
     rows = normalize(delivered, options.taxonomy)
     nothing = F.lit(0).cast("bigint")
     batches = batch_summary(_records(rows), options).withColumns({"loaded_records": nothing, "new_vacancies": nothing})
-    return IngestReport(
-        _file_outcomes(delivered, batches, options, "loadable"), as_set_aside(_records(rows).where(~F.col("is_loadable")))
-    )
+    set_aside = as_set_aside(_records(rows).where(~F.col("is_loadable")))
+    return IngestReport(_file_outcomes(delivered, batches, options, "loadable"), set_aside)
 
 
 def _records(rows: DataFrame) -> DataFrame:

@@ -89,21 +89,28 @@ def plan_load(
     base: Snapshot, normalized: DataFrame, scratch: Scratch, options: LoadOptions
 ) -> tuple[dict[str, Change], DataFrame]:
     """The changes that a written table of normalized records makes to `base`, and a summary per batch."""
-    is_taken = F.col("is_loadable")
-    judged = normalized
+    loadable, left_out = normalized.where("is_loadable"), normalized.where(~F.col("is_loadable"))
+    dropped = None
     if options.whole_batches:
+        # Written, so that Spark knows its size: it is broadcast if small, and a huge batch is split if not.
         dropped = scratch.keep(normalized.where(is_refused()).select("batch_id").distinct())
-        judged = normalized.join(dropped.withColumn("is_dropped", F.lit(True)), "batch_id", "left")
-        is_taken &= F.col("is_dropped").isNull()
-
-    applied = base.read(APPLIED) if options.newest_wins and APPLIED in base.files else None
-    load_time = instant_or_now(options.load_time)
-    merge = Merge(StoreTables(base.read), judged.where(is_taken), scratch.keep, load_time, options.taxonomy, applied)
-    changes = merge.changes() | {SET_ASIDE: log_entry(base, as_set_aside(judged.where(~is_taken)))}
+        left_out = left_out.unionByName(loadable.join(dropped, "batch_id", "left_semi"))
+
+    merge = Merge(
+        StoreTables(base.read),
+        loadable,
+        scratch.keep,
+        instant_or_now(options.load_time),
+        options.taxonomy,
+        dropped_batches=dropped,
+        applied=base.read(APPLIED) if options.newest_wins and APPLIED in base.files else None,
+    )
+    changes = merge.changes() | {SET_ASIDE: log_entry(base, as_set_aside(left_out))}
     if options.newest_wins:
         changes[APPLIED] = Upsert(merge.targets.select(*VACANCY_KEY), merge.targets.select(*VACANCY_KEY, *LOAD_ORDER))
 
-    added = merge.targets.groupBy(F.col("first_batch_id").alias("batch_id")).agg(F.count_if("is_new").alias("new_vacancies"))
+    by_first_batch = merge.targets.groupBy(F.col("first_batch_id").alias("batch_id"))
+    added = by_first_batch.agg(F.count_if("is_new").alias("new_vacancies"))
     return changes, batch_summary(normalized, options).join(added, "batch_id", "left").fillna(0, ["new_vacancies"])
 
 

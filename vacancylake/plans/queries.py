@@ -21,7 +21,7 @@ from vacancylake.sources.inbox import unpack
 from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import StoreTables, read_feed, read_table
 from vacancylake.sources.versioned import output_tables
-from vacancylake.store.nested import nested_vacancies
+from vacancylake.store.nested import counted_vacancies, nested_vacancies
 from vacancylake.store.store import Store, working_store
 
 LOAD_TIME = datetime(2026, 10, 1, tzinfo=UTC)
@@ -63,14 +63,16 @@ def load_and_rank_skills(spark: SparkSession, data_dir: str, rank_limit: int = 1
     return marts.top_skills(StoreTables(loaded.read)).where(F.col("skill_rank") <= rank_limit)
 
 
-def resume_interrupted_load(spark: SparkSession, data_dir: str, first_run_until: datetime = FIRST_RUN_UNTIL) -> DataFrame:
+def resume_interrupted_load(
+    spark: SparkSession, data_dir: str, first_run_until: datetime = FIRST_RUN_UNTIL
+) -> DataFrame:
     """A recovery drill: commit the early batches, abandon a run before its commit, and restart it.
 
     Returns the size of the store per source as readers saw it after the stop and after the restart.
     """
     feed = read_feed(spark, data_dir)
-    batch_ends = read_table(spark, data_dir, "source_records").groupBy("batch_id").agg(F.max("collected_at").alias("end"))
-    early = materialize(batch_ends.where(F.col("end") < F.lit(first_run_until)).select("batch_id"), "early-batches")
+    batches = read_table(spark, data_dir, "source_records").groupBy("batch_id").agg(F.max("collected_at").alias("end"))
+    early = materialize(batches.where(F.col("end") < F.lit(first_run_until)).select("batch_id"), "early-batches")
 
     store = working_store(spark, data_dir)
     store.commit(load.prepare_pending(store, feed.join(early, "batch_id", "left_semi")))
@@ -156,13 +158,13 @@ def _table_merges(spark: SparkSession, data_dir: str, output_dir: str | None) ->
 
 def _sizes_by_source(tables: StoreTables, stage: str) -> DataFrame:
     return (
-        nested_vacancies(tables)
+        counted_vacancies(tables)
         .groupBy(F.lit(stage).alias("stage"), "source_name")
         .agg(
             F.count("*").alias("vacancy_count"),
             F.count_if("is_active").alias("active_count"),
             F.count("salary").alias("salary_count"),
-            F.sum(F.size("skill_list")).alias("link_count"),
+            F.sum("link_count").alias("link_count"),
             F.count("parser_version").alias("raw_count"),
         )
     )

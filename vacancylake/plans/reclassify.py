@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.concurrency import run_together
 from vacancylake.functions.times import instant_or_now
 from vacancylake.operators.groups import pick_first
 from vacancylake.operators.rule_matching import match_rules
@@ -68,23 +67,20 @@ def reclassify(store: Store, rules: DataFrame, load_time: datetime | None = None
     role_offers = role_offers.fillna(_FALLBACK.category, [ROLES.category])
 
     with Scratch(store.spark) as scratch:
-        ready = run_together(
-            store.spark,
-            {
-                "found": lambda: scratch.keep(classify_payloads(stored.raw_source_metadata, rules)),
-                "roles": lambda: scratch.keep(ROLES.merge(stored, role_offers, now, overwrite=False)),
-                "skills": lambda: scratch.keep(SKILLS.merge(stored, _offers(rules, SKILLS), now, overwrite=False)),
-            },
+        found, roles, skills = scratch.keep_all(
+            classify_payloads(stored.raw_source_metadata, rules),
+            ROLES.merge(stored, role_offers, now, overwrite=False).drop("outcome"),
+            SKILLS.merge(stored, _offers(rules, SKILLS), now, overwrite=False).drop("outcome"),
         )
-        cohorts = ROLES.resolve(ready["found"], ready["roles"]).select(
+        cohorts = ROLES.resolve(found, roles).select(
             F.col("vacancy_id").alias("id"), "role_id", "seniority_level", now.alias("updated_at")
         )
         vacancies = stored.vacancies.drop(*cohorts.columns[1:]).join(cohorts, "id")
-        links = SKILLS.resolve(ready["found"].select("vacancy_id", F.inline("skill_list")), ready["skills"])
-        rebuilt = ready["found"].select("vacancy_id")
+        links = SKILLS.resolve(found.select("vacancy_id", F.inline("skill_list")), skills)
+        rebuilt = found.select("vacancy_id")
         changes = {
-            "job_roles": Replace(ready["roles"].drop("outcome")),
-            "skills": Replace(ready["skills"].drop("outcome")),
+            "job_roles": Replace(roles),
+            "skills": Replace(skills),
             "vacancies": Upsert(rebuilt.toDF("id"), vacancies),
             "vacancy_skills": Upsert(rebuilt, links.drop("skill_slug").withColumn("created_at", now)),
         }
@@ -94,4 +90,4 @@ def reclassify(store: Store, rules: DataFrame, load_time: datetime | None = None
 def _offers(rules: DataFrame, dimension: Dimension) -> DataFrame:
     """Each code of a dimension, named as in its first rule."""
     first_rules = pick_first(rules.where(F.col("kind") == dimension.kind), ["code"], ["rule_id"])
-    return first_rules.select("code", "display_name", "category").toDF(dimension.code, dimension.name, dimension.category)
+    return first_rules.select("code", "display_name", "category").toDF(*dimension.labels)

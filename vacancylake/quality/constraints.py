@@ -61,15 +61,14 @@ def detail_rules() -> Rules:
     }
 
 
-def is_sound_entry() -> Column:
-    """Whether a staged entry breaks no rule."""
-    return ~any_of((vacancy_rules() | detail_rules()).values()).eqNullSafe(True)
+def broken_entry_rules() -> Column:
+    """The names of all rules that a staged entry breaks."""
+    return all_labels(vacancy_rules() | detail_rules())
 
 
-def entry_violations(entries: DataFrame, rules: Rules | None = None) -> DataFrame:
-    """The distinct pairs of `entry_id` and `rule_name` that break `rules`, by default all of them."""
-    broken = all_labels(rules or vacancy_rules() | detail_rules())
-    return entries.select("entry_id", F.explode(broken).alias("rule_name")).distinct()
+def entry_violations(entries: DataFrame, rules: Rules) -> DataFrame:
+    """The distinct pairs of `entry_id` and `rule_name` that break `rules`."""
+    return entries.select("entry_id", F.explode(all_labels(rules)).alias("rule_name")).distinct()
 
 
 def store_violations(tables: StoreTables) -> DataFrame:
@@ -84,8 +83,9 @@ def store_violations(tables: StoreTables) -> DataFrame:
     }
 
     def audit(table: str, rules: Rules) -> DataFrame:
+        checked = F.count("*").alias("checked_rows")
         findings = [
-            F.struct(F.lit(name).alias("rule_name"), F.count("*").alias("checked_rows"), F.count_if(broken).alias("broken_rows"))
+            F.struct(F.lit(name).alias("rule_name"), checked, F.count_if(broken).alias("broken_rows"))
             for name, broken in rules.items()
         ]
         counted = tables[table].agg(F.array(*findings).alias("findings"))

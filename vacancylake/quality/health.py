@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.marts import MARTS
-from vacancylake.marts.pay import SALARY_BAND_CENTS
+from vacancylake.marts.pay import SALARY_BAND_BITS
 from vacancylake.marts.population import COHORT, priced_vacancies, with_role_names
 from vacancylake.operators.counts import row_counts
 from vacancylake.operators.quantiles import exact_quantiles, histogram_of
 from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import StoreTables
 
-_MICROS_PER_MINUTE = 60_000_000
-_MICROS_PER_HOUR = 60 * _MICROS_PER_MINUTE
+_MICROS_PER_HOUR = 3_600_000_000
+
+# Lags are in microseconds, so a band is about a minute wide.
+_LAG_BAND_BITS = 26
 
 _SHOWN_MARTS = ("top_skills_by_role", "skills_trend_monthly", "skill_salary_premium", "junior_roles_overview")
 
@@ -37,7 +39,7 @@ def freshness(vacancies: DataFrame, stale_after_days: int = 30) -> DataFrame:
         )
     )
     lags = histogram_of(vacancies, ["source_name"], lag)
-    medians = exact_quantiles(lags, ["source_name"], {"median_lag": 0.5}, _MICROS_PER_MINUTE)
+    medians = exact_quantiles(lags, ["source_name"], {"median_lag": 0.5}, _LAG_BAND_BITS)
     return (
         totals.join(medians, "source_name", "left")
         .withColumns({f"{name}_hours": F.col(name) / _MICROS_PER_HOUR for name in ("median_lag", "max_lag")})
@@ -49,7 +51,7 @@ def salary_outliers(tables: StoreTables, reach: float = 1.5) -> DataFrame:
     """Comparable salaries more than `reach` interquartile ranges outside the quartiles of their cohort."""
     priced = priced_vacancies(tables)
     histogram = histogram_of(priced, COHORT, F.col("cents"))
-    quartiles = exact_quantiles(histogram, COHORT, {"q1": 0.25, "q3": 0.75}, SALARY_BAND_CENTS)
+    quartiles = exact_quantiles(histogram, COHORT, {"q1": 0.25, "q3": 0.75}, SALARY_BAND_BITS)
     # Written first, so that Spark knows how small it is and does not shuffle the salaries by cohort.
     quartiles = materialize(with_role_names(quartiles, tables), "quartiles")
     # Quartiles in cents are multiples of a quarter, so the default limits are exact as doubles.

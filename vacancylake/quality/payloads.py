@@ -31,7 +31,9 @@ def key_profile(records: DataFrame) -> DataFrame:
 def search(tables: StoreTables, pattern: dict[str, Any]) -> DataFrame:
     """The stored vacancies whose raw payload contains `pattern`; see `json_contains`."""
     allow_repeated_keys(tables.raw_source_metadata.sparkSession)
-    matching = spread(tables.raw_source_metadata.select("vacancy_id", "source_payload", "parser_version")).where(
-        json_contains(parse_object(F.col("source_payload")), pattern)
+    return (
+        spread(tables.raw_source_metadata.select("vacancy_id", "source_payload", "parser_version"))
+        .where(json_contains(parse_object(F.col("source_payload")), pattern))
+        .join(all_vacancies(tables), "vacancy_id")
+        .select("vacancy_id", *VACANCY_KEY, "title", "parser_version")
     )
-    return matching.join(all_vacancies(tables), "vacancy_id").select("vacancy_id", *VACANCY_KEY, "title", "parser_version")

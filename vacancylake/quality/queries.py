@@ -35,7 +35,8 @@ def reject_invalid_records(spark: SparkSession, data_dir: str, output_dir: str |
 def quarantine_constraint_breaks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the valid records that the store would refuse to a quarantine; return each broken rule."""
     feed = read_feed(spark, data_dir)
-    refused = validation.check(feed).where(validation.is_refused()).select(*feed.columns, "source_vacancy_id", "broken_rules")
+    checked = validation.check(feed)
+    refused = checked.where(validation.is_refused()).select(*feed.columns, "source_vacancy_id", "broken_rules")
     quarantine = output_tables(spark, output_dir, "quarantine").publish({"quarantine": refused}).read("quarantine")
     return quarantine.select("record_id", F.explode("broken_rules").alias("rule_name"), "batch_id", *VACANCY_KEY)
 
@@ -79,7 +80,9 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.key_profile(read_feed(spark, data_dir))
 
 
-def search_raw_payloads(spark: SparkSession, data_dir: str, pattern: dict[str, Any] = PROMOTED_WITH_RELOCATION) -> DataFrame:
+def search_raw_payloads(
+    spark: SparkSession, data_dir: str, pattern: dict[str, Any] = PROMOTED_WITH_RELOCATION
+) -> DataFrame:
     """The stored vacancies whose raw JSON contains `pattern`."""
     return payloads.search(StoreTables.in_folder(spark, data_dir), pattern)
 

@@ -1,10 +1,12 @@
 """The attributes of a vacancy, each as an expression over the fields of its record.
 
 Those that search a text read it from a column, so that it is assembled once however many terms
-are looked for: see `with_search_texts`.
+are looked for: see `with_search_texts`. The large expressions are built once per process, since
+every node costs a call into the JVM and a stream needs the same ones for each increment.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,16 +41,19 @@ def with_search_texts(records: DataFrame, names: Iterable[str] = SEARCH_TEXTS) -
     return records.withColumns({name: SEARCH_TEXTS[name]() for name in names})
 
 
+@cache
 def role_code(taxonomy: Taxonomy = BUILT_IN) -> Column:
     """The first role of the taxonomy that `role_text` names."""
     return _first_named("role_text", {role.code: role.terms for role in taxonomy.roles}, taxonomy.fallback_role.code)
 
 
+@cache
 def seniority_level(taxonomy: Taxonomy = BUILT_IN) -> Column:
     """The first level of the taxonomy that `level_text` names: by default the lowest."""
     return _first_named("level_text", taxonomy.levels, vocabulary.UNKNOWN)
 
 
+@cache
 def skill_list(taxonomy: Taxonomy = BUILT_IN) -> Column:
     """The skills in `listed_text` and `mentioned_text`, by slug, each as a `skill_link`."""
 
@@ -108,16 +113,16 @@ def country() -> Column:
     return F.coalesce(cleaned("country"), last_piece, F.lit(vocabulary.DEFAULT_COUNTRY))
 
 
+@cache
 def published_at() -> Column:
     """The publication instant; null if it is missing or unreadable."""
     return parse_instant(cleaned("published_at"))
 
 
+@cache
 def salary_bounds() -> Column:
     """Both bounds as parsed amounts, `low` and `high`, before they are fitted into the money type."""
-    return F.struct(
-        parse_amount(cleaned("salary_from")).alias("low"), parse_amount(cleaned("salary_to")).alias("high")
-    )
+    return F.struct(parse_amount(cleaned("salary_from")).alias("low"), parse_amount(cleaned("salary_to")).alias("high"))
 
 
 def salary(bounds: Column) -> Column:

@@ -1,6 +1,7 @@
 """Finds the logical fields of a record among the keys that its source happens to use."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ def verbatim(name: str) -> Column:
     return as_text(json_value(name))
 
 
+@cache
 def listed_skills() -> Column:
     """The cleaned, non-blank items of the skills field, in order; empty if there are none.
 

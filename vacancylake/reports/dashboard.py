@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from vacancylake import marts
 from vacancylake.functions.numbers import percent
 from vacancylake.functions.times import month_label
-from vacancylake.marts.pay import PREMIUM_MEASURES
 from vacancylake.marts.population import COHORT_NAMES, SKILL_NAMES
 from vacancylake.reports import slices
 from vacancylake.reports.slices import Selection, numbered
@@ -59,8 +58,8 @@ def period_trend(tables: StoreTables, selection: Selection = slices.EVERYTHING)
 def leading_skills(tables: StoreTables, selection: Selection = DEFAULT_VIEW) -> DataFrame:
     """The head of the selected ranking, with its first rows numbered as tiles."""
     head = _ranking(tables, selection).where(F.col("row_no") <= LIST_LENGTH)
-    tile_no = F.when(F.col("row_no") <= TILES, F.col("row_no"))
-    return head.select("row_no", tile_no.alias("tile_no"), "seniority_level", *SKILL_NAMES, "vacancy_count", _share_pct())
+    tile_no = F.when(F.col("row_no") <= TILES, F.col("row_no")).alias("tile_no")
+    return head.select("row_no", tile_no, "seniority_level", *SKILL_NAMES, "vacancy_count", _share_pct())
 
 
 def premium_leaderboard(tables: StoreTables, selection: Selection = DEFAULT_VIEW) -> DataFrame:
@@ -135,8 +134,10 @@ def publish_dashboard(tables: StoreTables, output: VersionedTables, selection: S
     slugs = list(selection.skill_slugs or ())
     if not slugs:
         slugs = [row.skill_slug for row in skill_options(draft.read("top_skills")).take(PRESELECTED_SKILLS)]
-    premiums = slices.salary_premiums(tables, replace(selection, skill_slugs=slugs[:1])).select(
-        "row_no", *COHORT_NAMES, *SKILL_NAMES, *PREMIUM_MEASURES[:-1], percent("salary_premium_pct").alias("premium_pct")
+    premiums = (
+        slices.salary_premiums(tables, replace(selection, skill_slugs=slugs[:1]))
+        .withColumn("premium_pct", percent("salary_premium_pct"))
+        .drop("salary_premium_pct")
     )
     skill_tables = {
         "trend": Replace(period_trend(tables, replace(selection, skill_slugs=slugs))),

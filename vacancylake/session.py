@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load compiles more classes than the default cache holds, and a stream runs one load after another.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The ICU case tables take seconds to load on every executor, and the JVM's own lower-case just as well.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state that never expires must not live on the executors' heaps.

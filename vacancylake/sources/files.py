@@ -34,7 +34,8 @@ def read_files(
 
 def _whole_files(spark: SparkSession, files: list[str], listing: DataFrame) -> DataFrame:
     contents = spark.read.format("binaryFile").load([literal_path(file) for file in files])
-    texts = contents.select(F.col("path").alias("file_name"), F.try_validate_utf8(F.col("content").cast("string")).alias("text"))
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    texts = contents.select(F.col("path").alias("file_name"), text.alias("text"))
     return _with_listing(texts, listing, text=F.lit(""))
 
 

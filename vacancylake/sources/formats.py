@@ -2,15 +2,15 @@
 
 Spark's own readers do not fit: they want one schema for all files, fold the case of CSV headers,
 lose a record's position, and cannot refuse one file while going on with the others. Neither a
-JSON array nor a CSV with quoted line breaks can be split, so one task reads a file and scale
-comes from the number of files. Very large deliveries belong in JSON Lines.
+JSON array nor a CSV with quoted line breaks can be split, so one task cuts a file into records,
+which are then dealt out to all. Deliveries too large for one task's memory belong in JSON Lines.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.columns import computed_once, let
-from vacancylake.functions.documents import allow_repeated_keys, as_list, parse_document
+from vacancylake.functions.documents import allow_repeated_keys, opens_with, parse_elements, parse_members
 from vacancylake.vocabulary import KNOWN_SOURCES
 
 # A cell is an optional quoted part, open to the end of a cut-off file, and whatever follows it up
@@ -27,10 +27,8 @@ def has_suffix(suffix: str) -> Column:
 
 def json_records(text: Column) -> Column:
     """The objects of a JSON array, or of an envelope's `items` array; null for any other text."""
-    items = let(
-        parse_document(text),
-        lambda document: F.coalesce(as_list(document), F.try_variant_get(document, "$.items", "array<variant>")),
-    )
+    enveloped = parse_members(text, ["items"], "array<variant>")["items"]
+    items = F.when(opens_with(text, "["), parse_elements(text)).otherwise(enveloped)
     return let(
         F.transform(items, lambda item: F.to_json(item)),
         lambda payloads: F.when(F.forall(payloads, lambda payload: payload.startswith("{")), payloads),
@@ -65,14 +63,16 @@ def delivered_records(files: DataFrame) -> DataFrame:
     """
     allow_repeated_keys(files.sparkSession)
     is_known = F.col("source_name").isin(*KNOWN_SOURCES)
-    payloads = F.when(has_suffix("json"), json_records(F.col("text"))).when(has_suffix("csv"), csv_records(F.col("text")))
+    text = F.col("text")
+    payloads = F.when(has_suffix("json"), json_records(text)).when(has_suffix("csv"), csv_records(text))
     problem = (
         F.when(~is_known, "unknown_source")
         .when(~(has_suffix("json") | has_suffix("csv")), "unsupported_format")
         .when(F.col("payloads").isNull(), "unreadable")
     )
     parsed = files.withColumn("payloads", computed_once(F.when(is_known, payloads))).withColumn("problem", problem)
-    return as_batches(with_record_rows(parsed))
+    # Evens out the costly steps that follow, between one huge file and thousands of tiny ones alike.
+    return as_batches(with_record_rows(parsed)).repartition("record_id")
 
 
 def with_record_rows(files: DataFrame) -> DataFrame:
@@ -110,5 +110,5 @@ def _unquote(cell: Column) -> Column:
 def _last_positions(header: Column) -> Column:
     """A map from each name of a header to the 0-based position of its last column."""
     names = F.array_distinct(header)
-    positions = F.transform(names, lambda name: (F.size(header) - F.array_position(F.reverse(header), name)).cast("int"))
-    return F.map_from_arrays(names, positions)
+    positions = F.transform(names, lambda name: F.size(header) - F.array_position(F.reverse(header), name))
+    return F.map_from_arrays(names, positions.cast("array<int>"))

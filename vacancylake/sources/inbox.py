@@ -7,6 +7,7 @@ A file's name carries what its text cannot, which also keeps deliveries of equal
 Spark's file sources skip files of zero bytes, so an empty delivery is dropped as one line break.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -31,7 +32,8 @@ def deliver(files: DataFrame, folder: str) -> None:
     """
     target = FileSystemPath(files.sparkSession, folder)
     target.make_folder()
-    uri = target.uri()
+    # Arrow knows S3 by its plain scheme, not by that of Hadoop's connector.
+    uri = re.sub("^s3[an]:", "s3:", target.uri())
     original = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9.-]", "_"), F.lit(_NAME_TAIL))
     name = F.concat_ws("~", "file_id", F.unix_micros("collected_at"), F.url_encode("source_name"), original)
     content = F.when(F.col("file_text") == "", "\n").otherwise(F.col("file_text")).cast("binary")

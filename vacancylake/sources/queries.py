@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylake.functions.columns import computed_once
-from vacancylake.functions.documents import allow_repeated_keys
+from vacancylake.functions.columns import computed_once, first_label
+from vacancylake.functions.documents import allow_repeated_keys, opens_with
 from vacancylake.records.fields import cleaned, verbatim, with_fields
 from vacancylake.sources import formats
 from vacancylake.sources.inbox import unpack
@@ -15,7 +15,7 @@ def scan_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the JSON files in file order. A file of another shape gives one row, marked refused."""
     allow_repeated_keys(spark)
     files = unpack(read_table(spark, data_dir, "source_files").where(formats.has_suffix("json")))
-    layout = F.when(F.col("payloads").isNull(), "refused").when(F.col("text").rlike(r"^\s*\["), "array").otherwise("envelope")
+    layout = first_label({"refused": F.col("payloads").isNull(), "array": opens_with(F.col("text"), "[")}, "envelope")
     parsed = (
         files.withColumn("payloads", computed_once(formats.json_records(F.col("text"))))
         .withColumn("layout", layout)

@@ -6,10 +6,12 @@ and true size statistics, which a cache does not.
 
 import tempfile
 import uuid
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vacancylake.concurrency import run_together
 from vacancylake.sources.filesystem import FileSystemPath
 
 
@@ -34,6 +36,11 @@ class Scratch:
         """Compute `frame` now and return the written result."""
         return _write_and_read(self._spark, frame, f"{self._folder}/{uuid.uuid4().hex}")
 
+    def keep_all(self, *frames: DataFrame) -> list[DataFrame]:
+        """`keep` for several frames, which are computed at the same time."""
+        writes = {str(position): partial(self.keep, frame) for position, frame in enumerate(frames)}
+        return list(run_together(self._spark, writes).values())
+
     def __enter__(self) -> Self:
         return self
 

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from vacancylake.schemas import SCHEMAS
 
+_AMPLE_SPLITS_PER_CORE = 4
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table `name`."""
@@ -34,14 +36,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly work on its text.
+    """Deal a small scan, whose first column identifies its rows, out to all cores ahead of costly work on its text.
 
-    Spark splits a scan by bytes and row groups, so a well-compressed table can land in one task.
-    A scan that already has a split for every core is returned as it is: large inputs are never
-    shuffled here.
+    A row group is read by one task however its file is split, so a few files can leave most cores
+    idle. A scan with a file or several splits for every core is returned as it is: large inputs
+    are never shuffled here.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    is_spread = splits >= cores * _AMPLE_SPLITS_PER_CORE or min(splits, len(scan.inputFiles())) >= cores
+    return scan if is_spread else scan.repartition(cores, scan.columns[0])
 
 
 class StoreTables:

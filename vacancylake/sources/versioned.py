@@ -134,7 +134,9 @@ class VersionedTables:
         files = {name: TableFiles(**entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self.spark, version, files, manifest["notes"])
 
-    def prepare(self, base: Snapshot, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None) -> Snapshot:
+    def prepare(
+        self, base: Snapshot, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None
+    ) -> Snapshot:
         """Write the files for `changes` to `base`. The draft can be read, but nobody else sees it yet."""
         writes = {name: partial(self._write, base, name, change) for name, change in changes.items()}
         return base.followed_by(run_together(self.spark, writes), notes)

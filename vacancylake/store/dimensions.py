@@ -21,10 +21,15 @@ class Dimension:
     name: str
     category: str
 
+    @property
+    def labels(self) -> list[str]:
+        """The code, name and category columns."""
+        return [self.code, self.name, self.category]
+
     def describe(self, codes: DataFrame, concepts: Iterable[Concept]) -> DataFrame:
         """The distinct codes in `codes`, with the name and category that `concepts` gives each."""
-        known = F.create_map(*(F.lit(part) for concept in concepts for part in (concept.code, [concept.name, concept.category])))
-        labels = known[F.col(self.code)]
+        entries = [F.lit(part) for concept in concepts for part in (concept.code, [concept.name, concept.category])]
+        labels = F.create_map(*entries)[F.col(self.code)]
         return codes.select(self.code).distinct().withColumns({self.name: labels[0], self.category: labels[1]})
 
     def merge(self, tables: StoreTables, offered: DataFrame, load_time: Column, *, overwrite: bool) -> DataFrame:

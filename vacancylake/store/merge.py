@@ -5,7 +5,7 @@ replaces it whole, with its salary, skill links and raw row. Winners and ids are
 columns alone, so the long texts move once, in the join that writes them.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.concurrency import run_together
 from vacancylake.functions.documents import canonical_json, checksum
+from vacancylake.operators import Keep
 from vacancylake.operators.groups import pick_last
 from vacancylake.operators.ids import fill_ids
 from vacancylake.schemas import LOAD_ORDER, POSTING_COLUMNS, SALARY_COLUMNS, VACANCY_KEY
@@ -23,34 +24,27 @@ from vacancylake.taxonomy import BUILT_IN, Taxonomy
 from vacancylake.vocabulary import HTTP_STATUS, PARSER_VERSION
 
 
+@dataclass(frozen=True, eq=False)
 class Merge:
     """The changes that normalized, loadable `records` make to the `stored` tables.
 
     `records` is read several times and should be a written table; `keep` writes the intermediate
-    ones. If `applied` lists the record that each vacancy was last loaded from, a record that is
-    not newer than that one changes nothing.
+    ones. Records of the `dropped_batches` are left out. If `applied` lists the record that each
+    vacancy was last loaded from, a record that is not newer than that one changes nothing.
     """
 
-    def __init__(
-        self,
-        stored: StoreTables,
-        records: DataFrame,
-        keep: Callable[[DataFrame], DataFrame],
-        load_time: Column,
-        taxonomy: Taxonomy = BUILT_IN,
-        applied: DataFrame | None = None,
-    ):
-        self._stored = stored
-        self._records = records
-        self._keep = keep
-        self._load_time = load_time
-        self._taxonomy = taxonomy
-        self._applied = applied
+    stored: StoreTables
+    records: DataFrame
+    keep: Keep
+    load_time: Column
+    taxonomy: Taxonomy = BUILT_IN
+    dropped_batches: DataFrame | None = None
+    applied: DataFrame | None = None
 
     def changes(self) -> dict[str, Change]:
         """The change to each of the six tables."""
         ready = run_together(
-            self._records.sparkSession,
+            self.records.sparkSession,
             {"targets": lambda: self.targets, "roles": lambda: self.roles, "skills": lambda: self.skills},
         )
         return {
@@ -65,30 +59,29 @@ class Merge:
     @cached_property
     def targets(self) -> DataFrame:
         """One row per vacancy to write: its key, `vacancy_id`, winning record and `is_new`."""
+        has_salary = F.col("salary").isNotNull().alias("has_salary")
         latest = pick_last(
-            self._records.select(*VACANCY_KEY, *LOAD_ORDER, "batch_id", F.col("salary").isNotNull().alias("has_salary")),
+            self._taken().select(*VACANCY_KEY, *LOAD_ORDER, "batch_id", has_salary),
             VACANCY_KEY,
             LOAD_ORDER,
             F.min_by("batch_id", F.struct(*LOAD_ORDER)).alias("first_batch_id"),
             F.bool_and("has_salary").alias("always_had_salary"),
         )
-        if self._applied is not None:
-            latest = newer_than(latest, self._applied).drop("previous")
-        known = self._stored.vacancies.select(*VACANCY_KEY, F.col("id").alias("vacancy_id"), "created_at")
-        matched = latest.join(known, VACANCY_KEY, "left").withColumn("is_new", F.col("vacancy_id").isNull())
-        return self._keep(fill_ids(matched, "vacancy_id", VACANCY_KEY, self._stored.vacancies))
+        if self.applied is not None:
+            latest = newer_than(latest, self.applied).drop("previous")
+        return self.keep(with_vacancy_ids(latest, self.stored, "created_at"))
 
     @cached_property
     def roles(self) -> DataFrame:
         """The roles after the merge, with their `outcome`. Replaced records count as sightings too."""
-        seen = ROLES.describe(self._records, (*self._taxonomy.roles, self._taxonomy.fallback_role))
-        return self._keep(ROLES.merge(self._stored, seen, self._load_time, overwrite=True))
+        seen = ROLES.describe(self._taken(), (*self.taxonomy.roles, self.taxonomy.fallback_role))
+        return self.keep(ROLES.merge(self.stored, seen, self.load_time, overwrite=True))
 
     @cached_property
     def skills(self) -> DataFrame:
         """The skills after the merge, with their `outcome`."""
-        seen = SKILLS.describe(self._records.select(F.inline("skill_list")), self._taxonomy.skills)
-        return self._keep(SKILLS.merge(self._stored, seen, self._load_time, overwrite=True))
+        seen = SKILLS.describe(self._taken().select(F.inline("skill_list")), self.taxonomy.skills)
+        return self.keep(SKILLS.merge(self.stored, seen, self.load_time, overwrite=True))
 
     def vacancies(self) -> Upsert:
         """Every column is overwritten, with nulls too, but for `id` and `created_at`."""
@@ -99,13 +92,13 @@ class Merge:
             *POSTING_COLUMNS,
             F.lit(True).alias("is_active"),
             self._created_at(),
-            self._load_time.alias("updated_at"),
+            self.load_time.alias("updated_at"),
         )
         return Upsert(self._reloaded().toDF("id"), rows)
 
     def salaries(self) -> Upsert:
         """A record without pay deletes the salary, and with it the comment that an update would keep."""
-        surviving = self._stored.salary_info.select("vacancy_id", "salary_comment", "created_at").join(
+        surviving = self.stored.salary_info.select("vacancy_id", "salary_comment", "created_at").join(
             self.targets.where("always_had_salary"), "vacancy_id", "left_semi"
         )
         targets = self.targets.where("has_salary").drop("created_at").join(surviving, "vacancy_id", "left")
@@ -118,14 +111,15 @@ class Merge:
         """All old links of a reloaded vacancy go, also those to skills that the taxonomy lacks."""
         found = self._winners(self.targets).select("vacancy_id", F.inline("skill_list"))
         rows = SKILLS.resolve(found, self.skills).select(
-            "vacancy_id", "skill_id", "is_required", "match_source", self._load_time.alias("created_at")
+            "vacancy_id", "skill_id", "is_required", "match_source", self.load_time.alias("created_at")
         )
         return Upsert(self._reloaded(), rows)
 
     def raw_rows(self) -> Upsert:
         """Only the newest payload is kept, in canonical form."""
-        stored = self._stored.raw_source_metadata
-        targets = self.targets.drop("created_at").join(stored.select("vacancy_id", "id", "created_at"), "vacancy_id", "left")
+        stored = self.stored.raw_source_metadata
+        known = stored.select("vacancy_id", "id", "created_at")
+        targets = self.targets.drop("created_at").join(known, "vacancy_id", "left")
         rows = (
             self._winners(fill_ids(targets, "id", ["vacancy_id"], stored), "id", "created_at")
             .withColumn("source_payload", canonical_json(F.col("payload")))
@@ -144,15 +138,27 @@ class Merge:
         )
         return Upsert(self._reloaded(), rows)
 
+    def _taken(self) -> DataFrame:
+        if self.dropped_batches is None:
+            return self.records
+        return self.records.join(self.dropped_batches, "batch_id", "left_anti")
+
     def _winners(self, targets: DataFrame, *columns: str) -> DataFrame:
         # The load order is unique per record, so a vacancy with very many records skews nothing.
-        return self._records.join(targets.select(*LOAD_ORDER, "vacancy_id", *columns), LOAD_ORDER)
+        return self.records.join(targets.select(*LOAD_ORDER, "vacancy_id", *columns), LOAD_ORDER)
 
     def _reloaded(self) -> DataFrame:
         return self.targets.where(~F.col("is_new")).select("vacancy_id")
 
     def _created_at(self) -> Column:
-        return F.coalesce("created_at", self._load_time).alias("created_at")
+        return F.coalesce("created_at", self.load_time).alias("created_at")
+
+
+def with_vacancy_ids(keyed: DataFrame, stored: StoreTables, *columns: str) -> DataFrame:
+    """Give each distinct vacancy key `is_new`, its stored or a fresh `vacancy_id`, and any stored `columns`."""
+    known = stored.vacancies.select(*VACANCY_KEY, F.col("id").alias("vacancy_id"), *columns)
+    matched = keyed.join(known, VACANCY_KEY, "left").withColumn("is_new", F.col("vacancy_id").isNull())
+    return fill_ids(matched, "vacancy_id", VACANCY_KEY, stored.vacancies)
 
 
 def newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The flat tables joined back into one nested record per vacancy."""
+"""The flat tables joined back into one record per vacancy.
+
+All large joins are on `vacancy_id`, so each table is shuffled once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,23 +12,30 @@ from vacancylake.sources.tables import StoreTables
 
 
 def nested_vacancies(tables: StoreTables) -> DataFrame:
-    """Every vacancy with its role, `salary` (null if none), `skill_list` by slug and `parser_version`.
-
-    All large joins are on `vacancy_id`, so each table is shuffled once.
-    """
-    salary = F.struct(
-        "salary_from", "salary_to", midpoint().alias("salary_mid"), "currency_code", "gross_type", "salary_period"
-    )
+    """Every vacancy with its role, `salary` (null if none), `skill_list` by slug and `parser_version`."""
     link = F.struct("skill_slug", "skill_name", "is_required", "match_source")
     skill_lists = (
         with_skill_names(tables.vacancy_skills, tables)
         .groupBy("vacancy_id")
         .agg(F.sort_array(F.collect_list(link)).alias("skill_list"))
     )
-    return (
-        with_role_names(all_vacancies(tables), tables)
-        .join(tables.salary_info.select("vacancy_id", salary.alias("salary")), "vacancy_id", "left")
-        .join(skill_lists, "vacancy_id", "left")
-        .join(tables.raw_source_metadata.select("vacancy_id", "parser_version"), "vacancy_id", "left")
-        .withColumn("skill_list", F.coalesce("skill_list", F.array()))
+    return _assemble(tables, skill_lists).withColumn("skill_list", F.coalesce("skill_list", F.array()))
+
+
+def counted_vacancies(tables: StoreTables) -> DataFrame:
+    """As `nested_vacancies`, with `link_count` and `required_count` in place of the costlier list."""
+    counts = tables.vacancy_skills.groupBy("vacancy_id").agg(
+        F.count("*").alias("link_count"), F.count_if("is_required").alias("required_count")
+    )
+    return _assemble(tables, counts).fillna(0, ["link_count", "required_count"])
+
+
+def _assemble(tables: StoreTables, links: DataFrame) -> DataFrame:
+    salary = F.struct(
+        "salary_from", "salary_to", midpoint().alias("salary_mid"), "currency_code", "gross_type", "salary_period"
     )
+    salaries = tables.salary_info.select("vacancy_id", salary.alias("salary"))
+    vacancies = all_vacancies(tables)
+    for details in (salaries, links, tables.raw_source_metadata.select("vacancy_id", "parser_version")):
+        vacancies = vacancies.join(details.hint("merge"), "vacancy_id", "left")
+    return with_role_names(vacancies, tables)

@@ -18,5 +18,5 @@ def purge_closed(store: Store, cutoff: datetime) -> Snapshot:
     is_closed = ~F.col("is_active") & (F.col("collected_at") < instant_or_now(cutoff))
     with Scratch(store.spark) as scratch:
         closed = scratch.keep(base.read("vacancies").where(is_closed).select("id"))
-        changes = {"vacancies": Upsert(closed)} | {name: Upsert(closed.toDF("vacancy_id")) for name in _DEPENDENT_TABLES}
-        return store.commit(store.prepare(base, changes))
+        changes = {name: Upsert(closed.toDF("vacancy_id")) for name in _DEPENDENT_TABLES}
+        return store.commit(store.prepare(base, changes | {"vacancies": Upsert(closed)}))

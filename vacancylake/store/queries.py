@@ -18,7 +18,7 @@ from vacancylake.sources.tables import StoreTables, read_table
 from vacancylake.sources.versioned import output_tables
 from vacancylake.store import staged
 from vacancylake.store.export import export_records
-from vacancylake.store.nested import nested_vacancies
+from vacancylake.store.nested import counted_vacancies, nested_vacancies
 from vacancylake.store.purge import purge_closed
 from vacancylake.store.store import working_store
 
@@ -47,7 +47,7 @@ def insert_staged_if_absent(spark: SparkSession, data_dir: str, store_dir: str |
     known = store.tables().vacancies.select(F.col("id").alias("vacancy_id"), F.lit(True).alias("was_stored"))
     seeded = StoreTables(staged.insert_if_absent(store, read_table(spark, data_dir, "staged_vacancies")).read)
     return (
-        nested_vacancies(seeded)
+        counted_vacancies(seeded)
         .join(known, "vacancy_id", "left")
         .select(
             *VACANCY_KEY,
@@ -57,8 +57,8 @@ def insert_staged_if_absent(spark: SparkSession, data_dir: str, store_dir: str |
             "is_active",
             "salary.salary_from",
             "salary.salary_to",
-            F.size("skill_list").cast("bigint").alias("link_count"),
-            F.size(F.array_remove("skill_list.is_required", False)).cast("bigint").alias("required_count"),
+            "link_count",
+            "required_count",
             F.col("parser_version").isNotNull().alias("has_raw"),
         )
     )

@@ -2,22 +2,24 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.concurrency import run_together
 from vacancylake.functions.documents import checksum
 from vacancylake.functions.times import instant_or_now
 from vacancylake.operators.groups import pick_first, pick_last
 from vacancylake.operators.ids import fill_ids
-from vacancylake.quality.constraints import entry_violations, is_sound_entry
+from vacancylake.quality.constraints import broken_entry_rules
 from vacancylake.schemas import POSTING_COLUMNS, VACANCY_KEY
 from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.tables import StoreTables
 from vacancylake.sources.versioned import Append, Replace, Snapshot
 from vacancylake.store.dimensions import ROLES, SKILLS, Dimension
+from vacancylake.store.merge import with_vacancy_ids
 from vacancylake.store.store import Store
 
+REFUSED_ENTRIES = "refused_entries"
+
 _LIST_ORDER = ["entry_id", "position"]
 
 
@@ -26,70 +28,70 @@ def insert_if_absent(store: Store, entries: DataFrame, load_time: datetime | Non
 
     Of several entries that offer a row, the lowest `entry_id` wins, then the first list position.
     So a stored vacancy can gain a salary, a raw row or a link. Entries that break a constraint
-    are left out and listed in the table `refused_entries`.
+    are left out and kept, with their `broken_rules`, in the table `refused_entries`.
     """
     base = store.current()
     stored = StoreTables(base.read)
     now = instant_or_now(load_time)
-    sound = entries.where(is_sound_entry())
-    listed = sound.select(*VACANCY_KEY, "entry_id", F.posexplode("skill_list").alias("position", "skill")).select(
-        *VACANCY_KEY, *_LIST_ORDER, "skill.*"
-    )
-
     with Scratch(store.spark) as scratch:
-
-        def extended(dimension: Dimension, offers: DataFrame, order: list[str]) -> DataFrame:
-            offers = offers.select(dimension.code, dimension.name, dimension.category, *order)
-            return scratch.keep(dimension.merge(stored, pick_first(offers, [dimension.code], order), now, overwrite=False))
-
-        ready = run_together(
-            store.spark,
-            {
-                "roles": lambda: extended(ROLES, sound, ["entry_id"]),
-                "skills": lambda: extended(SKILLS, listed, _LIST_ORDER),
-                "ids": lambda: scratch.keep(_vacancy_ids(sound, stored)),
-            },
-        )
-
-        def first_offers(offering: DataFrame, *columns: str) -> DataFrame:
-            offers = offering.select(*VACANCY_KEY, "entry_id", *columns)
-            return pick_first(offers, VACANCY_KEY, ["entry_id"]).join(ready["ids"], VACANCY_KEY)
-
-        vacancies = ROLES.resolve(first_offers(sound, "role_code", *POSTING_COLUMNS).where("is_new"), ready["roles"])
-        salaries = first_offers(sound.where(F.col("salary").isNotNull()), "salary.*")
-        raw_rows = first_offers(sound.where(F.col("lineage").isNotNull()), "lineage.*", "vacancy_url", "collected_at")
-        raw_rows = raw_rows.join(stored.raw_source_metadata, "vacancy_id", "left_anti").withColumns(
-            {
-                "id": F.lit(None).cast("bigint"),
-                "source_url": F.col("vacancy_url"),
-                "checksum": checksum(F.col("source_payload")),
-            }
+        judged = scratch.keep(entries.withColumn("broken_rules", broken_entry_rules()))
+        sound = judged.where(F.size("broken_rules") == 0)
+        roles, skills, ids = scratch.keep_all(
+            _with_first_offers(ROLES, stored, sound, ["entry_id"], now),
+            _with_first_offers(SKILLS, stored, _listed_skills(sound), _LIST_ORDER, now),
+            with_vacancy_ids(sound.select(*VACANCY_KEY).distinct(), stored),
         )
-        links = pick_first(listed, [*VACANCY_KEY, "skill_slug"], _LIST_ORDER).join(ready["ids"], VACANCY_KEY)
-        links = SKILLS.resolve(links, ready["skills"])
-
-        additions = {
-            "vacancies": vacancies.withColumns({"id": F.col("vacancy_id"), "is_active": F.lit(True), "updated_at": now}),
-            "salary_info": salaries.join(stored.salary_info, "vacancy_id", "left_anti"),
-            "vacancy_skills": links.join(stored.vacancy_skills, ["vacancy_id", "skill_id"], "left_anti"),
-            "raw_source_metadata": fill_ids(raw_rows, "id", ["vacancy_id"], stored.raw_source_metadata),
-        }
         changes = {
-            "job_roles": Replace(ready["roles"].drop("outcome")),
-            "skills": Replace(ready["skills"].drop("outcome")),
-            "refused_entries": Replace(entry_violations(entries)),
+            "job_roles": Replace(roles),
+            "skills": Replace(skills),
+            REFUSED_ENTRIES: Replace(judged.where(F.size("broken_rules") > 0)),
         }
-        for name, rows in additions.items():
-            changes[name] = Append(rows.withColumn("created_at", now).select(*stored[name].columns))
+        for name, rows in _absent_rows(sound, stored, roles, skills, ids).items():
+            stamped = rows.withColumns({"created_at": now, "updated_at": now})
+            changes[name] = Append(stamped.select(*stored[name].columns))
         return store.commit(store.prepare(base, changes))
 
 
 def final_entries(entries: DataFrame) -> DataFrame:
     """Of the entries that break no constraint, the one with the highest `entry_id` for each vacancy."""
-    return pick_last(entries.where(is_sound_entry()), VACANCY_KEY, ["entry_id"])
+    return pick_last(entries.where(F.size(broken_entry_rules()) == 0), VACANCY_KEY, ["entry_id"])
+
+
+def _absent_rows(
+    entries: DataFrame, stored: StoreTables, roles: DataFrame, skills: DataFrame, ids: DataFrame
+) -> dict[str, DataFrame]:
+    """What `entries` offer for the four large tables and those lack, given the ids of all their keys."""
+
+    def first_offers(offering: DataFrame, *columns: str) -> DataFrame:
+        offers = offering.select(*VACANCY_KEY, "entry_id", *columns)
+        return pick_first(offers, VACANCY_KEY, ["entry_id"]).join(ids, VACANCY_KEY)
+
+    vacancies = ROLES.resolve(first_offers(entries, "role_code", *POSTING_COLUMNS).where("is_new"), roles)
+    salaries = first_offers(entries.where(F.col("salary").isNotNull()), "salary.*")
+    links = pick_first(_listed_skills(entries), [*VACANCY_KEY, "skill_slug"], _LIST_ORDER).join(ids, VACANCY_KEY)
+    links = SKILLS.resolve(links, skills)
+    raw_rows = (
+        first_offers(entries.where(F.col("lineage").isNotNull()), "lineage.*", "vacancy_url", "collected_at")
+        .join(stored.raw_source_metadata, "vacancy_id", "left_anti")
+        .withColumnRenamed("vacancy_url", "source_url")
+        .withColumns({"id": F.lit(None).cast("bigint"), "checksum": checksum(F.col("source_payload"))})
+    )
+    return {
+        "vacancies": vacancies.withColumnRenamed("vacancy_id", "id").withColumn("is_active", F.lit(True)),
+        "salary_info": salaries.join(stored.salary_info, "vacancy_id", "left_anti"),
+        "vacancy_skills": links.join(stored.vacancy_skills.hint("merge"), ["vacancy_id", "skill_id"], "left_anti"),
+        "raw_source_metadata": fill_ids(raw_rows, "id", ["vacancy_id"], stored.raw_source_metadata),
+    }
+
+
+def _listed_skills(entries: DataFrame) -> DataFrame:
+    listed = entries.select(*VACANCY_KEY, "entry_id", F.posexplode("skill_list").alias("position", "skill"))
+    return listed.select(*VACANCY_KEY, *_LIST_ORDER, "skill.*")
 
 
-def _vacancy_ids(entries: DataFrame, stored: StoreTables) -> DataFrame:
-    known = stored.vacancies.select(*VACANCY_KEY, F.col("id").alias("vacancy_id"))
-    matched = entries.select(*VACANCY_KEY).distinct().join(known, VACANCY_KEY, "left")
-    return fill_ids(matched.withColumn("is_new", F.col("vacancy_id").isNull()), "vacancy_id", VACANCY_KEY, stored.vacancies)
+def _with_first_offers(
+    dimension: Dimension, stored: StoreTables, offers: DataFrame, order: list[str], load_time: Column
+) -> DataFrame:
+    """A dimension with the codes that it lacks, each named as in its first offer."""
+    first_offers = pick_first(offers.select(*dimension.labels, *order), [dimension.code], order)
+    return dimension.merge(stored, first_offers, load_time, overwrite=False).drop("outcome")

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vacancylake.functions.documents import allow_repeated_keys, canonical_json, checksum
 from vacancylake.functions.times import utc_day
-from vacancylake.plans.ingest import FILE_LOG
 from vacancylake.plans.load import DEFAULT_OPTIONS, SET_ASIDE, LoadOptions, plan_load
 from vacancylake.records.fields import cleaned
 from vacancylake.records.normalize import as_set_aside, normalize
@@ -16,14 +15,16 @@ from vacancylake.records.validation import is_refused, validate
 from vacancylake.schemas import VACANCY_KEY
 from vacancylake.sources.formats import delivered_records
 from vacancylake.sources.scratch import Scratch
-from vacancylake.sources.tables import spread
+from vacancylake.sources.tables import small_table, spread
 from vacancylake.sources.versioned import Append, Change, Snapshot, VersionedTables
 from vacancylake.store.store import Store
 from vacancylake.streaming.runner import start
 
 LANDED = "landed_records"
+INTAKE_LOG = "intake_log"
 PASSED = "passed_records"
 
+_INTAKE_COUNTS = ["total_records", "invalid_records", "refused_records", "landed_records"]
 _RESEND_LANES = 64
 
 
@@ -48,34 +49,41 @@ def keep_store_current(
 def land_files(files: DataFrame, tables: VersionedTables, every: str | None = None) -> StreamingQuery:
     """Append the loadable records of each delivered file, normalized, to `landed_records`.
 
-    The other records go to `set_aside_records`, and every file gets a row in `file_log`.
+    The other records go to `set_aside_records`, and every file gets a row in `intake_log`.
     """
 
     def step(increment: DataFrame, _: Snapshot, scratch: Scratch) -> dict[str, Change]:
         rows = scratch.keep(normalize(delivered_records(increment)))
         is_record = F.col("record_no").isNotNull()
-        log = rows.groupBy(F.col("batch_id").alias("file_id"), "file_name", "source_name", "collected_at", "problem").agg(
+        file_id = F.col("batch_id").alias("file_id")
+        log = rows.groupBy(file_id, "file_name", "source_name", "collected_at", "problem").agg(
             F.count_if(is_record).alias("total_records"),
             F.count_if(is_record & ~F.col("is_valid")).alias("invalid_records"),
             F.count_if(is_refused()).alias("refused_records"),
             F.count_if("is_loadable").alias("landed_records"),
         )
+        landed = rows.where("is_loadable").drop("problem", "is_valid", "is_loadable", "message", "broken_rules")
         return {
-            LANDED: Append(rows.where("is_loadable").drop("problem", "is_valid", "is_loadable", "message", "broken_rules")),
+            LANDED: Append(landed),
             SET_ASIDE: Append(as_set_aside(rows.where(is_record & ~F.col("is_loadable")))),
-            FILE_LOG: Append(log),
+            INTAKE_LOG: Append(log),
         }
 
     return start(files, tables, "files", step, every)
 
 
-def daily_intake(file_log: DataFrame) -> DataFrame:
-    """The files and records that `land_files` took in, per source and UTC day of collection."""
-    counts = ["total_records", "invalid_records", "refused_records", "landed_records"]
-    return file_log.groupBy("source_name", utc_day("collected_at").alias("collected_day")).agg(
-        F.count("*").alias("file_count"),
-        F.count("problem").alias("failed_files"),
-        *(F.sum(name).alias(name) for name in counts),
+def daily_intake(landing: Snapshot) -> DataFrame:
+    """The files and records that `land_files` has taken in, if any, per source and UTC day of collection."""
+    counts = ", ".join(f"{name} bigint" for name in _INTAKE_COUNTS)
+    no_files = small_table(landing.spark, [], f"source_name string, collected_at timestamp, problem string, {counts}")
+    return (
+        landing.read_or_empty(INTAKE_LOG, no_files)
+        .groupBy("source_name", utc_day("collected_at").alias("collected_day"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count("problem").alias("failed_files"),
+            *(F.sum(name).alias(name) for name in _INTAKE_COUNTS),
+        )
     )
 
 
@@ -97,6 +105,10 @@ def drop_resends(records: DataFrame, tables: VersionedTables, every: str | None
     # Streaming deduplication has no map-side step. Thinning the copies in lanes first keeps a
     # record that is sent over and over from landing in one task.
     content = [*VACANCY_KEY, "checksum"]
-    thinned = valid.withColumn("lane", F.pmod(F.xxhash64("record_id"), F.lit(_RESEND_LANES))).dropDuplicates([*content, "lane"])
-    fresh = thinned.drop("lane").dropDuplicates(content)
+    fresh = (
+        valid.withColumn("lane", F.pmod(F.xxhash64("record_id"), F.lit(_RESEND_LANES)))
+        .dropDuplicates([*content, "lane"])
+        .drop("lane")
+        .dropDuplicates(content)
+    )
     return start(fresh, tables, "resends", lambda increment, *_: {PASSED: Append(increment)}, every)

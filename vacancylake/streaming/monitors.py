@@ -42,8 +42,9 @@ def keep_trend_current(records: DataFrame, tables: VersionedTables, every: str |
             normalize(spread(increment))
             .where("is_loadable")
             .withColumns({"month_start": vacancy_month(), "slugs": F.col("skill_list.skill_slug")})
+            .select(*VACANCY_KEY, *LOAD_ORDER, *_GROUP, "slugs")
         )
-        latest = scratch.keep(pick_last(described.select(*VACANCY_KEY, *LOAD_ORDER, *_GROUP, "slugs"), VACANCY_KEY, LOAD_ORDER))
+        latest = scratch.keep(pick_last(described, VACANCY_KEY, LOAD_ORDER))
         news = scratch.keep(newer_than(latest, base.read_or_empty(_COUNTED, latest)))
         replaced = news.where(F.col("previous").isNotNull()).select("previous.*")
         deltas = _tallies(news, 1).unionByName(_tallies(replaced, -1))
@@ -100,14 +101,16 @@ def report_pay_changes(records: DataFrame, tables: VersionedTables, every: str |
     def step(increment: DataFrame, base: Snapshot, scratch: Scratch) -> dict[str, Change]:
         arrivals = scratch.keep(_pay_readings(spread(increment)))
         # What is remembered of a vacancy enters as one more record, ahead of the new ones.
-        remembered = base.read_or_empty(_LAST_PAY, arrivals).join(arrivals.select(*VACANCY_KEY).distinct(), VACANCY_KEY, "left_semi")
+        keys = arrivals.select(*VACANCY_KEY).distinct()
+        remembered = base.read_or_empty(_LAST_PAY, arrivals).join(keys, VACANCY_KEY, "left_semi")
         segmented = in_segments(arrivals.unionByName(remembered), [*VACANCY_KEY, "record_id"], scratch.keep)
         timed = with_preceding(segmented, VACANCY_KEY, ["record_id"], newest=largest_of(F.col("collected_at")))
         fresh = scratch.keep(timed.where(F.col("newest").isNull() | (F.col("collected_at") >= F.col("newest"))))
 
         events = (
             with_preceding(fresh, VACANCY_KEY, ["record_id"], previous=largest_of(_reading()))
-            .select("record_id", *VACANCY_KEY, "collected_at", F.col("previous.salary_mid").alias("previous_mid"), "salary_mid")
+            .withColumn("previous_mid", F.col("previous.salary_mid"))
+            .select("record_id", *VACANCY_KEY, "collected_at", "previous_mid", "salary_mid")
             .where(F.col("salary_mid") != F.col("previous_mid"))
             .withColumn("mid_change", (F.col("salary_mid") - F.col("previous_mid")).cast(MONEY))
         )
@@ -126,15 +129,17 @@ def _tallies(vacancies: DataFrame, sign: int) -> DataFrame:
 
 
 def _with_shares(tallies: DataFrame) -> DataFrame:
-    group_size = F.max(F.when(F.col("skill_slug").isNull(), F.col("vacancy_count"))).over(Window.partitionBy(*_GROUP))
-    return tallies.withColumn("vacancy_share", share("vacancy_count", group_size)).where(F.col("skill_slug").isNotNull())
+    is_total = F.col("skill_slug").isNull()
+    group_size = F.max(F.when(is_total, F.col("vacancy_count"))).over(Window.partitionBy(*_GROUP))
+    return tallies.withColumn("vacancy_share", share("vacancy_count", group_size)).where(~is_total)
 
 
 def _pay_readings(records: DataFrame) -> DataFrame:
     """Every loadable record, with `salary_mid` if its salary is comparable."""
     salary = attributes.salary(F.col("bounds"))
     reading = F.when(is_comparable(salary["currency_code"], salary["salary_period"]), salary["salary_mid"])
-    return check(records, SALARY_COLUMNS).where("is_loadable").select(*VACANCY_KEY, *LOAD_ORDER, reading.alias("salary_mid"))
+    loadable = check(records, SALARY_COLUMNS).where("is_loadable")
+    return loadable.select(*VACANCY_KEY, *LOAD_ORDER, reading.alias("salary_mid"))
 
 
 def _reading() -> Column:

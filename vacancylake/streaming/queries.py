@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vacancylake.plans.ingest import FILE_LOG
 from vacancylake.plans.load import APPLIED
 from vacancylake.records.attributes import joined_slugs
 from vacancylake.schemas import VACANCY_KEY
@@ -21,7 +20,8 @@ from vacancylake.streaming.replay import replay_files, replay_records
 def stream_load_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the store and return its vacancies, each with the record that it came from."""
     store = working_store(spark, data_dir)
-    replay_records(read_table(spark, data_dir, "source_records"), lambda stream: loading.keep_store_current(stream, store))
+    feed = read_table(spark, data_dir, "source_records")
+    replay_records(feed, lambda stream: loading.keep_store_current(stream, store))
     tables = store.tables()
     return (
         nested_vacancies(tables)
@@ -45,7 +45,7 @@ def stream_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the delivered files as they appear in a folder, and sum up the intake per source and day."""
     tables = output_tables(spark, None, "landing")
     replay_files(read_table(spark, data_dir, "source_files"), lambda stream: loading.land_files(stream, tables))
-    return loading.daily_intake(tables.current().read(FILE_LOG))
+    return loading.daily_intake(tables.current())
 
 
 def stream_skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,9 @@ def stream_salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(spark, data_dir, monitors.report_pay_changes).read(monitors.PAY_CHANGES)
 
 
-def _backfill(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, VersionedTables], StreamingQuery]) -> Snapshot:
+def _backfill(
+    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, VersionedTables], StreamingQuery]
+) -> Snapshot:
     tables = output_tables(spark, None, "stream")
     replay_records(read_table(spark, data_dir, "source_records"), lambda stream: job(stream, tables))
     return tables.current()

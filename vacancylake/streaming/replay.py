@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vacancylake.sources.inbox import deliver, watch_inbox
 from vacancylake.sources.scratch import work_folder
+from vacancylake.sources.tables import spread
 from vacancylake.streaming.runner import watch_feed
 
 INCREMENTS = 3
@@ -24,7 +25,7 @@ def replay_records(records: DataFrame, job: Job, increments: int = INCREMENTS) -
     """Play a `source_records` table through `job`."""
     folder = work_folder(records.sparkSession, "feed")
     for part in split_by_arrival(records, "record_id", increments):
-        part.write.mode("append").parquet(folder)
+        spread(part).write.mode("append").parquet(folder)
         job(watch_feed(records.sparkSession, folder)).awaitTermination()
 
 

@@ -20,7 +20,7 @@ class Concept:
     terms: tuple[Term, ...] = ()
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Taxonomy:
     """Classification rules. The first matching role and level win; every matching skill counts."""
 
@@ -33,9 +33,7 @@ class Taxonomy:
 # The standard codes, display names, categories and search terms.
 BUILT_IN = Taxonomy(
     roles=(
-        Concept(
-            "product_analyst", "Product Analyst", "product", (("product", "analyst"), ("analyst", "product"))
-        ),
+        Concept("product_analyst", "Product Analyst", "product", (("product", "analyst"), ("analyst", "product"))),
         Concept("ml_engineer", "ML Engineer", "ml", ("ml engineer", "machine learning engineer")),
         Concept("data_scientist", "Data Scientist", "data", ("data scientist", ("scientist", "data"))),
         Concept("data_analyst", "Data Analyst", "analytics", ("data analyst", ("analyst", "data"))),
