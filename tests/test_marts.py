@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
-from tests.tables import at, link, role, salary, skill, store_tables, vacancy
+from tests.tables import assert_same_rows, at, link, role, rows_of, salary, skill, store_tables, vacancy
 from vacancylake import marts
 from vacancylake.reports import slices
 from vacancylake.reports.slices import Selection
+from vacancylake.sources.tables import StoreTables
 
 ROLES = ["data_scientist", "product_analyst", "data_analyst", "intern_analyst", "ml_engineer"]
 SKILLS = {
@@ -127,6 +128,21 @@ def test_a_premium_over_nothing_has_no_percentage(spark):
     assert values(marts.salary_premium(tables), *marts.pay.PREMIUM_MEASURES) == [(2, 1, 10.015, 0, 10.02, None)]
 
 
+@pytest.mark.parametrize("name", marts.MARTS)
+def test_narrowing_the_facts_gives_the_rows_of_the_whole_mart(spark, awkward_dir, name):
+    wanted = {
+        "role_code": ["data_analyst"],
+        "seniority_level": ["junior"],
+        "skill_slug": ["python", "go"],
+        "month_start": [date(2025, 12, 1)],
+    }
+    tables, mart = StoreTables.in_folder(spark, awkward_dir), marts.MARTS[name]
+    expected = [row for row in rows_of(mart(tables)) if all(row[key] in wanted[key] for key in wanted.keys() & row)]
+    selection = Selection("data_analyst", ["junior"], ["python", "go"], "2025-12")
+    assert expected
+    assert_same_rows(selection.rows_of(mart, tables), expected)
+
+
 def test_empty_filters_select_everything_and_unknown_values_nothing(market):
     assert slices.top_skills(market, Selection("", [], None, ""), rank_limit=30).count() == 27
     assert slices.top_skills(market, rank_limit=1).count() == 7

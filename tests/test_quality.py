@@ -1,14 +1,16 @@
 """Rejections, quarantine, payload inspection, and the audits on a store that is broken on purpose."""
 
 import json
+from collections import Counter
 
 import pytest
 
 from tests import plain
 from tests.tables import assert_same_rows, at, link, raw_row, role, salary, skill, vacancy, write_folder
 from vacancylake.quality import queries
+from vacancylake.schemas import POSTING_COLUMNS
 from vacancylake.sources.versioned import VersionedTables
-from vacancylake.vocabulary import FIELD_KEYS
+from vacancylake.vocabulary import CODED_FIELDS, FIELD_KEYS
 
 JSON_TYPES = {str: "text", int: "number", float: "number", bool: "boolean", list: "list", dict: "object"}
 
@@ -89,6 +91,61 @@ def test_payload_search(spark, data_dir, pattern):
     assert_same_rows(queries.search_raw_payloads(spark, data_dir, pattern), expected)
 
 
+def test_values_that_no_rule_reads(spark, data_dir):
+    readers = {"salary_from": plain.amount, "salary_to": plain.amount, "published_at": plain.instant}
+
+    def is_read(name, text):
+        if name in readers:
+            return readers[name](text) is not None
+        return any(text.lower() in forms for forms in CODED_FIELDS[name][0].values())
+
+    sightings = {}
+    for row in plain.feed(data_dir):
+        for name in (*readers, *CODED_FIELDS):
+            if row["valid"] and (text := plain.clean(row["values"][name])) and not is_read(name, text):
+                sightings.setdefault((row["source_name"], name, text), []).append(row["collected_at"])
+    defaults = {"employment_type": "unknown", "currency_code": "RUB", "gross_type": "unknown", "salary_period": "month"}
+    expected = (
+        {"source_name": source, "field_name": name, "sent_value": text, "stored_as": defaults.get(name)}
+        | {"record_count": len(times), "last_seen": max(times)}
+        for (source, name, text), times in sightings.items()
+    )
+    assert sightings
+    assert_same_rows(queries.unread_field_values(spark, data_dir), expected)
+
+
+def test_the_preview_of_overwrites_equals_what_a_load_does(spark, data_dir):
+    stored = plain.stored_vacancies(data_dir)
+    reloads = [
+        (stored[key] | plain.flat_salary(stored[key]), row | plain.flat_salary(row))
+        for key, row in plain.loaded(stored, plain.feed(data_dir)).items()
+        if key in stored and row["record_id"] is not None
+    ]
+    expected = []
+    for source, pairs in plain.grouped(reloads, lambda pair: pair[0]["source_name"]).items():
+        for name in {"role_code", *POSTING_COLUMNS, "salary_mid", "currency_code"} - {"collected_at"}:
+            fates = Counter((old[name] is None, new[name] is None) for old, new in pairs if old[name] != new[name])
+            counts = {"changed": fates[False, False], "cleared": fates[False, True], "filled": fates[True, False]}
+            expected.append({"source_name": source, "column_name": name, "reloaded": len(pairs)} | counts)
+    assert any(row["cleared"] for row in expected)
+    assert_same_rows(queries.preview_feed_overwrites(spark, data_dir), expected)
+
+
+def test_stored_classes_against_the_titles(spark, data_dir):
+    pairs, totals = Counter(), Counter()
+    for row in plain.stored_vacancies(data_dir).values():
+        by_title = plain.describe(row | {"payload": json.dumps({"title": row["title"]})})
+        for name in ("role_code", "seniority_level"):
+            pairs[name, row[name], by_title[name]] += 1
+            totals[name, row[name]] += 1
+    expected = (
+        {"column_name": name, "stored_value": stored, "rule_value": by_rule}
+        | {"vacancy_count": count, "share_of_stored": plain.share(count, totals[name, stored])}
+        for (name, stored, by_rule), count in pairs.items()
+    )
+    assert_same_rows(queries.classification_drift(spark, data_dir), expected)
+
+
 def test_broken_rows_are_counted_by_rule(spark, broken_dir):
     findings = queries.audit_store_constraints(spark, broken_dir).where("broken_rows > 0")
     assert sorted(findings.collect()) == [

@@ -47,11 +47,26 @@ def test_a_mart_reads_salaries_and_links_once_and_stays_in_the_jvm(spark, awkwar
     assert not re.search("Python|Cartesian|NestedLoop|description_text", plan)
 
 
-def test_the_levels_of_a_request_reach_the_scan(spark, awkward_dir, final_plan):
-    scans = re.findall(
-        r"FileScan .*/vacancies\.parquet.*", final_plan(reports.top_skills_for_slice(spark, awkward_dir))
-    )
-    assert scans and all("In(seniority_level, [intern,junior])" in scan for scan in scans)
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [
+        (reports.top_skills_for_slice, "In(seniority_level, [intern,junior])"),
+        (reports.trend_for_period, "LessThan(published_at,2026-0"),
+    ],
+)
+def test_levels_and_periods_reach_the_scan(spark, awkward_dir, final_plan, query, pushed):
+    scans = re.findall(r"FileScan .*/vacancies\.parquet.*", final_plan(query(spark, awkward_dir)))
+    assert scans and all(pushed in scan for scan in scans)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [(reports.top_skills_for_slice, "vacancies"), (reports.skill_trends_for_slice, "vacancy_skills")],
+)
+def test_roles_and_skills_narrow_the_facts_before_any_shuffle(spark, awkward_dir, final_plan, query, table):
+    plan = final_plan(query(spark, awkward_dir))
+    stages = [stage for stage in plan.split("Exchange ") if f"/{table}.parquet" in stage]
+    assert stages and all("LeftSemi" in stage for stage in stages)
 
 
 def test_normalization_parses_each_payload_once_without_a_shuffle(spark, awkward_dir, final_plan):

@@ -16,6 +16,7 @@ from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.tables import StoreTables, read_table
 from vacancylake.sources.versioned import Append, CommitConflictError, Replace, Upsert, VersionedTables
 from vacancylake.store import queries, staged
+from vacancylake.store.memory import VacancyMemory
 from vacancylake.store.purge import purge_closed
 from vacancylake.store.store import Store
 
@@ -54,6 +55,16 @@ def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     assert ids(after.read_unshared(before, "a")) == [10, 99]
 
 
+def test_memory_keeps_each_vacancys_last_row_through_compactions(spark, tmp_path):
+    tables = VersionedTables(spark, str(tmp_path))
+    for record_id, key in enumerate("abaca"):
+        rows = frame(spark, "source_records", [record(record_id, "")]).withColumn("source_vacancy_id", F.lit(key))
+        memory = VacancyMemory(tables.current(), "seen", max_parts=2)
+        tables.commit(tables.prepare(memory.base, memory.remembering(rows)))
+    seen = tables.current().read("seen").select("source_vacancy_id", "record_id")
+    assert sorted(seen.collect()) == [("a", 4), ("b", 1), ("c", 3)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     with Scratch(spark) as scratch:

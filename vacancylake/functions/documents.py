@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.columns import all_of, first_label, let
 
+# JSON writers cut instants to milliseconds unless they are given this format.
+EXACT_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _END_MARK = "end of document"
 
 # `from_json` must be told to refuse what is not standard, and to say when it has salvaged a broken text.
@@ -83,6 +86,11 @@ def checksum(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def digest(*values: Column | str) -> Column:
+    """32 bytes that stand in for the given values where only their equality matters."""
+    return F.unhex(checksum(F.to_json(F.struct(*values), {"timestampFormat": EXACT_TIMESTAMPS})))
+
+
 def json_contains(value: Column, pattern: Any) -> Column:
     """Whether a variant contains `pattern`, a value as `json.loads` returns it.
 

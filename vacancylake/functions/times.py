@@ -1,6 +1,6 @@
 """ISO 8601 parsing and UTC calendar buckets. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +53,17 @@ def vacancy_month() -> Column:
     return F.trunc(utc_day(F.coalesce("published_at", "collected_at")), "month")
 
 
+def is_in_month(first_day: date) -> Column:
+    """Whether `vacancy_month` is `first_day`, in a form that Parquet statistics can decide."""
+    start = datetime.combine(first_day, time(), UTC)
+    end = (start + timedelta(days=31)).replace(day=1)
+
+    def within(name: str) -> Column:
+        return (F.col(name) >= F.lit(start)) & (F.col(name) < F.lit(end))
+
+    return within("published_at") | (F.col("published_at").isNull() & within("collected_at"))
+
+
 def month_label(month_start: Column | str) -> Column:
     """A month written as YYYY-MM."""
     return F.date_format(month_start, "yyyy-MM")

@@ -2,9 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancylake.functions.documents import digest
+from vacancylake.marts.population import employer
 from vacancylake.operators.components import connected_components
 from vacancylake.operators.groups import with_group_totals
 from vacancylake.sources.scratch import materialize
@@ -18,8 +20,8 @@ def repost_clusters(vacancies: DataFrame) -> DataFrame:
     """
     keep = partial(materialize, label="reposts")
     marks = F.array(
-        _digest("vacancy_url", F.struct("vacancy_url")),
-        _digest("description_text", F.struct("description_text", F.lower("company_name"))),
+        F.when(F.col("vacancy_url") != "", digest("vacancy_url")),
+        F.when(F.col("description_text") != "", digest("description_text", employer())),
     )
     marked = keep(vacancies.select(F.col("id").alias("node"), "source_name", "collected_at", marks.alias("marks")))
     bearers = marked.select("node", F.explode("marks").alias("mark")).where(F.col("mark").isNotNull())
@@ -46,7 +48,3 @@ def repost_clusters(vacancies: DataFrame) -> DataFrame:
         F.size(F.array_distinct(F.flatten("sources"))).cast("bigint").alias("source_count"),
         (F.col("newest.vacancy_id") == F.col("vacancy_id")).alias("is_newest"),
     )
-
-
-def _digest(unless_empty: str, content: Column) -> Column:
-    return F.when(F.col(unless_empty) != "", F.unhex(F.sha2(F.to_json(content), 256)))

@@ -11,7 +11,7 @@ from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.tables import StoreTables
 from vacancylake.sources.versioned import Replace, VersionedTables
 
-_PROFILES_PER_TASK = 500_000
+_PROFILES_PER_TASK = 50_000
 
 
 def cluster_vacancies(tables: StoreTables, output: VersionedTables, clusters: int = 8, seed: int = 1) -> DataFrame:

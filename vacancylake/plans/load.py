@@ -16,7 +16,8 @@ from vacancylake.records.validation import check, is_known_source, is_refused, v
 from vacancylake.schemas import LOAD_ORDER, VACANCY_KEY
 from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.tables import StoreTables
-from vacancylake.sources.versioned import Append, Change, Snapshot, Upsert
+from vacancylake.sources.versioned import Append, Change, Snapshot
+from vacancylake.store.memory import VacancyMemory
 from vacancylake.store.merge import Merge
 from vacancylake.store.store import Store
 from vacancylake.taxonomy import BUILT_IN, Taxonomy
@@ -96,18 +97,12 @@ def plan_load(
         dropped = scratch.keep(normalized.where(is_refused()).select("batch_id").distinct())
         left_out = left_out.unionByName(loadable.join(dropped, "batch_id", "left_semi"))
 
-    merge = Merge(
-        StoreTables(base.read),
-        loadable,
-        scratch.keep,
-        instant_or_now(options.load_time),
-        options.taxonomy,
-        dropped_batches=dropped,
-        applied=base.read(APPLIED) if options.newest_wins and APPLIED in base.files else None,
-    )
+    applied = VacancyMemory(base, APPLIED) if options.newest_wins else None
+    load_time = instant_or_now(options.load_time)
+    merge = Merge(StoreTables(base.read), loadable, scratch.keep, load_time, options.taxonomy, dropped, applied)
     changes = merge.changes() | {SET_ASIDE: log_entry(base, as_set_aside(left_out))}
-    if options.newest_wins:
-        changes[APPLIED] = Upsert(merge.targets.select(*VACANCY_KEY), merge.targets.select(*VACANCY_KEY, *LOAD_ORDER))
+    if applied:
+        changes |= applied.remembering(merge.targets.select(*VACANCY_KEY, *LOAD_ORDER))
 
     by_first_batch = merge.targets.groupBy(F.col("first_batch_id").alias("batch_id"))
     added = by_first_batch.agg(F.count_if("is_new").alias("new_vacancies"))

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylake.quality import constraints, health, integrity, payloads
+from vacancylake.quality import constraints, health, integrity, payloads, rule_effects
 from vacancylake.records import validation
 from vacancylake.schemas import VACANCY_KEY
 from vacancylake.sources.tables import StoreTables, read_feed, read_table
@@ -87,6 +87,21 @@ def search_raw_payloads(
     return payloads.search(StoreTables.in_folder(spark, data_dir), pattern)
 
 
+def unread_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currencies, periods, amounts and times that sources send and no rule reads, and what is stored instead."""
+    return rule_effects.unread_values(read_feed(spark, data_dir))
+
+
+def preview_feed_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored values the feed would change, clear or fill, to catch a source that has dropped a field."""
+    return rule_effects.overwrites(StoreTables.in_folder(spark, data_dir), read_feed(spark, data_dir))
+
+
+def classification_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored roles and levels against what the built-in rules make of the stored titles."""
+    return rule_effects.title_agreement(StoreTables.in_folder(spark, data_dir))
+
+
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible salaries, such as yearly sums called monthly or amounts without their thousands."""
     return health.salary_outliers(StoreTables.in_folder(spark, data_dir))

@@ -86,9 +86,17 @@ def joined_slugs(is_required: bool | None = None) -> Column:
     return F.array_join(links["skill_slug"], ",")
 
 
-def employment_type() -> Column:
-    """The employment field in the store's vocabulary."""
-    return _respell("employment_type", vocabulary.EMPLOYMENT_SPELLINGS, vocabulary.UNKNOWN)
+def recognized(field: str) -> Column:
+    """One of the `CODED_FIELDS` in the store's vocabulary; null if it is missing or spelt in no known way."""
+    spellings, _ = vocabulary.CODED_FIELDS[field]
+    text = F.lower(cleaned(field))
+    return first_label({value: text.isin(*forms) for value, forms in spellings.items()}, None)
+
+
+def coded(field: str) -> Column:
+    """As `recognized`, with the field's default in place of null."""
+    _, default = vocabulary.CODED_FIELDS[field]
+    return F.coalesce(recognized(field), F.lit(default)).alias(field)
 
 
 def work_format() -> Column:
@@ -128,18 +136,11 @@ def salary_bounds() -> Column:
 def salary(bounds: Column) -> Column:
     """The salary that `salary_bounds` and the other pay fields give; null without a readable bound."""
     low, high = bounds["low"], bounds["high"]
-    currency = _respell("currency_code", vocabulary.CURRENCY_SPELLINGS, vocabulary.DEFAULT_CURRENCY)
-    gross_type = _respell("gross_type", vocabulary.GROSS_SPELLINGS, vocabulary.UNKNOWN)
-    period = _respell("salary_period", vocabulary.PERIOD_SPELLINGS, vocabulary.DEFAULT_PERIOD)
     amounts = [as_money(low), as_money(high)]
-    values = F.struct(*amounts, midpoint(*amounts), overflows(low) | overflows(high), currency, gross_type, period)
+    terms = map(coded, ["currency_code", "gross_type", "salary_period"])
+    values = F.struct(*amounts, midpoint(*amounts), overflows(low) | overflows(high), *terms)
     return F.when(low.isNotNull() | high.isNotNull(), values.cast(_SALARY_TYPE))
 
 
 def _first_named(text: str, terms_by_code: Mapping[str, Iterable[Term]], otherwise: str) -> Column:
     return first_label({code: contains_any(F.col(text), terms) for code, terms in terms_by_code.items()}, otherwise)
-
-
-def _respell(field: str, spellings: Mapping[str, Iterable[str]], otherwise: str) -> Column:
-    text = F.lower(cleaned(field))
-    return first_label({value: text.isin(*forms) for value, forms in spellings.items()}, otherwise)

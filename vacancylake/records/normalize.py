@@ -25,7 +25,7 @@ def normalize(records: DataFrame, taxonomy: Taxonomy = BUILT_IN) -> DataFrame:
         *(cleaned(name).alias(name) for name in TEXT_FIELDS),
         attributes.role_code(taxonomy).alias("role_code"),
         attributes.seniority_level(taxonomy).alias("seniority_level"),
-        attributes.employment_type().alias("employment_type"),
+        attributes.coded("employment_type"),
         attributes.work_format().alias("work_format"),
         attributes.city().alias("city"),
         attributes.country().alias("country"),

@@ -45,7 +45,7 @@ def map_work_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     records = with_fields(read_feed(spark, data_dir), ["employment_type", "work_format", "title", "description_text"])
     return attributes.with_search_texts(records, ["mentioned_text"]).select(
         "record_id",
-        attributes.employment_type().alias("employment_type"),
+        attributes.coded("employment_type"),
         attributes.work_format().alias("work_format"),
     )
 

@@ -34,7 +34,7 @@ def skill_options(top_skills: DataFrame) -> DataFrame:
 def filter_options(tables: StoreTables, selection: Selection = DEFAULT_VIEW) -> DataFrame:
     """The roles, skills and months that a user can choose from, given the role and levels chosen so far."""
     skills = skill_options(_ranking(tables, selection))
-    trend = replace(selection, period=None).apply(marts.monthly_trend(tables))
+    trend = replace(selection, period=None).rows_of(marts.monthly_trend, tables)
     if not selection.skill_slugs:
         trend = trend.join(skills.where(F.col("row_no") <= PRESELECTED_SKILLS), "skill_slug", "left_semi")
     periods = numbered(trend.select(month_label("month_start").alias("period")).distinct(), "period")
@@ -51,7 +51,7 @@ def filter_options(tables: StoreTables, selection: Selection = DEFAULT_VIEW) ->
 
 def period_trend(tables: StoreTables, selection: Selection = slices.EVERYTHING) -> DataFrame:
     """Skill demand in the selected month, or in all of them."""
-    trend = selection.apply(marts.monthly_trend(tables))
+    trend = selection.rows_of(marts.monthly_trend, tables)
     return trend.select("month_start", *COHORT_NAMES, *SKILL_NAMES, "vacancy_count", _share_pct())
 
 
@@ -65,7 +65,7 @@ def leading_skills(tables: StoreTables, selection: Selection = DEFAULT_VIEW) ->
 def premium_leaderboard(tables: StoreTables, selection: Selection = DEFAULT_VIEW) -> DataFrame:
     """The largest pay premiums of the selection. Negative ones qualify too."""
     order = [F.desc("salary_premium_abs"), "role_code", "seniority_level", "skill_name", "skill_slug"]
-    leaders = selection.apply(marts.salary_premium(tables)).orderBy(*order).limit(LIST_LENGTH)
+    leaders = selection.rows_of(marts.salary_premium, tables).orderBy(*order).limit(LIST_LENGTH)
     return numbered(leaders, *order).select(
         "row_no", *COHORT_NAMES, *SKILL_NAMES, "vacancies_with_skill", "salary_premium_abs", "salary_premium_pct"
     )

@@ -1,11 +1,12 @@
 """Requests for part of a mart.
 
-Filters apply to the finished mart, so they never change a count, share or rank; Spark still pushes
-them down as far as that holds. A mart's size is bounded by the roles, levels, skills and months,
-not by the number of vacancies, which is why one window can number a whole slice.
+A filter selects rows of the finished mart and never changes a count, share or rank. Wherever that
+allows, it is also applied to the facts before they are joined. A mart's size is bounded by the
+roles, levels, skills and months, not by the number of vacancies, which is why one window can
+number a whole slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -13,11 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylake import marts
-from vacancylake.functions.columns import all_of
+from vacancylake.functions.columns import all_of, any_of
+from vacancylake.functions.times import is_in_month
 from vacancylake.sources.tables import StoreTables
 
 MAX_RANK_LIMIT = 30
 
+# The filters that the facts of each mart may be narrowed by. A rank depends on the other skills,
+# and a role's share of a skill on the other roles. Spark pushes the levels down by itself.
+_EARLY_FILTERS = {
+    marts.top_skills: {"role_code"},
+    marts.monthly_trend: {"role_code", "skill_slug", "month_start"},
+    marts.skill_distribution: {"skill_slug"},
+    marts.entry_level_overview: {"role_code"},
+    marts.salary_premium: {"role_code", "skill_slug"},
+}
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -32,17 +44,18 @@ class Selection:
         if any(isinstance(values, str) and values for values in (self.levels, self.skill_slugs)):
             raise TypeError("levels and skill_slugs are lists, not single texts")
 
-    def apply(self, mart: DataFrame) -> DataFrame:
-        """The rows of `mart` that pass each filter for which it has the column."""
-        wanted = {
-            "role_code": [self.role_code] if self.role_code else None,
+    def rows_of(self, mart: Callable[[StoreTables], DataFrame], tables: StoreTables) -> DataFrame:
+        """The rows of a mart that pass each filter for which it has the column."""
+        chosen = {
+            "role_code": self.role_code and [self.role_code],
             "seniority_level": self.levels,
             "skill_slug": self.skill_slugs,
-            "month_start": [_first_day(self.period)] if self.period else None,
+            "month_start": self.period and [datetime.strptime(self.period, "%Y-%m").date()],
         }
-        return mart.where(
-            all_of(F.col(name).isin(*values) for name, values in wanted.items() if values and name in mart.columns)
-        )
+        wanted = {name: values for name, values in chosen.items() if values}
+        early = {name: values for name, values in wanted.items() if name in _EARLY_FILTERS.get(mart, ())}
+        rows = mart(_narrowed(tables, **early))
+        return rows.where(all_of(F.col(name).isin(*values) for name, values in wanted.items() if name in rows.columns))
 
 
 EVERYTHING = Selection()
@@ -66,31 +79,31 @@ def top_skills(tables: StoreTables, selection: Selection = EVERYTHING, rank_limi
     """The first `rank_limit` skills of each selected role and level."""
     if not 1 <= rank_limit <= MAX_RANK_LIMIT:
         raise ValueError(f"rank_limit must be from 1 to {MAX_RANK_LIMIT}, not {rank_limit}")
-    leaders = selection.apply(marts.top_skills(tables)).where(F.col("skill_rank") <= rank_limit)
+    leaders = selection.rows_of(marts.top_skills, tables).where(F.col("skill_rank") <= rank_limit)
     return numbered(leaders, "role_code", "seniority_level", "skill_rank")
 
 
 def skill_trends(tables: StoreTables, selection: Selection = EVERYTHING) -> DataFrame:
     """The selected monthly trends, month by month with the most wanted skill first."""
     order = ["month_start", "role_code", "seniority_level", F.desc("vacancy_count"), "skill_name", "skill_slug"]
-    return numbered(selection.apply(marts.monthly_trend(tables)), *order)
+    return numbered(selection.rows_of(marts.monthly_trend, tables), *order)
 
 
 def salary_premiums(tables: StoreTables, selection: Selection = EVERYTHING) -> DataFrame:
     """The selected pay premiums, the largest of each role and level first."""
     order = ["role_code", "seniority_level", F.desc("salary_premium_abs"), "skill_name", "skill_slug"]
-    return numbered(selection.apply(marts.salary_premium(tables)), *order)
+    return numbered(selection.rows_of(marts.salary_premium, tables), *order)
 
 
 def skill_spread(tables: StoreTables, selection: Selection = EVERYTHING) -> DataFrame:
     """How the selected skills spread over roles, the role with the largest part first."""
     order = ["skill_name", F.desc("role_share_of_skill"), "role_code", "seniority_level", "skill_slug"]
-    return numbered(selection.apply(marts.skill_distribution(tables)), *order)
+    return numbered(selection.rows_of(marts.skill_distribution, tables), *order)
 
 
 def entry_level_cohorts(tables: StoreTables, selection: Selection = EVERYTHING) -> DataFrame:
     """The selected intern and junior cohorts, the largest of each level first."""
-    overview = selection.apply(marts.entry_level_overview(tables))
+    overview = selection.rows_of(marts.entry_level_overview, tables)
     return numbered(overview, "seniority_level", F.desc("total_vacancies"), "role_code")
 
 
@@ -100,5 +113,20 @@ def numbered(report: DataFrame, *order: Column | str) -> DataFrame:
     return report.select(row_no.alias("row_no"), "*").orderBy("row_no")
 
 
-def _first_day(period: str) -> date:
-    return datetime.strptime(period, "%Y-%m").date()
+def _narrowed(
+    tables: StoreTables, role_code: Sequence[str] = (), skill_slug: Sequence[str] = (), month_start: Sequence[date] = ()
+) -> StoreTables:
+    """Only the vacancies of the given roles and months, and only the links to the given skills.
+
+    Codes are unique, so what is broadcast has no more rows than the request has codes.
+    """
+    vacancies, links = tables.vacancies, tables.vacancy_skills
+    if month_start:
+        vacancies = vacancies.where(any_of(map(is_in_month, month_start)))
+    if role_code:
+        role_ids = tables.job_roles.where(F.col("role_code").isin(*role_code)).select(F.col("id").alias("role_id"))
+        vacancies = vacancies.join(F.broadcast(role_ids), "role_id", "left_semi")
+    if skill_slug:
+        skill_ids = tables.skills.where(F.col("skill_slug").isin(*skill_slug)).select(F.col("id").alias("skill_id"))
+        links = links.join(F.broadcast(skill_ids), "skill_id", "left_semi")
+    return tables.replacing(vacancies=vacancies, vacancy_skills=links)

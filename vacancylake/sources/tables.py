@@ -63,6 +63,10 @@ class StoreTables:
         """The tables that lie in a data folder as `<name>.parquet`."""
         return cls(lambda name: read_table(spark, data_dir, name))
 
+    def replacing(self, **tables: DataFrame) -> "StoreTables":
+        """The same tables, but for the given ones."""
+        return StoreTables(lambda name: tables[name] if name in tables else self[name])
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._read(name)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vacancylake.concurrency import run_together
+from vacancylake.functions.documents import EXACT_TIMESTAMPS
 from vacancylake.sources.filesystem import FileSystemPath, literal_path
 from vacancylake.sources.scratch import work_folder
 
@@ -161,8 +162,7 @@ class VersionedTables:
         path = f"{self.folder}/{name}/v{base.next_version}-{uuid.uuid4().hex}"
         if isinstance(change, Replace):
             writer = change.rows.write.format(change.format).partitionBy(*change.partition_by)
-            # JSON would otherwise cut instants to milliseconds.
-            writer.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").save(path)
+            writer.option("timestampFormat", EXACT_TIMESTAMPS).save(path)
             return TableFiles(change.rows.schema.jsonValue(), [path], change.format)
 
         files = base.files.get(name) or TableFiles(change.rows.schema.jsonValue(), [])

@@ -20,6 +20,7 @@ from vacancylake.schemas import LOAD_ORDER, POSTING_COLUMNS, SALARY_COLUMNS, VAC
 from vacancylake.sources.tables import StoreTables
 from vacancylake.sources.versioned import Change, Replace, Upsert
 from vacancylake.store.dimensions import ROLES, SKILLS
+from vacancylake.store.memory import VacancyMemory
 from vacancylake.taxonomy import BUILT_IN, Taxonomy
 from vacancylake.vocabulary import HTTP_STATUS, PARSER_VERSION
 
@@ -29,7 +30,7 @@ class Merge:
     """The changes that normalized, loadable `records` make to the `stored` tables.
 
     `records` is read several times and should be a written table; `keep` writes the intermediate
-    ones. Records of the `dropped_batches` are left out. If `applied` lists the record that each
+    ones. Records of the `dropped_batches` are left out. If `applied` knows the record that each
     vacancy was last loaded from, a record that is not newer than that one changes nothing.
     """
 
@@ -39,7 +40,7 @@ class Merge:
     load_time: Column
     taxonomy: Taxonomy = BUILT_IN
     dropped_batches: DataFrame | None = None
-    applied: DataFrame | None = None
+    applied: VacancyMemory | None = None
 
     def changes(self) -> dict[str, Change]:
         """The change to each of the six tables."""
@@ -68,7 +69,7 @@ class Merge:
             F.bool_and("has_salary").alias("always_had_salary"),
         )
         if self.applied is not None:
-            latest = newer_than(latest, self.applied).drop("previous")
+            latest = self.applied.newer(latest).drop("previous")
         return self.keep(with_vacancy_ids(latest, self.stored, "created_at"))
 
     @cached_property
@@ -159,14 +160,3 @@ def with_vacancy_ids(keyed: DataFrame, stored: StoreTables, *columns: str) -> Da
     known = stored.vacancies.select(*VACANCY_KEY, F.col("id").alias("vacancy_id"), *columns)
     matched = keyed.join(known, VACANCY_KEY, "left").withColumn("is_new", F.col("vacancy_id").isNull())
     return fill_ids(matched, "vacancy_id", VACANCY_KEY, stored.vacancies)
-
-
-def newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
-    """The rows of `latest` that come after their vacancy's row in `applied`, which is added as `previous`.
-
-    Both tables have one row per vacancy key.
-    """
-    previous = F.struct(*(name for name in applied.columns if name not in VACANCY_KEY)).alias("previous")
-    is_newer = F.struct(*LOAD_ORDER) > F.struct(*(F.col("previous")[name].alias(name) for name in LOAD_ORDER))
-    paired = latest.join(applied.select(*VACANCY_KEY, previous), VACANCY_KEY, "left")
-    return paired.where(F.col("previous").isNull() | is_newer)

@@ -16,8 +16,8 @@ from vacancylake.schemas import LOAD_ORDER, MONEY, SALARY_COLUMNS, VACANCY_KEY
 from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.tables import spread
 from vacancylake.sources.versioned import Append, Change, Replace, Snapshot, Upsert, VersionedTables
-from vacancylake.store.merge import newer_than
-from vacancylake.streaming.runner import start
+from vacancylake.store.memory import VacancyMemory
+from vacancylake.streaming.runner import start, state_partitions
 
 TREND = "skill_trend"
 FEED_HEALTH = "feed_health"
@@ -29,6 +29,9 @@ _LAST_PAY = "last_readings"
 
 _GROUP = ["month_start", "role_code", "seniority_level"]
 
+# Tasks count their own records first, so the few windows need few state stores however large the feed.
+_HEALTH_PARTITIONS = 4
+
 
 def keep_trend_current(records: DataFrame, tables: VersionedTables, every: str | None = None) -> StreamingQuery:
     """Keep `skill_trend` at the monthly demand of each vacancy's latest loadable record.
@@ -45,7 +48,8 @@ def keep_trend_current(records: DataFrame, tables: VersionedTables, every: str |
             .select(*VACANCY_KEY, *LOAD_ORDER, *_GROUP, "slugs")
         )
         latest = scratch.keep(pick_last(described, VACANCY_KEY, LOAD_ORDER))
-        news = scratch.keep(newer_than(latest, base.read_or_empty(_COUNTED, latest)))
+        counted = VacancyMemory(base, _COUNTED)
+        news = scratch.keep(counted.newer(latest))
         replaced = news.where(F.col("previous").isNotNull()).select("previous.*")
         deltas = _tallies(news, 1).unionByName(_tallies(replaced, -1))
         tallies = (
@@ -54,11 +58,8 @@ def keep_trend_current(records: DataFrame, tables: VersionedTables, every: str |
             .agg(F.sum("vacancy_count").alias("vacancy_count"))
             .where(F.col("vacancy_count") > 0)
         )
-        return {
-            _COUNTED: Upsert(news.select(*VACANCY_KEY), news.drop("previous")),
-            _TALLIES: Replace(tallies),
-            TREND: Replace(_with_shares(tallies)),
-        }
+        figures = {_TALLIES: Replace(tallies), TREND: Replace(_with_shares(tallies))}
+        return figures | counted.remembering(news.drop("previous"))
 
     return start(records, tables, "trend", step, every)
 
@@ -87,7 +88,8 @@ def watch_feed_health(records: DataFrame, tables: VersionedTables, every: str |
         update = Upsert(changed.select("source_name", "window_start"), changed)
         return {FEED_HEALTH: Replace(update.applied_to(base.read_or_empty(FEED_HEALTH, changed)))}
 
-    return start(windows, tables, "health", step, every, output_mode="update")
+    with state_partitions(records.sparkSession, _HEALTH_PARTITIONS):
+        return start(windows, tables, "health", step, every, output_mode="update")
 
 
 def report_pay_changes(records: DataFrame, tables: VersionedTables, every: str | None = None) -> StreamingQuery:
@@ -99,11 +101,10 @@ def report_pay_changes(records: DataFrame, tables: VersionedTables, every: str |
     """
 
     def step(increment: DataFrame, base: Snapshot, scratch: Scratch) -> dict[str, Change]:
-        arrivals = scratch.keep(_pay_readings(spread(increment)))
+        arrivals, last_pay = scratch.keep(_pay_readings(spread(increment))), VacancyMemory(base, _LAST_PAY)
         # What is remembered of a vacancy enters as one more record, ahead of the new ones.
-        keys = arrivals.select(*VACANCY_KEY).distinct()
-        remembered = base.read_or_empty(_LAST_PAY, arrivals).join(keys, VACANCY_KEY, "left_semi")
-        segmented = in_segments(arrivals.unionByName(remembered), [*VACANCY_KEY, "record_id"], scratch.keep)
+        readings = arrivals.unionByName(last_pay.recall(arrivals))
+        segmented = in_segments(readings, [*VACANCY_KEY, "record_id"], scratch.keep)
         timed = with_preceding(segmented, VACANCY_KEY, ["record_id"], newest=largest_of(F.col("collected_at")))
         fresh = scratch.keep(timed.where(F.col("newest").isNull() | (F.col("collected_at") >= F.col("newest"))))
 
@@ -114,10 +115,10 @@ def report_pay_changes(records: DataFrame, tables: VersionedTables, every: str |
             .where(F.col("salary_mid") != F.col("previous_mid"))
             .withColumn("mid_change", (F.col("salary_mid") - F.col("previous_mid")).cast(MONEY))
         )
-        memory = fresh.groupBy(*VACANCY_KEY).agg(
+        latest = fresh.groupBy(*VACANCY_KEY).agg(
             *(F.max(name).alias(name) for name in LOAD_ORDER), F.max(_reading())["salary_mid"].alias("salary_mid")
         )
-        return {PAY_CHANGES: Append(events), _LAST_PAY: Upsert(memory.select(*VACANCY_KEY), memory)}
+        return {PAY_CHANGES: Append(events)} | last_pay.remembering(latest)
 
     return start(records, tables, "pay", step, every)
 

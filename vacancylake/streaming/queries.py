@@ -11,6 +11,7 @@ from vacancylake.records.attributes import joined_slugs
 from vacancylake.schemas import VACANCY_KEY
 from vacancylake.sources.tables import read_table
 from vacancylake.sources.versioned import Snapshot, VersionedTables, output_tables
+from vacancylake.store.memory import VacancyMemory
 from vacancylake.store.nested import nested_vacancies
 from vacancylake.store.store import working_store
 from vacancylake.streaming import loading, monitors
@@ -22,10 +23,10 @@ def stream_load_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir)
     feed = read_table(spark, data_dir, "source_records")
     replay_records(feed, lambda stream: loading.keep_store_current(stream, store))
-    tables = store.tables()
+    applied = VacancyMemory(store.current(), APPLIED).recall_all()
     return (
-        nested_vacancies(tables)
-        .join(tables[APPLIED].drop("collected_at"), VACANCY_KEY, "left")
+        nested_vacancies(store.tables())
+        .join(applied.drop("collected_at"), VACANCY_KEY, "left")
         .select(
             *VACANCY_KEY,
             "record_id",

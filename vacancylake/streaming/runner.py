@@ -4,7 +4,8 @@ After a failure Spark delivers the last increment again. Its number is committed
 changes, which is how the second delivery is recognized and skipped.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,18 @@ def watch_feed(spark: SparkSession, folder: str, max_files: int | None = None) -
     return spark.readStream.schema(INPUT_SCHEMAS["source_records"]).options(**limit).parquet(literal_path(folder))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams that first start in this block `count` state stores, not one per shuffle partition."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def start(
     stream: DataFrame, tables: VersionedTables, name: str, step: Step, every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:

@@ -57,9 +57,21 @@ EMPLOYMENT_SPELLINGS = {
     "contract": ("contract", "freelance"),
     "project": ("project",),
 }
-CURRENCY_SPELLINGS = {"USD": ("usd",), "EUR": ("eur",)}
+CURRENCY_SPELLINGS = {"RUB": ("rub", "rur"), "USD": ("usd",), "EUR": ("eur",)}
 GROSS_SPELLINGS = {"gross": ("gross", "before_tax"), "net": ("net", "after_tax")}
-PERIOD_SPELLINGS = {"year": ("year", "yearly", "per_year"), "project": ("project",)}
+PERIOD_SPELLINGS = {
+    "month": ("month", "monthly", "per_month"),
+    "year": ("year", "yearly", "per_year"),
+    "project": ("project",),
+}
+
+# Field -> its spellings, and the value that any other text gets.
+CODED_FIELDS = {
+    "employment_type": (EMPLOYMENT_SPELLINGS, UNKNOWN),
+    "currency_code": (CURRENCY_SPELLINGS, DEFAULT_CURRENCY),
+    "gross_type": (GROSS_SPELLINGS, UNKNOWN),
+    "salary_period": (PERIOD_SPELLINGS, DEFAULT_PERIOD),
+}
 
 # Work format -> the substrings that reveal it. The first format with a hit wins.
 WORK_FORMAT_HINTS = {"hybrid": ("hybrid",), "remote": ("remote",), "office": ("office", "onsite")}
