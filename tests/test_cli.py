@@ -32,6 +32,7 @@ def test_from_a_file_to_a_report(run, tmp_path):
     assert (leader["skill_name"], leader["vacancy_share"]) == ("SQL", 1.0)
     assert run("report", "entry-level")[0]["median_salary_mid"] is None
     assert run("report", "trends", "--skill", "python") == []
+    assert run("sql", "SELECT sum(total_vacancies) AS open FROM junior_roles_overview") == [{"open": 1}]
     assert len(run("publish", tmp_path / "marts")) == 4
 
 
@@ -49,4 +50,6 @@ def test_keeping_a_copied_store_up_to_date(run, awkward_dir):
     planned = [row["would_load"] for row in run("load", feed, "--dry-run")]
     assert [row["loaded_records"] for row in run("load", feed)] == planned
     assert run("load", feed) == []
+    roles = run("reclassify", f"{awkward_dir}/taxonomy_rules.parquet")
+    assert any(row["role_code"] == "risk_modeler" and row["vacancy_count"] for row in roles)
     assert {row["status"] for row in run("report", "readiness")} == {"success"}

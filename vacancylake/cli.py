@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.plans import load, publish
 from vacancylake.plans.ingest import ingest_files
+from vacancylake.plans.reclassify import reclassify
 from vacancylake.quality import constraints, health
 from vacancylake.reports import slices
 from vacancylake.schemas import INPUT_SCHEMAS
@@ -71,6 +72,12 @@ def _load(store: Store, options: argparse.Namespace) -> DataFrame:
     return load.logged(loaded, load.BATCH_LOG).orderBy("batch_id")
 
 
+def _reclassify(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Rebuild roles, levels and skill links from the stored payloads under new rules."""
+    reclassify(store, _read(store, "taxonomy_rules", options.paths))
+    return slices.role_sizes(store.tables())
+
+
 def _purge(store: Store, options: argparse.Namespace) -> DataFrame:
     """Delete the closed vacancies that were collected before a time."""
     purge_closed(store, options.before)
@@ -93,6 +100,11 @@ def _report(store: Store, options: argparse.Namespace) -> DataFrame:
     return _SLICES[options.name](store.tables(), selection)
 
 
+def _sql(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Run a statement over the six tables and the five marts."""
+    return store.expose().spark.sql(options.statement)
+
+
 def _read(store: Store, table: str, paths: Sequence[str]) -> DataFrame:
     return store.spark.read.schema(INPUT_SCHEMAS[table]).parquet(*paths)
 
@@ -120,8 +132,10 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("paths", nargs="+", help="Parquet files of source records")
     feed.add_argument("--dry-run", action="store_true", help="check all batches and leave the store alone")
 
+    add("reclassify", _reclassify).add_argument("paths", nargs="+", help="Parquet files of taxonomy rules")
     add("purge", _purge).add_argument("before", type=datetime.fromisoformat, help="an ISO 8601 time, by default in UTC")
     add("publish", _publish).add_argument("output", help="the folder of the published marts")
+    add("sql", _sql).add_argument("statement", help="a query in Spark SQL")
 
     report = add("report", _report)
     report.add_argument("name", choices=["top-skills", *_SLICES, *_OVERVIEWS])

@@ -129,7 +129,9 @@ def _near_spellings(unknown: DataFrame, known: DataFrame) -> DataFrame:
         shortened = F.transform(cuts, lambda cut: F.overlay(column, F.lit(""), cut, 1))
         return F.explode(F.array_distinct(shortened)).alias("variant")
 
-    spellings = known.where(F.col("later_term").isNull()).select("code", F.lower("term").alias("spelling"))
+    # Nothing is left of a one-letter name after an edit.
+    can_be_misspelt = F.col("later_term").isNull() & (F.length("term") > 1)
+    spellings = known.where(can_be_misspelt).select("code", F.lower("term").alias("spelling"))
     within_reach = F.length("term") <= spellings.select(F.max(F.length("spelling"))).scalar() + 1
     return (
         unknown.where(within_reach)

@@ -28,7 +28,8 @@ def training_rows(examples: DataFrame) -> DataFrame:
 def with_skill_ids(vacancies: DataFrame, tables: StoreTables) -> DataFrame:
     """Add the sorted `skill_ids` of each vacancy; empty without links."""
     linked = tables.vacancy_skills.groupBy("vacancy_id").agg(F.sort_array(F.collect_set("skill_id")).alias("skill_ids"))
-    return vacancies.join(linked, "vacancy_id", "left").withColumn("skill_ids", F.coalesce("skill_ids", F.array()))
+    joined = vacancies.join(linked.hint("merge"), "vacancy_id", "left")
+    return joined.withColumn("skill_ids", F.coalesce("skill_ids", F.array()))
 
 
 def value_tokens(*columns: str) -> Column:

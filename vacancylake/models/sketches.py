@@ -70,7 +70,7 @@ def salary_premium(tables: StoreTables) -> DataFrame:
     )
     direct = (
         priced.join(sides.where(F.col("by_difference").isNull()), COHORT)
-        .join(tables.vacancy_skills, ["vacancy_id", "skill_id"], "left_anti")
+        .join(tables.vacancy_skills.hint("merge"), ["vacancy_id", "skill_id"], "left_anti")
         .groupBy(*COHORT_SKILL)
         .agg(F.percentile_approx("cents", 0.5, _ACCURACY).alias("direct"))
     )

@@ -77,6 +77,7 @@ def resume_interrupted_load(
     store = working_store(spark, data_dir)
     store.commit(load.prepare_pending(store, feed.join(early, "batch_id", "left_semi")))
 
+    # This run writes all its files and never commits. The next one knows only what is on disk.
     load.prepare_pending(store, feed)
     restarted = Store(spark, store.folder)
     after_stop = _sizes_by_source(restarted.tables(), "after_stop")
@@ -126,34 +127,44 @@ def refresh_trend_incrementally(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def upsert_vacancies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_vacancies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Merge the feed into the vacancies by natural key, keeping ids and creation times."""
-    return _table_merges(spark, data_dir, output_dir).vacancies()
+    return _table_merges(spark, data_dir, output_dir, load_time).vacancies()
 
 
-def upsert_salaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_salaries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Insert, update or delete each vacancy's salary as its newest record says."""
-    return _table_merges(spark, data_dir, output_dir).salaries()
+    return _table_merges(spark, data_dir, output_dir, load_time).salaries()
 
 
-def replace_skill_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def replace_skill_links(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Rebuild the skill links of every vacancy in the feed, dropping the old ones."""
-    return _table_merges(spark, data_dir, output_dir).links()
+    return _table_merges(spark, data_dir, output_dir, load_time).links()
 
 
-def upsert_raw_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_raw_lineage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Keep the newest raw payload of each vacancy, with its checksum and parser version."""
-    return _table_merges(spark, data_dir, output_dir).raw_rows()
+    return _table_merges(spark, data_dir, output_dir, load_time).raw_rows()
 
 
-def upsert_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_dimensions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """Add the roles and skills seen in the feed and refresh their names."""
-    return _table_merges(spark, data_dir, output_dir).dimensions()
+    return _table_merges(spark, data_dir, output_dir, load_time).dimensions()
 
 
-def _table_merges(spark: SparkSession, data_dir: str, output_dir: str | None) -> TableMerges:
+def _table_merges(spark: SparkSession, data_dir: str, output_dir: str | None, load_time: datetime) -> TableMerges:
     output = output_tables(spark, output_dir, "merged")
-    return TableMerges(StoreTables.in_folder(spark, data_dir), read_feed(spark, data_dir), output, LOAD_TIME)
+    return TableMerges(StoreTables.in_folder(spark, data_dir), read_feed(spark, data_dir), output, load_time)
 
 
 def _sizes_by_source(tables: StoreTables, stage: str) -> DataFrame:

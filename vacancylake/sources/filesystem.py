@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +12,8 @@ class FileSystemPath:
     """A path on local disk, HDFS or an object store, reached with the session's own Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self) -> str:
@@ -55,7 +57,7 @@ class FileSystemPath:
 
     def publish_text(self, text: str) -> None:
         """Make this file appear whole or not at all. Raises `FileExistsError` if it is there already."""
-        partial = self._spark._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), f".{uuid.uuid4().hex}")
+        partial = self._new_path(self._path.getParent(), f".{uuid.uuid4().hex}")
         stream = self._fs.create(partial, False)
         try:
             stream.write(text.encode())
@@ -65,9 +67,15 @@ class FileSystemPath:
             self._fs.delete(partial, False)
             raise FileExistsError(self._path.toString())
 
-    def remove(self) -> None:
-        """Delete this folder with its content."""
-        self._fs.delete(self._path, True)
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a new folder inside this one, and delete that new folder after the block."""
+        made = self._new_path(self._path, f"scratch-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)
 
 
 def literal_path(path: str) -> str:

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.concurrency import run_together
-from vacancylake.sources.filesystem import FileSystemPath
+from vacancylake.sources.filesystem import FileSystemPath, literal_path
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -30,7 +30,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = work_folder(spark, "scratch")
+        self._lifetime = FileSystemPath(spark, _shared_folder(spark)).temporary_folder()
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Compute `frame` now and return the written result."""
@@ -42,15 +42,16 @@ class Scratch:
         return list(run_together(self._spark, writes).values())
 
     def __enter__(self) -> Self:
+        self._folder = self._lifetime.__enter__()
         return self
 
-    def __exit__(self, *_: object) -> None:
-        FileSystemPath(self._spark, self._folder).remove()
+    def __exit__(self, *failure: object) -> None:
+        self._lifetime.__exit__(*failure)
 
 
 def _write_and_read(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
 def _shared_folder(spark: SparkSession) -> str:

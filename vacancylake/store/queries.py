@@ -14,6 +14,7 @@ from vacancylake.marts import MARTS
 from vacancylake.marts.population import all_vacancies, with_names
 from vacancylake.operators.counts import row_counts
 from vacancylake.schemas import STORE_SCHEMAS, VACANCY_KEY
+from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import StoreTables, read_table
 from vacancylake.sources.versioned import output_tables
 from vacancylake.store import staged
@@ -32,7 +33,7 @@ def initialize_store(spark: SparkSession, data_dir: str) -> DataFrame:
         return row_counts({name: spark.table(name) for name in (*STORE_SCHEMAS, *MARTS)}, "object_name", column)
 
     store = working_store(spark, None).expose()
-    when_new = counts_in_sql("rows_when_new")
+    when_new = materialize(counts_in_sql("rows_when_new"), "new-store")
     store.fill(StoreTables.in_folder(spark, data_dir))
     store.create().expose()
     object_type = F.when(F.col("object_name").isin(*MARTS), "view").otherwise("table")
@@ -68,7 +69,7 @@ def flatten_staged_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the final hand-made entry of each vacancy as six new tables, and join them again by their ids."""
     entries = staged.final_entries(read_table(spark, data_dir, "staged_vacancies"))
     flat = StoreTables(staged.insert_if_absent(working_store(spark, None), entries).read)
-    linked = all_vacancies(flat).join(flat.vacancy_skills, "vacancy_id")
+    linked = all_vacancies(flat).join(flat.vacancy_skills.hint("merge"), "vacancy_id")
     return (
         with_names(linked, flat)
         .join(flat.salary_info.select("vacancy_id", midpoint().alias("salary_mid")), "vacancy_id", "left")

@@ -25,7 +25,7 @@ INTAKE_LOG = "intake_log"
 PASSED = "passed_records"
 
 _INTAKE_COUNTS = ["total_records", "invalid_records", "refused_records", "landed_records"]
-_RESEND_LANES = 64
+_RESEND_LANES = 1024
 
 
 def keep_store_current(
