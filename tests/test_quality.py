@@ -146,6 +146,12 @@ def test_stored_classes_against_the_titles(spark, data_dir):
     assert_same_rows(queries.classification_drift(spark, data_dir), expected)
 
 
+def test_stored_titles_are_cleaned_as_a_load_would_clean_them(spark, tmp_path):
+    vacancies = [vacancy(1, title="<b>Jr</b> Data&nbsp; Analyst")]
+    folder = write_folder(tmp_path, job_roles=[role(1, "data_analyst")], vacancies=vacancies)
+    assert queries.classification_drift(spark, folder).where("stored_value = rule_value").count() == 2
+
+
 def test_broken_rows_are_counted_by_rule(spark, broken_dir):
     findings = queries.audit_store_constraints(spark, broken_dir).where("broken_rows > 0")
     assert sorted(findings.collect()) == [

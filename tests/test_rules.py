@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.tables import at, frame, payload, record, rows_of
+from tests.tables import assert_same_rows, at, frame, payload, record, rows_of
 from vacancylake.functions import documents, numbers, terms
 from vacancylake.functions.entities import decode_entities
 from vacancylake.functions.text import clean_texts
@@ -20,6 +20,7 @@ from vacancylake.records.normalize import normalize
 from vacancylake.sources.formats import csv_records
 from vacancylake.sources.tables import small_table
 from vacancylake.taxonomy import Concept, Taxonomy
+from vacancylake.vocabulary import FIELD_KEYS
 
 # Each example is a whole table of texts and costs a Spark job, so a few large ones go furthest.
 few_large_examples = settings(
@@ -128,6 +129,38 @@ def test_whole_words_in_generated_texts(spark, texts):
     assert apply(spark, both_ways, texts) == [[plain.mentions(text, *rule) for rule in rules] * 2 for text in texts]
 
 
+def generated_objects():
+    """Made-up payloads that hold values of any JSON type under any of the known keys."""
+    fragments = [*" ,;|\n\xa0<>&_я", "<br>", "&nbsp;", "&#83;QL", "Data", "analyst", "PRODUCT", "jr", "ml", "engineer"]
+    fragments += ["a / b testing", "remote", "office", "usd", "yearly", "http://", "2026-04-01", "T10", "12", "-", ".5"]
+    texts = st.lists(st.sampled_from(fragments), max_size=5).map("".join)
+    exact = texts | st.sampled_from([None, False, 0, 7, -1, 10**20])
+    scalars = exact | st.sampled_from([12.5, 120000.0, 1e21, 1e-7])
+    # Any list but that of skills is read as JSON text, and that has no fixed spelling for a fraction.
+    members = {
+        key: scalars | st.lists(scalars if name == "skills" else exact, max_size=3)
+        for name, keys in FIELD_KEYS.items()
+        for key in keys
+    }
+    return st.lists(st.fixed_dictionaries({}, optional=members), min_size=20)
+
+
+@few_large_examples
+@given(generated_objects())
+def test_generated_records(spark, objects):
+    records = [record(number, json.dumps(members)) for number, members in enumerate(objects)]
+    expected = (
+        row
+        | plain.flat_salary(row)
+        | {"is_valid": row["valid"], "is_loadable": row["loadable"], "broken_rules": row["faults"]}
+        | {"skill_slug": sorted(row["links"]), "is_required": [link[0] for _, link in sorted(row["links"].items())]}
+        for row in map(plain.describe, records)
+    )
+    result = normalize(frame(spark, "source_records", records))
+    flat = result.select("*", "salary.*", "skill_list.skill_slug", "skill_list.is_required")
+    assert_same_rows(flat, expected, ignore=["salary", "skill_list", "message", "overflowed"])
+
+
 def test_instants(spark):
     readable = {
         "20260401": at("2026-04-01"),

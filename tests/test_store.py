@@ -55,6 +55,15 @@ def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     assert ids(after.read_unshared(before, "a")) == [10, 99]
 
 
+def test_compaction_keeps_rows_and_notes(spark, tmp_path):
+    tables = VersionedTables(spark, str(tmp_path))
+    for start in (0, 20):
+        tables.commit(tables.prepare(tables.current(), {"a": Append(spark.range(start, start + 20))}, {"at": start}))
+    compacted = tables.compact()
+    assert (ids(compacted.read("a")), compacted.notes) == ([*range(40)], {"at": 20})
+    assert len(compacted.read("a").inputFiles()) == 1
+
+
 def test_memory_keeps_each_vacancys_last_row_through_compactions(spark, tmp_path):
     tables = VersionedTables(spark, str(tmp_path))
     for record_id, key in enumerate("abaca"):

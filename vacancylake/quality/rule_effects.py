@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.documents import digest
 from vacancylake.functions.numbers import midpoint, parse_amount, share
+from vacancylake.functions.terms import lowered
+from vacancylake.functions.text import clean_texts
 from vacancylake.marts.population import all_vacancies, with_role_names
 from vacancylake.operators.groups import pick_last
 from vacancylake.records import attributes
@@ -85,7 +87,7 @@ def title_agreement(tables: StoreTables, taxonomy: Taxonomy = BUILT_IN) -> DataF
 
     Rows in which the two values differ show what older rules, hints or hand edits decided.
     """
-    titles = tables.vacancies.groupBy(F.lower("title").alias("role_text"), "role_id", "seniority_level").count()
+    titles = tables.vacancies.groupBy("title", "role_id", "seniority_level").count()
     verdicts = {"role_code": attributes.role_code(taxonomy), "seniority_level": attributes.seniority_level(taxonomy)}
     pairs = [
         F.struct(F.lit(name).alias("column_name"), F.col(name).alias("stored_value"), verdict.alias("rule_value"))
@@ -94,6 +96,7 @@ def title_agreement(tables: StoreTables, taxonomy: Taxonomy = BUILT_IN) -> DataF
     stored_total = F.sum("vacancy_count").over(Window.partitionBy("column_name", "stored_value"))
     return (
         with_role_names(titles, tables)
+        .withColumn("role_text", lowered(clean_texts(F.array("title"))))
         .withColumn("level_text", F.col("role_text"))
         .select("count", F.inline(F.array(pairs)))
         .groupBy("column_name", "stored_value", "rule_value")

@@ -155,6 +155,12 @@ class VersionedTables:
         """Replace the given tables in one commit."""
         return self.commit(self.prepare(self.current(), {name: Replace(rows) for name, rows in tables.items()}))
 
+    def compact(self) -> Snapshot:
+        """Rewrite each table that has grown into several parts as evenly sized files. No row changes."""
+        base = self.current()
+        grown = [name for name, files in base.files.items() if len(files.paths) > 1]
+        return self.commit(self.prepare(base, {name: Replace(base.read(name).hint("rebalance")) for name in grown}))
+
     def _manifest(self, version: int) -> FileSystemPath:
         return FileSystemPath(self.spark, f"{self.folder}/_versions/{version:012d}.json")
 

@@ -42,7 +42,7 @@ class Store(VersionedTables):
         return self
 
     def fill(self, source: StoreTables) -> Snapshot:
-        """Replace all six tables by a copy of `source`. Filling a store from itself compacts its files."""
+        """Replace all six tables by a copy of `source`."""
         copies = {name: Replace(source[name].to(StructType.fromDDL(schema))) for name, schema in STORE_SCHEMAS.items()}
         return self.commit(self.prepare(self.current(), copies))
 
