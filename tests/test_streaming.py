@@ -1,14 +1,15 @@
 """Streaming jobs against brute force, across restarts, late records and repeated increments."""
 
+import os
 from datetime import UTC, timedelta
 
 import pytest
 
 from tests import plain
-from tests.tables import assert_same_rows, frame, payload, record, rows_of
+from tests.tables import assert_same_rows, at, frame, payload, record, rows_of
+from vacancylake.sources.inbox import watch_feed, watch_inbox
 from vacancylake.sources.versioned import VersionedTables
 from vacancylake.streaming import loading, monitors, queries
-from vacancylake.streaming.runner import watch_feed
 
 
 def verdicts(records):
@@ -90,6 +91,17 @@ def test_pay_changes_ignore_stale_and_silent_records(spark, data_dir):
     assert_same_rows(queries.stream_salary_changes(spark, data_dir), events)
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_taken_in(spark, tmp_path):
+    inbox, tables = tmp_path / "inbox", VersionedTables(spark, str(tmp_path / "tables"))
+    inbox.mkdir()
+    for file_id, modified in enumerate([at("2026-07-01"), at("2020-01-01")]):
+        file = inbox / f"{file_id}~0~manual~jobs.json"
+        file.write_text(f"[{payload(file_id)}]")
+        os.utime(file, (modified.timestamp(),) * 2)
+        loading.land_files(watch_inbox(spark, str(inbox)), tables).awaitTermination()
+    assert sorted(row["source_vacancy_id"] for row in rows_of(tables.current().read(loading.LANDED))) == ["0", "1"]
+
+
 class FailingOnce(VersionedTables):
     """Tables whose first commit fails, either before or after it has taken effect."""
 

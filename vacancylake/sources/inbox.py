@@ -1,6 +1,6 @@
-"""A drop folder for delivered files, readable as a table or as a stream.
+"""Drop folders, readable as tables or as streams.
 
-A file's name carries what its text cannot, which also keeps deliveries of equal name apart:
+A delivered file's name carries what its text cannot, which also keeps deliveries of equal name apart:
 
     <file_id>~<collected_at in Unix microseconds>~<URL-encoded source_name>~<original name>
 
@@ -16,6 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylake.schemas import INPUT_SCHEMAS
 from vacancylake.sources.filesystem import FileSystemPath, literal_path
 from vacancylake.sources.scratch import work_folder
 
@@ -66,8 +67,18 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_inbox(spark: SparkSession, folder: str, max_files: int = 10_000) -> DataFrame:
     """`read_inbox` as a stream that takes up to `max_files` new files at a time."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("maxFilesPerTrigger", max_files)
-    return _describe(reader.load(literal_path(folder)))
+    return _describe(_watch(spark, folder, "binaryFile", _BINARY_FILES, max_files))
+
+
+def watch_feed(spark: SparkSession, folder: str, max_files: int = 10_000) -> DataFrame:
+    """A stream of the Parquet files of `source_records` that appear in a folder, up to `max_files` at a time."""
+    return _watch(spark, folder, "parquet", INPUT_SCHEMAS["source_records"], max_files)
+
+
+def _watch(spark: SparkSession, folder: str, file_format: str, schema: str, max_files: int) -> DataFrame:
+    # By default Spark passes over a file that was last modified a week before the newest one.
+    options = {"maxFilesPerTrigger": max_files, "maxFileAge": "36500d"}
+    return spark.readStream.load(literal_path(folder), file_format, schema, **options)
 
 
 def _describe(binary_files: DataFrame) -> DataFrame:

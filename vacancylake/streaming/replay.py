@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vacancylake.sources.inbox import deliver, watch_inbox
+from vacancylake.sources.inbox import deliver, watch_feed, watch_inbox
 from vacancylake.sources.scratch import work_folder
 from vacancylake.sources.tables import spread
-from vacancylake.streaming.runner import watch_feed
 
 INCREMENTS = 3
 

@@ -10,8 +10,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vacancylake.schemas import INPUT_SCHEMAS
-from vacancylake.sources.filesystem import literal_path
 from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.versioned import Change, Snapshot, VersionedTables
 
@@ -19,12 +17,6 @@ from vacancylake.sources.versioned import Change, Snapshot, VersionedTables
 Step = Callable[[DataFrame, Snapshot, Scratch], Mapping[str, Change]]
 
 
-def watch_feed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the `source_records` files that appear in a folder: all new ones, or `max_files` at a time."""
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(INPUT_SCHEMAS["source_records"]).options(**limit).parquet(literal_path(folder))
-
-
 @contextmanager
 def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Give the streams that first start in this block `count` state stores, not one per shuffle partition."""
