@@ -129,6 +129,8 @@ FILES = [
     ("twice.csv", "manual", 'id,title,company,title\nc4,first,Co,last\nc5,first,Co\n,,\n""\nc6,a"b,"c"d,"open'),
     ("header.csv", "manual", "id,title,company\n"),
     ("empty.csv", "manual", ""),
+    ("long" * 100 + ".json", "manual", f"[{payload('f11')}]"),
+    ("long" * 100 + ".json._COPYING_", "источник " * 3, "[]"),
 ]
 
 

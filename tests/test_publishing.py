@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import plain
-from tests.tables import assert_same_rows, frame, payload, record, rows_of
+from tests.tables import assert_same_rows, frame, link, payload, record, role, rows_of, skill, vacancy, write_folder
 from vacancylake import marts
 from vacancylake.plans import publish
 from vacancylake.plans.load import load
@@ -66,6 +66,14 @@ def test_a_refresh_recounts_only_touched_groups_and_catches_up_over_several_comm
     assert publish.refresh_trend(store, output).version == refreshed.version
 
 
+def test_a_refresh_keeps_the_json_copy_in_step(spark, tmp_path):
+    store, output = Store(spark, str(tmp_path / "store")).create(), VersionedTables(spark, str(tmp_path / "marts"))
+    publish.publish_marts(store.tables(), output)
+    load(store, frame(spark, "source_records", [record(1, payload("new", skills="SQL"))]))
+    refreshed = publish.refresh_trend(store, output)
+    assert [row["skill_slug"] for row in rows_of(refreshed.read(f"{publish.TREND}_json"))] == ["sql"]
+
+
 def test_the_dashboard_tables_follow_one_selection(spark, sample_dir, tmp_path):
     selection = Selection("data_analyst", ["junior"], ["sql", "python"], "2026-03")
     (summary,) = rows_of(reports.dashboard_snapshot(spark, sample_dir, selection, str(tmp_path)))
@@ -104,3 +112,9 @@ def test_the_matrix_is_written_with_a_column_per_role(spark, awkward_dir, tmp_pa
     assert len(cells) == 3 * len(wide)
     for cell in cells:
         assert lines[cell["seniority_level"], cell["skill_slug"]][f"pct_{cell['role_code']}"] == cell["share_pct"]
+
+
+def test_any_role_code_can_head_a_column(spark, tmp_path):
+    rows = {"skills": [skill(1, "sql")], "vacancies": [vacancy(1)], "vacancy_skills": [link(1, 1)]}
+    (cell,) = rows_of(reports.role_skill_matrix(spark, write_folder(tmp_path, job_roles=[role(1, "a.b `c`")], **rows)))
+    assert (cell["role_code"], cell["share_pct"]) == ("a.b `c`", 100)

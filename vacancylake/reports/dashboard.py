@@ -106,13 +106,13 @@ def publish_matrix(tables: StoreTables, output: VersionedTables, selection: Sele
     )
     written = output.commit(output.prepare(draft, {"role_skill_matrix": Replace(matrix)})).read("role_skill_matrix")
 
-    headings = written.columns[len(_MATRIX_LINE) :]
-    cells = F.map_from_arrays(
-        F.lit([heading.removeprefix(_MATRIX_PREFIX) for heading in headings]).cast("array<string>"),
-        F.array(*headings).cast("array<double>"),
-    )
+    codes = [heading.removeprefix(_MATRIX_PREFIX) for heading in written.columns[len(_MATRIX_LINE) :]]
+    # Read by position, since a code may hold characters that a column name would have to escape.
+    slots = [f"slot_{position}" for position in range(len(codes))]
+    cells = F.map_from_arrays(F.lit(codes).cast("array<string>"), F.array(*slots).cast("array<double>"))
     return (
-        written.select(*_MATRIX_LINE, F.explode(cells).alias("role_code", "share_pct"))
+        written.toDF(*_MATRIX_LINE, *slots)
+        .select(*_MATRIX_LINE, F.explode(cells).alias("role_code", "share_pct"))
         .join(tables.job_roles, "role_code")
         .select(*_MATRIX_LINE, "role_code", "role_name", "share_pct")
     )

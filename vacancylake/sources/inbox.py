@@ -22,8 +22,8 @@ from vacancylake.sources.scratch import work_folder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-# File systems limit the length of a name, and only the end of the original one matters.
-_NAME_TAIL = 80
+# A little below what most file systems allow. The original name is cut to fit, keeping its suffix.
+_MAX_NAME_LENGTH = 245
 
 
 def deliver(files: DataFrame, folder: str) -> None:
@@ -35,8 +35,10 @@ def deliver(files: DataFrame, folder: str) -> None:
     target.make_folder()
     # Arrow knows S3 by its plain scheme, not by that of Hadoop's connector.
     uri = re.sub("^s3[an]:", "s3:", target.uri())
-    original = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9.-]", "_"), F.lit(_NAME_TAIL))
-    name = F.concat_ws("~", "file_id", F.unix_micros("collected_at"), F.url_encode("source_name"), original)
+    stamp = F.concat_ws("~", "file_id", F.unix_micros("collected_at"), F.url_encode("source_name"), F.lit(""))
+    # A name that ends in `._COPYING_` would be hidden from Spark's readers.
+    original = F.regexp_replace("file_name", r"[^\w.-]|_\z", "-")
+    name = F.concat(stamp, F.right(original, _MAX_NAME_LENGTH - F.length(stamp)))
     content = F.when(F.col("file_text") == "", "\n").otherwise(F.col("file_text")).cast("binary")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
