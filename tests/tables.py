@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -116,6 +117,16 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def run_side_by_side(spark, data_dir, queries):
+    """A future for each query's result, as an Arrow table. On small data, one job at a time leaves most cores idle."""
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
+
+
 def rows_of(result: DataFrame):
     """A result as a list of dicts, with instants in UTC."""
     return result.toArrow().to_pylist()

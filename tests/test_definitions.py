@@ -7,21 +7,29 @@ from pathlib import Path
 import pytest
 
 import vacancylake
-from tests.tables import assert_same_rows, run_sql
+from tests.tables import assert_same_rows, run_side_by_side, run_sql
 from vacancylake.definitions import sql_definition
 
 
-def defined_queries():
+def find_defined_queries():
     for path in sorted(Path(vacancylake.__file__).parent.glob("*/sql/*.sql")):
         queries = import_module(f"vacancylake.{path.parents[1].name}.queries")
         if inspect.isfunction(query := getattr(queries, path.stem, None)):
-            yield pytest.param(query, id=path.stem)
+            yield path.stem, query
 
 
-@pytest.mark.parametrize("query", list(defined_queries()))
-def test_query_equals_its_sql(spark, data_dir, query):
-    expected = run_sql(data_dir, sql_definition(query.__name__))
-    result = query(spark, data_dir)
+DEFINED_QUERIES = dict(find_defined_queries())
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    return run_side_by_side(spark, data_dir, DEFINED_QUERIES)
+
+
+@pytest.mark.parametrize("name", DEFINED_QUERIES)
+def test_query_equals_its_sql(spark, data_dir, results, name):
+    expected = run_sql(data_dir, sql_definition(name))
+    result = spark.createDataFrame(results[name].result())
     assert result.columns == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(result, expected.to_pylist())
