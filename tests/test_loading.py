@@ -73,6 +73,16 @@ def test_a_failed_load_leaves_the_store_as_it_was(spark, tmp_path):
     assert [row["source_vacancy_id"] for row in rows_of(store.tables().vacancies)] == ["kept"]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_refused_record_drops_its_batch_however_far_apart_they_are(spark, tmp_path):
+    records = [record(1, payload("early")), record(10**6, payload("refused", salary_from=-1))]
+    records += [record(2, payload("a"), batch_id=2), record(10**7, payload("b"), batch_id=2)]
+    loaded = load.load(Store(spark, str(tmp_path)).create(), frame(spark, "source_records", records))
+    assert sorted(row["source_vacancy_id"] for row in rows_of(loaded.read("vacancies"))) == ["a", "b"]
+    reasons = {row["source_vacancy_id"]: row["reason"] for row in rows_of(loaded.read(load.SET_ASIDE))}
+    assert reasons == {"early": "dropped_batch", "refused": "broken_constraint"}
+
+
 def test_dry_run_counts_and_writes_nothing(spark, data_dir):
     expected = []
     for rows in plain.grouped(plain.feed(data_dir), "batch_id").values():

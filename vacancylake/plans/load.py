@@ -7,7 +7,7 @@ aside and the log of batches are then written side by side and become visible in
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylake.functions.times import instant_or_now
@@ -27,6 +27,10 @@ BATCH_LOG = "batch_log"
 SET_ASIDE = "set_aside_records"
 APPLIED = "applied_records"
 
+# Records are joined to facts about their batch in slices of 2 ** 14, so that a bulk batch fills many tasks.
+_BATCH_SLICE = ["batch_id", "batch_slice"]
+_SLICE_BITS = 14
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -66,9 +70,12 @@ def prepare_pending(store: Store, feed: DataFrame, options: LoadOptions = DEFAUL
     in whatever order the batches came, the vacancies end up as after one load of them all.
     """
     base = store.current()
-    if BATCH_LOG in base.files:
-        feed = feed.join(base.read(BATCH_LOG), "batch_id", "left_anti")
-    return prepare_load(store, base, feed, replace(options, newest_wins=True))
+    with Scratch(store.spark) as scratch:
+        if BATCH_LOG in base.files:
+            offered = _sliced(feed).select(*_BATCH_SLICE).distinct()
+            pending = scratch.keep(offered.join(base.read(BATCH_LOG), "batch_id", "left_anti"))
+            feed = _sliced(feed).join(pending, _BATCH_SLICE, "left_semi").select(*feed.columns)
+        return prepare_load(store, base, feed, replace(options, newest_wins=True))
 
 
 def dry_run(records: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -90,12 +97,11 @@ def plan_load(
     base: Snapshot, normalized: DataFrame, scratch: Scratch, options: LoadOptions
 ) -> tuple[dict[str, Change], DataFrame]:
     """The changes that a written table of normalized records makes to `base`, and a summary per batch."""
-    loadable, left_out = normalized.where("is_loadable"), normalized.where(~F.col("is_loadable"))
+    loadable, left_out = _sliced(normalized).where("is_loadable"), normalized.where(~F.col("is_loadable"))
     dropped = None
     if options.whole_batches:
-        # Written, so that Spark knows its size: it is broadcast if small, and a huge batch is split if not.
-        dropped = scratch.keep(normalized.where(is_refused()).select("batch_id").distinct())
-        left_out = left_out.unionByName(loadable.join(dropped, "batch_id", "left_semi"))
+        dropped = scratch.keep(_spoilt_slices(normalized))
+        left_out = left_out.unionByName(loadable.join(dropped, _BATCH_SLICE, "left_semi").drop("batch_slice"))
 
     applied = VacancyMemory(base, APPLIED) if options.newest_wins else None
     load_time = instant_or_now(options.load_time)
@@ -117,3 +123,14 @@ def log_entry(base: Snapshot, rows: DataFrame) -> Append:
 def logged(snapshot: Snapshot, log: str) -> DataFrame:
     """The rows that the commit of `snapshot` added to a log table."""
     return snapshot.read(log).where(F.col("store_version") == snapshot.version).drop("store_version")
+
+
+def _sliced(records: DataFrame) -> DataFrame:
+    return records.withColumn("batch_slice", F.shiftright("record_no", _SLICE_BITS))
+
+
+def _spoilt_slices(normalized: DataFrame) -> DataFrame:
+    """All slices of the batches that hold a refused record."""
+    slices = _sliced(normalized).groupBy(*_BATCH_SLICE).agg(F.bool_or(is_refused()).alias("has_refused"))
+    is_spoilt = F.bool_or("has_refused").over(Window.partitionBy("batch_id"))
+    return slices.withColumn("is_spoilt", is_spoilt).where("is_spoilt").select(*_BATCH_SLICE)

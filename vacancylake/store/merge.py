@@ -30,7 +30,7 @@ class Merge:
     """The changes that normalized, loadable `records` make to the `stored` tables.
 
     `records` is read several times and should be a written table; `keep` writes the intermediate
-    ones. Records of the `dropped_batches` are left out. If `applied` knows the record that each
+    ones. Records that match a row of `dropped` are left out. If `applied` knows the record that each
     vacancy was last loaded from, a record that is not newer than that one changes nothing.
     """
 
@@ -39,7 +39,7 @@ class Merge:
     keep: Keep
     load_time: Column
     taxonomy: Taxonomy = BUILT_IN
-    dropped_batches: DataFrame | None = None
+    dropped: DataFrame | None = None
     applied: VacancyMemory | None = None
 
     def changes(self) -> dict[str, Change]:
@@ -140,9 +140,9 @@ class Merge:
         return Upsert(self._reloaded(), rows)
 
     def _taken(self) -> DataFrame:
-        if self.dropped_batches is None:
+        if self.dropped is None:
             return self.records
-        return self.records.join(self.dropped_batches, "batch_id", "left_anti")
+        return self.records.join(self.dropped, self.dropped.columns, "left_anti")
 
     def _winners(self, targets: DataFrame, *columns: str) -> DataFrame:
         # The load order is unique per record, so a vacancy with very many records skews nothing.
