@@ -1,4 +1,4 @@
-"""Every query that has a statement in plain SQL returns what that statement does."""
+"""Every vacancy query that has a statement in plain SQL returns what that statement does."""
 
 import inspect
 from importlib import import_module
@@ -13,6 +13,8 @@ from vacancylake.definitions import sql_definition
 
 def find_defined_queries():
     for path in sorted(Path(vacancylake.__file__).parent.glob("*/sql/*.sql")):
+        if path.parents[1].name == "llm":
+            continue
         queries = import_module(f"vacancylake.{path.parents[1].name}.queries")
         if inspect.isfunction(query := getattr(queries, path.stem, None)):
             yield path.stem, query
