@@ -1,0 +1,91 @@
+"""The closed vocabulary of the language model: frequent words stand for themselves, all others for their shape.
+
+Fluent text is told from junk by its function words and punctuation, not by its subject. Pooling
+the rare words keeps a text on an unusual topic from scoring badly, and keeps the model compact.
+"""
+
+import string
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from vacancylake.llm.batches import bounded_slices, shipped
+
+SLICE_BYTES = 1 << 22
+
+# No token is 0, so that packed n-grams of different lengths differ. `REPEAT` is a rare word said twice running.
+START, END, REPEAT = 1, 2, 3
+_CASES, _ENDINGS = 4, 5
+_FIRST_SHAPE = REPEAT + 1
+_FIRST_WORD = _FIRST_SHAPE + _CASES * _ENDINGS
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Numbers the words of texts. A word is a run of anything but ASCII white space, with its case and punctuation."""
+
+    words: list[str]
+
+    @property
+    def size(self) -> int:
+        """One more than the highest token."""
+        return _FIRST_WORD + len(self.words)
+
+    def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts end to end, and for each token the position of its text in `texts`."""
+        words, owners = _split(texts)
+        words = words.dictionary_encode()
+        known = pc.index_in(words.dictionary, pa.array(self.words, texts.type)).fill_null(-1).to_numpy()
+        spellings = words.indices.to_numpy()
+        tokens = np.where(known >= 0, _FIRST_WORD + known, _FIRST_SHAPE + _shapes(words.dictionary))[spellings]
+        is_repeat = (spellings[1:] == spellings[:-1]) & (owners[1:] == owners[:-1]) & (tokens[1:] < _FIRST_WORD)
+        tokens[1:][is_repeat] = REPEAT
+        return tokens, owners
+
+
+def learn_vocabulary(texts: DataFrame, words_per_language: int, max_size: int) -> Vocabulary:
+    """From `lang` and `text`, the commonest words of each language. If they exceed `max_size`, each gets fewer."""
+    counts = (
+        texts.select("lang", "text")
+        .mapInArrow(shipped(_count_words), "lang string, word string, count bigint")
+        .groupBy("lang", "word")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > 1)
+    )
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    common = counts.withColumn("rank", rank).where(F.col("rank") <= words_per_language)
+    chosen = common.groupBy("word").agg(F.min("rank").alias("rank")).orderBy("rank", "word")
+    return Vocabulary([row.word for row in chosen.limit(max_size - _FIRST_WORD).collect()])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in bounded_slices(pc.binary_length(batch["text"]), SLICE_BYTES):
+            words, owners = _split(batch["text"][rows])
+            spoken = pa.table({"lang": batch["lang"][rows].take(owners), "word": words})
+            counted = spoken.group_by(["lang", "word"], use_threads=False).aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "count"}).to_batches()
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    words, owners = lists.flatten(), pc.list_parent_indices(lists)
+    is_word = pc.greater(pc.binary_length(words), 0)
+    return words.filter(is_word), owners.filter(is_word).to_numpy()
+
+
+def _shapes(words: pa.Array) -> np.ndarray:
+    """A number for each word's letter case and closing punctuation."""
+
+    def values(array: pa.Array) -> np.ndarray:
+        return array.to_numpy(zero_copy_only=False)
+
+    cases = [values(test(words)) for test in (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper)]
+    marks = values(pc.binary_length(words)) - values(pc.binary_length(pc.ascii_rtrim(words, string.punctuation)))
+    endings = [marks > 1, values(pc.ends_with(words, ",")), values(pc.ends_with(words, ".")), marks == 1]
+    return np.select(cases, range(1, _CASES)) * _ENDINGS + np.select(endings, range(1, _ENDINGS))
