@@ -2,6 +2,7 @@
 
 import html
 import json
+import time
 from decimal import Decimal
 from html.entities import html5
 
@@ -65,6 +66,62 @@ def test_cleaning(spark):
     check(spark, clean_text, cases)
 
 
+def test_unclosed_tags_clean_about_as_fast_as_plain_text(spark):
+    seconds = {}
+    for unit in ("a b ", "a < "):
+        start = time.perf_counter()
+        assert apply(spark, clean_text, [f"<p>{unit * 250_000}"]) == [(unit * 250_000).strip()]
+        seconds[unit] = time.perf_counter() - start
+    assert seconds["a < "] < 3 * seconds["a b "] + 5
+
+
+def test_numbers_are_read_with_all_their_digits(spark):
+    cases = {
+        "1" * 39 + "2": "1" * 39 + "2",
+        "-0." + "3" * 45: "-0." + "3" * 45,
+        "1e400": "1" + "0" * 400,
+        "-12.50E-3": "-0.0125",
+        "1.5e+01": "15",
+        "100.0": "100",
+        "7.25": "7.25",
+        "-0.0": "0",
+        "0e5": "0",
+        "1e999999999": "1e999999999",
+        '"a\\":1e2,"': 'a":1e2,',
+        '[1e2, {"b": 7.0, "a": "\\\\"}, -0]': '[1e2,{"a":"\\\\","b":7.0},-0]',
+        "01e2": None,
+        "1.e2": None,
+        "{1e2: 3}": None,
+    }
+
+    def read(value):
+        return documents.as_text(documents.parse_members(F.format_string('{"x": 2e1, "a": %s }', value), ["a"])["a"])
+
+    check(spark, read, cases)
+
+
+def test_canonical_text_keeps_each_numbers_spelling(spark):
+    spellings = ["7", "7.0", "100", "1e2", "1e400", "0.0000001", "9" * 40, "9" * 39 + "8", '"7"']
+    check(spark, documents.canonical_json, {f'{{ "id" : {number} }}': f'{{"id":{number}}}' for number in spellings})
+
+
+def test_long_ids_stay_apart_and_a_huge_amount_is_refused(spark):
+    texts = [payload(10**39 + 1), payload(10**39 + 2), payload(0.0, salary_from="?").replace('"?"', "1e400")]
+    rows = rows_of(normalize(frame(spark, "source_records", [record(*row) for row in enumerate(texts)])))
+    assert [(row["source_vacancy_id"], row["broken_rules"]) for row in rows] == [
+        (str(10**39 + 1), []),
+        (str(10**39 + 2), []),
+        ("0", ["salary_overflow"]),
+    ]
+
+
+def test_nothing_after_an_object_can_pass_for_the_end_of_the_document(spark):
+    tails = [',{"end of document":0}', ',"end of document"', ',{"end of document":0}]}', '],"parts":[{"a":2}']
+    cases = dict.fromkeys('{"a":1}' + tail for tail in tails)
+    check(spark, lambda text: F.to_json(documents.parse_members(text, ["a"])), cases)
+    check(spark, documents.canonical_json, cases)
+
+
 def test_every_character_name_and_every_special_number(spark):
     numbers_to_try = [*range(0x200), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFE]
     numbers_to_try += [0x1F600, 0x10FFFF, 0x110000, 10**30]

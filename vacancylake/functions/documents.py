@@ -1,5 +1,11 @@
-"""JSON documents as variants: strict parsing, canonical text and containment."""
+"""JSON documents as variants: strict parsing, canonical text and containment.
 
+A variant would round a long number and respell one with an exponent or a trailing zero. Such a
+number is therefore parsed as a marked text that holds its own digits. Read values with the
+functions of this module, which know the mark.
+"""
+
+import secrets
 from collections.abc import Iterable
 from decimal import Decimal
 from typing import Any
@@ -12,13 +18,18 @@ from vacancylake.functions.columns import all_of, first_label, let
 # JSON writers cut instants to milliseconds unless they are given this format.
 EXACT_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_END_MARK = "end of document"
+# No document can guess these marks, and none of them shows in a result.
+_PARTS, _END_MARK, _NUMBER_MARK = (f"{label}_{secrets.token_hex(8)}" for label in ("parts", "end", "number"))
+
+_FRAGILE = r"(?:[-\d.]++[eE]|-?\d++\.\d++(?<=0)|[-\d.]{38}|-0(?!\.))"
+_FRAGILE_NUMBER = rf"(?={_FRAGILE})-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}}])"
+_UP_TO_FRAGILE_NUMBER = rf'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^-"\d]++|(?!{_FRAGILE_NUMBER})[-+.\deE]++)*+)'
 
 # `from_json` must be told to refuse what is not standard, and to say when it has salvaged a broken text.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
 
-# Enough optional places to write any double without an exponent.
-_PLAIN_NUMBER = "0." + "#" * 340
+# A number with a longer exponent keeps its own spelling, since written out it could fill the memory.
+_NUMBER_PARTS = r"^(-?)(\d++)\.?(\d*+)(?:[eE]([+-]?)0*(\d{1,4}))?$"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -62,8 +73,17 @@ def as_map(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A variant as text: strings as they are, numbers in plain decimal form, the rest as JSON."""
-    plain = F.call_function("format_number", F.try_variant_get(value, "$", "double"), F.lit(_PLAIN_NUMBER))
-    return F.when(F.schema_of_variant(value) == "DOUBLE", plain).otherwise(value.cast("string"))
+
+    def unmarked(text: Column) -> Column:
+        number = let(F.substr(text, F.lit(len(_NUMBER_MARK) + 1)), _plain_decimal)
+        return F.when(text.startswith(_NUMBER_MARK), number).otherwise(_unmark_numbers(text))
+
+    return let(value.cast("string"), unmarked)
+
+
+def as_json(value: Column) -> Column:
+    """A variant as JSON text with sorted keys and no spacing. Every number keeps its own spelling."""
+    return let(F.to_json(value), _unmark_numbers)
 
 
 def json_type(value: Column) -> Column:
@@ -73,12 +93,12 @@ def json_type(value: Column) -> Column:
         F.schema_of_variant(value),
         lambda schema: first_label({name: schema.startswith(start) for name, start in prefixes.items()}, "number"),
     )
-    return F.when(value.isNotNull(), word)
+    return F.when(value.cast("string").startswith(_NUMBER_MARK), "number").when(value.isNotNull(), word)
 
 
 def canonical_json(text: Column) -> Column:
     """A JSON object with sorted keys, no spacing and no needless escapes; null for anything else."""
-    return F.to_json(parse_object(text))
+    return as_json(parse_object(text))
 
 
 def checksum(text: Column) -> Column:
@@ -119,11 +139,37 @@ def _parse(text: Column, data_type: str, end_mark: str) -> Column:
     """
 
     def first_part(parsed: Column) -> Column:
-        ends_in_time = F.to_json(F.get(parsed["parts"], 1), {"ignoreNullFields": "true"}) == end_mark
-        return F.when(parsed["malformed"].isNull() & ends_in_time, parsed["parts"][0])
+        ends_in_time = F.to_json(F.get(parsed[_PARTS], 1), {"ignoreNullFields": "true"}) == end_mark
+        return F.when(parsed["malformed"].isNull() & ends_in_time, parsed[_PARTS][0])
+
+    wrapped = F.concat(F.lit(f'{{"{_PARTS}":['), _mark_numbers(text), F.lit(f",{end_mark}]}}"))
+    return let(F.from_json(wrapped, f"{_PARTS} array<{data_type}>, malformed string", _STRICT), first_part)
+
+
+def _mark_numbers(text: Column) -> Column:
+    """Quote and mark the fragile numbers outside strings. A quick look spares ordinary documents the rewriting."""
+    marked = F.regexp_replace(text, f"{_UP_TO_FRAGILE_NUMBER}({_FRAGILE_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(rf"[:,\[]\s*+{_FRAGILE}"), marked).otherwise(text)
+
+
+def _unmark_numbers(text: Column) -> Column:
+    unmarked = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*+)"', "$1")
+    return F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
+
+
+def _plain_decimal(number: Column) -> Column:
+    """A JSON number without exponent, leading zeros or zeros at the end of its fraction."""
+
+    def written_out(parts: Column) -> Column:
+        sign, exponent = parts[0], parts[3].cast("int")
+        zeros = F.repeat(F.lit("0"), F.abs(exponent))
+        digits, point = F.concat(zeros, parts[1], parts[2], zeros), F.abs(exponent) + F.length(parts[1]) + exponent
+        trimmed = F.btrim(F.concat(F.left(digits, point), F.lit("."), F.substr(digits, point + 1)), F.lit("0"))
+        unsigned = F.rtrim(F.regexp_replace(trimmed, r"^\.", "0."), F.lit("."))
+        return F.regexp_replace(F.concat(sign, unsigned), "^-0$", "0")
 
-    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(f",{end_mark}]}}"))
-    return let(F.from_json(wrapped, f"parts array<{data_type}>, malformed string", _STRICT), first_part)
+    parts = F.split(F.regexp_replace(number, _NUMBER_PARTS, r"$1 $2 $3 $4\0$5"), " ")
+    return F.when(number.rlike(_NUMBER_PARTS), let(parts, written_out)).otherwise(number)
 
 
 def _some_item_contains(items: Column, pattern: Any) -> Column:

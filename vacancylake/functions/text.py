@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.entities import decode_entities
 
-# A run of tags and white space. The possessive quantifiers keep long runs off the stack.
-_GAP = r"(?:<[^>]++>|[\p{IsWhite_Space}\x1c-\x1f])++"
+_TAG = "<[^>]++>"
+_GAP = r"[\p{IsWhite_Space}\x1c-\x1f]++"
 
 # Passes quickly over ASCII letters and the lone spaces before them, which is most of any text.
 _SKIP_PLAIN = "(?=[^A-z])(?! [A-z])"
@@ -18,7 +18,8 @@ def clean_texts(texts: Column) -> Column:
     Empty results are null. Decoding comes first, so escaped markup is removed as well. Taking an
     array lets one copy of this large expression serve all fields of a record.
     """
-    squeezed = F.transform(texts, lambda text: F.trim(F.regexp_replace(decode_entities(text), _SKIP_PLAIN + _GAP, " ")))
+    plain = F.transform(F.transform(texts, decode_entities), _without_tags)
+    squeezed = F.transform(plain, lambda text: F.trim(F.regexp_replace(text, _SKIP_PLAIN + _GAP, " ")))
     return F.transform(squeezed, lambda text: F.when(text != "", text))
 
 
@@ -30,3 +31,10 @@ def words(text: Column) -> Column:
 def comma_pieces(text: Column) -> Column:
     """The trimmed, non-blank pieces between the commas of a cleaned text."""
     return F.array_remove(F.split(text, " ?, ?"), "")
+
+
+def _without_tags(text: Column) -> Column:
+    """No tag ends after the last `>`. Looking for one there would read to the end again from every `<`."""
+    tail = F.substring_index(text, ">", -1)
+    head = F.left(text, F.length(text) - F.length(tail))
+    return F.when(text.contains("<"), F.concat(F.regexp_replace(head, _TAG, " "), tail)).otherwise(text)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.columns import all_labels, computed_once
+from vacancylake.functions.documents import as_json
 from vacancylake.functions.numbers import exceeds, is_negative, overflows
 from vacancylake.records import attributes
 from vacancylake.records.fields import cleaned, json_value, verbatim, with_fields
@@ -17,8 +18,8 @@ from vacancylake.vocabulary import KNOWN_SOURCES, REQUIRED_FIELDS, URL_PATTERN
 
 _CONSTRAINED_FIELDS = ("salary_from", "salary_to", "vacancy_url", "published_at")
 
-# Ids, as JSON, that would make a poor label in a message.
-_EMPTY_IDS = ("0", "0.0", "-0.0", "false", "[]", "{}")
+# Ids, as JSON, that would make a poor label in a message: zero in any spelling, false, [] and {}.
+_EMPTY_ID = r"^(-?0(\.0+)?([eE].*)?|false|\[\]|\{\})$"
 
 
 def validate(records: DataFrame, also: Iterable[str] = ()) -> DataFrame:
@@ -67,7 +68,7 @@ def is_refused() -> Column:
 
 def record_label() -> Column:
     """What messages call a record: its id, or its position in the batch if the id says nothing."""
-    has_id = ~F.to_json(json_value("source_vacancy_id")).isin(*_EMPTY_IDS)
+    has_id = ~as_json(json_value("source_vacancy_id")).rlike(_EMPTY_ID)
     return F.when(has_id, F.col("source_vacancy_id")).otherwise(F.concat(F.lit("row_"), "record_no"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.columns import computed_once, let
-from vacancylake.functions.documents import allow_repeated_keys, opens_with, parse_elements, parse_members
+from vacancylake.functions.documents import allow_repeated_keys, as_json, opens_with, parse_elements, parse_members
 from vacancylake.vocabulary import KNOWN_SOURCES
 
 # A cell is an optional quoted part, open to the end of a cut-off file, and whatever follows it up
@@ -30,7 +30,7 @@ def json_records(text: Column) -> Column:
     enveloped = parse_members(text, ["items"], "array<variant>")["items"]
     items = F.when(opens_with(text, "["), parse_elements(text)).otherwise(enveloped)
     return let(
-        F.transform(items, lambda item: F.to_json(item)),
+        F.transform(items, as_json),
         lambda payloads: F.when(F.forall(payloads, lambda payload: payload.startswith("{")), payloads),
     )
 
