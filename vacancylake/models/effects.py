@@ -88,10 +88,13 @@ def _conjugate_gradients(matrix: Product, target: np.ndarray, diagonal: np.ndarr
     """Solve a positive definite system, preconditioned by a rough `diagonal` of its matrix."""
     solution, residual, direction = np.zeros(len(target)), target, target / diagonal
     error = initial_error = residual @ direction
-    while error > initial_error * _TOLERANCE**2:
+    # Exact arithmetic would need no more steps than there are unknowns.
+    for _ in range(10 * len(target) + 1):
+        if error <= initial_error * _TOLERANCE**2:
+            return solution
         image = matrix(direction)
         step = error / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         previous_error, error = error, residual @ (residual / diagonal)
         direction = residual / diagonal + error / previous_error * direction
-    return solution
+    raise ArithmeticError(f"the pay effects have not converged: the error fell only from {initial_error} to {error}")

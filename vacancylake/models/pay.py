@@ -12,15 +12,13 @@ from vacancylake.sources.tables import StoreTables
 _HASH_BITS = 16
 _RIDGE = 2.0
 
-# Pay further than this from its cohort's median, in logarithms, is a wrong unit and not a signal.
-_PLAUSIBLE_DEVIATION = 1.0
-
 
 def predict_salaries(tables: StoreTables) -> DataFrame:
     """Each open vacancy's monthly pay as predicted from its role, level, place, employer, terms and skills.
 
     The median of the cohort is the starting point, and a ridge regression over hashed tokens
-    learns the deviations from it. Both see the training rows only.
+    learns the deviations from it. Both see all training rows and no others. The Huber loss keeps pay
+    that was stated in a wrong unit from pulling the fit.
     """
     salary = F.when(F.col("salary_mid") > 0, F.col("salary_mid"))
     traits = value_tokens(*COHORT, "city", "country", "employer", "employment_type", "work_format")
@@ -47,8 +45,8 @@ def predict_salaries(tables: StoreTables) -> DataFrame:
 
 
 def _regress(vectors: DataFrame, training_size: int) -> DataFrame:
-    """Fit `label` on the plausible training rows and add `prediction` to all rows."""
+    """Fit `label` on the training rows and add `prediction` to all rows."""
     if not training_size:
         return vectors.withColumn("prediction", F.lit(0.0))
-    regression = LinearRegression(regParam=_RIDGE / training_size, standardization=False, maxIter=20, solver="l-bfgs")
-    return regression.fit(training_rows(vectors).where(F.abs("label") < _PLAUSIBLE_DEVIATION)).transform(vectors)
+    regression = LinearRegression(regParam=_RIDGE / training_size, standardization=False, maxIter=30, loss="huber")
+    return regression.fit(training_rows(vectors)).transform(vectors)
