@@ -1,7 +1,5 @@
 """Groups the vacancies that are postings of one and the same job."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from vacancylake.functions.documents import digest
 from vacancylake.marts.population import employer
 from vacancylake.operators.components import connected_components
 from vacancylake.operators.groups import with_group_totals
-from vacancylake.sources.scratch import materialize
+from vacancylake.sources.scratch import Scratch, materialize
 
 
 def repost_clusters(vacancies: DataFrame) -> DataFrame:
@@ -18,16 +16,18 @@ def repost_clusters(vacancies: DataFrame) -> DataFrame:
     Texts are reduced to SHA-256 digests at the scan. Vacancies that share a digest are each linked
     to the first of them, not to each other, so there are at most two edges per vacancy.
     """
-    keep = partial(materialize, label="reposts")
     marks = F.array(
         F.when(F.col("vacancy_url") != "", digest("vacancy_url")),
         F.when(F.col("description_text") != "", digest("description_text", employer())),
     )
-    marked = keep(vacancies.select(F.col("id").alias("node"), "source_name", "collected_at", marks.alias("marks")))
+    marked = vacancies.select(F.col("id").alias("node"), "source_name", "collected_at", marks.alias("marks"))
+    marked = materialize(marked, "reposts")
     bearers = marked.select("node", F.explode("marks").alias("mark")).where(F.col("mark").isNotNull())
     edges = with_group_totals(bearers, ["mark"], "node", neighbour=(F.min("node"), F.min))
+    with Scratch(vacancies.sparkSession) as scratch:
+        components = materialize(connected_components(edges, scratch.keep), "repost-components")
 
-    members = marked.join(connected_components(edges, keep), "node", "left").select(
+    members = marked.join(components, "node", "left").select(
         F.col("node").alias("vacancy_id"),
         F.coalesce("component", "node").alias("cluster_id"),
         "source_name",

@@ -88,7 +88,7 @@ def frequent_sets(tables: StoreTables, min_vacancies: int = 10, min_percent: int
         baskets = weighted_baskets(with_links(active, tables), "vacancy_id", "skill_id")
         ready = run_together(spark, {"baskets": partial(scratch.keep, baskets), "total": active.count})
         min_support = max(min_vacancies, -(-ready["total"] * min_percent // 100))
-        sets = frequent_itemsets(ready["baskets"], min_support, partial(materialize, label="skill-sets"))
+        sets = materialize(frequent_itemsets(ready["baskets"], min_support, scratch.keep), "skill-sets")
     members = with_skill_names(sets.where(F.size("itemset") > 1).withColumn("skill_id", F.explode("itemset")), tables)
     return (
         members.groupBy("itemset", "support")

@@ -30,18 +30,25 @@ def cooccurrence(baskets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def frequent_itemsets(baskets: DataFrame, min_support: int, keep: Keep) -> DataFrame:
     """Every `itemset`, of any size, whose `support` reaches `min_support`, found level by level (Apriori).
 
-    Each level scans `baskets` once. `keep` writes the level's frequent sets, so Spark knows their
-    size when it decides whether to broadcast them for the next.
+    Items that are not frequent alone leave all baskets first. Each level then grows only the written
+    survivors of the level before it. `keep` also writes the level's frequent sets, so Spark knows
+    their size when it decides whether to broadcast them.
     """
     growing = baskets.select(F.slice("items", 1, 0).alias("itemset"), "items", "weight")
-    levels = []
-    while True:
-        growing = _extend(growing)
-        counted = growing.groupBy("itemset").agg(F.sum("weight").alias("support"))
-        levels.append(keep(counted.where(F.col("support") >= min_support)))
-        if levels[-1].isEmpty():
-            return stack(levels)
-        growing = growing.join(levels[-1], "itemset", "left_semi")
+    levels = [_frequent(_extend(growing), min_support, keep)]
+    common = levels[0].select(F.flatten(F.collect_list("itemset"))).scalar()
+    growing = _extend(growing.withColumn("items", F.array_intersect("items", common)))
+    while not levels[-1].isEmpty():
+        unfinished = growing.where(F.size("items") > 0)
+        grown = _extend(keep(unfinished.groupBy("itemset", "items").agg(F.sum("weight").alias("weight"))))
+        levels.append(_frequent(grown, min_support, keep))
+        growing = grown.join(levels[-1], "itemset", "left_semi")
+    return stack(levels)
+
+
+def _frequent(grown: DataFrame, min_support: int, keep: Keep) -> DataFrame:
+    counted = grown.groupBy("itemset").agg(F.sum("weight").alias("support"))
+    return keep(counted.where(F.col("support") >= min_support))
 
 
 def _extend(growing: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 96
 
+# The words of a large dictionary are hashed into this many slots, which bounds the filter that is broadcast.
+_FILTER_SLOTS = 1 << 22
+
 
 def match_rules(
     texts: DataFrame, keys: Sequence[str], rules: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
@@ -25,7 +28,7 @@ def match_rules(
     `texts` has `keys`, which identify a row, `kind` and `text`. `rules` has `rule_id`, `kind`,
     `code`, `term` and `later_term`. The result has the columns of both, with `text` and the terms
     in searchable form. A dictionary measured to fit `broadcast_limit` is sent to the texts;
-    a larger one is joined by shuffling words, not texts.
+    a larger one is joined by shuffling words, not texts, and only those that it may use.
     """
     filed = rules.select(
         "rule_id", "kind", "code", searchable("term").alias("term"), searchable("later_term").alias("later_term")
@@ -36,7 +39,10 @@ def match_rules(
     if _size_in_bytes(filed) <= broadcast_limit:
         candidates = words.join(F.broadcast(filed), ["kind", "word"])
     else:
-        candidates = words.select(*keys, "kind", "word").join(filed, ["kind", "word"]).join(prepared, [*keys, "kind"])
+        slot = F.pmod(F.xxhash64("kind", "word"), F.lit(_FILTER_SLOTS)).alias("slot")
+        taken = F.broadcast(filed.select(slot).distinct())
+        used = words.select(*keys, "kind", "word", slot).join(taken, "slot", "left_semi").drop("slot")
+        candidates = used.join(filed, ["kind", "word"]).join(prepared, [*keys, "kind"])
     return candidates.where(rule_matches(F.col("text"))).drop("word")
 
 
