@@ -3,21 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.marts import MARTS
+from vacancylake.functions.times import vacancy_month
 from vacancylake.marts.pay import SALARY_BAND_BITS
-from vacancylake.marts.population import COHORT, priced_vacancies, with_role_names
+from vacancylake.marts.population import (
+    COHORT,
+    COHORT_SKILL,
+    active_vacancies,
+    priced_vacancies,
+    with_links,
+    with_names,
+    with_role_names,
+    with_salary,
+)
 from vacancylake.operators.counts import row_counts
 from vacancylake.operators.quantiles import exact_quantiles, histogram_of
 from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import StoreTables
+from vacancylake.vocabulary import ENTRY_LEVELS
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 # Lags are in microseconds, so a band is about a minute wide.
 _LAG_BAND_BITS = 26
 
-_SHOWN_MARTS = ("top_skills_by_role", "skills_trend_monthly", "skill_salary_premium", "junior_roles_overview")
-
 
 def freshness(vacancies: DataFrame, stale_after_days: int = 30) -> DataFrame:
     """Per source: its last collection, its stale open vacancies, and how late it collects.
@@ -74,7 +82,7 @@ def salary_outliers(tables: StoreTables, reach: float = 1.5) -> DataFrame:
 
 def readiness(tables: StoreTables) -> DataFrame:
     """The row count and status of the roles, of each mart on show, and of three overall checks."""
-    datasets = {"job_roles": tables.job_roles} | {name: MARTS[name](tables) for name in _SHOWN_MARTS}
+    datasets = {"job_roles": tables.job_roles} | _mart_keys(tables)
     counts = row_counts(datasets, "dataset", "rows").groupBy().pivot("dataset", list(datasets)).sum("rows")
     roles, top, trend, premium, junior = (F.col(name) for name in datasets)
 
@@ -89,3 +97,18 @@ def readiness(tables: StoreTables) -> DataFrame:
         check("sample_data", top + junior, "warning"),
     ]
     return counts.select(F.inline(F.array(*checks)))
+
+
+def _mart_keys(tables: StoreTables) -> dict[str, DataFrame]:
+    """A table with as many rows as each mart on show, from one join of the links and without any median or rank."""
+    vacancies = with_salary(active_vacancies(tables), tables)
+    by_month = with_links(vacancies, tables).groupBy(vacancy_month().alias("month_start"), *COHORT_SKILL)
+    monthly = materialize(with_names(by_month.agg(F.count("cents").alias("priced")), tables), "mart-keys")
+    mentioned = monthly.groupBy(*COHORT_SKILL).agg(F.sum("priced").alias("holders"))
+    cohorts = with_role_names(vacancies.groupBy(*COHORT).agg(F.count("cents").alias("priced")), tables)
+    return {
+        "top_skills_by_role": mentioned,
+        "skills_trend_monthly": monthly,
+        "skill_salary_premium": mentioned.join(cohorts, COHORT).where(F.col("holders").between(1, F.col("priced") - 1)),
+        "junior_roles_overview": cohorts.where(F.col("seniority_level").isin(*ENTRY_LEVELS)),
+    }

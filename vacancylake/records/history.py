@@ -34,13 +34,19 @@ def fingerprints(records: DataFrame) -> DataFrame:
         .where(F.col("canonical_payload").isNotNull())
         .withColumn("checksum", checksum(F.col("canonical_payload")))
     )
-    return with_group_totals(
-        materialize(canonical, "fingerprints"),
+    canonical = materialize(canonical, "fingerprints")
+    counted = with_group_totals(
+        canonical.select("record_id", "checksum"),
         ["checksum"],
         "record_id",
         first_record_id=(F.min("record_id"), F.min),
         copies=(F.count("*"), F.sum),
-    ).select(*canonical.columns, "first_record_id", "copies")
+    )
+    # Only the repeated records are joined back, so where they are few the payloads stay in place.
+    repeated = materialize(counted.where(F.col("copies") > 1).drop("checksum"), "resends")
+    return canonical.join(repeated, "record_id", "left").withColumns(
+        {"first_record_id": F.coalesce("first_record_id", "record_id"), "copies": F.coalesce("copies", F.lit(1))}
+    )
 
 
 def versions(records: DataFrame) -> DataFrame:

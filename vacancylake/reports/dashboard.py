@@ -1,6 +1,7 @@
 """The tables behind the market dashboard. Shares become percentages and all values stay numeric."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from vacancylake import marts
 from vacancylake.functions.numbers import percent
 from vacancylake.functions.times import month_label
+from vacancylake.marts.demand import Demand
 from vacancylake.marts.population import COHORT_NAMES, SKILL_NAMES
 from vacancylake.reports import slices
 from vacancylake.reports.slices import Selection, numbered
+from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import StoreTables
 from vacancylake.sources.versioned import Replace, VersionedTables
 from vacancylake.vocabulary import ENTRY_LEVELS
@@ -33,8 +36,9 @@ def skill_options(top_skills: DataFrame) -> DataFrame:
 
 def filter_options(tables: StoreTables, selection: Selection = DEFAULT_VIEW) -> DataFrame:
     """The roles, skills and months that a user can choose from, given the role and levels chosen so far."""
-    skills = skill_options(_ranking(tables, selection))
-    trend = replace(selection, period=None).rows_of(marts.monthly_trend, tables)
+    demand = _shared_demand(tables, selection)
+    skills = skill_options(_ranking(tables, selection, demand))
+    trend = replace(selection, period=None).rows_of(marts.monthly_trend, tables, demand)
     if not selection.skill_slugs:
         trend = trend.join(skills.where(F.col("row_no") <= PRESELECTED_SKILLS), "skill_slug", "left_semi")
     periods = numbered(trend.select(month_label("month_start").alias("period")).distinct(), "period")
@@ -49,9 +53,11 @@ def filter_options(tables: StoreTables, selection: Selection = DEFAULT_VIEW) ->
     )
 
 
-def period_trend(tables: StoreTables, selection: Selection = slices.EVERYTHING) -> DataFrame:
+def period_trend(
+    tables: StoreTables, selection: Selection = slices.EVERYTHING, demand: Demand | None = None
+) -> DataFrame:
     """Skill demand in the selected month, or in all of them."""
-    trend = selection.rows_of(marts.monthly_trend, tables)
+    trend = selection.rows_of(marts.monthly_trend, tables, demand)
     return trend.select("month_start", *COHORT_NAMES, *SKILL_NAMES, "vacancy_count", _share_pct())
 
 
@@ -124,7 +130,8 @@ def publish_dashboard(tables: StoreTables, output: VersionedTables, selection: S
     Without chosen skills, the first few of the ranking by name are selected. The trend covers all
     selected skills, and the premium table the first of them.
     """
-    ranking = _ranking(tables, selection).select("*", _share_pct()).drop("vacancy_share")
+    demand = _shared_demand(tables, selection)
+    ranking = _ranking(tables, selection, demand).select("*", _share_pct()).drop("vacancy_share")
     first_tables = {
         "top_skills": Replace(ranking),
         "entry_level": Replace(entry_level_report(tables, selection)),
@@ -140,7 +147,7 @@ def publish_dashboard(tables: StoreTables, output: VersionedTables, selection: S
         .drop("salary_premium_pct")
     )
     skill_tables = {
-        "trend": Replace(period_trend(tables, replace(selection, skill_slugs=slugs))),
+        "trend": Replace(period_trend(tables, replace(selection, skill_slugs=slugs), demand)),
         "premium": Replace(premiums),
     }
     written = output.commit(output.prepare(draft, skill_tables))
@@ -156,8 +163,12 @@ def publish_dashboard(tables: StoreTables, output: VersionedTables, selection: S
     )
 
 
-def _ranking(tables: StoreTables, selection: Selection) -> DataFrame:
-    return slices.top_skills(tables, replace(selection, skill_slugs=()), RANK_LIMIT)
+def _shared_demand(tables: StoreTables, selection: Selection) -> Demand:
+    return selection.demand(tables, partial(materialize, label="demand"))
+
+
+def _ranking(tables: StoreTables, selection: Selection, demand: Demand | None = None) -> DataFrame:
+    return slices.top_skills(tables, replace(selection, skill_slugs=()), RANK_LIMIT, demand)
 
 
 def _share_pct() -> Column:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from vacancylake import marts
 from vacancylake.functions.columns import all_of, any_of
 from vacancylake.functions.times import is_in_month
+from vacancylake.marts.demand import Demand
+from vacancylake.operators import Keep
 from vacancylake.sources.tables import StoreTables
 
 MAX_RANK_LIMIT = 30
@@ -44,8 +46,14 @@ class Selection:
         if any(isinstance(values, str) and values for values in (self.levels, self.skill_slugs)):
             raise TypeError("levels and skill_slugs are lists, not single texts")
 
-    def rows_of(self, mart: Callable[[StoreTables], DataFrame], tables: StoreTables) -> DataFrame:
-        """The rows of a mart that pass each filter for which it has the column."""
+    def demand(self, tables: StoreTables, keep: Keep) -> Demand:
+        """The summed demand of the chosen role and levels, from which several marts can be read with one large join."""
+        if self.levels:
+            tables = tables.replacing(vacancies=tables.vacancies.where(F.col("seniority_level").isin(*self.levels)))
+        return Demand.of(_narrowed(tables, [self.role_code] if self.role_code else [])).summed(keep)
+
+    def rows_of(self, mart: Callable[..., DataFrame], tables: StoreTables, demand: Demand | None = None) -> DataFrame:
+        """The rows of a mart that pass each filter for which it has the column. A demand mart may use `demand`."""
         chosen = {
             "role_code": self.role_code and [self.role_code],
             "seniority_level": self.levels,
@@ -54,7 +62,7 @@ class Selection:
         }
         wanted = {name: values for name, values in chosen.items() if values}
         early = {name: values for name, values in wanted.items() if name in _EARLY_FILTERS.get(mart, ())}
-        rows = mart(_narrowed(tables, **early))
+        rows = mart(tables, demand) if demand else mart(_narrowed(tables, **early))
         return rows.where(all_of(F.col(name).isin(*values) for name, values in wanted.items() if name in rows.columns))
 
 
@@ -75,11 +83,13 @@ def role_sizes(tables: StoreTables) -> DataFrame:
     return numbered(sized.fillna(0), "role_name", "role_code")
 
 
-def top_skills(tables: StoreTables, selection: Selection = EVERYTHING, rank_limit: int = 10) -> DataFrame:
+def top_skills(
+    tables: StoreTables, selection: Selection = EVERYTHING, rank_limit: int = 10, demand: Demand | None = None
+) -> DataFrame:
     """The first `rank_limit` skills of each selected role and level."""
     if not 1 <= rank_limit <= MAX_RANK_LIMIT:
         raise ValueError(f"rank_limit must be from 1 to {MAX_RANK_LIMIT}, not {rank_limit}")
-    leaders = selection.rows_of(marts.top_skills, tables).where(F.col("skill_rank") <= rank_limit)
+    leaders = selection.rows_of(marts.top_skills, tables, demand).where(F.col("skill_rank") <= rank_limit)
     return numbered(leaders, "role_code", "seniority_level", "skill_rank")
 
 
