@@ -1,19 +1,23 @@
 """Reading and ingesting delivered files."""
 
 import json
+from operator import itemgetter
 
 import pytest
 
 from tests import plain
-from tests.tables import assert_same_rows, assert_sound, at, payload, read_rows, rows_of
-from vacancylake.plans.ingest import ingest_files
-from vacancylake.plans.queries import ingest_source_files
-from vacancylake.schemas import POSTING_COLUMNS, VACANCY_KEY
+from tests.tables import assert_same_rows, assert_sound, at, frame, payload, read_rows, record, rows_of, write_folder
+from vacancylake.plans.ingest import FILE_LOG, ingest_files
+from vacancylake.plans.queries import ingest_json_lines, ingest_source_files, restore_from_export
+from vacancylake.schemas import POSTING_COLUMNS, SALARY_COLUMNS, VACANCY_KEY
 from vacancylake.sources import queries
 from vacancylake.sources.tables import StoreTables
-from vacancylake.store.export import export_records
+from vacancylake.sources.versioned import PublishedTables
+from vacancylake.store.export import RECORDS, export_records
 from vacancylake.store.nested import nested_vacancies
 from vacancylake.store.store import Store
+from vacancylake.streaming.loading import INTAKE_LOG, land_files
+from vacancylake.streaming.replay import replay_files
 
 
 def files_with_suffix(data_dir, suffix):
@@ -135,13 +139,73 @@ def test_json_lines_keep_their_order_across_splits(spark, tmp_path, configure):
     assert [row["record_no"] for row in rows_of(report.set_aside)] == [250]
 
 
-def test_an_export_loads_again(spark, sample_dir, tmp_path):
-    original = StoreTables.in_folder(spark, sample_dir)
-    store = Store(spark, str(tmp_path))
-    (folder,) = export_records(original, store).files["vacancy_records"].paths
-    report = ingest_files(
-        store, [f"{folder}/source_name=hh_ru"], "hh_ru", json_lines=True, collected_at=at("2027-01-01")
-    )
+def test_bulk_deliveries_load_line_by_line(spark, sample_dir, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "50000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = []
+    pieces = sorted(read_rows(sample_dir, "bulk_files"), key=itemgetter("collected_at", "file_id", "piece_id"))
+    for file_id, own in plain.grouped(pieces, "file_id").items():
+        lines = enumerate("".join(piece["piece_text"] for piece in own).split("\n"), start=1)
+        places = ({"record_id": (file_id, n), "record_no": n, "payload": text} for n, text in lines)
+        records += (plain.describe(own[0] | place | {"batch_id": file_id}) for place in places)
+    taken = [row for row in plain.of_sound_batches(records) if row["loadable"]]
+    by_key = plain.grouped(taken, "key")
+    expected = []
+    for row in plain.summaries(plain.loaded(plain.stored_vacancies(sample_dir), taken)):
+        own = by_key.get((row["source_name"], row["source_vacancy_id"]), [])
+        file_id, line_no = own[-1]["record_id"] if own else (None, None)
+        expected.append(row | {"file_id": file_id, "line_no": line_no, "record_count": len(own)})
+    assert_same_rows(ingest_json_lines(spark, sample_dir), expected)
+
+
+def test_long_cyrillic_names_are_kept_and_stop_no_other_file(spark, tmp_path):
+    long = "Вакансии ~/ " * 25
+    named = [(f"{long}.JSON", "hh_ru"), ("a.json", long), (f"{long}.csv", long), ("b.csv", "manual")]
+    texts = {"n": f"[{payload('a')}]", "v": "id,title,company\nb,T,C"}
+    files = [
+        {"file_id": n, "file_name": name, "source_name": source, "collected_at": at("2026-07-01 00:00:00.000001")}
+        | {"file_text": texts[name[-1].lower()]}
+        for n, (name, source) in enumerate(named)
+    ]
+    folder, store = write_folder(tmp_path, source_files=files), Store(spark, str(tmp_path / "store"))
+    assert sorted(row.file_id for row in queries.scan_json_files(spark, folder).collect()) == [0, 1]
+    assert {row.file_id for row in queries.scan_csv_files(spark, folder).collect()} == {2, 3}
+
+    ingest_source_files(spark, folder, store.folder)
+    log = store.current().read(FILE_LOG).orderBy("file_id").select("file_name", "status")
+    assert log.collect() == [(name, "unknown_source" if source == long else "loaded") for name, source in named]
+
+    replay_files(frame(spark, "source_files", files), lambda inbox: land_files(inbox, store), deliveries=1)
+    assert_same_rows(store.current().read(INTAKE_LOG).select("file_name", "source_name", "collected_at"), files)
+
+
+def test_a_restored_store_holds_what_the_rules_make_of_the_export(spark, sample_dir):
+    names = {row["skill_slug"]: row["skill_name"] for row in read_rows(sample_dir, "skills")}
+    expected = []
+    for row in rows_of(nested_vacancies(StoreTables.in_folder(spark, sample_dir))):
+        fields = {name: row[name] for name in (*VACANCY_KEY, *POSTING_COLUMNS)} | (row["salary"] or {})
+        fields["skills"] = [names[link["skill_slug"]] for link in row["skill_list"] if link["is_required"]]
+        loaded = plain.describe(record(1, json.dumps(fields, default=str), 1, "2026-10-01", row["source_name"]))
+        required = sorted(plain.skills_in(*map(plain.clean, fields["skills"])))
+        found = {*required, *plain.skills_in(loaded["title"], loaded["description_text"])}
+        links = {
+            "required_skills": ",".join(required),
+            "optional_skills": ",".join(sorted(found - set(required))),
+            "lost_links": sum(link["skill_slug"] not in found for link in row["skill_list"]),
+        }
+        expected.append(loaded | (loaded["salary"] or dict.fromkeys(SALARY_COLUMNS)) | links | {"is_active": True})
+    assert_same_rows(restore_from_export(spark, sample_dir), expected)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_an_export_replaces_the_one_before_and_loads_again(spark, sample_dir, awkward_dir, tmp_path):
+    original, output = StoreTables.in_folder(spark, sample_dir), PublishedTables(spark, str(tmp_path / "export"))
+    export_records(StoreTables.in_folder(spark, awkward_dir), output)
+    export_records(original, output)
+    assert spark.read.text(output.folder, recursiveFileLookup=True).count() == original.vacancies.count()
+
+    store, exported_folder = Store(spark, str(tmp_path / "store")), f"{output.folder}/{RECORDS}/*/source_name=hh_ru"
+    report = ingest_files(store, [exported_folder], "hh_ru", collected_at=at("2027-01-01"))
+    assert [row.status for row in report.files.collect()] == ["loaded"]
     assert report.set_aside.isEmpty()
 
     columns = [

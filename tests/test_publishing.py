@@ -1,7 +1,6 @@
 """Published marts, their incremental refresh, and the tables behind the dashboard."""
 
 import json
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -16,12 +15,12 @@ from vacancylake.plans.reclassify import reclassify
 from vacancylake.reports import queries as reports
 from vacancylake.reports.slices import Selection
 from vacancylake.sources.tables import StoreTables, read_table
-from vacancylake.sources.versioned import VersionedTables
+from vacancylake.sources.versioned import PublishedTables
 from vacancylake.store.store import Store
 
 
 def test_publishing_replaces_every_mart_in_both_formats(spark, sample_dir, awkward_dir, tmp_path):
-    output, tables = VersionedTables(spark, str(tmp_path)), StoreTables.in_folder(spark, awkward_dir)
+    output, tables = PublishedTables(spark, str(tmp_path)), StoreTables.in_folder(spark, awkward_dir)
     publish.publish_marts(StoreTables.in_folder(spark, sample_dir), output)
     publish.publish_marts(tables, output)
     published = output.current()
@@ -29,6 +28,8 @@ def test_publishing_replaces_every_mart_in_both_formats(spark, sample_dir, awkwa
         expected = rows_of(mart(tables))
         assert_same_rows(published.read(name), expected)
         assert_same_rows(published.read(f"{name}_json"), expected)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}", recursiveFileLookup=True), expected)
+        assert spark.read.text(f"{tmp_path}/{name}_json", recursiveFileLookup=True).count() == len(expected)
 
     files = published.read("top_skills_by_role_json").inputFiles()
     lines = [line for file in files for line in Path.from_uri(file).read_text(encoding="utf-8").splitlines()]
@@ -52,22 +53,26 @@ def test_a_refreshed_trend_equals_a_fresh_one(spark, data_dir):
     assert_same_rows(refresh_trend_incrementally(spark, data_dir), expected)
 
 
-def test_a_refresh_recounts_only_touched_groups_and_catches_up_over_several_commits(spark, awkward_dir, tmp_path):
-    store, output = Store(spark, str(tmp_path / "store")), VersionedTables(spark, str(tmp_path / "marts"))
+def test_a_refresh_recounts_only_changed_vacancies_and_catches_up_over_several_commits(spark, awkward_dir, tmp_path):
+    store, output = Store(spark, str(tmp_path / "store")), PublishedTables(spark, str(tmp_path / "marts"))
     start = store.create(awkward_dir).current()
     publish.refresh_trend(store, output)
 
     loaded = load(store, frame(spark, "source_records", [record(1, payload("new", skills="ab testing"))]))
-    assert publish.touched_groups(start, loaded).collect() == [(date(2026, 7, 1), 1, "unknown")]
+    added = loaded.read("vacancies").where("source_vacancy_id = 'new'").select("id")
+    assert publish.changed_vacancies(start, loaded).collect() == added.collect()
     reclassify(store, read_table(spark, awkward_dir, "taxonomy_rules"))
 
     refreshed = publish.refresh_trend(store, output)
     assert_same_rows(refreshed.read(publish.TREND), marts.monthly_trend(store.tables()))
     assert publish.refresh_trend(store, output).version == refreshed.version
 
+    assert publish.changed_vacancies(loaded, store.compact()) is None
+    assert_same_rows(publish.refresh_trend(store, output).read(publish.TREND), marts.monthly_trend(store.tables()))
+
 
 def test_a_refresh_keeps_the_json_copy_in_step(spark, tmp_path):
-    store, output = Store(spark, str(tmp_path / "store")).create(), VersionedTables(spark, str(tmp_path / "marts"))
+    store, output = Store(spark, str(tmp_path / "store")).create(), PublishedTables(spark, str(tmp_path / "marts"))
     publish.publish_marts(store.tables(), output)
     load(store, frame(spark, "source_records", [record(1, payload("new", skills="SQL"))]))
     refreshed = publish.refresh_trend(store, output)
@@ -77,8 +82,8 @@ def test_a_refresh_keeps_the_json_copy_in_step(spark, tmp_path):
 def test_the_dashboard_tables_follow_one_selection(spark, sample_dir, tmp_path):
     selection = Selection("data_analyst", ["junior"], ["sql", "python"], "2026-03")
     (summary,) = rows_of(reports.dashboard_snapshot(spark, sample_dir, selection, str(tmp_path)))
-    written = VersionedTables(spark, str(tmp_path)).current()
-    tables = {name: rows_of(written.read(name)) for name in written.files}
+    written = PublishedTables(spark, str(tmp_path)).current()
+    tables = {name: rows_of(written.read(name)) for name in written.tables}
 
     assert tables.keys() == {"top_skills", "trend", "premium", "entry_level"}
     for rows in tables.values():
@@ -107,7 +112,7 @@ def test_an_empty_view_has_only_a_role_count(spark, awkward_dir):
 
 def test_the_matrix_is_written_with_a_column_per_role(spark, awkward_dir, tmp_path):
     cells = rows_of(reports.role_skill_matrix(spark, awkward_dir, output_dir=str(tmp_path)))
-    wide = rows_of(VersionedTables(spark, str(tmp_path)).current().read("role_skill_matrix"))
+    wide = rows_of(PublishedTables(spark, str(tmp_path)).current().read("role_skill_matrix"))
     lines = {(row["seniority_level"], row["skill_slug"]): row for row in wide}
     assert len(cells) == 3 * len(wide)
     for cell in cells:

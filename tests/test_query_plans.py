@@ -4,13 +4,22 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.tables import frame, payload, record
 from vacancylake.insights import queries as insights
 from vacancylake.marts import queries as marts
 from vacancylake.plans import queries as plans
+from vacancylake.plans.load import load
+from vacancylake.plans.publish import refresh_trend
+from vacancylake.quality import queries as quality
+from vacancylake.records import queries as records
 from vacancylake.records.normalize import normalize
 from vacancylake.reports import queries as reports
 from vacancylake.sources.tables import read_table, spread
+from vacancylake.sources.versioned import output_tables
+from vacancylake.store.store import working_store
+from vacancylake.streaming.loading import PASSED, unseen_records
 
 
 @pytest.fixture
@@ -26,6 +35,24 @@ def final_plan(configure, capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(configure, monkeypatch):
+    """The plans of all tables that are written during a test."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    recorded = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments):
+            recorded.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments)
+
+        return record_and_write
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return recorded
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize(
     ("query", "large_joins"),
@@ -84,3 +111,45 @@ def test_only_scans_too_small_for_all_cores_are_shuffled(spark):
     large = spark.range(0, 1000, 1, 10 * cores)
     assert spread(large) is large
     assert spread(spark.range(0, 1000, 1, 1)).rdd.getNumPartitions() == cores
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [(reports.dashboard_filter_options, 1), (reports.dashboard_snapshot, 2), (quality.mart_readiness, 1)],
+)
+def test_links_are_joined_once_for_demand_and_once_for_any_premium(spark, awkward_dir, written_plans, query, scans):
+    query(spark, awkward_dir).write.format("noop").mode("append").save()
+    assert sum("/vacancy_skills.parquet" in plan for plan in written_plans) == scans
+
+
+def test_no_level_of_frequent_sets_replays_the_earlier_ones(spark, sample_dir, written_plans):
+    assert insights.frequent_skill_sets(spark, sample_dir).where("set_size > 3").count() > 0
+    assert max(plan.count("Generate posexplode") for plan in written_plans) == 1
+
+
+def test_a_load_joins_its_records_to_the_winners_once(spark, awkward_dir, written_plans):
+    plans.load_feed_into_store(spark, awkward_dir)
+    assert sum(len(re.findall(r"Join \[collected_at#\d+, record_id", plan)) for plan in written_plans) == 1
+
+
+def test_a_refresh_shuffles_only_the_links_of_changed_vacancies(spark, awkward_dir, written_plans):
+    store, output = working_store(spark, awkward_dir), output_tables(spark, None, "marts")
+    refresh_trend(store, output)
+    load(store, frame(spark, "source_records", [record(1, payload("1", skills="SQL"))]))
+    written_plans.clear()
+    refresh_trend(store, output)
+    stages = [stage for plan in written_plans for stage in plan.split("Exchange hash") if "/vacancy_skills/v1" in stage]
+    assert stages and all(re.search("BroadcastHashJoin .* LeftSemi", stage) for stage in stages)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_resends_are_thinned_before_the_one_shuffle_of_payloads(spark, awkward_dir, final_plan):
+    feed, tables = read_table(spark, awkward_dir, "source_records"), output_tables(spark, None, "stream")
+    base = tables.publish({PASSED: unseen_records(feed.where("record_id % 2 = 0"), tables.current())})
+    plan = final_plan(unseen_records(feed, base))
+    payloads, checksums = plan.split("Exchange hashpartitioning")[1:]
+    assert "partial_min_by" in payloads and "payload" not in checksums
+
+
+def test_few_resends_leave_the_payloads_in_place(spark, awkward_dir, final_plan):
+    assert "Exchange hashpartitioning" not in final_plan(records.payload_checksums(spark, awkward_dir))

@@ -1,4 +1,4 @@
-"""Commits, views, seeding and purging."""
+"""Commits, views, constraints, seeding, closing and purging."""
 
 import os
 from pathlib import Path
@@ -7,15 +7,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.tables import assert_same_rows, assert_sound, frame, payload, read_rows, record, rows_of, run_sql
+from tests.tables import (
+    assert_same_rows,
+    assert_sound,
+    at,
+    frame,
+    payload,
+    read_rows,
+    record,
+    role,
+    rows_of,
+    run_sql,
+    store_tables,
+    vacancy,
+)
 from vacancylake.definitions import sql_definition
-from vacancylake.marts import top_skills
+from vacancylake.marts import DEMAND_MARTS, MARTS, top_skills
 from vacancylake.plans.load import load
+from vacancylake.plans.queries import bootstrap_store_for_sql
+from vacancylake.plans.reclassify import reclassify
+from vacancylake.quality.constraints import ConstraintError
 from vacancylake.schemas import STORE_SCHEMAS
+from vacancylake.sources import versioned
 from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.tables import StoreTables, read_table
 from vacancylake.sources.versioned import Append, CommitConflictError, Replace, Upsert, VersionedTables
-from vacancylake.store import queries, staged
+from vacancylake.store import queries, registry, staged
+from vacancylake.store.closing import close_unseen
 from vacancylake.store.memory import VacancyMemory
 from vacancylake.store.purge import purge_closed
 from vacancylake.store.store import Store
@@ -47,12 +65,40 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert ids(tables.current().read("a")) == [0]
 
 
-def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, tmp_path):
+def test_an_upsert_that_touches_every_file_writes_only_its_own_rows(spark, tmp_path):
     tables = VersionedTables(spark, str(tmp_path / "odd name [1] 100%"))
-    before = tables.commit(tables.prepare(tables.current(), {"a": Append(spark.range(0, 40, 1, 4))}))
-    after = tables.commit(tables.prepare(before, {"a": Upsert(spark.range(11, 20), spark.range(99, 100))}))
-    assert ids(after.read("a")) == [*range(11), *range(20, 40), 99]
-    assert ids(after.read_unshared(before, "a")) == [10, 99]
+    before = tables.publish({"a": spark.range(0, 320, 1, 32).withColumn("age", F.lit("old"))})
+    reloaded = spark.range(0, 320, 10)
+    after = tables.commit(tables.prepare(before, {"a": Upsert(reloaded, reloaded.withColumn("age", F.lit("new")))}))
+    assert sorted(after.read("a").collect()) == [(id, "old" if id % 10 else "new") for id in range(320)]
+    assert set(before.read("a").inputFiles()) < set(after.read("a").inputFiles())
+    assert ids(after.written_since(before, "a")) == sorted(2 * ids(reloaded))
+
+
+def test_many_changes_are_merged_without_touching_the_first_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PARTS", 3)
+    tables, expected = VersionedTables(spark, str(tmp_path)), dict.fromkeys(range(10), -1)
+    first = tables.publish({"a": spark.range(10).withColumn("turn", F.lit(-1))})
+    steps = [(0, 4, True), (2, 6, False), (3, 5, True), (0, 1, False), (9, 12, True)]
+    for turn, (start, stop, stays) in enumerate(steps):
+        keys = spark.range(start, stop)
+        change = Upsert(keys, keys.withColumn("turn", F.lit(turn)) if stays else None)
+        now = tables.commit(tables.prepare(tables.current(), {"a": change}))
+        expected |= dict.fromkeys(range(start, stop), turn if stays else None)
+        assert sorted(now.read("a").collect()) == [row for row in expected.items() if row[1] is not None]
+        assert len(now.tables["a"].parts) <= 3 and now.tables["a"].parts[0] in first.tables["a"].parts
+
+
+def test_a_store_needs_nothing_outside_its_folder(spark, awkward_dir, tmp_path):
+    store = Store(spark, str(tmp_path / "here")).create(awkward_dir)
+    load(store, frame(spark, "source_records", [record(1, payload("1", skills="SQL"))]))
+    expected = {name: rows_of(store.tables()[name]) for name in STORE_SCHEMAS}
+    there = (tmp_path / "here").rename(tmp_path / "there")
+    moved = Store(spark, str(there)).tables()
+    for name, rows in expected.items():
+        assert_same_rows(moved[name], rows)
+        assert all(Path.from_uri(file).is_relative_to(there) for file in moved[name].inputFiles())
+    assert not any(".parquet" in manifest.read_text() for manifest in there.glob("_versions/*.json"))
 
 
 def test_compaction_keeps_rows_and_notes(spark, tmp_path):
@@ -83,16 +129,84 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     assert os.path.isdir(shared)
 
 
-def test_views_follow_commits_and_a_second_setup_keeps_the_rows(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
+def test_every_session_sees_every_writers_commits(spark, tmp_path):
+    folder = str(tmp_path / "a `store` [1]")
     with pytest.raises(FileNotFoundError):
-        store.tables()
-    store.create().expose("market_")
-    assert spark.sql("SELECT * FROM market_top_skills_by_role").isEmpty()
+        Store(spark, folder).tables()
+    Store(spark.newSession(), folder).create().expose("market")
+    leaders = "SELECT skill_slug, vacancy_share FROM market.top_skills_by_role"
+    assert spark.sql(leaders).isEmpty()
+
+    for slug in ("sql", "git"):
+        load(Store(spark, folder), frame(spark, "source_records", [record(1, payload("a", skills=slug))]))
+        assert spark.sql(leaders).collect() == [(slug, 1.0)]
+    Store(spark, folder).create().expose("market")
+    reader = spark.newSession()
+    counts = [reader.table(f"market.{name}").count() for name in (*STORE_SCHEMAS, *MARTS)]
+    assert counts == [1, 2, 1, 0, 1, 1, 1, 1, 1, 0, 0]
+
+
+def test_the_views_equal_the_marts(spark, data_dir, tmp_path):
+    tables = Store(spark, str(tmp_path)).create(data_dir).expose("compared").tables()
+    for name, mart in MARTS.items():
+        assert spark.table(f"compared.{name}").dtypes == mart(tables).dtypes
+        assert_same_rows(spark.table(f"compared.{name}"), mart(tables))
 
-    load(store, frame(spark, "source_records", [record(1, payload("a", skills="SQL"))]))
-    store.create()
-    assert spark.sql("SELECT skill_slug, vacancy_share FROM market_top_skills_by_role").collect() == [("sql", 1.0)]
+
+def test_a_bootstrap_reports_each_stage_as_it_was_committed(spark, awkward_dir, tmp_path):
+    found = {row[:2]: row[3:] for row in bootstrap_store_for_sql(spark, awkward_dir, str(tmp_path)).collect()}
+    store = Store(spark, str(tmp_path))
+    for stage, version in (("seeded", store.current().version - 1), ("loaded", store.current().version)):
+        links = store.at(version).read("vacancy_skills").count()
+        assert found[stage, "vacancy_skills"] == (links, None)
+        assert {found[stage, name][1] for name in DEMAND_MARTS} == {links}
+    assert len(found) == 22
+    assert 0 < found["seeded", "vacancies"][0] < found["loaded", "vacancies"][0]
+
+
+@pytest.mark.parametrize(
+    ("name", "group", "broken"), [("Pilot", "aviation", "role_group"), ("Data Analyst", "data", "role_name")]
+)
+def test_no_write_can_add_a_role_that_breaks_a_constraint(spark, tmp_path, name, group, broken):
+    store = Store(spark, str(tmp_path))
+    before = store.fill(store_tables(spark, job_roles=[role(1, "data_analyst")]))
+    rule = {"rule_id": 1, "kind": "role", "code": "pilot", "display_name": name, "category": group, "term": "pilot"}
+    rules = frame(spark, "taxonomy_rules", [rule])
+
+    with pytest.raises(ConstraintError, match=broken):
+        reclassify(store, rules)
+    with pytest.raises(ConstraintError, match=broken):
+        store.fill(store_tables(spark, job_roles=[role(1, "data_analyst"), role(2, "pilot", name, group)]))
+    refused = registry.register(store, registry.rule_offers(rules))
+    assert (refused.committed, refused.codes.collect()) == (False, [("role", "pilot", [broken])])
+    assert store.current().version == before.version
+
+
+def test_closing_spares_what_was_seen_at_the_cutoff_and_is_safe_to_repeat(spark, tmp_path):
+    cutoff, now = at("2026-04-01"), at("2026-10-01")
+    stored = [vacancy(1), vacancy(2), vacancy(3), vacancy(4, collected_at=cutoff), vacancy(5, is_active=False)]
+    seen = [payload(2, salary_from=-1), payload(3, title=None), payload(5), payload(6)]
+    feed = frame(spark, "source_records", [record(n, text, collected_at="2026-04-01") for n, text in enumerate(seen)])
+    tables = VersionedTables(spark, str(tmp_path))
+    tables.publish({"vacancies": frame(spark, "vacancies", stored)})
+
+    for run_time, closed in ((now, "closed"), (at("2026-11-01"), "already_closed")):
+        outcomes = [row.outcome for row in close_unseen(tables, feed, cutoff, run_time).orderBy("id").collect()]
+        assert outcomes == [closed, "open", closed, "open", "already_closed"]
+    expected = [row | {"is_active": False, "updated_at": now} if row["id"] in (1, 3) else row for row in stored]
+    assert_same_rows(tables.current().read("vacancies"), frame(spark, "vacancies", expected))
+
+
+def test_each_vacancy_was_last_seen_in_the_store_or_the_feed(spark, data_dir):
+    sent = plain.grouped((row for row in plain.feed(data_dir) if row["valid"]), "key")
+    expected = []
+    for row in read_rows(data_dir, "vacancies"):
+        sightings = [row, *sent.get((row["source_name"], row["source_vacancy_id"]), [])]
+        last = max(seen["collected_at"] for seen in sightings)
+        outcome = "already_closed" if not row["is_active"] else "closed" if last < queries.UNSEEN_CUTOFF else "open"
+        changed = {"is_active": False, "updated_at": queries.RUN_TIME} if outcome == "closed" else {}
+        expected.append(row | {"vacancy_id": row["id"], "last_seen_at": last, "outcome": outcome} | changed)
+    assert_same_rows(queries.close_unseen_vacancies(spark, data_dir), expected)
 
 
 def test_seeding_keeps_stored_rows_and_is_safe_to_repeat(spark, data_dir, tmp_path):

@@ -1,15 +1,18 @@
 """Streaming jobs against brute force, across restarts, late records and repeated increments."""
 
 import os
+import shutil
 from datetime import UTC, timedelta
+from functools import partial
 
 import pytest
 
 from tests import plain
-from tests.tables import assert_same_rows, at, frame, payload, record, rows_of
-from vacancylake.sources.inbox import watch_feed, watch_inbox
+from tests.tables import assert_same_rows, at, frame, payload, record, rows_of, run_side_by_side
+from vacancylake.sources.inbox import Inbox, deliver_records, watch_feed
 from vacancylake.sources.versioned import VersionedTables
-from vacancylake.streaming import loading, monitors, queries
+from vacancylake.streaming import loading, monitors, queries, replay
+from vacancylake.streaming.replay import Pace
 
 
 def verdicts(records):
@@ -91,14 +94,58 @@ def test_pay_changes_ignore_stale_and_silent_records(spark, data_dir):
     assert_same_rows(queries.stream_salary_changes(spark, data_dir), events)
 
 
+STREAMS = [name for name in dir(queries) if name.startswith("stream_")]
+PACES = [Pace(deliveries=1, max_files=1), Pace(deliveries=3, max_files=2), Pace(deliveries=7, max_files=None)]
+
+
+@pytest.fixture(scope="module")
+def paced_results(spark, awkward_dir):
+    """Every stream at every pace, with the records of each delivery scattered over three files."""
+    runs = {(name, pace): partial(getattr(queries, name), pace=pace) for pace in PACES[::-1] for name in STREAMS}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(replay, "spread", lambda records: records.repartition(3, "record_id"))
+        return run_side_by_side(spark, awkward_dir, runs)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_no_result_depends_on_where_the_stream_is_cut(paced_results, name):
+    first, *others = (sorted(map(repr, paced_results[name, pace].result().to_pylist())) for pace in PACES)
+    assert first and all(rows == first for rows in others)
+
+
+def readings(spark, *pays):
+    return frame(spark, "source_records", [record(record_id, payload("a", salary_from=pay)) for record_id, pay in pays])
+
+
+def test_pay_changes_wait_for_the_rest_of_a_delivery(spark, tmp_path):
+    staging, feed, tables = tmp_path / "staging", tmp_path / "feed", VersionedTables(spark, str(tmp_path / "tables"))
+    deliver_records(readings(spark, (1, 100), (2, 200)).repartitionByRange(2, "record_id"), str(staging))
+    deliver_records(readings(spark, (3, 100)), str(feed))
+    for file in sorted(staging.glob("part-*"), reverse=True):
+        assert monitors.PAY_CHANGES not in tables.current().tables
+        shutil.copy(file, feed)
+        monitors.report_pay_changes(watch_feed(spark, str(feed)), tables).awaitTermination()
+    events = tables.current().read(monitors.PAY_CHANGES).select("record_id", "mid_change")
+    assert sorted(events.collect()) == [(2, 100), (3, -100)]
+
+
+def test_a_record_out_of_order_stops_the_pay_stream(spark, tmp_path):
+    feed, tables = str(tmp_path / "feed"), VersionedTables(spark, str(tmp_path / "tables"))
+    deliver_records(readings(spark, (1, 100), (3, 300)), feed)
+    monitors.report_pay_changes(watch_feed(spark, feed), tables).awaitTermination()
+    deliver_records(readings(spark, (2, 200)), feed)
+    with pytest.raises(Exception, match="record 2 has arrived out of order"):
+        monitors.report_pay_changes(watch_feed(spark, feed), tables).awaitTermination()
+    assert tables.current().read(monitors.PAY_CHANGES).count() == 1
+
+
 def test_a_file_that_arrives_with_an_old_modification_time_is_taken_in(spark, tmp_path):
-    inbox, tables = tmp_path / "inbox", VersionedTables(spark, str(tmp_path / "tables"))
-    inbox.mkdir()
+    inbox, tables = Inbox(spark, str(tmp_path / "inbox")), VersionedTables(spark, str(tmp_path / "tables"))
     for file_id, modified in enumerate([at("2026-07-01"), at("2020-01-01")]):
-        file = inbox / f"{file_id}~0~manual~jobs.json"
-        file.write_text(f"[{payload(file_id)}]")
-        os.utime(file, (modified.timestamp(),) * 2)
-        loading.land_files(watch_inbox(spark, str(inbox)), tables).awaitTermination()
+        file = {"file_id": file_id, "file_name": "jobs.json", "source_name": "manual", "collected_at": modified}
+        inbox.deliver(frame(spark, "source_files", [file | {"file_text": f"[{payload(file_id)}]"}]))
+        os.utime(f"{inbox.folder}/files/{file_id}.json", (modified.timestamp(),) * 2)
+        loading.land_files(inbox, tables).awaitTermination()
     assert sorted(row["source_vacancy_id"] for row in rows_of(tables.current().read(loading.LANDED))) == ["0", "1"]
 
 
@@ -127,9 +174,8 @@ class FailingOnce(VersionedTables):
 def test_an_increment_that_fails_at_its_commit_takes_effect_once(spark, tmp_path, job, table, record_ids, takes_effect):
     feed, tables = str(tmp_path / "feed"), FailingOnce(spark, str(tmp_path / "tables"), takes_effect)
 
-    def send(*readings):
-        records = [record(record_id, payload("a", salary_from=pay)) for record_id, pay in readings]
-        frame(spark, "source_records", records).write.mode("append").parquet(feed)
+    def send(*pays):
+        readings(spark, *pays).write.mode("append").parquet(feed)
         job(watch_feed(spark, feed), tables).awaitTermination()
 
     with pytest.raises(Exception, match="lost connection"):

@@ -10,15 +10,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancylake.marts import MARTS
 from vacancylake.plans import load, publish
 from vacancylake.plans.ingest import ingest_files
 from vacancylake.plans.reclassify import reclassify
 from vacancylake.quality import constraints, health
 from vacancylake.reports import slices
-from vacancylake.schemas import INPUT_SCHEMAS
+from vacancylake.schemas import INPUT_SCHEMAS, STORE_SCHEMAS
 from vacancylake.session import build_session
-from vacancylake.sources.tables import StoreTables, spread
-from vacancylake.sources.versioned import VersionedTables
+from vacancylake.sources.tables import StoreTables, small_table, spread
+from vacancylake.sources.versioned import PublishedTables
+from vacancylake.store import registry
+from vacancylake.store.closing import close_unseen
+from vacancylake.store.export import export_records, exported_sources
 from vacancylake.store.purge import purge_closed
 from vacancylake.store.staged import insert_if_absent
 from vacancylake.store.store import Store
@@ -48,6 +52,8 @@ def _init(store: Store, options: argparse.Namespace) -> DataFrame:
     store.create()
     if options.copy_from:
         store.fill(StoreTables.in_folder(store.spark, options.copy_from))
+    if options.database:
+        store.expose(options.database)
     return store.sizes()
 
 
@@ -78,6 +84,30 @@ def _reclassify(store: Store, options: argparse.Namespace) -> DataFrame:
     return slices.role_sizes(store.tables())
 
 
+def _register(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Add the roles and skills that rules name, unless one of them breaks a constraint."""
+    registration = registry.register(store, registry.rule_offers(_read(store, "taxonomy_rules", options.paths)))
+    return registration.codes.withColumn("committed", F.lit(registration.committed)).orderBy("kind", "code")
+
+
+def _close(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Close the vacancies that have been neither collected nor seen in a feed since a time."""
+    outcomes = close_unseen(store, spread(_read(store, "source_records", options.paths)), options.since)
+    return outcomes.groupBy("outcome").count().orderBy("outcome")
+
+
+def _compact(store: Store, _: argparse.Namespace) -> DataFrame:
+    """Rewrite the tables without the rows that loads have replaced, which speeds up reading."""
+    store.compact()
+    return store.sizes()
+
+
+def _export(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Write all vacancies as JSON records, and print each source's folder, which `ingest` reads as it is."""
+    export = export_records(store.tables(), PublishedTables(store.spark, options.output))
+    return small_table(store.spark, exported_sources(export).items(), "folder string, source_name string")
+
+
 def _purge(store: Store, options: argparse.Namespace) -> DataFrame:
     """Delete the closed vacancies that were collected before a time."""
     purge_closed(store, options.before)
@@ -86,7 +116,7 @@ def _purge(store: Store, options: argparse.Namespace) -> DataFrame:
 
 def _publish(store: Store, options: argparse.Namespace) -> DataFrame:
     """Write the five marts as Parquet and JSON, and print their control totals."""
-    published = publish.publish_marts(store.tables(), VersionedTables(store.spark, options.output))
+    published = publish.publish_marts(store.tables(), PublishedTables(store.spark, options.output))
     return publish.control_totals(published).orderBy("mart", "role_code")
 
 
@@ -102,7 +132,11 @@ def _report(store: Store, options: argparse.Namespace) -> DataFrame:
 
 def _sql(store: Store, options: argparse.Namespace) -> DataFrame:
     """Run a statement over the six tables and the five marts."""
-    return store.expose().spark.sql(options.statement)
+    tables = store.tables()
+    views = {name: tables[name] for name in STORE_SCHEMAS} | {name: mart(tables) for name, mart in MARTS.items()}
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return store.spark.sql(options.statement)
 
 
 def _read(store: Store, table: str, paths: Sequence[str]) -> DataFrame:
@@ -119,7 +153,10 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("store", help="the folder of the store")
         return subparser
 
-    add("init", _init).add_argument("--copy-from", metavar="FOLDER", help="replace its tables by those of a folder")
+    init = add("init", _init)
+    init.add_argument("--copy-from", metavar="FOLDER", help="replace its tables by those of a folder")
+    init.add_argument("--database", help="keep its tables and marts current in this database of the catalog")
+
     add("seed", _seed).add_argument("paths", nargs="+", help="Parquet files of staged vacancies")
 
     ingest = add("ingest", _ingest)
@@ -133,6 +170,14 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--dry-run", action="store_true", help="check all batches and leave the store alone")
 
     add("reclassify", _reclassify).add_argument("paths", nargs="+", help="Parquet files of taxonomy rules")
+    add("register", _register).add_argument("paths", nargs="+", help="Parquet files of taxonomy rules")
+
+    close = add("close", _close)
+    close.add_argument("since", type=datetime.fromisoformat, help="an ISO 8601 time, by default in UTC")
+    close.add_argument("paths", nargs="*", help="Parquet files of source records")
+
+    add("compact", _compact)
+    add("export", _export).add_argument("output", help="the folder of the export")
     add("purge", _purge).add_argument("before", type=datetime.fromisoformat, help="an ISO 8601 time, by default in UTC")
     add("publish", _publish).add_argument("output", help="the folder of the published marts")
     add("sql", _sql).add_argument("statement", help="a query in Spark SQL")

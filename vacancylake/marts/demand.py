@@ -11,6 +11,7 @@ from vacancylake.functions.numbers import share
 from vacancylake.functions.times import vacancy_month
 from vacancylake.marts.population import COHORT, COHORT_NAMES, SKILL_NAMES, active_vacancies, with_links, with_names
 from vacancylake.operators import Keep
+from vacancylake.operators.counts import stack
 from vacancylake.sources.tables import StoreTables
 
 MONTH_COHORT = ["month_start", *COHORT]
@@ -26,11 +27,9 @@ class Demand:
     mentions: DataFrame
 
     @classmethod
-    def of(cls, tables: StoreTables, within: DataFrame | None = None) -> Self:
-        """The demand of all open vacancies, or of those in the months and cohorts of `within`."""
+    def of(cls, tables: StoreTables) -> Self:
+        """The demand of all open vacancies."""
         vacancies = active_vacancies(tables).select("vacancy_id", vacancy_month().alias("month_start"), *COHORT)
-        if within is not None:
-            vacancies = vacancies.join(within, MONTH_COHORT, "left_semi")
         mentions = with_links(vacancies, tables).withColumns(
             {"vacancy_count": F.lit(1), "required_count": F.col("is_required").cast("int")}
         )
@@ -40,6 +39,17 @@ class Demand:
         """The same demand from a small written table, so that several marts share one large join."""
         return Demand(self.postings, keep(self.counts(MONTH_COHORT)))
 
+    def corrected(self, gained: "Demand", lost: "Demand") -> "Demand":
+        """This demand with one added and another taken back. What comes to nothing has no row."""
+        negated = lost.mentions.withColumns({name: -F.col(name) for name in ("vacancy_count", "required_count")})
+        undone = Demand(lost.postings.withColumn("group_size", -F.col("group_size")), negated)
+        total = Demand(
+            stack(demand.sizes(MONTH_COHORT) for demand in (self, gained, undone)),
+            stack(demand.counts(MONTH_COHORT) for demand in (self, gained, undone)),
+        )
+        sizes, counts = total.sizes(MONTH_COHORT), total.counts(MONTH_COHORT)
+        return Demand(sizes.where(F.col("group_size") > 0), counts.where(F.col("vacancy_count") > 0))
+
     def sizes(self, group: Sequence[str]) -> DataFrame:
         """`group_size`: all vacancies of each group, those without skills included."""
         return self.postings.groupBy(*group).agg(F.sum("group_size").alias("group_size"))

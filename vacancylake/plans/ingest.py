@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vacancylake.functions.times import instant_or_now
 from vacancylake.plans.load import DEFAULT_OPTIONS, SET_ASIDE, LoadOptions, batch_summary, log_entry, logged, plan_load
 from vacancylake.records.normalize import as_set_aside, normalize
+from vacancylake.records.validation import is_known_source
 from vacancylake.sources.files import read_files
 from vacancylake.sources.scratch import Scratch
 from vacancylake.store.store import Store
@@ -44,7 +45,7 @@ def ingest_files(
     """
     if source_name not in KNOWN_SOURCES:
         raise ValueError(f"unknown source {source_name!r}; expected one of {', '.join(KNOWN_SOURCES)}")
-    records = read_files(store.spark, paths, source_name, instant_or_now(collected_at), json_lines)
+    records = read_files(store.spark, dict.fromkeys(paths, source_name), instant_or_now(collected_at), json_lines)
     return preview(records, options) if dry_run else ingest(store.create(), records, options)
 
 
@@ -73,7 +74,8 @@ def _records(rows: DataFrame) -> DataFrame:
 
 
 def _file_outcomes(rows: DataFrame, batches: DataFrame, options: LoadOptions, sound: str) -> DataFrame:
-    files = rows.where(F.coalesce("record_no", F.lit(1)) == 1).select("batch_id", "file_name", "problem")
+    problem = F.when(is_known_source(), F.col("problem")).otherwise("unknown_source")
+    files = rows.select("batch_id", "file_name", problem.alias("problem")).distinct()
     is_aborted = F.lit(options.whole_batches) & (F.col("refused_records") > 0)
     status = F.coalesce("problem", F.when(is_aborted, "aborted").otherwise(sound))
     return files.join(batches, "batch_id", "left").select(

@@ -24,6 +24,7 @@ from vacancylake.taxonomy import BUILT_IN, Taxonomy
 
 # Tables that loads keep beside the six. The logs say in `store_version` which commit wrote a row.
 BATCH_LOG = "batch_log"
+VACANCY_LOG = "vacancy_log"
 SET_ASIDE = "set_aside_records"
 APPLIED = "applied_records"
 
@@ -38,11 +39,13 @@ class LoadOptions:
 
     whole_batches: a refused record drops its whole batch; otherwise it is set aside alone.
     newest_wins: remember each vacancy's record, so that an older one in a later load changes nothing.
+    log_vacancies: log each loaded vacancy with its winning `record_id` and its `record_count`.
     load_time: what new and changed rows are stamped with; by default the start of the load.
     """
 
     whole_batches: bool = True
     newest_wins: bool = False
+    log_vacancies: bool = False
     load_time: datetime | None = None
     taxonomy: Taxonomy = BUILT_IN
 
@@ -71,7 +74,7 @@ def prepare_pending(store: Store, feed: DataFrame, options: LoadOptions = DEFAUL
     """
     base = store.current()
     with Scratch(store.spark) as scratch:
-        if BATCH_LOG in base.files:
+        if BATCH_LOG in base.tables:
             offered = _sliced(feed).select(*_BATCH_SLICE).distinct()
             pending = scratch.keep(offered.join(base.read(BATCH_LOG), "batch_id", "left_anti"))
             feed = _sliced(feed).join(pending, _BATCH_SLICE, "left_semi").select(*feed.columns)
@@ -109,6 +112,8 @@ def plan_load(
     changes = merge.changes() | {SET_ASIDE: log_entry(base, as_set_aside(left_out))}
     if applied:
         changes |= applied.remembering(merge.targets.select(*VACANCY_KEY, *LOAD_ORDER))
+    if options.log_vacancies:
+        changes[VACANCY_LOG] = log_entry(base, merge.targets.select("vacancy_id", "record_id", "record_count"))
 
     by_first_batch = merge.targets.groupBy(F.col("first_batch_id").alias("batch_id"))
     added = by_first_batch.agg(F.count_if("is_new").alias("new_vacancies"))

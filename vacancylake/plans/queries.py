@@ -6,22 +6,30 @@ and takes a new work folder if none is given.
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylake import marts
+from vacancylake.functions.times import instant_or_now
 from vacancylake.marts.population import COHORT_SKILL_CODES, all_vacancies
+from vacancylake.operators.counts import stack
 from vacancylake.plans import ingest, load, publish
 from vacancylake.plans.reclassify import reclassify
 from vacancylake.plans.table_merges import TableMerges
 from vacancylake.records.attributes import joined_slugs
-from vacancylake.schemas import VACANCY_KEY
+from vacancylake.schemas import STORE_SCHEMAS, VACANCY_KEY
+from vacancylake.session import separate_session
+from vacancylake.sources.files import read_files, unpack_lines
+from vacancylake.sources.filesystem import literal_path
 from vacancylake.sources.formats import delivered_records
 from vacancylake.sources.inbox import unpack
 from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import StoreTables, read_feed, read_table
 from vacancylake.sources.versioned import output_tables
+from vacancylake.store.catalog import unused_database
+from vacancylake.store.export import export_records, exported_sources
 from vacancylake.store.nested import counted_vacancies, nested_vacancies
+from vacancylake.store.staged import insert_if_absent
 from vacancylake.store.store import Store, working_store
 
 LOAD_TIME = datetime(2026, 10, 1, tzinfo=UTC)
@@ -37,21 +45,80 @@ def ingest_source_files(spark: SparkSession, data_dir: str, store_dir: str | Non
 def load_feed_into_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the feed into the store, dropping batches that break a constraint; return all its vacancies."""
     loaded = load.load(working_store(spark, data_dir, store_dir), read_feed(spark, data_dir))
-    return nested_vacancies(StoreTables(loaded.read)).select(
-        *VACANCY_KEY,
-        "role_code",
-        "seniority_level",
-        "title",
-        "company_name",
-        "city",
-        "collected_at",
-        "is_active",
-        "salary.salary_mid",
-        joined_slugs().alias("skill_slugs"),
-        "parser_version",
+    return nested_vacancies(StoreTables(loaded.read)).select(*VACANCY_KEY, *_summary())
+
+
+def ingest_json_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the JSON Lines deliveries, each whole or not at all; return all vacancies with their winning lines."""
+    store = working_store(spark, data_dir, store_dir)
+    ingest.ingest(store, unpack_lines(read_table(spark, data_dir, "bulk_files")), load.LoadOptions(log_vacancies=True))
+    loaded = store.current()
+    origins = load.logged(loaded, load.VACANCY_LOG)
+    return (
+        nested_vacancies(StoreTables(loaded.read))
+        .join(origins, "vacancy_id", "left")
+        .select(
+            *VACANCY_KEY,
+            "record_id.file_id",
+            F.col("record_id.record_no").alias("line_no"),
+            F.zeroifnull("record_count").alias("record_count"),
+            *_summary(),
+        )
+    )
+
+
+def restore_from_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    collected_at: datetime = LOAD_TIME,
+) -> DataFrame:
+    """Export the stored vacancies, load the files into a new store, and count the skill links that each has lost."""
+    original, store = StoreTables.in_folder(spark, data_dir), working_store(spark, None, store_dir)
+    export = export_records(original, output_tables(spark, output_dir, "export"), role_hints=False)
+    sources = {literal_path(folder): source for folder, source in exported_sources(export).items()}
+    ingest.ingest(store, read_files(spark, sources, instant_or_now(collected_at)))
+
+    linked = nested_vacancies(original).select(*VACANCY_KEY, F.col("skill_list.skill_slug").alias("old_slugs"))
+    return (
+        nested_vacancies(store.tables())
+        .join(linked, VACANCY_KEY, "left")
+        .select(
+            *VACANCY_KEY,
+            "title",
+            "company_name",
+            "description_text",
+            "city",
+            "country",
+            "vacancy_url",
+            "role_code",
+            "seniority_level",
+            "published_at",
+            "is_active",
+            *(f"salary.{name}" for name in ("salary_from", "salary_to", "currency_code", "salary_period")),
+            joined_slugs(is_required=True).alias("required_skills"),
+            joined_slugs(is_required=False).alias("optional_skills"),
+            F.zeroifnull(F.array_size(F.array_except("old_slugs", "skill_list.skill_slug")))
+            .cast("bigint")
+            .alias("lost_links"),
+        )
     )
 
 
+def bootstrap_store_for_sql(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Set up an empty store, seed it and load the delivered files; after each, count its objects in a new session."""
+    database = database or unused_database()
+    folder = working_store(spark, None, store_dir).expose(database).folder
+
+    insert_if_absent(Store(spark, folder), read_table(spark, data_dir, "staged_vacancies"))
+    seeded = _sizes_in_sql(spark, database, "seeded")
+    ingest.ingest(Store(spark, folder), delivered_records(unpack(read_table(spark, data_dir, "source_files"))))
+    return seeded.unionByName(_sizes_in_sql(spark, database, "loaded"))
+
+
 def dry_run_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each batch of the feed would load, without writing anything."""
     return load.dry_run(read_feed(spark, data_dir))
@@ -116,7 +183,7 @@ def publish_marts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def refresh_trend_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the monthly trend, load the feed, refresh what it touched, and compare before with after."""
     store, output = working_store(spark, data_dir), output_tables(spark, None, "marts")
-    before = publish.refresh_trend(store, output).read(publish.TREND)
+    before = materialize(publish.refresh_trend(store, output).read(publish.TREND), "trend")
     load.load(store, read_feed(spark, data_dir))
     after = publish.refresh_trend(store, output).read(publish.TREND)
     key = ["month_start", *COHORT_SKILL_CODES]
@@ -179,3 +246,27 @@ def _sizes_by_source(tables: StoreTables, stage: str) -> DataFrame:
             F.count("parser_version").alias("raw_count"),
         )
     )
+
+
+def _summary() -> list[Column | str]:
+    """What a load reports of each nested vacancy."""
+    described = ["role_code", "seniority_level", "title", "company_name", "city", "collected_at", "is_active"]
+    return [*described, "salary.salary_mid", joined_slugs().alias("skill_slugs"), "parser_version"]
+
+
+def _sizes_in_sql(spark: SparkSession, database: str, stage: str) -> DataFrame:
+    """The rows and control total of the eleven objects, as a session that knows only their names finds them now."""
+    reader = separate_session(spark)
+    sizes = stack(
+        reader.table(f"{database}.{name}").select(
+            F.lit(stage).alias("stage"),
+            F.lit(name).alias("object_name"),
+            F.lit("view" if name in marts.MARTS else "table").alias("object_type"),
+            F.count("*").alias("row_count"),
+            (F.zeroifnull(F.sum(publish.control_column(name))) if name in marts.MARTS else F.lit(None))
+            .cast("bigint")
+            .alias("vacancy_sum"),
+        )
+        for name in (*STORE_SCHEMAS, *marts.MARTS)
+    )
+    return spark.createDataFrame(sizes.toArrow(), sizes.schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vacancylake.functions.times import instant_or_now
 from vacancylake.operators.groups import pick_first
 from vacancylake.operators.rule_matching import match_rules
+from vacancylake.quality.constraints import require_sound
 from vacancylake.records.attributes import SEARCH_TEXTS, skill_link
 from vacancylake.records.fields import with_fields
 from vacancylake.sources.scratch import Scratch
@@ -58,7 +59,10 @@ def classify_payloads(raw_rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def reclassify(store: Store, rules: DataFrame, load_time: datetime | None = None) -> Snapshot:
-    """Apply `rules`, shaped like `taxonomy_rules`, to every vacancy that has a raw row, in one commit."""
+    """Apply `rules`, shaped like `taxonomy_rules`, to every vacancy that has a raw row, in one commit.
+
+    Raises `ConstraintError`, and changes nothing, if the rules' roles or skills would break a constraint.
+    """
     base = store.current()
     stored = StoreTables(base.read)
     now = instant_or_now(load_time)
@@ -67,11 +71,12 @@ def reclassify(store: Store, rules: DataFrame, load_time: datetime | None = None
     role_offers = role_offers.fillna(_FALLBACK.category, [ROLES.category])
 
     with Scratch(store.spark) as scratch:
-        found, roles, skills = scratch.keep_all(
-            classify_payloads(stored.raw_source_metadata, rules),
+        roles, skills = scratch.keep_all(
             ROLES.merge(stored, role_offers, now, overwrite=False).drop("outcome"),
             SKILLS.merge(stored, _offers(rules, SKILLS), now, overwrite=False).drop("outcome"),
         )
+        require_sound(stored.replacing(job_roles=roles, skills=skills), [ROLES.table, SKILLS.table])
+        found = scratch.keep(classify_payloads(stored.raw_source_metadata, rules))
         cohorts = ROLES.resolve(found, roles).select(
             F.col("vacancy_id").alias("id"), "role_id", "seniority_level", now.alias("updated_at")
         )

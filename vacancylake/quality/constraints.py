@@ -4,7 +4,7 @@ Each rule is the condition under which a row *breaks* it. Except for the not-nul
 value makes that condition null, and the row passes.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vacancylake import vocabulary
 from vacancylake.functions.columns import all_labels, any_of
 from vacancylake.operators.counts import stack
-from vacancylake.schemas import VACANCY_KEY
+from vacancylake.schemas import STORE_SCHEMAS, VACANCY_KEY
 from vacancylake.sources.tables import StoreTables
 
 # Looks a value up by name: `F.col` for a flat row, `getField` for a struct.
@@ -35,11 +35,24 @@ _SALARY_REQUIRED = ["currency_code", "gross_type", "salary_period"]
 _LINK_REQUIRED = ["is_required", "match_source"]
 _RAW_REQUIRED = ["source_payload", "parser_version"]
 
+_UNIQUE_KEYS = {
+    "job_roles": [["id"], ["role_code"], ["role_name"]],
+    "skills": [["id"], ["skill_slug"]],
+    "vacancies": [["id"], VACANCY_KEY],
+    "salary_info": [["vacancy_id"]],
+    "vacancy_skills": [["vacancy_id", "skill_id"]],
+    "raw_source_metadata": [["id"], ["vacancy_id"]],
+}
+
+
+class ConstraintError(ValueError):
+    """A write was refused whole, because it would have broken the store's constraints."""
+
 
 def vacancy_rules() -> Rules:
     """The rules for the vacancy and the role of a staged entry."""
     not_null = _any_null(F.col, _VACANCY_REQUIRED + _ROLE_REQUIRED)
-    return {"not_null": not_null, **_role_checks(F.col), **_vacancy_checks(F.col)}
+    return {"not_null": not_null, **role_checks(F.col), **_vacancy_checks(F.col)}
 
 
 def detail_rules() -> Rules:
@@ -53,8 +66,8 @@ def detail_rules() -> Rules:
     return {
         **{name: salary.isNotNull() & broken for name, broken in salary_rules.items()},
         "skill_not_null": any_skill(lambda get: _any_null(get, _SKILL_REQUIRED + _LINK_REQUIRED)),
-        "skill_slug": any_skill(lambda get: _skill_checks(get)["skill_slug"]),
-        "skill_category": any_skill(lambda get: _skill_checks(get)["skill_category"]),
+        "skill_slug": any_skill(lambda get: skill_checks(get)["skill_slug"]),
+        "skill_category": any_skill(lambda get: skill_checks(get)["skill_category"]),
         "match_source": any_skill(lambda get: _link_checks(get)["match_source"]),
         "lineage_not_null": lineage.isNotNull() & _any_null(lineage.getField, _RAW_REQUIRED),
         "http_status": _raw_checks(lineage.getField)["http_status"],
@@ -71,11 +84,11 @@ def entry_violations(entries: DataFrame, rules: Rules) -> DataFrame:
     return entries.select("entry_id", F.explode(all_labels(rules)).alias("rule_name")).distinct()
 
 
-def store_violations(tables: StoreTables) -> DataFrame:
+def store_violations(tables: StoreTables, names: Collection[str] = tuple(STORE_SCHEMAS)) -> DataFrame:
     """How many rows of each store table break each of its rules. Every table is scanned once."""
     constraints = {
-        "job_roles": (["id", *_ROLE_REQUIRED], _role_checks),
-        "skills": (["id", "is_active", *_SKILL_REQUIRED], _skill_checks),
+        "job_roles": (["id", *_ROLE_REQUIRED], role_checks),
+        "skills": (["id", "is_active", *_SKILL_REQUIRED], skill_checks),
         "vacancies": (["id", "role_id", "is_active", "updated_at", *_VACANCY_REQUIRED], _vacancy_checks),
         "salary_info": (["vacancy_id", *_SALARY_REQUIRED], _salary_checks),
         "vacancy_skills": (["vacancy_id", "skill_id", *_LINK_REQUIRED], _link_checks),
@@ -94,17 +107,38 @@ def store_violations(tables: StoreTables) -> DataFrame:
     return stack(
         audit(table, {"not_null": _any_null(F.col, [*required, "created_at"]), **checks(F.col)})
         for table, (required, checks) in constraints.items()
+        if table in names
+    )
+
+
+def require_sound(tables: StoreTables, names: Collection[str]) -> None:
+    """Raise `ConstraintError` if one of the named tables breaks a row constraint or a unique key."""
+    if not names:
+        return
+    repeats = (
+        tables[name]
+        .groupBy(*key)
+        .count()
+        .select(F.lit(name), F.lit(f"unique({', '.join(key)})"), F.sum(F.col("count") - 1))
+        .toDF("table_name", "rule_name", "broken_rows")
+        for name in names
+        for key in _UNIQUE_KEYS[name]
     )
+    findings = stack([store_violations(tables, names).drop("checked_rows"), *repeats])
+    if broken := sorted(findings.where(F.col("broken_rows") > 0).collect()):
+        raise ConstraintError("; ".join(f"{table}: {rule} is broken by {rows} row(s)" for table, rule, rows in broken))
 
 
-def _role_checks(get: Lookup) -> Rules:
+def role_checks(get: Lookup) -> Rules:
+    """The rules for the code and the group of a role."""
     return {
         "role_code": ~get("role_code").rlike(r"^[a-z0-9_]+\z"),
         "role_group": ~get("role_group").isin(*vocabulary.ROLE_GROUPS),
     }
 
 
-def _skill_checks(get: Lookup) -> Rules:
+def skill_checks(get: Lookup) -> Rules:
+    """The rules for the slug and the category of a skill."""
     return {
         "skill_slug": get("skill_slug") != F.lower(get("skill_slug")),
         "skill_category": F.trim(get("skill_category")) == "",

@@ -56,6 +56,7 @@ INPUT_SCHEMAS = {
         collected_at timestamp, payload string""",
     "source_files": """
         file_id bigint, file_name string, source_name string, collected_at timestamp, file_text string""",
+    "bulk_files": "piece_id bigint, file_id bigint, source_name string, collected_at timestamp, piece_text string",
     "staged_vacancies": f"""
         entry_id bigint, source_name string, source_vacancy_id string,
         role_code string, role_name string, role_group string, {_POSTING},

@@ -30,3 +30,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("vacancylake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def separate_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A new session of the same application, with the current settings of `spark` and then `settings`."""
+    session = spark.newSession()
+    at_start = session.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings or {})).items():
+        if at_start.get(key) != value:
+            session.conf.set(key, value)
+    return session

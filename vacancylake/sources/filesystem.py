@@ -56,7 +56,11 @@ class FileSystemPath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
-        """Make this file appear whole or not at all. Raises `FileExistsError` if it is there already."""
+        """Make this file appear whole or not at all. Raises `FileExistsError` if it is there already.
+
+        HDFS refuses the second of two writers whatever their timing. On a local disk or an object
+        store the check and the rename are two steps, so two writers that race within them can both succeed.
+        """
         partial = self._new_path(self._path.getParent(), f".{uuid.uuid4().hex}")
         stream = self._fs.create(partial, False)
         try:
@@ -67,6 +71,13 @@ class FileSystemPath:
             self._fs.delete(partial, False)
             raise FileExistsError(self._path.toString())
 
+    def move_to(self, path: str) -> None:
+        """Move this file or folder to a path on the same file system where nothing is yet."""
+        target = self._new_path(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"cannot move {self._path.toString()} to {path}")
+
     @contextmanager
     def temporary_folder(self) -> Iterator[str]:
         """Make a new folder inside this one, and delete that new folder after the block."""

@@ -1,95 +1,121 @@
-"""Drop folders, readable as tables or as streams.
-
-A delivered file's name carries what its text cannot, which also keeps deliveries of equal name apart:
-
-    <file_id>~<collected_at in Unix microseconds>~<URL-encoded source_name>~<original name>
-
-Spark's file sources skip files of zero bytes, so an empty delivery is dropped as one line break.
-"""
+"""Drop folders, readable as tables or as streams."""
 
 import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylake.functions.documents import EXACT_TIMESTAMPS
 from vacancylake.schemas import INPUT_SCHEMAS
 from vacancylake.sources.filesystem import FileSystemPath, literal_path
 from vacancylake.sources.scratch import work_folder
 
+# How many new files a stream takes at a time. The rest wait for the next increment; no result depends on it.
+FILES_PER_INCREMENT = 10_000
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_RECEIPTS = "file_id bigint, file_name string, source_name string, collected_at timestamp"
+_FEED = f"{INPUT_SCHEMAS['source_records']}, delivery struct<first_record_id bigint, size bigint>"
 
-# A little below what most file systems allow. The original name is cut to fit, keeping its suffix.
-_MAX_NAME_LENGTH = 245
 
+@dataclass(frozen=True)
+class Inbox:
+    """A folder of delivered files, with what their texts cannot tell kept as data beside them.
 
-def deliver(files: DataFrame, folder: str) -> None:
-    """Write each row of a `source_files` table into `folder`, from the executors.
+        <folder>/receipts/*       JSON Lines of file_id, file_name, source_name and collected_at
+        <folder>/files/<file_id>  the file, with any suffix; it must not appear before its receipt
 
-    A file appears whole, and a retried task writes the same bytes under the same name.
+    Spark's file sources skip files of zero bytes, so an empty delivery is dropped as one line break.
     """
-    target = FileSystemPath(files.sparkSession, folder)
-    target.make_folder()
-    # Arrow knows S3 by its plain scheme, not by that of Hadoop's connector.
-    uri = re.sub("^s3[an]:", "s3:", target.uri())
-    stamp = F.concat_ws("~", "file_id", F.unix_micros("collected_at"), F.url_encode("source_name"), F.lit(""))
-    # A name that ends in `._COPYING_` would be hidden from Spark's readers.
-    original = F.regexp_replace("file_name", r"[^\w.-]|_\z", "-")
-    name = F.concat(stamp, F.right(original, _MAX_NAME_LENGTH - F.length(stamp)))
-    content = F.when(F.col("file_text") == "", "\n").otherwise(F.col("file_text")).cast("binary")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for row in batch.to_pylist():
-                hidden = f"{root}/.{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(hidden, compression=None) as stream:
-                    stream.write(row["content"])
-                filesystem.move(hidden, f"{root}/{row['name']}")
-            yield batch.select(["name"])
-
-    rows = files.select(name.alias("name"), content.alias("content"))
-    rows.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+    spark: SparkSession
+    folder: str
+
+    def deliver(self, files: DataFrame) -> None:
+        """Write each row of a `source_files` table as a file, from the executors.
+
+        A file appears whole, and a retried task writes the same bytes under the same name.
+        """
+        receipts = files.drop("file_text").write.mode("append")
+        receipts.json(f"{self.folder}/receipts", timestampFormat=EXACT_TIMESTAMPS)
+        # Arrow knows S3 by its plain scheme, not by that of Hadoop's connector.
+        uri = re.sub("^s3[an]:", "s3:", self._made("files").uri())
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    hidden = f"{root}/.{uuid.uuid4().hex}"
+                    with filesystem.open_output_stream(hidden, compression=None) as stream:
+                        stream.write(row["content"])
+                    filesystem.move(hidden, f"{root}/{row['name']}")
+                yield batch.select(["name"])
+
+        name = F.concat("file_id", F.regexp_extract("file_name", r"\.\p{Alnum}{1,8}\z", 0))
+        content = F.when(F.col("file_text") != "", F.col("file_text")).otherwise("\n").cast("binary")
+        rows = files.select(name.alias("name"), content.alias("content"))
+        rows.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+    def read(self) -> DataFrame:
+        """All files, as `file_id`, `file_name`, `source_name`, `collected_at` and `text`."""
+        return self.describe(self.spark.read.format("binaryFile").load(literal_path(self._made("files").absolute())))
+
+    def watch(self, max_files: int | None = FILES_PER_INCREMENT) -> DataFrame:
+        """A stream of the files that appear. Pass each of its increments to `describe`."""
+        return _watch(self.spark, self._made("files").absolute(), "binaryFile", _BINARY_FILES, max_files)
+
+    def describe(self, binary_files: DataFrame) -> DataFrame:
+        """Files with their receipts. One that lacks it has no known source, and a text that is not UTF-8 is null."""
+        receipts = self.spark.read.json(literal_path(self._made("receipts").absolute()), _RECEIPTS).distinct()
+        name = F.substring_index("path", "/", -1)
+        file_id = F.coalesce(F.substring_index(name, ".", 1).try_cast("bigint"), F.xxhash64("path"))
+        return (
+            binary_files.withColumn("file_id", file_id)
+            .join(receipts, "file_id", "left")
+            .select(
+                "file_id",
+                F.coalesce("file_name", name).alias("file_name"),
+                F.coalesce("source_name", F.lit("")).alias("source_name"),
+                F.coalesce("collected_at", "modificationTime").alias("collected_at"),
+                F.try_validate_utf8(F.col("content").cast("string")).alias("text"),
+            )
+        )
+
+    def _made(self, subfolder: str) -> FileSystemPath:
+        path = FileSystemPath(self.spark, f"{self.folder}/{subfolder}")
+        path.make_folder()
+        return path
 
 
 def unpack(archive: DataFrame) -> DataFrame:
     """Deliver a `source_files` table into a new work folder and read it from there."""
-    folder = work_folder(archive.sparkSession, "inbox")
-    deliver(archive, folder)
-    return read_inbox(archive.sparkSession, folder)
+    inbox = Inbox(archive.sparkSession, work_folder(archive.sparkSession, "inbox"))
+    inbox.deliver(archive)
+    return inbox.read()
 
 
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """All files in a drop folder, as `file_id`, `file_name`, `source_name`, `collected_at` and `text`."""
-    return _describe(spark.read.format("binaryFile").load(literal_path(folder)))
+def deliver_records(records: DataFrame, folder: str) -> None:
+    """Add a consecutive range of `source_records` to a feed folder, in any number of files and in any order.
 
-
-def watch_inbox(spark: SparkSession, folder: str, max_files: int = 10_000) -> DataFrame:
-    """`read_inbox` as a stream that takes up to `max_files` new files at a time."""
-    return _describe(_watch(spark, folder, "binaryFile", _BINARY_FILES, max_files))
+    Each record is stamped with its `delivery`: the first id and the size of the range. That lets a
+    stream which depends on the order tell when it has seen the whole range.
+    """
+    first, size = records.select(F.min("record_id"), F.count("*")).first()
+    stamp = F.struct(F.lit(first).cast("bigint").alias("first_record_id"), F.lit(size).cast("bigint").alias("size"))
+    records.withColumn("delivery", stamp).write.mode("append").parquet(folder)
 
 
-def watch_feed(spark: SparkSession, folder: str, max_files: int = 10_000) -> DataFrame:
-    """A stream of the Parquet files of `source_records` that appear in a folder, up to `max_files` at a time."""
-    return _watch(spark, folder, "parquet", INPUT_SCHEMAS["source_records"], max_files)
+def watch_feed(spark: SparkSession, folder: str, max_files: int | None = FILES_PER_INCREMENT) -> DataFrame:
+    """A stream of the Parquet files of `source_records` that appear in a folder. `delivery` is null if not stamped."""
+    return _watch(spark, folder, "parquet", _FEED, max_files)
 
 
-def _watch(spark: SparkSession, folder: str, file_format: str, schema: str, max_files: int) -> DataFrame:
+def _watch(spark: SparkSession, folder: str, file_format: str, schema: str, max_files: int | None) -> DataFrame:
     # By default Spark passes over a file that was last modified a week before the newest one.
-    options = {"maxFilesPerTrigger": max_files, "maxFileAge": "36500d"}
+    options = {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": max_files} if max_files else {})
     return spark.readStream.load(literal_path(folder), file_format, schema, **options)
-
-
-def _describe(binary_files: DataFrame) -> DataFrame:
-    """A file that is named otherwise has no known source, and a text that is not UTF-8 is null."""
-    parts = F.split(F.substring_index("path", "/", -1), "~", 4)
-    return binary_files.select(
-        F.coalesce(F.get(parts, 0).try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
-        F.try_element_at(parts, F.lit(-1)).alias("file_name"),
-        F.coalesce(F.try_url_decode(F.get(parts, 2)), F.lit("")).alias("source_name"),
-        F.coalesce(F.timestamp_micros(F.get(parts, 1).try_cast("bigint")), "modificationTime").alias("collected_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("text"),
-    )

@@ -1,29 +1,40 @@
 """Several tables that change together or not at all.
 
 Plain Parquet has no transactions, and overwriting a folder breaks whoever is reading it. So every
-write goes to a new folder, and a small manifest, published last, says which paths make up each
-table. A job that dies before that leaves the previous version as it was. Nothing is ever deleted.
+write goes to a new folder, and a small manifest, published last, lists the folders of each table.
+A job that dies before that leaves the previous version as it was. Nothing is ever deleted.
+
+An upsert writes only its own rows and the keys that they replace, and readers leave the replaced
+rows out with an anti-join. So a change costs its own size, however large the table is.
 
     <folder>/_versions/000000000002.json
     <folder>/<table>/v2-<random>/part-*.parquet
+    <folder>/_removed/<table>/v2-<random>/part-*.parquet
 """
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import Any
-from urllib.parse import unquote, urlsplit
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vacancylake.concurrency import run_together
 from vacancylake.functions.documents import EXACT_TIMESTAMPS
+from vacancylake.operators.counts import stack
 from vacancylake.sources.filesystem import FileSystemPath, literal_path
 from vacancylake.sources.scratch import work_folder
 
+# A table that grows beyond this many parts has all but the first, which holds its bulk, merged into one.
+MAX_PARTS = 16
+
+_PART_NAME = re.compile(r"v\d+-[0-9a-f]{32}")
+
 
 class CommitConflictError(RuntimeError):
     """Another writer committed first. The change must be computed again from the new version."""
@@ -47,10 +58,7 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Rows that match a row of `keys`, on all its columns, leave the table, and `rows` join it.
-
-    Only the files that hold a leaving row are written again.
-    """
+    """Rows that match a row of `keys` leave the table, and `rows` join it. A table's keys keep the same columns."""
 
     keys: DataFrame
     rows: DataFrame | None = None
@@ -64,21 +72,25 @@ class Upsert:
 Change = Replace | Append | Upsert
 
 
+class Part(NamedTuple):
+    """What one write left: a folder of `rows`, and one of the keys that it `removed` from earlier parts."""
+
+    rows: str | None = None
+    removed: str | None = None
+
+
 @dataclass(frozen=True)
-class TableFiles:
-    """Where one version of a table lies."""
+class TableParts:
+    """Where one version of a table lies, relative to the folder of all tables."""
 
     schema: dict[str, Any]
-    paths: list[str]
+    parts: Sequence[Part] = ()
     format: str = "parquet"
+    key: Sequence[str] = ()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(StructType.fromJson(self.schema)).format(self.format)
-        return reader.load([literal_path(path) for path in self.paths])
-
-    def data_files(self, spark: SparkSession) -> set[str]:
-        """The single files behind `paths`."""
-        return {_as_path(uri) for uri in self.read(spark).inputFiles()}
+    def folders(self, kind: str) -> dict[int, str]:
+        """The `rows` or `removed` folders, by the position of their parts."""
+        return {position: path for position, part in enumerate(self.parts) if (path := getattr(part, kind))}
 
 
 @dataclass(frozen=True)
@@ -86,8 +98,9 @@ class Snapshot:
     """One unchanging version of all tables. `notes` holds what writers must remember along with it."""
 
     spark: SparkSession
+    folder: str
     version: int = 0
-    files: Mapping[str, TableFiles] = field(default_factory=dict)
+    tables: Mapping[str, TableParts] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
     is_draft: bool = False
 
@@ -98,21 +111,38 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The rows of one table."""
-        return self.files[name].read(self.spark)
+        return self.resolve(self.tables[name])
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The rows of a table that may not have been written yet and has the columns of `like`."""
-        return self.read(name) if name in self.files else like.limit(0)
-
-    def read_unshared(self, other: "Snapshot", name: str) -> DataFrame:
-        """The rows of a table that lie in files which `other` does not use."""
-        own = self.files[name].data_files(self.spark) - other.files[name].data_files(self.spark)
-        return replace(self.files[name], paths=sorted(own)).read(self.spark)
-
-    def followed_by(self, files: Mapping[str, TableFiles], notes: Mapping[str, Any] | None = None) -> "Snapshot":
+        return self.read(name) if name in self.tables else like.limit(0)
+
+    def resolve(self, table: TableParts) -> DataFrame:
+        """The rows of `table` whose keys no later part has removed."""
+        rows, removed = table.folders("rows"), table.folders("removed")
+        if not rows or not removed:
+            return self.scan(table, *rows.values())
+        written = stack(self.scan(table, path).withColumn("_part", F.lit(n)) for n, path in rows.items())
+        gone = stack(self.scan(table, path).select(*table.key, F.lit(n).alias("_part")) for n, path in removed.items())
+        is_replaced = [written["_part"] < gone["_part"], *(written[name] == gone[name] for name in table.key)]
+        return written.join(gone, is_replaced, "left_anti").drop("_part")
+
+    def scan(self, table: TableParts, *paths: str) -> DataFrame:
+        """All that lies in some folders of `table`. In a folder of removed keys, the other columns are null."""
+        reader = self.spark.read.schema(StructType.fromJson(table.schema)).format(table.format)
+        return reader.load([literal_path(f"{self.folder}/{path}") for path in paths])
+
+    def written_since(self, earlier: "Snapshot", name: str) -> DataFrame | None:
+        """The rows and removed keys that a table has gained since an earlier version; None if it was rewritten."""
+        table, known = self.tables[name], earlier.tables[name].parts
+        if not known or known[0] not in table.parts:
+            return None
+        return self.scan(table, *(path for part in table.parts if part not in known for path in part if path))
+
+    def followed_by(self, tables: Mapping[str, TableParts], notes: Mapping[str, Any] | None = None) -> "Snapshot":
         """A draft of the next version, in which the given tables and notes differ."""
-        notes = {**self.notes, **(notes or {})}
-        return Snapshot(self.spark, self.next_version, {**self.files, **files}, notes, is_draft=True)
+        tables, notes = {**self.tables, **tables}, {**self.notes, **(notes or {})}
+        return replace(self, version=self.next_version, tables=tables, notes=notes, is_draft=True)
 
 
 class VersionedTables:
@@ -130,10 +160,13 @@ class VersionedTables:
     def at(self, version: int) -> Snapshot:
         """An earlier version."""
         if version == 0:
-            return Snapshot(self.spark)
+            return Snapshot(self.spark, self.folder)
         manifest = json.loads(self._manifest(version).read_text())
-        files = {name: TableFiles(**entry) for name, entry in manifest["tables"].items()}
-        return Snapshot(self.spark, version, files, manifest["notes"])
+        tables = {
+            name: TableParts(**entry | {"parts": [Part(*part) for part in entry["parts"]]})
+            for name, entry in manifest["tables"].items()
+        }
+        return Snapshot(self.spark, self.folder, version, tables, manifest["notes"])
 
     def prepare(
         self, base: Snapshot, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None
@@ -144,7 +177,7 @@ class VersionedTables:
 
     def commit(self, draft: Snapshot) -> Snapshot:
         """Make a draft the current version."""
-        manifest = {"tables": {name: asdict(files) for name, files in draft.files.items()}, "notes": draft.notes}
+        manifest = {"tables": {name: asdict(table) for name, table in draft.tables.items()}, "notes": draft.notes}
         try:
             self._manifest(draft.version).publish_text(json.dumps(manifest, indent=1))
         except FileExistsError as error:
@@ -158,43 +191,60 @@ class VersionedTables:
     def compact(self) -> Snapshot:
         """Rewrite each table that has grown into several parts as evenly sized files. No row changes."""
         base = self.current()
-        grown = [name for name, files in base.files.items() if len(files.paths) > 1]
+        grown = [name for name, table in base.tables.items() if len(table.parts) > 1]
         return self.commit(self.prepare(base, {name: Replace(base.read(name).hint("rebalance")) for name in grown}))
 
     def _manifest(self, version: int) -> FileSystemPath:
         return FileSystemPath(self.spark, f"{self.folder}/_versions/{version:012d}.json")
 
-    def _write(self, base: Snapshot, name: str, change: Change) -> TableFiles:
-        path = f"{self.folder}/{name}/v{base.next_version}-{uuid.uuid4().hex}"
+    def _write(self, base: Snapshot, name: str, change: Change) -> TableParts:
         if isinstance(change, Replace):
+            path = _new_path(base, name)
             writer = change.rows.write.format(change.format).partitionBy(*change.partition_by)
-            writer.option("timestampFormat", EXACT_TIMESTAMPS).save(path)
-            return TableFiles(change.rows.schema.jsonValue(), [path], change.format)
-
-        files = base.files.get(name) or TableFiles(change.rows.schema.jsonValue(), [])
-        kept, rows = files.paths, change.rows
-        if isinstance(change, Upsert):
-            touched, kept = self._split(files, change.keys)
-            rows = change.applied_to(replace(files, paths=touched).read(self.spark))
-        rows.write.parquet(path)
-        return replace(files, paths=[*kept, path])
-
-    def _split(self, files: TableFiles, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The files that hold one of `keys`, and the others. Only the key columns are scanned."""
-        if not files.paths:
-            return [], []
-        table = files.read(self.spark)
-        hits = table.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
-        touched = {_as_path(row.file_path) for row in hits.select("file_path").distinct().collect()}
-        return sorted(touched), sorted(files.data_files(self.spark) - touched)
-
-
-def output_tables(spark: SparkSession, output_dir: str | None, label: str) -> VersionedTables:
+            writer.option("timestampFormat", EXACT_TIMESTAMPS).save(f"{self.folder}/{path}")
+            return TableParts(change.rows.schema.jsonValue(), [Part(path)], change.format)
+
+        table = base.tables.get(name) or TableParts(change.rows.schema.jsonValue())
+        keys = change.keys if isinstance(change, Upsert) and table.parts else None
+        if keys is not None:
+            if table.key and list(table.key) != keys.columns:
+                raise ValueError(f"the rows of {name} are replaced by {table.key}, not by {keys.columns}")
+            table = replace(table, key=keys.columns)
+        first, *later = *table.parts, self._write_part(_new_path(base, name), change.rows, keys)
+        if len(later) >= MAX_PARTS:
+            recent = replace(table, parts=later)
+            removed = recent.folders("removed").values()
+            keys = base.scan(table, *removed).select(*table.key).distinct() if removed else None
+            later = [self._write_part(_new_path(base, name), base.resolve(recent), keys)]
+        return replace(table, parts=[first, *later])
+
+    def _write_part(self, path: str, rows: DataFrame | None, keys: DataFrame | None) -> Part:
+        part = Part(None if rows is None else path, None if keys is None else f"_removed/{path}")
+        for folder, frame in zip(part, (rows, keys), strict=True):
+            if folder:
+                frame.write.parquet(f"{self.folder}/{folder}")
+        return part
+
+
+class PublishedTables(VersionedTables):
+    """Output for readers that know no manifests: after a commit, `<folder>/<table>` holds the current rows only.
+
+    What a commit supersedes is kept under `<folder>/_superseded`, which Spark and Hadoop readers skip.
+    """
+
+    def commit(self, draft: Snapshot) -> Snapshot:
+        committed = super().commit(draft)
+        for name, table in committed.tables.items():
+            for part in filter(_PART_NAME.fullmatch, FileSystemPath(self.spark, f"{self.folder}/{name}").names()):
+                if (path := f"{name}/{part}") not in table.folders("rows").values():
+                    FileSystemPath(self.spark, f"{self.folder}/{path}").move_to(f"{self.folder}/_superseded/{path}")
+        return committed
+
+
+def output_tables(spark: SparkSession, output_dir: str | None, label: str) -> PublishedTables:
     """The tables in `output_dir`, or in a new work folder if the caller names none."""
-    return VersionedTables(spark, output_dir or work_folder(spark, label))
+    return PublishedTables(spark, output_dir or work_folder(spark, label))
 
 
-def _as_path(uri: str) -> str:
-    """One spelling for a file, however Spark reports it."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+def _new_path(base: Snapshot, name: str) -> str:
+    return f"{name}/v{base.next_version}-{uuid.uuid4().hex}"

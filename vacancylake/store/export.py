@@ -1,27 +1,45 @@
 """The stored vacancies as JSON Lines that the loader can read again."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.schemas import POSTING_COLUMNS, SALARY_COLUMNS, VACANCY_KEY
+from vacancylake.sources.filesystem import FileSystemPath
 from vacancylake.sources.tables import StoreTables
-from vacancylake.sources.versioned import Replace, Snapshot, VersionedTables
+from vacancylake.sources.versioned import PublishedTables, Replace, Snapshot
 from vacancylake.store.nested import nested_vacancies
 
+RECORDS = "vacancy_records"
+
+_SOURCE_FOLDER = "source_name="
+
 
-def as_records(tables: StoreTables) -> DataFrame:
+def as_records(tables: StoreTables, role_hints: bool = True) -> DataFrame:
     """Every vacancy under the loader's field names, with its required skills listed by name."""
     required = F.filter("skill_list", lambda link: link["is_required"])
     return nested_vacancies(tables).select(
         *VACANCY_KEY,
-        F.col("role_name").alias("role"),
+        *([F.col("role_name").alias("role")] if role_hints else []),
         *POSTING_COLUMNS,
         *(f"salary.{name}" for name in SALARY_COLUMNS),
         required["skill_name"].alias("skills"),
     )
 
 
-def export_records(tables: StoreTables, output: VersionedTables) -> Snapshot:
-    """Publish `vacancy_records`, with one folder per source, in place of any earlier export."""
-    export = Replace(as_records(tables), "json", partition_by=["source_name"])
-    return output.commit(output.prepare(output.current(), {"vacancy_records": export}))
+def export_records(tables: StoreTables, output: PublishedTables, role_hints: bool = True) -> Snapshot:
+    """Publish `vacancy_records`, with one folder per source, in place of any earlier export.
+
+    Without `role_hints`, a load derives each role from the title alone.
+    """
+    export = Replace(as_records(tables, role_hints), "json", partition_by=["source_name"])
+    return output.commit(output.prepare(output.current(), {RECORDS: export}))
+
+
+def exported_sources(export: Snapshot) -> dict[str, str]:
+    """The source of each folder of an export. The file loader takes such a folder as one delivery."""
+    (part,) = export.tables[RECORDS].parts
+    root = f"{export.folder}/{part.rows}"
+    names = sorted(name for name in FileSystemPath(export.spark, root).names() if name.startswith(_SOURCE_FOLDER))
+    return {f"{root}/{name}": unquote(name.removeprefix(_SOURCE_FOLDER)) for name in names}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.operators.groups import pick_last
 from vacancylake.schemas import LOAD_ORDER, VACANCY_KEY
-from vacancylake.sources.versioned import Append, Change, Replace, Snapshot
+from vacancylake.sources.versioned import MAX_PARTS, Append, Change, Replace, Snapshot
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,7 @@ class VacancyMemory:
 
     base: Snapshot
     name: str
-    max_parts: int = 32
+    max_parts: int = MAX_PARTS
 
     def recall(self, news: DataFrame) -> DataFrame:
         """The remembered row, if any, of each vacancy in `news`, which has the table's columns."""
@@ -42,6 +42,6 @@ class VacancyMemory:
 
     def remembering(self, rows: DataFrame) -> dict[str, Change]:
         """The change that puts `rows`, each newer than what is known of its vacancy, into the table."""
-        if self.name not in self.base.files or len(self.base.files[self.name].paths) < self.max_parts:
+        if self.name not in self.base.tables or len(self.base.tables[self.name].parts) < self.max_parts:
             return {self.name: Append(rows)}
         return {self.name: Replace(pick_last(self.base.read(self.name).unionByName(rows), VACANCY_KEY, LOAD_ORDER))}

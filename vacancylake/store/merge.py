@@ -2,9 +2,10 @@
 
 The result is that of applying the records one by one in load order: the last record of a vacancy
 replaces it whole, with its salary, skill links and raw row. Winners and ids are worked out on key
-columns alone, so the long texts move once, in the join that writes them.
+columns alone, so the long texts move once, in the one join that writes the winners.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +17,7 @@ from vacancylake.functions.documents import canonical_json, checksum
 from vacancylake.operators import Keep
 from vacancylake.operators.groups import pick_last
 from vacancylake.operators.ids import fill_ids
-from vacancylake.schemas import LOAD_ORDER, POSTING_COLUMNS, SALARY_COLUMNS, VACANCY_KEY
+from vacancylake.schemas import LOAD_ORDER, POSTING_COLUMNS, SALARY_COLUMNS, STORE_SCHEMAS, VACANCY_KEY
 from vacancylake.sources.tables import StoreTables
 from vacancylake.sources.versioned import Change, Replace, Upsert
 from vacancylake.store.dimensions import ROLES, SKILLS
@@ -31,7 +32,8 @@ class Merge:
 
     `records` is read several times and should be a written table; `keep` writes the intermediate
     ones. Records that match a row of `dropped` are left out. If `applied` knows the record that each
-    vacancy was last loaded from, a record that is not newer than that one changes nothing.
+    vacancy was last loaded from, a record that is not newer than that one changes nothing. Only
+    the changes to the `wanted` tables may be asked for.
     """
 
     stored: StoreTables
@@ -41,12 +43,13 @@ class Merge:
     taxonomy: Taxonomy = BUILT_IN
     dropped: DataFrame | None = None
     applied: VacancyMemory | None = None
+    wanted: Collection[str] = tuple(STORE_SCHEMAS)
 
     def changes(self) -> dict[str, Change]:
         """The change to each of the six tables."""
         ready = run_together(
             self.records.sparkSession,
-            {"targets": lambda: self.targets, "roles": lambda: self.roles, "skills": lambda: self.skills},
+            {"winners": lambda: self.winners, "roles": lambda: self.roles, "skills": lambda: self.skills},
         )
         return {
             "job_roles": Replace(ready["roles"].drop("outcome")),
@@ -59,7 +62,7 @@ class Merge:
 
     @cached_property
     def targets(self) -> DataFrame:
-        """One row per vacancy to write: its key, `vacancy_id`, winning record and `is_new`."""
+        """One row per vacancy to write: its key, `vacancy_id`, winning record, `record_count` and `is_new`."""
         has_salary = F.col("salary").isNotNull().alias("has_salary")
         latest = pick_last(
             self._taken().select(*VACANCY_KEY, *LOAD_ORDER, "batch_id", has_salary),
@@ -67,11 +70,26 @@ class Merge:
             LOAD_ORDER,
             F.min_by("batch_id", F.struct(*LOAD_ORDER)).alias("first_batch_id"),
             F.bool_and("has_salary").alias("always_had_salary"),
+            F.count("*").alias("record_count"),
         )
         if self.applied is not None:
             latest = self.applied.newer(latest).drop("previous")
         return self.keep(with_vacancy_ids(latest, self.stored, "created_at"))
 
+    @cached_property
+    def winners(self) -> DataFrame:
+        """The winning records, whole, each with its ids and with what survives of its stored rows."""
+        targets = self.targets.select(*LOAD_ORDER, "vacancy_id", "created_at", "always_had_salary")
+        if "salary_info" in self.wanted:
+            known = self.stored.salary_info.select("vacancy_id", F.struct("salary_comment", "created_at").alias("kept"))
+            targets = targets.join(known, "vacancy_id", "left")
+        if "raw_source_metadata" in self.wanted:
+            stored = self.stored.raw_source_metadata
+            known = stored.select("vacancy_id", F.col("id").alias("raw_id"), F.col("created_at").alias("raw_since"))
+            targets = fill_ids(targets.join(known, "vacancy_id", "left"), "raw_id", ["vacancy_id"], stored)
+        # The load order is unique per record, so a vacancy with very many records skews nothing.
+        return self.keep(self.records.join(targets, LOAD_ORDER))
+
     @cached_property
     def roles(self) -> DataFrame:
         """The roles after the merge, with their `outcome`. Replaced records count as sightings too."""
@@ -86,31 +104,31 @@ class Merge:
 
     def vacancies(self) -> Upsert:
         """Every column is overwritten, with nulls too, but for `id` and `created_at`."""
-        rows = ROLES.resolve(self._winners(self.targets, "created_at"), self.roles).select(
+        rows = ROLES.resolve(self.winners, self.roles).select(
             F.col("vacancy_id").alias("id"),
             *VACANCY_KEY,
             "role_id",
             *POSTING_COLUMNS,
             F.lit(True).alias("is_active"),
-            self._created_at(),
+            self._created_at("created_at"),
             self.load_time.alias("updated_at"),
         )
         return Upsert(self._reloaded().toDF("id"), rows)
 
     def salaries(self) -> Upsert:
         """A record without pay deletes the salary, and with it the comment that an update would keep."""
-        surviving = self.stored.salary_info.select("vacancy_id", "salary_comment", "created_at").join(
-            self.targets.where("always_had_salary"), "vacancy_id", "left_semi"
-        )
-        targets = self.targets.where("has_salary").drop("created_at").join(surviving, "vacancy_id", "left")
-        rows = self._winners(targets, "salary_comment", "created_at").select(
-            "vacancy_id", *(f"salary.{name}" for name in SALARY_COLUMNS), "salary_comment", self._created_at()
+        kept = F.when(F.col("always_had_salary"), F.col("kept"))
+        rows = self.winners.where(F.col("salary").isNotNull()).select(
+            "vacancy_id",
+            *(f"salary.{name}" for name in SALARY_COLUMNS),
+            kept["salary_comment"].alias("salary_comment"),
+            self._created_at(kept["created_at"]),
         )
         return Upsert(self._reloaded(), rows)
 
     def links(self) -> Upsert:
         """All old links of a reloaded vacancy go, also those to skills that the taxonomy lacks."""
-        found = self._winners(self.targets).select("vacancy_id", F.inline("skill_list"))
+        found = self.winners.select("vacancy_id", F.inline("skill_list"))
         rows = SKILLS.resolve(found, self.skills).select(
             "vacancy_id", "skill_id", "is_required", "match_source", self.load_time.alias("created_at")
         )
@@ -118,24 +136,17 @@ class Merge:
 
     def raw_rows(self) -> Upsert:
         """Only the newest payload is kept, in canonical form."""
-        stored = self.stored.raw_source_metadata
-        known = stored.select("vacancy_id", "id", "created_at")
-        targets = self.targets.drop("created_at").join(known, "vacancy_id", "left")
-        rows = (
-            self._winners(fill_ids(targets, "id", ["vacancy_id"], stored), "id", "created_at")
-            .withColumn("source_payload", canonical_json(F.col("payload")))
-            .select(
-                "id",
-                "vacancy_id",
-                "source_name",
-                F.col("vacancy_url").alias("source_url"),
-                "source_payload",
-                F.lit(PARSER_VERSION).alias("parser_version"),
-                F.lit(HTTP_STATUS).alias("http_status"),
-                checksum(F.col("source_payload")).alias("checksum"),
-                "collected_at",
-                self._created_at(),
-            )
+        rows = self.winners.withColumn("source_payload", canonical_json(F.col("payload"))).select(
+            F.col("raw_id").alias("id"),
+            "vacancy_id",
+            "source_name",
+            F.col("vacancy_url").alias("source_url"),
+            "source_payload",
+            F.lit(PARSER_VERSION).alias("parser_version"),
+            F.lit(HTTP_STATUS).alias("http_status"),
+            checksum(F.col("source_payload")).alias("checksum"),
+            "collected_at",
+            self._created_at("raw_since"),
         )
         return Upsert(self._reloaded(), rows)
 
@@ -144,15 +155,11 @@ class Merge:
             return self.records
         return self.records.join(self.dropped, self.dropped.columns, "left_anti")
 
-    def _winners(self, targets: DataFrame, *columns: str) -> DataFrame:
-        # The load order is unique per record, so a vacancy with very many records skews nothing.
-        return self.records.join(targets.select(*LOAD_ORDER, "vacancy_id", *columns), LOAD_ORDER)
-
     def _reloaded(self) -> DataFrame:
         return self.targets.where(~F.col("is_new")).select("vacancy_id")
 
-    def _created_at(self) -> Column:
-        return F.coalesce("created_at", self.load_time).alias("created_at")
+    def _created_at(self, stored_time: Column | str) -> Column:
+        return F.coalesce(stored_time, self.load_time).alias("created_at")
 
 
 def with_vacancy_ids(keyed: DataFrame, stored: StoreTables, *columns: str) -> DataFrame:

@@ -12,30 +12,37 @@ from pyspark.sql import functions as F
 from vacancylake.functions.numbers import midpoint
 from vacancylake.marts import MARTS
 from vacancylake.marts.population import all_vacancies, with_names
-from vacancylake.operators.counts import row_counts
+from vacancylake.operators.counts import row_counts, stack
 from vacancylake.schemas import STORE_SCHEMAS, VACANCY_KEY
-from vacancylake.sources.scratch import materialize
-from vacancylake.sources.tables import StoreTables, read_table
-from vacancylake.sources.versioned import output_tables
-from vacancylake.store import staged
-from vacancylake.store.export import export_records
+from vacancylake.sources.scratch import materialize, work_folder
+from vacancylake.sources.tables import StoreTables, read_feed, read_table
+from vacancylake.sources.versioned import VersionedTables, output_tables
+from vacancylake.store import registry, staged
+from vacancylake.store.catalog import unused_database
+from vacancylake.store.closing import close_unseen
+from vacancylake.store.dimensions import ROLES, SKILLS
+from vacancylake.store.export import RECORDS, export_records
 from vacancylake.store.nested import counted_vacancies, nested_vacancies
 from vacancylake.store.purge import purge_closed
 from vacancylake.store.store import working_store
 
 PURGE_CUTOFF = datetime(2026, 1, 1, tzinfo=UTC)
+UNSEEN_CUTOFF = datetime(2026, 4, 1, tzinfo=UTC)
+RUN_TIME = datetime(2026, 10, 1, tzinfo=UTC)
 
 
-def initialize_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def initialize_store(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Set up a new store for SQL users, fill it and set it up again; count each object before and after."""
+    database = database or unused_database()
 
     def counts_in_sql(column: str) -> DataFrame:
-        return row_counts({name: spark.table(name) for name in (*STORE_SCHEMAS, *MARTS)}, "object_name", column)
+        objects = {name: spark.table(f"{database}.{name}") for name in (*STORE_SCHEMAS, *MARTS)}
+        return row_counts(objects, "object_name", column)
 
-    store = working_store(spark, None).expose()
+    store = working_store(spark, None).expose(database)
     when_new = materialize(counts_in_sql("rows_when_new"), "new-store")
-    store.fill(StoreTables.in_folder(spark, data_dir))
-    store.create().expose()
+    store.fill(StoreTables.in_folder(spark, data_dir), checked=[ROLES.table, SKILLS.table])
+    store.create().expose(database)
     object_type = F.when(F.col("object_name").isin(*MARTS), "view").otherwise("table")
     return when_new.join(counts_in_sql("row_count"), "object_name").select(
         "object_name", object_type.alias("object_type"), "rows_when_new", "row_count"
@@ -109,7 +116,7 @@ def assemble_nested_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_vacancy_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stored vacancies as JSON records and return them as read back from the files."""
     exported = export_records(StoreTables.in_folder(spark, data_dir), output_tables(spark, output_dir, "export"))
-    return exported.read("vacancy_records").select(
+    return exported.read(RECORDS).select(
         *VACANCY_KEY,
         "title",
         "company_name",
@@ -136,3 +143,49 @@ def purge_closed_vacancies(
     return before.join(store.sizes().withColumnRenamed("row_count", "rows_after"), "table_name").select(
         "table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"), "rows_after"
     )
+
+
+def close_unseen_vacancies(
+    spark: SparkSession, data_dir: str, cutoff: datetime = UNSEEN_CUTOFF, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Close, in a copy of the vacancies, those that no source has delivered since `cutoff`; return every outcome."""
+    copy = _copy_of(spark, data_dir, "vacancies")
+    outcomes = close_unseen(copy, read_feed(spark, data_dir), cutoff, run_time)
+    return outcomes.join(copy.current().read("vacancies"), "id").select(
+        F.col("id").alias("vacancy_id"), "last_seen_at", "outcome", "is_active", "updated_at"
+    )
+
+
+def register_roles_and_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the roles and skills of the rules, and those of the staged entries, each to a copy of the dimensions."""
+    writes = {
+        "rules": registry.rule_offers(read_table(spark, data_dir, "taxonomy_rules")),
+        "staged": registry.entry_offers(read_table(spark, data_dir, "staged_vacancies")),
+    }
+
+    def outcome(write_name: str) -> DataFrame:
+        copy = _copy_of(spark, data_dir, ROLES.table, SKILLS.table)
+        registration, after = registry.register(copy, writes[write_name]), copy.current()
+        stored = stack(
+            after.read(dimension.table)
+            .select(F.lit(dimension.kind), *dimension.labels)
+            .toDF("kind", "code", "stored_name", "stored_category")
+            for dimension in (ROLES, SKILLS)
+        )
+        return registration.codes.join(stored, ["kind", "code"], "left").select(
+            F.lit(write_name).alias("write_name"),
+            "kind",
+            "code",
+            F.array_join("broken_rules", ",").alias("broken_rules"),
+            F.lit(registration.committed).alias("committed"),
+            "stored_name",
+            "stored_category",
+        )
+
+    return stack(map(outcome, writes))
+
+
+def _copy_of(spark: SparkSession, data_dir: str, *names: str) -> VersionedTables:
+    copy = VersionedTables(spark, work_folder(spark, "copy"))
+    copy.publish({name: read_table(spark, data_dir, name) for name in names})
+    return copy

@@ -1,83 +1,85 @@
 """The store: six tables in one folder that always change together."""
 
+from collections.abc import Collection
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vacancylake.marts import MARTS
 from vacancylake.operators.counts import row_counts
+from vacancylake.quality.constraints import require_sound
 from vacancylake.schemas import STORE_SCHEMAS
-from vacancylake.sources.filesystem import FileSystemPath
 from vacancylake.sources.scratch import work_folder
-from vacancylake.sources.tables import StoreTables, table_path
-from vacancylake.sources.versioned import Replace, Snapshot, TableFiles, VersionedTables
+from vacancylake.sources.tables import StoreTables
+from vacancylake.sources.versioned import Replace, Snapshot, TableParts, VersionedTables
+from vacancylake.store.catalog import define_views
+
+_DATABASES = "databases"
 
 
 class Store(VersionedTables):
     """Roles, skills, vacancies, salaries, skill links and raw rows, with the logs of the loads beside them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._view_prefix: str | None = None
-
     def create(self, from_dir: str | None = None) -> Self:
         """Create the tables that are absent and leave the others alone, so this is safe to repeat.
 
-        New tables are empty, or start out as the tables of the data folder `from_dir`. Those are
-        not copied: the store reads their files, and writes its own version of a file when a row
-        in it changes. They must therefore stay where they are. Use `fill` for a full copy.
+        New tables are empty, or copies of the store tables in the data folder `from_dir` as they
+        are. The store needs nothing outside its own folder, and may be moved.
         """
         base = self.current()
-        absent = {
-            name: TableFiles(
-                StructType.fromDDL(schema).jsonValue(),
-                [FileSystemPath(self.spark, table_path(from_dir, name)).absolute()] if from_dir else [],
-            )
-            for name, schema in STORE_SCHEMAS.items()
-            if name not in base.files
-        }
-        if absent:
-            self.commit(base.followed_by(absent))
+        absent = {name: StructType.fromDDL(ddl) for name, ddl in STORE_SCHEMAS.items() if name not in base.tables}
+        if absent and from_dir:
+            source = StoreTables.in_folder(self.spark, from_dir)
+            self.commit(self.prepare(base, {name: Replace(source[name]) for name in absent}))
+        elif absent:
+            self.commit(base.followed_by({name: TableParts(schema.jsonValue()) for name, schema in absent.items()}))
         return self
 
-    def fill(self, source: StoreTables) -> Snapshot:
-        """Replace all six tables by a copy of `source`."""
+    def fill(self, source: StoreTables, checked: Collection[str] = tuple(STORE_SCHEMAS)) -> Snapshot:
+        """Replace all six tables by a copy of `source`.
+
+        Raises `ConstraintError`, and commits nothing, if one of the `checked` tables breaks a row
+        constraint or a unique key.
+        """
         copies = {name: Replace(source[name].to(StructType.fromDDL(schema))) for name, schema in STORE_SCHEMAS.items()}
-        return self.commit(self.prepare(self.current(), copies))
+        draft = self.prepare(self.current(), copies)
+        require_sound(StoreTables(draft.read), checked)
+        return self.commit(draft)
 
     def tables(self) -> StoreTables:
         """The tables as last committed. They do not change under a reader."""
-        snapshot = self.current()
-        if not snapshot.version:
-            raise FileNotFoundError(f"no store has been created in {self.folder}")
-        return StoreTables(snapshot.read)
+        return StoreTables(self._created().read)
 
     def sizes(self) -> DataFrame:
         """The `row_count` of each of the six tables as last committed."""
         tables = self.tables()
         return row_counts({name: tables[name] for name in STORE_SCHEMAS}, "table_name", "row_count")
 
-    def expose(self, prefix: str = "") -> Self:
-        """Make the six tables and the five marts readable by name in this session's SQL.
+    def expose(self, database: str = "default") -> Self:
+        """Put the six tables and the five marts into a database of the catalog, where every session finds them.
 
-        The views follow every commit made through this object. Call this again to catch up with
-        another writer.
+        The store remembers the database, so each later commit, by whichever writer, shows there at once.
         """
-        self._view_prefix = prefix
-        tables = self.tables()
-        views = {name: tables[name] for name in STORE_SCHEMAS} | {name: mart(tables) for name, mart in MARTS.items()}
-        for name, view in views.items():
-            view.createOrReplaceTempView(prefix + name)
+        base = self._created()
+        databases = base.notes.get(_DATABASES, [])
+        define_views(base, database)
+        if database not in databases:
+            super().commit(base.followed_by({}, {_DATABASES: [*databases, database]}))
         return self
 
     def commit(self, draft: Snapshot) -> Snapshot:
         committed = super().commit(draft)
-        if self._view_prefix is not None:
-            self.expose(self._view_prefix)
+        for database in committed.notes.get(_DATABASES, []):
+            define_views(committed, database)
         return committed
 
+    def _created(self) -> Snapshot:
+        snapshot = self.current()
+        if not snapshot.version:
+            raise FileNotFoundError(f"no store has been created in {self.folder}")
+        return snapshot
+
 
 def working_store(spark: SparkSession, data_dir: str | None, store_dir: str | None = None) -> Store:
-    """The store in `store_dir`, or in a new work folder, started from `data_dir` if it is new."""
+    """The store in `store_dir`, or in a new work folder, started as a copy of `data_dir` if it is new."""
     return Store(spark, store_dir or work_folder(spark, "store")).create(data_dir)

@@ -1,0 +1,4 @@
+-- The midpoints in RUB per month, in whole cents.
+SELECT vacancy_id, bigint(100 * coalesce(round((salary_from + salary_to) / 2, 2), salary_from, salary_to)) AS cents
+FROM ${db}.salary_info
+WHERE currency_code = 'RUB' AND salary_period = 'month' AND coalesce(salary_from, salary_to) IS NOT NULL

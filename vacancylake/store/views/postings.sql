@@ -1,0 +1,6 @@
+-- The open vacancies with their UTC months.
+SELECT id AS vacancy_id, role_id, seniority_level,
+       trunc(date_from_unix_date(int(floor(unix_seconds(coalesce(published_at, collected_at)) / 86400))), 'month')
+           AS month_start
+FROM ${db}.vacancies
+WHERE is_active AND id IS NOT NULL

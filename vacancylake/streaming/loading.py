@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vacancylake.functions.documents import allow_repeated_keys, canonical_json, checksum
 from vacancylake.functions.times import utc_day
+from vacancylake.operators.groups import pick_first
 from vacancylake.plans.load import DEFAULT_OPTIONS, SET_ASIDE, LoadOptions, plan_load
 from vacancylake.records.fields import cleaned
 from vacancylake.records.normalize import as_set_aside, normalize
 from vacancylake.records.validation import is_refused, validate
 from vacancylake.schemas import VACANCY_KEY
 from vacancylake.sources.formats import delivered_records
+from vacancylake.sources.inbox import FILES_PER_INCREMENT, Inbox
 from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.tables import small_table, spread
 from vacancylake.sources.versioned import Append, Change, Snapshot, VersionedTables
@@ -25,7 +27,6 @@ INTAKE_LOG = "intake_log"
 PASSED = "passed_records"
 
 _INTAKE_COUNTS = ["total_records", "invalid_records", "refused_records", "landed_records"]
-_RESEND_LANES = 1024
 
 
 def keep_store_current(
@@ -46,14 +47,16 @@ def keep_store_current(
     return start(records, store.create(), "load", step, every)
 
 
-def land_files(files: DataFrame, tables: VersionedTables, every: str | None = None) -> StreamingQuery:
+def land_files(
+    inbox: Inbox, tables: VersionedTables, every: str | None = None, max_files: int | None = FILES_PER_INCREMENT
+) -> StreamingQuery:
     """Append the loadable records of each delivered file, normalized, to `landed_records`.
 
     The other records go to `set_aside_records`, and every file gets a row in `intake_log`.
     """
 
     def step(increment: DataFrame, _: Snapshot, scratch: Scratch) -> dict[str, Change]:
-        rows = scratch.keep(normalize(delivered_records(increment)))
+        rows = scratch.keep(normalize(delivered_records(inbox.describe(increment))))
         is_record = F.col("record_no").isNotNull()
         file_id = F.col("batch_id").alias("file_id")
         log = rows.groupBy(file_id, "file_name", "source_name", "collected_at", "problem").agg(
@@ -69,7 +72,7 @@ def land_files(files: DataFrame, tables: VersionedTables, every: str | None = No
             INTAKE_LOG: Append(log),
         }
 
-    return start(files, tables, "files", step, every)
+    return start(inbox.watch(max_files), tables, "files", step, every)
 
 
 def daily_intake(landing: Snapshot) -> DataFrame:
@@ -88,10 +91,22 @@ def daily_intake(landing: Snapshot) -> DataFrame:
 
 
 def drop_resends(records: DataFrame, tables: VersionedTables, every: str | None = None) -> StreamingQuery:
-    """Append to `passed_records` the first valid record of each vacancy and content, and no later copy.
+    """Append to `passed_records` the first valid record of each vacancy and content, and no later copy."""
+    allow_repeated_keys(tables.spark)
+
+    def step(increment: DataFrame, base: Snapshot, _: Scratch) -> dict[str, Change]:
+        return {PASSED: Append(unseen_records(increment.drop("delivery"), base))}
+
+    return start(records, tables, "resends", step, every)
+
 
-    The state holds checksums and never expires, so give the session a RocksDB state store.
+def unseen_records(records: DataFrame, base: Snapshot) -> DataFrame:
+    """The first valid record of each vacancy and content that `base` has not passed yet.
+
+    Each task thins out its own copies before the one shuffle of payloads, which the anti-join shares.
+    The checksums of the passed records are all the memory there is.
     """
+    content = [*VACANCY_KEY, "checksum"]
     valid = (
         validate(records)
         .where("is_valid")
@@ -102,13 +117,5 @@ def drop_resends(records: DataFrame, tables: VersionedTables, every: str | None
             checksum(canonical_json(F.col("payload"))).alias("checksum"),
         )
     )
-    # Streaming deduplication has no map-side step. Thinning the copies in lanes first keeps a
-    # record that is sent over and over from landing in one task.
-    content = [*VACANCY_KEY, "checksum"]
-    fresh = (
-        valid.withColumn("lane", F.pmod(F.xxhash64("record_id"), F.lit(_RESEND_LANES)))
-        .dropDuplicates([*content, "lane"])
-        .drop("lane")
-        .dropDuplicates(content)
-    )
-    return start(fresh, tables, "resends", lambda increment, *_: {PASSED: Append(increment)}, every)
+    passed = base.read_or_empty(PASSED, valid).select(*content)
+    return pick_first(valid, content, ["record_id"]).join(passed, content, "left_anti").select(*valid.columns)

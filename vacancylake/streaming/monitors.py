@@ -17,7 +17,8 @@ from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.tables import spread
 from vacancylake.sources.versioned import Append, Change, Replace, Snapshot, Upsert, VersionedTables
 from vacancylake.store.memory import VacancyMemory
-from vacancylake.streaming.runner import start, state_partitions
+from vacancylake.streaming.ordering import release_in_order
+from vacancylake.streaming.runner import start
 
 TREND = "skill_trend"
 FEED_HEALTH = "feed_health"
@@ -29,9 +30,6 @@ _LAST_PAY = "last_readings"
 
 _GROUP = ["month_start", "role_code", "seniority_level"]
 
-# Tasks count their own records first, so the few windows need few state stores however large the feed.
-_HEALTH_PARTITIONS = 4
-
 
 def keep_trend_current(records: DataFrame, tables: VersionedTables, every: str | None = None) -> StreamingQuery:
     """Keep `skill_trend` at the monthly demand of each vacancy's latest loadable record.
@@ -67,7 +65,8 @@ def keep_trend_current(records: DataFrame, tables: VersionedTables, every: str |
 def watch_feed_health(records: DataFrame, tables: VersionedTables, every: str | None = None) -> StreamingQuery:
     """Keep `feed_health` at each source's volume and error rate over a week that slides by the day.
 
-    There is no watermark, since no record is too late; the state is one row per source and day.
+    There is no watermark, since no record is too late; the state is one row per source and day. Spark
+    keeps one state store per shuffle partition, so read `records` in a session that has few.
     """
     windows = (
         check(records)
@@ -88,20 +87,23 @@ def watch_feed_health(records: DataFrame, tables: VersionedTables, every: str |
         update = Upsert(changed.select("source_name", "window_start"), changed)
         return {FEED_HEALTH: Replace(update.applied_to(base.read_or_empty(FEED_HEALTH, changed)))}
 
-    with state_partitions(records.sparkSession, _HEALTH_PARTITIONS):
-        return start(windows, tables, "health", step, every, output_mode="update")
+    return start(windows, tables, "health", step, every, output_mode="update")
 
 
 def report_pay_changes(records: DataFrame, tables: VersionedTables, every: str | None = None) -> StreamingQuery:
     """Append an event to `salary_changes` whenever a vacancy's comparable pay differs from its last reading.
 
-    Records must arrive in the order of `record_id`. One that was collected before an earlier
-    arrival of its vacancy is stale and ignored. The last readings are kept in a table and not in
-    per-key streaming state, which would pass all records of a busy vacancy through one task.
+    `records` comes from `watch_feed`, and takes effect in the order of `record_id` wherever it is
+    cut; a record that comes too late for that stops the stream. One that was collected before an
+    earlier arrival of its vacancy is stale and ignored. The last readings are kept in a table and not
+    in per-key streaming state, which would pass all records of a busy vacancy through one task.
     """
 
     def step(increment: DataFrame, base: Snapshot, scratch: Scratch) -> dict[str, Change]:
-        arrivals, last_pay = scratch.keep(_pay_readings(spread(increment))), VacancyMemory(base, _LAST_PAY)
+        due, waiting = release_in_order(scratch.keep(_pay_readings(spread(increment))), base, scratch.keep)
+        if due is None:
+            return waiting
+        arrivals, last_pay = due.where("is_loadable").drop("is_loadable", "delivery"), VacancyMemory(base, _LAST_PAY)
         # What is remembered of a vacancy enters as one more record, ahead of the new ones.
         readings = arrivals.unionByName(last_pay.recall(arrivals))
         segmented = in_segments(readings, [*VACANCY_KEY, "record_id"], scratch.keep)
@@ -118,7 +120,7 @@ def report_pay_changes(records: DataFrame, tables: VersionedTables, every: str |
         latest = fresh.groupBy(*VACANCY_KEY).agg(
             *(F.max(name).alias(name) for name in LOAD_ORDER), F.max(_reading())["salary_mid"].alias("salary_mid")
         )
-        return {PAY_CHANGES: Append(events)} | last_pay.remembering(latest)
+        return {PAY_CHANGES: Append(events)} | last_pay.remembering(latest) | waiting
 
     return start(records, tables, "pay", step, every)
 
@@ -136,11 +138,11 @@ def _with_shares(tallies: DataFrame) -> DataFrame:
 
 
 def _pay_readings(records: DataFrame) -> DataFrame:
-    """Every loadable record, with `salary_mid` if its salary is comparable."""
+    """Every record, with `salary_mid` if its salary is comparable."""
     salary = attributes.salary(F.col("bounds"))
     reading = F.when(is_comparable(salary["currency_code"], salary["salary_period"]), salary["salary_mid"])
-    loadable = check(records, SALARY_COLUMNS).where("is_loadable")
-    return loadable.select(*VACANCY_KEY, *LOAD_ORDER, reading.alias("salary_mid"))
+    checked = check(records, SALARY_COLUMNS)
+    return checked.select(*VACANCY_KEY, *LOAD_ORDER, reading.alias("salary_mid"), "is_loadable", "delivery")
 
 
 def _reading() -> Column:

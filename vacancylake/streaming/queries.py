@@ -1,6 +1,7 @@
 """Each streaming job, backfilled from the feed or the files of a data folder into a new work folder."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 from vacancylake.plans.load import APPLIED
 from vacancylake.records.attributes import joined_slugs
 from vacancylake.schemas import VACANCY_KEY
+from vacancylake.session import separate_session
 from vacancylake.sources.tables import read_table
 from vacancylake.sources.versioned import Snapshot, VersionedTables, output_tables
 from vacancylake.store.memory import VacancyMemory
 from vacancylake.store.nested import nested_vacancies
 from vacancylake.store.store import working_store
 from vacancylake.streaming import loading, monitors
-from vacancylake.streaming.replay import replay_files, replay_records
+from vacancylake.streaming.replay import USUAL_PACE, Pace, replay_files, replay_records
 
+# Tasks count their own records first, so the few windows need few state stores however large the feed.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
 
-def stream_load_store(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stream_load_store(spark: SparkSession, data_dir: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Stream the feed into the store and return its vacancies, each with the record that it came from."""
     store = working_store(spark, data_dir)
     feed = read_table(spark, data_dir, "source_records")
-    replay_records(feed, lambda stream: loading.keep_store_current(stream, store))
+    replay_records(feed, lambda stream: loading.keep_store_current(stream, store), pace)
     applied = VacancyMemory(store.current(), APPLIED).recall_all()
     return (
         nested_vacancies(store.tables())
@@ -42,39 +47,41 @@ def stream_load_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_drops(spark: SparkSession, data_dir: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Take in the delivered files as they appear in a folder, and sum up the intake per source and day."""
     tables = output_tables(spark, None, "landing")
-    replay_files(read_table(spark, data_dir, "source_files"), lambda stream: loading.land_files(stream, tables))
+    files = read_table(spark, data_dir, "source_files")
+    replay_files(files, lambda inbox: loading.land_files(inbox, tables, max_files=pace.max_files), pace.deliveries)
     return loading.daily_intake(tables.current())
 
 
-def stream_skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_skill_trend(spark: SparkSession, data_dir: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Monthly skill demand kept current from the feed, with corrections taken back."""
-    return _backfill(spark, data_dir, monitors.keep_trend_current).read(monitors.TREND)
+    return _backfill(spark, data_dir, pace, monitors.keep_trend_current).read(monitors.TREND)
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_health(spark: SparkSession, data_dir: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Each source's record volume and error rate over a sliding week."""
-    return _backfill(spark, data_dir, monitors.watch_feed_health).read(monitors.FEED_HEALTH)
+    written = _backfill(separate_session(spark, _FEW_STATE_STORES), data_dir, pace, monitors.watch_feed_health)
+    return replace(written, spark=spark).read(monitors.FEED_HEALTH)
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, data_dir: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Pass on only new content from the feed, and count what was passed for each vacancy."""
-    passed = _backfill(spark, data_dir, loading.drop_resends).read(loading.PASSED)
+    passed = _backfill(spark, data_dir, pace, loading.drop_resends).read(loading.PASSED)
     return passed.groupBy(*VACANCY_KEY).agg(
         F.count("*").alias("passed_records"), F.count_distinct("title").alias("distinct_titles")
     )
 
 
-def stream_salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_salary_changes(spark: SparkSession, data_dir: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """An event for every change of a vacancy's advertised pay."""
-    return _backfill(spark, data_dir, monitors.report_pay_changes).read(monitors.PAY_CHANGES)
+    return _backfill(spark, data_dir, pace, monitors.report_pay_changes).read(monitors.PAY_CHANGES)
 
 
 def _backfill(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, VersionedTables], StreamingQuery]
+    spark: SparkSession, data_dir: str, pace: Pace, job: Callable[[DataFrame, VersionedTables], StreamingQuery]
 ) -> Snapshot:
     tables = output_tables(spark, None, "stream")
-    replay_records(read_table(spark, data_dir, "source_records"), lambda stream: job(stream, tables))
+    replay_records(read_table(spark, data_dir, "source_records"), lambda stream: job(stream, tables), pace)
     return tables.current()

@@ -1,39 +1,46 @@
-"""Backfills: plays an archived table through a stream, in order of arrival and in several increments.
+"""Backfills: plays an archived table through a stream, in order of arrival and in several deliveries.
 
-The stream is started for each increment and stops after it, so every increment but the first
+The stream is started for each delivery and stops after it, so every delivery but the first
 resumes from the checkpoint.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vacancylake.sources.inbox import deliver, watch_feed, watch_inbox
+from vacancylake.sources.inbox import FILES_PER_INCREMENT, Inbox, deliver_records, watch_feed
 from vacancylake.sources.scratch import work_folder
 from vacancylake.sources.tables import spread
 
-INCREMENTS = 3
 
-# Starts a streaming job on the given source.
-Job = Callable[[DataFrame], StreamingQuery]
+@dataclass(frozen=True)
+class Pace:
+    """A table arrives in so many `deliveries`, and the stream takes up to `max_files` of their files at a time."""
 
+    deliveries: int = 3
+    max_files: int | None = FILES_PER_INCREMENT
 
-def replay_records(records: DataFrame, job: Job, increments: int = INCREMENTS) -> None:
-    """Play a `source_records` table through `job`."""
+
+USUAL_PACE = Pace()
+
+
+def replay_records(records: DataFrame, job: Callable[[DataFrame], StreamingQuery], pace: Pace = USUAL_PACE) -> None:
+    """Play a `source_records` table through `job`, which starts a stream on the given source."""
     folder = work_folder(records.sparkSession, "feed")
-    for part in split_by_arrival(records, "record_id", increments):
-        spread(part).write.mode("append").parquet(folder)
-        job(watch_feed(records.sparkSession, folder)).awaitTermination()
+    for part in split_by_arrival(records, "record_id", pace.deliveries):
+        deliver_records(spread(part), folder)
+        job(watch_feed(records.sparkSession, folder, pace.max_files)).awaitTermination()
 
 
-def replay_files(files: DataFrame, job: Job, increments: int = INCREMENTS) -> None:
-    """Drop the files of a `source_files` table into a folder that `job` watches."""
-    folder = work_folder(files.sparkSession, "inbox")
-    for part in split_by_arrival(files, "file_id", increments):
-        deliver(part, folder)
-        job(watch_inbox(files.sparkSession, folder)).awaitTermination()
+def replay_files(files: DataFrame, job: Callable[[Inbox], StreamingQuery], deliveries: int) -> None:
+    """Drop the files of a `source_files` table into an inbox that `job` watches."""
+    inbox = Inbox(files.sparkSession, work_folder(files.sparkSession, "inbox"))
+    for part in split_by_arrival(files, "file_id", deliveries):
+        inbox.deliver(part)
+        job(inbox).awaitTermination()
 
 
 def split_by_arrival(table: DataFrame, serial: str, parts: int) -> list[DataFrame]:
