@@ -6,6 +6,7 @@ import pytest
 
 from tests.tables import at, payload, read_rows
 from vacancylake.cli import main
+from vacancylake.quality.constraints import ConstraintError
 
 
 @pytest.fixture
@@ -35,6 +36,12 @@ def test_from_a_file_to_a_report(run, tmp_path):
     assert run("sql", "SELECT sum(total_vacancies) AS open FROM junior_roles_overview") == [{"open": 1}]
     assert len(run("publish", tmp_path / "marts")) == 4
 
+    (exported,) = run("export", tmp_path / "export")
+    (reloaded,) = run("ingest", exported["folder"], "--source", exported["source_name"])
+    assert (reloaded["loaded_records"], reloaded["new_vacancies"]) == (1, 0)
+    assert run("close", "2999-01-01") == [{"outcome": "closed", "count": 1}]
+    assert [row["row_count"] for row in run("compact")] == [1, 1, 1, 0, 1, 1]
+
 
 def test_keeping_a_copied_store_up_to_date(run, awkward_dir):
     def vacancies(sizes):
@@ -42,7 +49,9 @@ def test_keeping_a_copied_store_up_to_date(run, awkward_dir):
 
     stored = read_rows(awkward_dir, "vacancies")
     closed = sum(not row["is_active"] and row["collected_at"] < at("2026-01-01") for row in stored)
-    assert vacancies(run("init", "--copy-from", awkward_dir)) == len(stored)
+    with pytest.raises(ConstraintError, match="vacancy_url"):
+        run("init", "--copy-from", awkward_dir)
+    assert vacancies(run("init", "--copy-from", awkward_dir, "--unchecked")) == len(stored)
     assert vacancies(run("seed", f"{awkward_dir}/staged_vacancies.parquet")) == len(stored) + 3
     assert closed and vacancies(run("purge", "2026-01-01")) == len(stored) + 3 - closed
 

@@ -51,7 +51,7 @@ def _init(store: Store, options: argparse.Namespace) -> DataFrame:
     """Create the tables that the store lacks."""
     store.create()
     if options.copy_from:
-        store.fill(StoreTables.in_folder(store.spark, options.copy_from))
+        store.fill(StoreTables.in_folder(store.spark, options.copy_from), () if options.unchecked else STORE_SCHEMAS)
     if options.database:
         store.expose(options.database)
     return store.sizes()
@@ -155,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     init = add("init", _init)
     init.add_argument("--copy-from", metavar="FOLDER", help="replace its tables by those of a folder")
+    init.add_argument("--unchecked", action="store_true", help="copy them even if they break a constraint")
     init.add_argument("--database", help="keep its tables and marts current in this database of the catalog")
 
     add("seed", _seed).add_argument("paths", nargs="+", help="Parquet files of staged vacancies")
