@@ -1,7 +1,7 @@
 """The vacancies, salaries and links that analyses are about.
 
-Facts are joined and aggregated by id, and names are attached last, to the small result. No join
-carries a broadcast hint: Spark broadcasts a dimension once it has measured it to be small.
+Facts are joined and aggregated by id, and names are attached last, to the small result. A dimension
+is broadcast only once it has been measured to be small.
 Vacancies, salaries and links all grow with the data and meet in sort-merge joins on `vacancy_id`,
 which is never skewed and lets each be shuffled once. That takes a hint, because ids compress so
 well that Spark would take millions of links for a table worth broadcasting.
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.numbers import midpoint
+from vacancylake.operators.lookups import join_dimension
 from vacancylake.sources.tables import StoreTables
 
 COHORT = ["role_id", "seniority_level"]
@@ -64,12 +65,12 @@ def with_links(vacancies: DataFrame, tables: StoreTables) -> DataFrame:
 
 def with_role_names(frame: DataFrame, tables: StoreTables) -> DataFrame:
     """Add `role_code` and `role_name` by `role_id`."""
-    return frame.join(tables.job_roles.select(F.col("id").alias("role_id"), "role_code", "role_name"), "role_id")
+    return _named(frame, tables.job_roles.select(F.col("id").alias("role_id"), "role_code", "role_name"), "role_id")
 
 
 def with_skill_names(frame: DataFrame, tables: StoreTables) -> DataFrame:
     """Add `skill_slug` and `skill_name` by `skill_id`, whether or not the skill is still active."""
-    return frame.join(tables.skills.select(F.col("id").alias("skill_id"), *SKILL_NAMES), "skill_id")
+    return _named(frame, tables.skills.select(F.col("id").alias("skill_id"), *SKILL_NAMES), "skill_id")
 
 
 def with_names(frame: DataFrame, tables: StoreTables) -> DataFrame:
@@ -80,3 +81,8 @@ def with_names(frame: DataFrame, tables: StoreTables) -> DataFrame:
 def employer() -> Column:
     """The employer of a vacancy: its company name, whatever the case."""
     return F.lower("company_name").alias("employer")
+
+
+def _named(frame: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    """Rows that still stand for single vacancies are many, and skewed by role and by skill."""
+    return join_dimension(frame, names, key, "vacancy_id") if "vacancy_id" in frame.columns else frame.join(names, key)

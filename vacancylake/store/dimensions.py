@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.operators.ids import fill_ids
+from vacancylake.operators.lookups import join_dimension
 from vacancylake.sources.tables import StoreTables
 from vacancylake.taxonomy import Concept
 
@@ -53,8 +54,9 @@ class Dimension:
         return fill_ids(merged, "id", [self.code], stored).select(*stored.columns, "outcome")
 
     def resolve(self, frame: DataFrame, merged: DataFrame) -> DataFrame:
-        """Add `role_id` or `skill_id` to rows that carry the code."""
-        return frame.join(merged.select(self.code, F.col("id").alias(f"{self.kind}_id")), self.code)
+        """Add `role_id` or `skill_id` to rows that carry the code and a `vacancy_id`."""
+        ids = merged.select(self.code, F.col("id").alias(f"{self.kind}_id"))
+        return join_dimension(frame, ids, self.code, "vacancy_id")
 
 
 ROLES = Dimension("role", "job_roles", "role_code", "role_name", "role_group")
