@@ -47,11 +47,11 @@ class FileSystemPath:
         ]
         return sorted(path.toString() for path in found if not path.getName().startswith(("_", ".")))
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -161,7 +161,7 @@ class VersionedTables:
         """An earlier version."""
         if version == 0:
             return Snapshot(self.spark, self.folder)
-        manifest = json.loads(self._manifest(version).read_text())
+        manifest = json.loads(self._manifest(version).read_bytes())
         tables = {
             name: TableParts(**entry | {"parts": [Part(*part) for part in entry["parts"]]})
             for name, entry in manifest["tables"].items()
