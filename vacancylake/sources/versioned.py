@@ -230,6 +230,7 @@ class PublishedTables(VersionedTables):
     """Output for readers that know no manifests: after a commit, `<folder>/<table>` holds the current rows only.
 
     What a commit supersedes is kept under `<folder>/_superseded`, which Spark and Hadoop readers skip.
+    So earlier versions, unlike those of a store, cannot be read in place.
     """
 
     def commit(self, draft: Snapshot) -> Snapshot:
