@@ -4,6 +4,7 @@ Passages of a file and the templates are sparse TF-IDF vectors, and a join on th
 cosines. Terms weigh by how few of the licences use them, which is what tells similar licences apart.
 """
 
+import json
 import math
 import re
 from collections import Counter
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancylake.functions.columns import let
 from vacancylake.llm.batches import shipped
 from vacancylake.llm.corpus import free_name
 from vacancylake.llm.joins import look_up
@@ -31,6 +33,9 @@ _LINE_OF_CODE = r"(?m)^[ \t]*+(?![#*;%]|//|/\*|--|<!--|$)"
 _BLANK_LINE = r"\n[ \t\r#*;%/-]*+\n"
 _MOST_TEMPLATE_TERMS = 1_000_000
 
+# English function words, which are in nearly every text and so rule nothing out. No result depends on this list.
+_FUNCTION_WORDS = "a all and any are as at be by for from in is it not of on or that the this to under with".split()
+
 
 @dataclass(frozen=True)
 class ScanOptions:
@@ -115,16 +120,11 @@ class _TemplateIndex:
         users = Counter(term for _, term in {(name, term) for name, terms in self._templates for term in terms})
         self._unseen_idf = math.log(1 + len(options.templates)) + 1
         self._idf = {term: self._unseen_idf - math.log(1 + count) for term, count in users.items()}
-        # A passage that lacks all of these lacks too many terms of every template. Long words are the rare ones.
-        self._telling_terms = {
-            term
-            for _, terms in self._templates
-            for term in sorted(terms, key=len, reverse=True)[: len(terms) - self._terms_needed(terms) + 1]
-        }
+        self._telling = sorted({term for _, terms in self._templates for term in self._telling_terms(terms)})
 
     def may_match(self, text: Column) -> Column:
         """False only if no part of `text` can match. Arrow's regex engine tries all the terms in one linear pass."""
-        pattern = "|".join(map(re.escape, sorted(self._telling_terms)))
+        pattern = f"(^|[^a-z])({'|'.join(map(re.escape, self._telling))})"
 
         def mentions(texts: pa.Array) -> pa.Array:
             return pc.match_substring_regex(texts, pattern, ignore_case=True)
@@ -132,13 +132,13 @@ class _TemplateIndex:
         return F.arrow_udf(shipped(mentions), "boolean")(text)
 
     def passages(self, text: Column, is_license_file: Column) -> Column:
-        """The terms of each passage of `text` that may match a template."""
+        """The terms of each passage of `text` that covers enough of some template."""
         header, whole = F.split(text, _LINE_OF_CODE, 2)[0], F.when(is_license_file, text)
         parts = F.concat(F.array(header, whole), F.split(text, _BLANK_LINE), F.split(text, "\n"))
         terms = F.transform(
             F.array_distinct(parts), lambda part: F.regexp_extract_all(F.lower(part), F.lit(f"(?U){_TERM}"), 0)
         )
-        return F.filter(terms, lambda part: F.exists(part, lambda term: term.isin(sorted(self._telling_terms))))
+        return F.filter(terms, self._covers_a_template)
 
     def best_matches(self, wordings: DataFrame) -> DataFrame:
         """From `key` and `passages`, the `license`, `cosine` and `strength` of each key that has a match."""
@@ -167,6 +167,29 @@ class _TemplateIndex:
         strongest = F.min_by("found", F.struct(-F.col("found.strength"), "found"))
         return closest.groupBy("key").agg(strongest.alias("found")).select("key", "found.*")
 
+    def _covers_a_template(self, passage: Column) -> Column:
+        demands = [
+            {"terms": list(terms), "telling": self._telling_terms(terms), "needed": self._terms_needed(terms)}
+            for _, terms in self._templates
+        ]
+        schema = "array<struct<terms array<string>, telling array<string>, needed int>>"
+        templates = F.from_json(F.lit(json.dumps(demands)), schema)
+
+        def covers_any(known: Column) -> Column:
+            return F.exists(
+                templates,
+                lambda template: F.arrays_overlap(known, template["telling"])
+                & (F.size(F.array_intersect(template["terms"], known)) >= template["needed"]),
+            )
+
+        known = F.array_distinct(F.filter(passage, lambda term: term.isin(list(self._idf))))
+        return F.exists(passage, lambda term: term.isin(self._telling)) & let(known, covers_any)
+
+    def _telling_terms(self, terms: Counter) -> list[str]:
+        """So many of a template's terms that a passage which lacks them all cannot cover it; the likely rarest."""
+        by_rarity = sorted(terms, key=lambda term: (term in _FUNCTION_WORDS, -len(term)))
+        return by_rarity[: len(terms) - self._terms_needed(terms) + 1]
+
     def _postings(self) -> list[tuple]:
         postings = []
         for number, (name, terms) in enumerate(self._templates):
