@@ -62,6 +62,9 @@ class PieceModel:
             raise ValueError("only models that mark spaces at the start of a piece are supported")
         if any(piece.kind in (PieceKind.USER_DEFINED, PieceKind.UNUSED) for piece in pieces):
             raise ValueError("user-defined and unused pieces are not supported")
+        texts = {piece.text for piece in pieces if piece.kind == PieceKind.NORMAL}
+        if trainer.get(_ALGORITHM) == _BPE and not texts.issuperset("".join(texts)):
+            raise ValueError("every character of a BPE model's pieces must be a piece")
         return cls(
             pieces,
             is_bpe=trainer.get(_ALGORITHM) == _BPE,

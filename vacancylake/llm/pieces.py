@@ -14,18 +14,20 @@ from vacancylake.llm.batches import bounded_slices, broadcast_with_code, delimit
 from vacancylake.llm.corpus import free_name
 from vacancylake.llm.piece_model import Piece, PieceKind, PieceModel
 from vacancylake.llm.transducer import Lexicon, Normaliser
+from vacancylake.sources.filesystem import FileSystemPath
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SLICE_SIZE = 1 << 21
-_REMEMBERED_PATHS = 1 << 19
-_LONGEST_REMEMBERED = 32
+_SLICE_SIZE = 1 << 22
+_LATTICE_BYTES = 1 << 18
 
 
 def load_model(spark: SparkSession, path: str | None = None) -> PieceModel:
     """The model at `path`, on any file system; by default `DEFAULT_MODEL` in the local folder `TOKENIZER_DIR`."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give the path of a model, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}")
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
-    return PieceModel.parse(bytes(spark.read.format("binaryFile").load(path).first()["content"]))
+    return PieceModel.parse(FileSystemPath(spark, path).read_bytes())
 
 
 def encode(documents: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -70,11 +72,10 @@ def decode(sequences: DataFrame, model: PieceModel, token_ids: str = "token_ids"
 
 
 class _Encoder:
-    """Cuts texts where all paths meet, and solves each distinct stretch once."""
+    """Cuts texts where all paths meet, and solves each distinct stretch of a batch once."""
 
     def __init__(self, model: PieceModel):
         self._normaliser, self._lexicon = Normaliser(model), Lexicon(model)
-        self._paths: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         content, text_starts = flat_bytes(self._normaliser.apply(texts))
@@ -84,19 +85,15 @@ class _Encoder:
         cuts = np.flatnonzero(is_cut)
 
         stretches = delimited(content, cuts).dictionary_encode()
-        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
-        paths = pa.array([self._paths.get(stretch) or self._solve(stretch) for stretch in distinct], pa.large_binary())
-        ids, id_starts = flat_bytes(paths.take(stretches.indices))
-        offsets = (id_starts[np.searchsorted(cuts, text_starts)] // 4).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, ids.view(np.int32), mask=texts.is_null())
+        solved = pa.chunked_array(self._solve(stretches.dictionary), pa.list_(pa.int32()))
+        paths = solved.combine_chunks().take(stretches.indices)
+        offsets = paths.offsets.take(np.searchsorted(cuts, text_starts))
+        return pa.ListArray.from_arrays(offsets, paths.values, mask=texts.is_null())
 
-    def _solve(self, stretch: bytes) -> bytes:
-        path = np.array(self._lexicon.shortest_path(stretch.decode(errors="replace")), np.int32).tobytes()
-        if len(stretch) <= _LONGEST_REMEMBERED:
-            if len(self._paths) >= _REMEMBERED_PATHS:
-                self._paths.clear()
-            self._paths[stretch] = path
-        return path
+    def _solve(self, stretches: pa.Array) -> Iterator[pa.Array]:
+        for rows in bounded_slices(pc.binary_length(stretches), _LATTICE_BYTES):
+            ids, offsets = self._lexicon.shortest_paths(*flat_bytes(stretches[rows]))
+            yield pa.ListArray.from_arrays(offsets, ids)
 
 
 class _Decoder:
@@ -121,11 +118,12 @@ class _Decoder:
         # A control id ends the character before it, so a byte that would continue it is invalid.
         is_visible = self._is_visible[ids]
         after_control = np.flatnonzero(~is_visible[:-1]) + 1
-        ids[after_control[self._continues[ids[after_control]]]] = 2 * size
+        orphans = after_control[self._continues[ids[after_control]]]
 
         visible = np.append(np.flatnonzero(is_visible), len(ids))
         first = visible[np.searchsorted(visible, starts[:-1])]
         ids[first[first < starts[1:]]] += size
+        ids[orphans] = 2 * size
 
         content, offsets = flat_bytes(self._surfaces.take(ids))
         return pc.if_else(sequences.is_null(), None, _as_text(delimited(content, offsets[starts])))

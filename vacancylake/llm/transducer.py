@@ -15,16 +15,18 @@ otherwise. The compositions are lazy: only the arcs that a text reaches are ever
 import math
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from vacancylake.llm.piece_model import SPACE_MARK, PieceKind, PieceModel
 
 _FALLBACK_PENALTY = 10.0
-_REMEMBERED_ARCS = 1 << 18
+_REMEMBERED_ARCS = 1_000_003
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 class Normaliser:
@@ -75,54 +77,82 @@ class Normaliser:
 
 
 class MergeOrder:
-    """The acceptor of a BPE model's own encodings. Its state is the last piece read, at first the empty text."""
-
-    def __init__(self, priorities: dict[str, float]):
-        self._priorities = priorities
-        self._arcs: dict[tuple[str, str], float] = {}
-
-    def weight(self, state: str, piece: str) -> float:
-        """0 if `piece` may come next, else infinity."""
-        if (weight := self._arcs.get((state, piece))) is None:
-            if len(self._arcs) >= _REMEMBERED_ARCS:
-                self._arcs.clear()
-            stay_apart = self._merged(state + piece) == ([state, piece] if state else [piece])
-            weight = self._arcs[state, piece] = 0.0 if stay_apart else math.inf
-        return weight
-
-    def _merged(self, text: str) -> list[str]:
-        symbols = list(text)
-        while priorities := [self._priorities.get(left + right, -math.inf) for left, right in pairwise(symbols)]:
-            if (highest := max(priorities)) == -math.inf:
-                break
-            at = priorities.index(highest)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
+    """The acceptor of a BPE model's own encodings. Its state is the id of the last piece read.
+
+    Two pieces may be neighbours unless a merge across the gap between them comes due while each is
+    still being put together. So each piece is compiled into its *history*: the priority of every
+    merge that builds it, with the symbols at its two edges before that merge.
+    """
+
+    def __init__(self, model: PieceModel, ids: dict[str, int]):
+        self._size = len(model.pieces)
+        priorities = {text: model.pieces[number].score for text, number in ids.items()}
+        splits = ((text[:at], text[at:]) for text in ids for at in range(1, len(text)))
+        self._merges = _Table(
+            {ids[a] * self._size + ids[b]: priorities[a + b] for a, b in splits if a in ids and b in ids}, -math.inf
+        )
+        histories = [
+            _history(piece.text, ids, priorities) if piece.kind == PieceKind.NORMAL else [(-math.inf, number, number)]
+            for number, piece in enumerate(model.pieces)
+        ]
+        self.is_reachable = [history[-1][1] == number for number, history in enumerate(histories)]
+        self._beginning = np.cumsum([0, *map(len, histories)])
+        self._priority, self._first, self._last = map(np.array, zip(*chain.from_iterable(histories)))
+        self._known = np.full(_REMEMBERED_ARCS, -1)
+
+    def weights(self, states: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """0 where the piece may come next, else infinity."""
+        arcs = states.astype(np.int64) * self._size + pieces
+        known = self._known[arcs % _REMEMBERED_ARCS]
+        if (new := np.flatnonzero(known >> 1 != arcs)).size:
+            known[new] = arcs[new] << 1 | self._would_merge(states[new], pieces[new])
+            self._known[arcs[new] % _REMEMBERED_ARCS] = known[new]
+        return np.where(known & 1, math.inf, 0.0)
+
+    def _would_merge(self, states: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Replay two histories side by side, highest priority first and leftmost among equals."""
+        merged, undecided = np.zeros(len(states), bool), np.arange(len(states))
+        left, right = self._beginning[states], self._beginning[pieces]
+        while undecided.size:
+            on_left, on_right = self._priority[left], self._priority[right]
+            across = self._merges[self._last[left] * self._size + self._first[right]]
+            merged[undecided] = is_due = (across > on_left) & (across >= on_right)
+            going = ~is_due & (np.maximum(on_left, on_right) > -math.inf)
+            left, right = (left + (on_left >= on_right))[going], (right + (on_left < on_right))[going]
+            undecided = undecided[going]
+        return merged
 
 
 class Lexicon:
-    """The transducer from normalised text to ids: a trie of the pieces that loops back to its root.
+    """The transducer from the bytes of normalised text to ids: a trie of the pieces that loops back to its root.
 
-    A character that is no piece has a fallback arc, which writes the ids of its UTF-8 bytes.
+    The bytes of a character that is no piece have fallback arcs, each of which writes its byte's id.
     """
 
     def __init__(self, model: PieceModel):
         by_kind = {kind: {} for kind in PieceKind}
         for number, piece in enumerate(model.pieces):
             by_kind[piece.kind][piece.text] = number
-        self._ids = by_kind[PieceKind.NORMAL]
-        self._byte_ids = [by_kind[PieceKind.BYTE][f"<0x{byte:02X}>"] for byte in range(256)]
-        scores = {text: model.pieces[number].score for text, number in self._ids.items()}
-
-        # A state is the prefix read so far, and its weight that of the arc back to the root.
-        self._states = {text[:end]: math.inf for text in scores for end in range(1, len(text))}
-        self._states |= {text: 0.0 if model.is_bpe else -score for text, score in scores.items()}
-        self._fallback = 0.0 if model.is_bpe else _FALLBACK_PENALTY - min(scores.values(), default=0.0)
-        self._order = MergeOrder(scores) if model.is_bpe else None
+        ids = by_kind[PieceKind.NORMAL]
+        self._byte_ids = np.array([by_kind[PieceKind.BYTE][f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
+        self._is_character = np.array([len(piece.text) == 1 for piece in model.pieces])
+
+        self._order = MergeOrder(model, ids) if model.is_bpe else None
+        if self._order:
+            ids = {text: number for text, number in ids.items() if self._order.is_reachable[number]}
+        self._weights = -np.array([piece.score for piece in model.pieces])
+        self._weights[self._byte_ids] = self._weights.max() + _FALLBACK_PENALTY
+        self._weights[self._byte_ids[_CONTINUATION_BYTES]] = 0
+
+        spellings = {text.encode(): number for text, number in ids.items()}
+        prefixes = sorted({spelling[:end] for spelling in spellings for end in range(len(spelling) + 1)})
+        states = {prefix: state for state, prefix in enumerate(prefixes)}
+        self._next_state = _Table({states[text[:-1]] << 8 | text[-1]: states[text] for text in prefixes[1:]}, 0)
+        self._output = np.array([spellings.get(prefix, -1) for prefix in prefixes], np.int32)
 
         self._never_joined = np.ones((256, 256), bool)
-        self._never_joined[:, 0x80:0xC0] = False
-        for left, right in {pair for text in scores for pair in pairwise(text.encode())}:
+        self._never_joined[:, _CONTINUATION_BYTES] = False
+        for left, right in {prefix[-2:] for prefix in prefixes if len(prefix) > 1}:
             self._never_joined[left, right] = False
 
     def cut_points(self, content: np.ndarray) -> np.ndarray:
@@ -132,34 +162,73 @@ class Lexicon:
         """
         return self._never_joined.take(content[:-1].astype(np.uint16) << 8 | content[1:])
 
-    def shortest_path(self, text: str) -> list[int]:
-        """The ids on the shortest path through the composition of `text` with the lexicon and the merge order.
+    def shortest_paths(self, content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids on the shortest path for each of some texts, end to end like the texts, and their offsets.
 
-        The composition is acyclic, so one pass in the order of the positions relaxes every arc. One
-        state per position is enough: the merge order lets a single path reach each.
+        A composition is acyclic, so one pass in the order of the positions relaxes every arc, and the
+        same position of all texts is relaxed at once. One state per position is enough, because the
+        merge order lets a single path reach each.
         """
-        distance = [0.0] + [math.inf] * len(text)
-        arrived_by = [""] * (len(text) + 1)
-        for start, end, piece, weight in self._arcs(text):
+        # One more byte, which no piece holds, gives each text a final state of its own.
+        tape = np.insert(content, offsets[1:], 0xFF)
+        initial = offsets + np.arange(len(offsets))
+        initial, final = initial[:-1], initial[1:] - 1
+        starts, ends, pieces = self._arcs(tape, final)
+        positions = starts - np.repeat(initial.astype(np.int32), final - initial + 1)[starts]
+        in_order = np.argsort(positions.astype(np.min_scalar_type(positions.max(initial=0))), kind="stable")
+
+        distance, came_from = np.full(len(tape), math.inf), np.full(len(tape), -1, np.int32)
+        distance[initial] = 0
+        # A fallback byte merges with nothing, so it also serves as the merge order's initial state.
+        arrived_by = np.full(len(tape), self._byte_ids[0])
+        for low, high in pairwise(np.cumulative_sum(np.bincount(positions), include_initial=True)):
+            arcs = in_order[low:high]
+            start, end, piece = starts[arcs], ends[arcs], pieces[arcs]
+            weight = self._order.weights(arrived_by[start], piece) if self._order else self._weights[piece]
             total = distance[start] + weight
-            if self._order and total < distance[end]:
-                total += self._order.weight(arrived_by[start], piece)
-            if total < distance[end]:
-                distance[end], arrived_by[end] = total, piece
-
-        backwards, end = [], len(text)
-        while piece := arrived_by[end]:
-            backwards += [self._ids[piece]] if piece in self._ids else [self._byte_ids[b] for b in piece.encode()[::-1]]
-            end -= len(piece)
-        return backwards[::-1]
-
-    def _arcs(self, text: str) -> Iterator[tuple[int, int, str, float]]:
-        states = self._states
-        for start, character in enumerate(text):
-            if states.get(character, math.inf) == math.inf:
-                yield start, start + 1, character, self._fallback
-            for end in range(start + 1, len(text) + 1):
-                if (weight := states.get(piece := text[start:end])) is None:
-                    break
-                if weight < math.inf:
-                    yield start, end, piece, weight
+            better = total < distance[end]
+            end = end[better]
+            distance[end], came_from[end], arrived_by[end] = total[better], start[better], piece[better]
+
+        is_on_path, states = np.zeros(len(tape), bool), final
+        while (states := states[came_from[states] >= 0]).size:
+            is_on_path[states], states = True, came_from[states]
+        return arrived_by[is_on_path], np.append(0, np.cumsum(is_on_path)[final])
+
+    def _arcs(self, tape: np.ndarray, final: np.ndarray) -> list[np.ndarray]:
+        """The start, end and id of every arc of the texts composed with the lexicon."""
+        found, needs_fallback = [], np.ones(len(tape), bool)
+        starts, states, length = np.arange(len(tape), dtype=np.int32), np.zeros(len(tape), np.int64), 0
+        while starts.size:
+            states = self._next_state[states << 8 | tape[starts + length]]
+            starts, states, length = starts[states > 0], states[states > 0], length + 1
+            pieces = self._output[states]
+            matched, pieces = starts[pieces >= 0], pieces[pieces >= 0]
+            found.append((matched, matched + length, pieces))
+            needs_fallback[matched[self._is_character[pieces], None] + np.arange(length)] = False
+        needs_fallback[final] = False
+        unmatched = np.flatnonzero(needs_fallback).astype(np.int32)
+        found.append((unmatched, unmatched + 1, self._byte_ids[tape[unmatched]]))
+        return [np.concatenate(column) for column in zip(*found)]
+
+
+class _Table:
+    """A dictionary with whole numbers as keys, which looks up an array of them at once."""
+
+    def __init__(self, entries: dict[int, float], default: float):
+        self._keys, self._values = pd.Index(list(entries), np.int64), np.array([*entries.values(), default])
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        return self._values[self._keys.get_indexer(keys)]
+
+
+def _history(text: str, ids: dict[str, int], priorities: dict[str, float]) -> list[tuple[float, int, int]]:
+    symbols, history = list(text), []
+    while True:
+        due = [priorities.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+        highest = max(due, default=-math.inf)
+        history.append((highest, ids[symbols[0]], ids[symbols[-1]]))
+        if highest == -math.inf:
+            return history
+        at = due.index(highest)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
