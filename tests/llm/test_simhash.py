@@ -15,6 +15,7 @@ from tests.tables import read_rows, rows_of
 from vacancylake.llm import simhash
 from vacancylake.llm.queries import group_near_duplicates
 from vacancylake.llm.simhash import SimHashOptions, close_pairs, drop_near_duplicates, near_duplicate_groups
+from vacancylake.llm.span_hashes import xxh64
 from vacancylake.sources.tables import small_table
 
 
@@ -37,6 +38,12 @@ def plain_groups(rows):
     return Counter(zip((row["doc_id"] for row in rows), prints, names))
 
 
+def test_span_hashes_equal_the_librarys_at_every_length():
+    content, starts = random.Random(0).randbytes(400), np.arange(200)
+    found = xxh64(np.frombuffer(content, np.uint8), starts, 2 * starts, seed=42)
+    assert found.tolist() == [xxhash.xxh64_intdigest(content[start : 2 * start], 42) for start in range(200)]
+
+
 def test_the_query_equals_brute_force(spark, corpus_dir):
     found = rows_of(group_near_duplicates(spark, corpus_dir))
     assert all(re.fullmatch("[0-9a-f]{16}", row["fingerprint"]) for row in found)

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
@@ -42,14 +41,9 @@ def bounded_slices(sizes: pa.Array, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def utf8(texts: pa.Array) -> pa.Array:
-    """The bytes of each text; none for null."""
-    return pc.cast(texts, pa.large_binary()).fill_null(b"")
-
-
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values end to end, and the offsets that delimit them."""
-    values = utf8(values)
+    """The bytes of all values end to end, and the offsets that delimit them. Null has none."""
+    values = values.cast(pa.large_binary()).fill_null(b"")
     _, offsets, content = values.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -13,22 +13,25 @@ within the distance, so the work does not grow with the square of a group.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, repeat
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylake.llm.batches import shipped, utf8
+from vacancylake.llm.batches import bounded_slices, flat_bytes, shipped
 from vacancylake.llm.corpus import free_name, row_digest
 from vacancylake.llm.joins import look_up
+from vacancylake.llm.span_hashes import xxh64
 from vacancylake.operators import Keep
 from vacancylake.operators.components import connected_components
 from vacancylake.sources.scratch import Scratch, materialize
 
 _BITS = 64
+_HASH_SEED = 42
+_SLICE_BYTES = 1 << 18
 _SHINGLES_PER_TALLY = 65_535
 _LINKS_PER_BLOCK = 1_000_000
 _BATCHES_PER_BLOCK = 128
@@ -60,7 +63,9 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(text.as_py(), shingle_words) for text in utf8(texts)], pa.int64())
+        slices = bounded_slices(pc.binary_length(texts), _SLICE_BYTES)
+        hashes = (own for rows in slices for own in _shingle_hashes(texts[rows], shingle_words))
+        return pa.array(map(_majority, hashes), pa.int64())
 
     return F.arrow_udf(shipped(fingerprints), "bigint")(text)
 
@@ -113,15 +118,30 @@ def close_pairs(fingerprints: DataFrame, options: SimHashOptions = SimHashOption
     return left.join(right.hint("merge"), "cell").where(is_link).drop("cell")
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), "<u8")
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """The hashes of each text's shingles. Once every word has one space after it, a shingle is a span of bytes."""
+    content, offsets = flat_bytes(pc.ascii_lower(texts))
+    content, offsets = np.insert(content, offsets, ord(" ")), offsets + np.arange(len(offsets))
+    is_space = (content == ord(" ")) | (content >= ord("\t")) & (content <= ord("\r"))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    words = np.diff(np.searchsorted(edges[::2], offsets))
+    starts = np.cumulative_sum(edges[1::2] - edges[::2] + 1, include_initial=True)
+    content[is_space] = ord(" ")
+    squeezed = content[1:][~(is_space[1:] & is_space[:-1])]
+
+    text_ends = np.repeat(np.cumsum(words), words)
+    after = np.arange(len(text_ends)) + np.repeat(np.minimum(words, shingle_words), words)
+    fits = after <= text_ends
+    hashes = xxh64(squeezed, starts[:-1][fits], starts[after[fits]] - 1, _HASH_SEED)
+    return np.split(hashes, np.cumsum(np.maximum(words - shingle_words + 1, words > 0))[:-1])
+
+
+def _majority(hashes: np.ndarray) -> int:
     votes = np.zeros(_BITS, np.int64)
     for start in range(0, len(hashes), _SHINGLES_PER_TALLY):
         bits = np.unpackbits(hashes[start : start + _SHINGLES_PER_TALLY].view(np.uint8))
         votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
 def _cell(fingerprint: Column, width: int) -> Column:
