@@ -66,16 +66,17 @@ def scan_licenses(
     inherits none, and repeated rows stay, with equal results.
     """
     index = _TemplateIndex(options)
-    note, match, parent = (free_name(files, name) for name in ("note", "match", "parent"))
+    candidates, note, match, parent = (free_name(files, name) for name in ("candidates", "note", "match", "parent"))
     is_license_file = F.coalesce(F.col(path).rlike(_LICENSE_FILE), F.lit(False))
     passages = F.when(index.may_match(F.col(text)), index.passages(F.col(text), is_license_file))
     directory = F.array_remove(F.split(F.regexp_extract(path, "(?s)^.*/", 0), "/"), "")
-    facts = F.struct(passages.alias("passages"), is_license_file.alias("grants"), directory.alias("directory"))
-    notes = materialize(files.withColumn(note, facts).drop(text), "license-passages")
+    wording = F.sha2(F.to_json(candidates), 256)
+    facts = F.struct(wording.alias("wording"), is_license_file.alias("grants"), directory.alias("directory"))
+    scanned = materialize(files.withColumn(candidates, passages).withColumn(note, facts).drop(text), "license-passages")
 
-    wording = F.sha2(F.to_json(F.col(note)["passages"]), 256)
-    wordings = notes.where(F.col(note)["passages"].isNotNull()).select(wording.alias("key"), f"{note}.passages")
-    matched = look_up(notes, wording, materialize(index.best_matches(wordings.distinct()), "licenses"), match)
+    notes, wording = scanned.drop(candidates), F.col(note)["wording"]
+    wordings = scanned.where(F.size(candidates) > 0).select(wording, candidates).toDF("key", "passages").distinct()
+    matched = look_up(notes, wording, materialize(index.best_matches(wordings), "licenses"), match)
 
     own, directory = F.col(match), F.col(note)["directory"]
     evidence = F.struct(
@@ -132,13 +133,19 @@ class _TemplateIndex:
         return F.arrow_udf(shipped(mentions), "boolean")(text)
 
     def passages(self, text: Column, is_license_file: Column) -> Column:
-        """The terms of each passage of `text` that covers enough of some template."""
+        """The terms of each passage of `text` that may match a template."""
         header, whole = F.split(text, _LINE_OF_CODE, 2)[0], F.when(is_license_file, text)
         parts = F.concat(F.array(header, whole), F.split(text, _BLANK_LINE), F.split(text, "\n"))
         terms = F.transform(
             F.array_distinct(parts), lambda part: F.regexp_extract_all(F.lower(part), F.lit(f"(?U){_TERM}"), 0)
         )
-        return F.filter(terms, self._covers_a_template)
+
+        def is_candidate(passage: Column) -> Column:
+            known = F.filter(passage, lambda term: term.isin(list(self._idf)))
+            passes = let(known, lambda known: self._may_reach_cosine(passage, known) & self._covers_a_template(known))
+            return F.exists(passage, lambda term: term.isin(self._telling)) & passes
+
+        return F.filter(terms, is_candidate)
 
     def best_matches(self, wordings: DataFrame) -> DataFrame:
         """From `key` and `passages`, the `license`, `cosine` and `strength` of each key that has a match."""
@@ -167,7 +174,18 @@ class _TemplateIndex:
         strongest = F.min_by("found", F.struct(-F.col("found.strength"), "found"))
         return closest.groupBy("key").agg(strongest.alias("found")).select("key", "found.*")
 
-    def _covers_a_template(self, passage: Column) -> Column:
+    def _may_reach_cosine(self, passage: Column, known: Column) -> Column:
+        """No cosine exceeds the part of a passage's norm that lies in its `known` terms, those of any template.
+
+        In units of the highest IDF, every other term weighs at least 1, and the known ones weigh
+        most if they occur equally often.
+        """
+        kinds = F.size(F.array_distinct(known))
+        inside = kinds * (1 + F.log(F.try_divide(F.size(known), kinds))) ** 2
+        outside = F.size(F.array_distinct(passage)) - kinds
+        return inside >= self._options.min_cosine**2 * (inside + outside)
+
+    def _covers_a_template(self, known: Column) -> Column:
         demands = [
             {"terms": list(terms), "telling": self._telling_terms(terms), "needed": self._terms_needed(terms)}
             for _, terms in self._templates
@@ -175,15 +193,14 @@ class _TemplateIndex:
         schema = "array<struct<terms array<string>, telling array<string>, needed int>>"
         templates = F.from_json(F.lit(json.dumps(demands)), schema)
 
-        def covers_any(known: Column) -> Column:
+        def covers_any(terms: Column) -> Column:
             return F.exists(
                 templates,
-                lambda template: F.arrays_overlap(known, template["telling"])
-                & (F.size(F.array_intersect(template["terms"], known)) >= template["needed"]),
+                lambda template: F.arrays_overlap(terms, template["telling"])
+                & (F.size(F.array_intersect(template["terms"], terms)) >= template["needed"]),
             )
 
-        known = F.array_distinct(F.filter(passage, lambda term: term.isin(list(self._idf))))
-        return F.exists(passage, lambda term: term.isin(self._telling)) & let(known, covers_any)
+        return let(F.array_distinct(known), covers_any)
 
     def _telling_terms(self, terms: Counter) -> list[str]:
         """So many of a template's terms that a passage which lacks them all cannot cover it; the likely rarest."""
