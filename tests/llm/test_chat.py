@@ -3,10 +3,11 @@
 import random
 from itertools import groupby, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import rows_of
-from vacancylake.llm.chat import fold_events, masked_texts, parse_turns, render
+from vacancylake.llm.chat import format_log, masked_texts, parse_turns, render
 from vacancylake.sources.tables import small_table
 
 EVENTS = "conv_id int, seq int, message_id string, kind string, role string, text string"
@@ -43,9 +44,10 @@ def read_back(rendered):
     return rows_of(rendered.withColumns({"turns": turns, "loss": loss}).orderBy("conv_id", "part"))
 
 
-def test_events_fold_in_sequence_whatever_order_they_arrive_in(spark):
+@pytest.mark.parametrize("part_bytes", [None, 1000])
+def test_events_fold_in_sequence_whatever_order_they_arrive_in(spark, part_bytes):
     log = small_table(spark, random.Random(1).sample(LOG, len(LOG)), EVENTS).withColumn("event", F.lit("clash"))
-    found = {row["conv_id"]: row for row in rows_of(render(fold_events(log)))}
+    found = {row["conv_id"]: row for row in rows_of(format_log(log, part_bytes=part_bytes))}
     assert {conv_id: row["text"] for conv_id, row in found.items()} == {
         1: "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nHi Hi thére<|im_end|>\n",
         2: "<|im_start|>tool\nb+<|im_end|>\n<|im_start|>user\nrestored<|im_end|>\n",
@@ -78,7 +80,7 @@ def test_a_long_conversation_is_cut_into_parts_that_join_up(spark, like_a_cluste
 
 
 def test_an_empty_log_and_no_python_in_the_plan(spark):
-    assert render(fold_events(small_table(spark, [], EVENTS))).count() == 0
-    plan = render(fold_events(small_table(spark, LOG, EVENTS)))._jdf.queryExecution().executedPlan().toString()
+    assert format_log(small_table(spark, [], EVENTS)).count() == 0
+    plan = format_log(small_table(spark, LOG, EVENTS))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange") == 1

@@ -21,6 +21,19 @@ TURN_END = "<|im_end|>\n"
 EVENT_KINDS = ("create", "delta", "edit", "regenerate", "delete")
 
 
+def format_log(
+    events: DataFrame, trained_roles: Sequence[str] = ("assistant",), part_bytes: int | None = None
+) -> DataFrame:
+    """Fold a log into its final messages and render them; see `fold_events` and `render`.
+
+    Whole conversations end up in one row each, so their log is partitioned by conversation, in the
+    only shuffle. Pass `part_bytes` if one may be too large for a task: it is then folded message by
+    message and rendered part by part.
+    """
+    log = events.repartition("conv_id") if part_bytes is None else events
+    return render(fold_events(log), trained_roles, part_bytes)
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages: `conv_id`, `message_id`, `position`, `role` and `text`.
 
@@ -30,10 +43,7 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     A null text or role is empty. An event that was delivered twice counts once. Among others with
     the same `seq`, deltas apply last, and then kind and text decide. Events of any other kind are
-    ignored, as are further columns. A null id is an id like any other.
-
-    The log is partitioned by message within conversation, so a long conversation is folded by many
-    tasks, and superseded events are never gathered.
+    ignored, as are further columns. A null id is an id like any other. Superseded events are never gathered.
     """
     event = F.struct(
         "seq", (F.col("kind") == "delta").alias("appends"), "kind", F.coalesce("text", F.lit("")).alias("text")
@@ -72,15 +82,16 @@ def render(
     """
     head = F.concat(F.lit(TURN_START), F.url_encode(F.coalesce("role", F.lit(""))), F.lit("\n"))
     turns = messages.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         F.struct("position", "message_id").alias("place"),
         F.concat(head, escape(F.coalesce("text", F.lit(""))), F.lit(TURN_END)).alias("turn"),
         F.when(F.col("role").isin(*trained_roles), F.octet_length(head)).alias("loss_from"),
     )
-    keys, size = ["conversation"], F.octet_length("turn")
+    keys, size = ["conv_id"], F.octet_length("turn")
     if part_bytes is not None:
-        segmented = in_segments(turns, ["conversation", "place"], partial(materialize, label="turns"))
-        counted = with_preceding(segmented, keys, ["place", "turn"], before=total_of(size))
+        boxed = turns.withColumn("conversation", F.struct("conv_id"))
+        segmented = in_segments(boxed, ["conversation", "place"], partial(materialize, label="turns"))
+        counted = with_preceding(segmented, ["conversation"], ["place", "turn"], before=total_of(size))
         turns, keys = counted.withColumn("part", F.floor(F.col("before") / part_bytes)), [*keys, "part"]
 
     so_far = Window.partitionBy(*keys).orderBy("place", "turn").rowsBetween(Window.unboundedPreceding, 0)
@@ -97,7 +108,7 @@ def render(
         )
     )
     part = F.lit(0).cast("bigint") if part_bytes is None else F.col("part")
-    return rendered.select("conversation.conv_id", part.alias("part"), "text", "loss_spans")
+    return rendered.select("conv_id", part.alias("part"), "text", "loss_spans")
 
 
 def escape(text: Column) -> Column:
