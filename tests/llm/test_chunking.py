@@ -61,3 +61,7 @@ def test_equal_texts_have_equal_fingerprints_wherever_they_stand(spark):
     assert first == again != other
     assert sum(int(first[at + 12 : at + 16], 16) for at in range(0, len(first), 16)) == len(prose(1).encode())
     assert null == empty == ""
+
+
+def test_an_empty_table(spark):
+    assert contained(spark, []) == []

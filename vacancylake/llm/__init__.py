@@ -1,4 +1,6 @@
 """Operators that prepare text corpora for training language models. Nothing else in the library depends on them.
 
-An operator that adds columns to its input replaces any of the same name and leaves all others alone.
+Three rules hold for all of them. A text of any length is read whole. An empty table gives an empty
+result with the usual columns. An operator that adds columns to its input replaces any of the same
+name and leaves all others alone, whatever they are called.
 """

@@ -31,6 +31,7 @@ def drop_boilerplate(
 
     Every row is a page, repeated or not, and stays in the result; a page of nothing but boilerplate
     becomes empty. A null text counts as a page without lines and stays null. Null is one more host.
+    No pages give no rows. An earlier `lines_dropped` is replaced, and other columns pass through.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")

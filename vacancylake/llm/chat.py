@@ -28,7 +28,7 @@ def format_log(
 
     Whole conversations end up in one row each, so their log is partitioned by conversation, in the
     only shuffle. Pass `part_bytes` if one may be too large for a task: it is then folded message by
-    message and rendered part by part.
+    message and rendered part by part. An empty log gives no rows.
     """
     log = events.repartition("conv_id") if part_bytes is None else events
     return render(fold_events(log), trained_roles, part_bytes)

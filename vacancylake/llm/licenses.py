@@ -63,7 +63,8 @@ def scan_licenses(
     licence file that matches nothing is `NOASSERTION`, and still hides the directories above its own.
     Of several in a directory, the strongest match counts, then the first path. Paths are separated
     by `/` and should begin with their repository. A null text has no licence of its own, a null path
-    inherits none, and repeated rows stay, with equal results.
+    inherits none, and repeated rows stay, with equal results. No files give no rows. The four new
+    columns replace any of their names, and all others pass through.
     """
     index = _TemplateIndex(options)
     candidates, note, match, parent = (free_name(files, name) for name in ("candidates", "note", "match", "parent"))

@@ -71,7 +71,8 @@ def plan_mix(
 
     Null is one more source. A null or negative size or weight is 0, and a source of size 0 gives
     nothing. A draw depends only on the seed and the id, or on the whole row if the id is null, so
-    reruns agree, and repeated rows are sampled together as if they were one larger document.
+    reruns agree, and repeated rows are sampled together as if they were one larger document. No
+    documents give no rows. The three new columns replace any of their names, and all others pass through.
     """
     size = F.greatest(size.cast("bigint"), F.lit(0))
     identity = F.when(F.col(doc_id).isNotNull(), F.xxhash64(doc_id)).otherwise(row_digest(documents))

@@ -97,7 +97,8 @@ def search(
     the smaller id. The entry with a query's own id is no candidate. Queries are usable on the terms
     of `build_index`. `confidence` is the width of the error bound in standard deviations: at 3, a
     true neighbour is passed over less than once in 700 times. A block holds about `block_values`
-    vector components.
+    vector components. With fewer than `k` candidates a query gets them all, so an empty index gives
+    no rows. Further columns are ignored.
     """
     quantizer = index.quantizer
     asked = _usable(queries, vec_id, vector).where(F.size("vector") == len(quantizer.centre))

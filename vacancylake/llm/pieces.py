@@ -35,7 +35,8 @@ def encode(documents: DataFrame, model: PieceModel, text: str = "text") -> DataF
 
     No start or end marker is added. An empty text has no ids, and a null text gives three nulls.
     A text is not lossless if the model's normaliser changes it; even one that does nothing else
-    reads U+2581 as a space.
+    reads U+2581 as a space. Every row stays, repeated or not, and no rows give no rows. The three new
+    columns replace any of their names, and all others pass through.
     """
     compiled = broadcast_with_code(documents.sparkSession, (_Encoder(model), _Decoder(model)))
 

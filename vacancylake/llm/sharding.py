@@ -39,7 +39,8 @@ def assign_shards(
     Rows with an equal `group`, a number or a text, stay together, and shards follow its order. The
     rows with a null group are the first group. A null or negative `size` counts as 0. Repeated rows
     all stay. A shard is empty only if there are fewer groups than shards: where one outsized group
-    leaves shards to spare, the fullest of the others are halved.
+    leaves shards to spare, the fullest of the others are halved. No rows give no rows. The two
+    new columns replace any of their names, and all others pass through.
 
     Within a shard, rows are in a fixed pseudo-random order. They are numbered in `lanes` separate
     runs, so no task sorts a whole shard or a whole group. Each pass of the search fetches about
