@@ -71,12 +71,13 @@ def test_a_drifting_text_and_a_crowd_of_copies_across_many_blocks(spark, like_a_
     assert found == plain_groups(rows_of(table))
 
 
-def test_one_unchanged_row_of_each_group_stays(spark):
+def test_one_unchanged_row_of_each_group_stays_after_one_shuffle_of_each_side(spark, like_a_cluster):
     table = small_table(spark, odd_documents(), DOCUMENTS).withColumns(
         {"row": F.lit(1), "fingerprint": F.create_map(F.lit("a"), F.lit(2)), "odd.name": F.lit(3)}
     )
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(row_") == 2
     found, given = rows_of(kept), rows_of(table)
     assert all(row in given for row in found)
     assert Counter(row["doc_id"] for row in found) == Counter([1, 4, 5, 7, 8, 9, 10, 12, 12, None, -5])

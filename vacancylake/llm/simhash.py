@@ -89,12 +89,11 @@ def drop_near_duplicates(
     documents: DataFrame, options: SimHashOptions = SimHashOptions(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Keep exactly one row of each component, unchanged: one with its smallest id, null ids coming last."""
-    identity = F.struct(
-        F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), row_digest(documents).alias("digest")
-    )
-    members = _with_components(documents.select(identity.alias("row"), F.col(text).alias("text")), options)
+    # A plain text, unlike a struct, has the same type when it is read back, so the window and the join share a shuffle.
+    identity = F.concat_ws(" ", row_digest(documents), doc_id)
+    members = _with_components(documents.select(identity, doc_id, text).toDF("row", "id", "text"), options)
     row, turn = free_name(documents, "row"), free_name(documents, "turn")
-    survivors = members.groupBy("component").agg(F.min("row").alias(row))
+    survivors = members.groupBy("component").agg(F.min_by("row", F.struct(F.isnull("id"), "id", "row")).alias(row))
     # Spark turns this filter into a limit on both sides of the shuffle, so a much repeated row stays cheap.
     numbered = documents.withColumn(row, identity).withColumn(
         turn, F.row_number().over(Window.partitionBy(row).orderBy(row))
