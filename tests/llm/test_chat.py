@@ -79,6 +79,21 @@ def test_a_long_conversation_is_cut_into_parts_that_join_up(spark, like_a_cluste
         assert [text for row in own for text in row["loss"]] == whole["loss"]
 
 
+@pytest.mark.parametrize(("hot_id", "broadcast_bytes"), [(7, "10485760"), (None, "-1")])
+def test_only_an_outsized_conversation_of_a_log_is_cut(spark, configure, hot_id, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    kinds = ("create", "regenerate", "delta")
+    hot = [(hot_id, 10 + n, f"m{n // 3}", kinds[n % 3], "assistant", f"<|é{n}") for n in range(900)]
+    log = small_table(spark, LOG + hot, EVENTS).withColumn("outsized", F.lit("clash"))
+    parts = read_back(format_log(log, part_bytes=2000))
+    assert max(len(row["text"].encode()) for row in parts) < 2100
+    assert {row["conv_id"] for row in parts if row["part"] > 0} == {hot_id}
+    grouped = [list(own) for _, own in groupby(parts, lambda row: row["conv_id"])]
+    for whole, own in zip(read_back(format_log(log, part_bytes=None)), grouped, strict=True):
+        assert "".join(row["text"] for row in own) == whole["text"]
+        assert [text for row in own for text in row["loss"]] == whole["loss"]
+
+
 def test_an_empty_log_and_no_python_in_the_plan(spark):
     assert format_log(small_table(spark, [], EVENTS)).count() == 0
     plan = format_log(small_table(spark, LOG, EVENTS))._jdf.queryExecution().executedPlan().toString()

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylake.functions.columns import let
+from vacancylake.llm.corpus import free_name
+from vacancylake.llm.joins import look_up
 from vacancylake.operators.sequences import in_segments, total_of, with_preceding
 from vacancylake.sources.scratch import materialize
 
@@ -20,18 +22,29 @@ TURN_END = "<|im_end|>\n"
 
 EVENT_KINDS = ("create", "delta", "edit", "regenerate", "delete")
 
+PART_BYTES = 16 << 20
+
 
 def format_log(
-    events: DataFrame, trained_roles: Sequence[str] = ("assistant",), part_bytes: int | None = None
+    events: DataFrame, trained_roles: Sequence[str] = ("assistant",), part_bytes: int | None = PART_BYTES
 ) -> DataFrame:
-    """Fold a log into its final messages and render them; see `fold_events` and `render`.
+    """Fold a log into its final messages and render them in parts of about `part_bytes`; see `fold_events`, `render`.
 
-    Whole conversations end up in one row each, so their log is partitioned by conversation, in the
-    only shuffle. Pass `part_bytes` if one may be too large for a task: it is then folded message by
-    message and rendered part by part. An empty log gives no rows.
+    The log is measured first. Conversations that are sure to be a single part are partitioned by
+    conversation, in their only shuffle. Any other is folded message by message and rendered part by
+    part, so it may hold any share of the log. Both ways give the same rows. With `part_bytes` None,
+    nothing is measured or cut. An empty log gives no rows.
     """
-    log = events.repartition("conv_id") if part_bytes is None else events
-    return render(fold_events(log), trained_roles, part_bytes)
+
+    def whole(log: DataFrame) -> DataFrame:
+        return render(fold_events(log.repartition("conv_id")), trained_roles)
+
+    if part_bytes is None or (outsized := _outsized(events, part_bytes)).isEmpty():
+        return whole(events)
+    mark = free_name(events, "outsized")
+    marked = look_up(events, F.col("conv_id"), outsized, mark)
+    in_parts = render(fold_events(marked.where(F.isnotnull(mark))), trained_roles, part_bytes)
+    return whole(marked.where(F.isnull(mark))).union(in_parts)
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -141,3 +154,11 @@ def masked_texts(text: Column, loss_spans: Column) -> Column:
         )
 
     return let(text.cast("binary"), cut)
+
+
+def _outsized(events: DataFrame, part_bytes: int) -> DataFrame:
+    """As `key`, the conversations that would exceed one part if every event were a turn and all of it were escaped."""
+    text, role = (F.zeroifnull(F.octet_length(name)).cast("bigint") for name in ("text", "role"))
+    turn = 2 * text + 3 * role + len(f"{TURN_START}\n{TURN_END}")
+    sizes = events.groupBy(F.col("conv_id").alias("key")).agg(F.sum(turn).alias("most_bytes"))
+    return materialize(sizes.where(F.col("most_bytes") > part_bytes), "outsized-conversations")
