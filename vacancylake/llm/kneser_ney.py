@@ -96,15 +96,16 @@ class LanguageModel:
     traffic: list[float]
 
 
-def train(texts: DataFrame, order: int = 3, words_per_language: int = 250) -> LanguageModel:
+def train(texts: DataFrame, order: int = 3, min_word_share: float = 1 / 3000) -> LanguageModel:
     """Estimate a model from all of `lang` and `text`. The table is read twice.
 
+    A word with less than `min_word_share` of the words of every language counts as its shape.
     The three discounts of each length come from its counts of counts. Where there are too few for
     that, they are 0.5, 1 and 1.5. Without any words, every token is equally likely.
     """
     if not 2 <= order <= 6:
         raise ValueError("the order must be from 2 to 6")
-    grams = Grams(learn_vocabulary(texts, words_per_language, 2 ** min(_GRAM_BITS // order, _MOST_TOKEN_BITS)), order)
+    grams = Grams(learn_vocabulary(texts, min_word_share, 2 ** min(_GRAM_BITS // order, _MOST_TOKEN_BITS)), order)
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parcel_sized(batches):

@@ -11,10 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.llm.batches import bounded_slices, shipped
+from vacancylake.llm.joins import look_up
+from vacancylake.sources.scratch import Scratch
 
 SLICE_BYTES = 1 << 22
 
@@ -48,19 +50,24 @@ class Vocabulary:
         return tokens, owners
 
 
-def learn_vocabulary(texts: DataFrame, words_per_language: int, max_size: int) -> Vocabulary:
-    """From `lang` and `text`, the commonest words of each language. If they exceed `max_size`, each gets fewer."""
-    counts = (
-        texts.select("lang", "text")
-        .mapInArrow(shipped(_count_words), "lang string, word string, count bigint")
-        .groupBy("lang", "word")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > 1)
-    )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = counts.withColumn("rank", rank).where(F.col("rank") <= words_per_language)
-    chosen = common.groupBy("word").agg(F.min("rank").alias("rank")).orderBy("rank", "word")
-    return Vocabulary([row.word for row in chosen.limit(max_size - _FIRST_WORD).collect()])
+def learn_vocabulary(texts: DataFrame, min_share: float, max_size: int) -> Vocabulary:
+    """From `lang` and `text`, the words that occur twice or more and make up `min_share` of some language's words.
+
+    Every word is counted, and judged alone against its language's total, so no language is ranked
+    in one task. A language can give at most `1 / min_share` words. Should all languages together
+    give more than `max_size` tokens can number, the rarest of these are pooled by shape as well.
+    """
+    if not 0 < min_share <= 1:
+        raise ValueError("the share of a frequent word must be above 0 and at most 1")
+    partial = texts.select("lang", "text").mapInArrow(shipped(_count_words), "lang string, word string, count bigint")
+    count, total = F.col("count"), F.sum("count").alias("count")
+    with Scratch(texts.sparkSession) as scratch:
+        counts = scratch.keep(partial.groupBy("lang", "word").agg(total))
+        languages = scratch.keep(counts.groupBy(F.col("lang").alias("key")).agg(total))
+        repeated = look_up(counts.where(count > 1), F.col("lang"), languages, "language")
+        frequent = repeated.where(count / F.col("language.count") >= min_share).groupBy("word").agg(total)
+        numbered = frequent.orderBy(count.desc(), "word").limit(max_size - _FIRST_WORD)
+        return Vocabulary([row.word for row in numbered.collect()])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
