@@ -39,13 +39,14 @@ class FileSystemPath:
         matches = self._fs.globStatus(self._path)
         if not matches:
             raise FileNotFoundError(f"nothing matches {self._path.toString()}")
-        found = [
-            status.getPath()
+        # Listing a file that a glob has matched would cost an object store one more request for each.
+        found = (
+            status.getPath().toString()
             for match in matches
-            for status in self._fs.listStatus(match.getPath())
+            for status in (self._fs.listStatus(match.getPath()) if match.isDirectory() else [match])
             if status.isFile()
-        ]
-        return sorted(path.toString() for path in found if not path.getName().startswith(("_", ".")))
+        )
+        return sorted(path for path in found if not path.rpartition("/")[2].startswith(("_", ".")))
 
     def read_bytes(self) -> bytes:
         """The content of a small file."""
