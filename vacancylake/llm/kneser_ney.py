@@ -1,14 +1,13 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), estimated and applied by joins.
 
-An n-gram is its tokens packed into one number, the last in the lowest bits. The model is stored as
-one *weight* per n-gram: the log of how much seeing it raises the probability over backing off, plus
-the log of its own back-off factor as a context. A text's log probability is then the plain sum of the
-weights of all its n-grams of all lengths, an unseen one weighing nothing.
-
-For scoring, the model is sharded by the last two tokens, with the unigrams in every shard (Brants et
-al., 2007), so one shard can settle a position alone. Documents send their n-grams there in compressed
-parcels and get partial sums back. A shard is served by as many *lanes* as its share of the traffic
-needs, which spreads even the commonest pair of tokens over the cluster.
+Every word and n-gram of the training text is counted, and known by a 64-bit hash. The model is stored
+as one *weight* per n-gram: the log of how much seeing it raises the probability over backing off, plus
+the log of its own back-off factor as a context. A text's log probability is then that of as many unseen
+words, plus the weights of all its n-grams of all lengths, an unseen one weighing nothing.
+
+For scoring, the model is sharded by ranges of the hash, its single words included. Documents send
+their n-grams there in compressed parcels and get partial sums back. A shard is served by as many
+*lanes* as its share of the traffic needs, which spreads even the commonest word over the cluster.
 """
 
 import math
@@ -24,120 +23,87 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vacancylake.llm.batches import bounded_slices, shipped
-from vacancylake.llm.word_classes import END, SLICE_BYTES, START, Vocabulary, learn_vocabulary
+from vacancylake.llm.word_tokens import END, START, suffix_keys, tokenize
 from vacancylake.operators import Keep
 from vacancylake.sources.scratch import Scratch, materialize
 
-# A parcel's entries are an n-gram above the position of its document among those of the parcel.
-_GRAM_BITS, _OWNER_BITS = 51, 12
-_MOST_TOKEN_BITS = 17
+# A parcel's entries are an n-gram's key and the position of its document among those of the parcel.
+_SLICE_BYTES, _OWNER_BITS = 1 << 22, 12
+
+# The key of one more entry, which is sent for each word that repeats the one before it.
+_REPEAT = 0
 
 # Weights are whole multiples of this, so their sums do not depend on the order of adding.
 _WEIGHT_UNIT = 2.0**-20
 
 _FEWEST_SHARDS = 4
 _GRAMS_PER_SHARD = 500_000
-_TEXT_BYTES_PER_LANE = 64 << 20
-_SCATTERING_PRIME = 65_521
+_TEXT_BYTES_PER_LANE = 32 << 20
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _PARCELS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "size": pa.int32(), "entries": pa.binary()})
-_SUMS = pa.schema(dict.fromkeys(("key", "weight", "positions", "starts"), pa.int64()))
-
-
-@dataclass(frozen=True)
-class Grams:
-    """Makes packed n-grams of length `order` from texts."""
-
-    vocabulary: Vocabulary
-    order: int
-
-    @property
-    def bits(self) -> int:
-        """The width of one token."""
-        return (self.vocabulary.size - 1).bit_length()
-
-    def suffix[T: (Column, np.ndarray)](self, gram: T, length: int) -> T:
-        """The last `length` tokens."""
-        return gram % 2 ** (self.bits * length)
-
-    def shard[T: (Column, np.ndarray)](self, gram: T, shards: int) -> T:
-        """The shard that holds an n-gram and its suffixes."""
-        return self.suffix(gram, 2) % _SCATTERING_PRIME % shards
-
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams of all texts that have words, and the position of each one's text.
-
-        A text gives one n-gram of start tokens only, one ending in each word, and one for its end.
-        """
-        tokens, owners = self.vocabulary.tokenize(texts)
-        lengths = np.bincount(owners, minlength=len(texts))
-        ends = np.cumsum(lengths + self.order + 1)
-        stream = np.full(ends[-1], START, np.int64)
-        stream[np.arange(len(tokens)) + owners * (self.order + 1) + self.order] = tokens
-        stream[ends - 1] = END
-
-        grams = stream.copy()
-        for back in range(1, self.order):
-            grams[back:] |= stream[:-back] << back * self.bits
-        is_counted = stream != START
-        is_counted[ends - lengths - 2] = True
-        owners = np.repeat(np.arange(len(texts)), lengths + self.order + 1)
-        is_counted &= (lengths > 0)[owners]
-        return grams[is_counted], owners[is_counted]
+_SUMS = pa.schema(dict.fromkeys(("key", "weight", "lookups", "starts", "repeats"), pa.int64()))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A written table of each `gram`'s `weight`, and the share of all lookups that each of its shards gets."""
+    """A written table of each `gram`'s `weight`, and the share of all lookups that each of its shards gets.
+
+    `unseen` is the log probability, without a context, of any one word that was not in the training text.
+    """
 
-    grams: Grams
+    order: int
     weights: DataFrame
     traffic: list[float]
+    unseen: float
 
 
-def train(texts: DataFrame, order: int = 3, min_word_share: float = 1 / 3000) -> LanguageModel:
-    """Estimate a model from all of `lang` and `text`. The table is read twice.
+def train(texts: DataFrame, order: int = 3) -> LanguageModel:
+    """Estimate a model from every word of `text`.
 
-    A word with less than `min_word_share` of the words of every language counts as its shape.
     The three discounts of each length come from its counts of counts. Where there are too few for
-    that, they are 0.5, 1 and 1.5. Without any words, every token is equally likely.
+    that, they are 0.5, 1 and 1.5. What they take from single words is shared equally by the seen
+    words and the `unseen_words`. Without any words, every text has the perplexity 1.
     """
     if not 2 <= order <= 6:
         raise ValueError("the order must be from 2 to 6")
-    grams = Grams(learn_vocabulary(texts, min_word_share, 2 ** min(_GRAM_BITS // order, _MOST_TOKEN_BITS)), order)
+    schema = pa.schema(dict.fromkeys([*_tokens(order), "count"], pa.int64()))
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parcel_sized(batches):
-            found, _ = grams.of(batch["text"])
-            yield pa.record_batch(list(np.unique_counts(found[grams.suffix(found, 1) != START])), ["gram", "count"])
+            grams, _ = _grams(batch["text"], order)
+            found = pa.table(list(grams[:, grams[0] != START]), _tokens(order))
+            counted = found.group_by(_tokens(order), use_threads=False).aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "count"}).to_batches()
 
     with Scratch(texts.sparkSession) as scratch:
-        partial = texts.select("text").mapInArrow(shipped(count_grams), "gram bigint, count bigint")
-        counts = {order: scratch.keep(partial.groupBy("gram").agg(F.sum("count").alias("count")))}
+        # The rows are already summed by slice, so a second sum before the shuffle would gain little.
+        partial = texts.select("text").mapInArrow(shipped(count_grams), from_arrow_schema(schema))
+        by_gram = partial.repartition(*_tokens(order)).groupBy(*_tokens(order))
+        counts = {order: scratch.keep(by_gram.agg(F.sum("count").alias("count")))}
         # A shorter n-gram counts the distinct tokens that it follows, not its occurrences.
         for length in range(order - 1, 0, -1):
-            suffixes = counts[length + 1].groupBy(grams.suffix(F.col("gram"), length).alias("gram"))
-            counts[length] = scratch.keep(suffixes.count())
-        weights = materialize(_weights(grams, counts, scratch.keep), "language-model")
-        return LanguageModel(grams, weights, _traffic(grams, counts[order]))
+            counts[length] = scratch.keep(counts[length + 1].groupBy(*_tokens(length)).count())
+        weights, unseen = _weights(counts, scratch.keep)
+        return LanguageModel(order, materialize(weights, "language-model"), _traffic(counts[order], order), unseen)
 
 
 def perplexities(model: LanguageModel, texts: DataFrame) -> DataFrame:
-    """From a 64-bit `key` and `text`, the `perplexity` and `n_tokens` of each key whose text has words.
+    """From a 64-bit `key` and `text`, the `perplexity`, `n_tokens` and `repeat_share` of each key whose text has words.
 
-    The end of a text counts as a token. Rows may share a key if they share the text.
+    The end of a text counts as a token, and a repeat is a word that equals the one before it. Rows may
+    share a key if they share the text.
     """
-    grams, shards = model.grams, len(model.traffic)
+    order, shards = model.order, len(model.traffic)
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     lanes = F.get(F.lit([int(volume * share) // _TEXT_BYTES_PER_LANE + 1 for share in model.traffic]), "shard")
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parcel_sized(batches):
-            yield from _parcels(grams, shards, batch)
+            yield from _parcels(order, shards, batch)
 
     def answer(weights: pa.Table, parcels: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_partial_sums(grams, weights.sort_by("gram"), parcels), _SUMS)
+        return pa.Table.from_batches(_partial_sums(weights.sort_by("gram"), parcels), _SUMS)
 
     # The lane follows the input partition, so a task that is run again sends every n-gram the same way.
     parcels = (
@@ -145,21 +111,18 @@ def perplexities(model: LanguageModel, texts: DataFrame) -> DataFrame:
         .mapInArrow(shipped(post), from_arrow_schema(_PARCELS))
         .withColumn("lane", F.spark_partition_id() % lanes)
     )
-    gram = F.col("gram")
-    homes = F.when(gram == grams.suffix(gram, 1), F.sequence(F.lit(0), F.lit(shards - 1))).otherwise(
-        F.array(grams.shard(gram, shards).cast("int"))
-    )
-    weights = model.weights.withColumn("shard", F.explode(homes))
+    weights = model.weights.withColumn("shard", _shard(F.col("gram"), shards))
     weights = weights.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     sums = (
         weights.groupBy("shard", "lane")
         .cogroup(parcels.groupBy("shard", "lane"))
         .applyInArrow(shipped(answer), from_arrow_schema(_SUMS))
     )
-    tokens = F.sum("positions") - F.sum("starts")
+    tokens = F.sum("lookups") / order - F.sum("starts")
     return sums.groupBy("key").agg(
-        F.exp(-F.sum("weight") / tokens * _WEIGHT_UNIT).alias("perplexity"),
+        F.exp(-F.sum("weight") / tokens * _WEIGHT_UNIT - model.unseen).alias("perplexity"),
         (tokens / F.sum("starts")).cast("bigint").alias("n_tokens"),
+        (F.sum("repeats") / tokens).alias("repeat_share"),
     )
 
 
@@ -173,83 +136,124 @@ def discounts(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _weights(grams: Grams, counts: dict[int, DataFrame], keep: Keep) -> DataFrame:
-    spark, gram, count = counts[1].sparkSession, F.col("gram"), F.col("count")
+def unseen_words(counts_of_counts: dict[int, int]) -> float:
+    """How many words the training text missed, from how many it has once and twice (Chao, 1987). At least one."""
+    once, twice = (counts_of_counts.get(count, 0) for count in (1, 2))
+    return max(1.0, once * (once - 1) / (2 * (twice + 1)))
+
+
+def _tokens(length: int) -> list[str]:
+    """The columns of an n-gram, its last token first."""
+    return [f"token{back}" for back in range(length)]
+
+
+def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all texts that have words, in a row for each of `_tokens`, and the position of each one's text.
+
+    A text gives one n-gram of start tokens only, one ending in each word, and one for its end.
+    """
+    tokens, owners = tokenize(texts)
+    lengths = np.bincount(owners, minlength=len(texts))
+    ends = np.cumsum(lengths + order + 1)
+    stream = np.full(ends[-1], START, np.int64)
+    stream[np.arange(len(tokens)) + owners * (order + 1) + order] = tokens
+    stream[ends - 1] = END
+
+    is_counted = stream != START
+    is_counted[ends - lengths - 2] = True
+    owners = np.repeat(np.arange(len(texts), dtype=np.uint16), lengths + order + 1)
+    places = np.flatnonzero(is_counted & (lengths > 0)[owners])
+    return np.stack([stream[places - back] for back in range(order)]), owners[places]
+
+
+def _weights(counts: dict[int, DataFrame], keep: Keep) -> tuple[DataFrame, float]:
+    """The table of weights and the log probability of an unseen word, from the counts of each length."""
+    order, count = max(counts), F.col("count")
     every_count = reduce(DataFrame.union, (table.select(F.lit(n).alias("n"), "count") for n, table in counts.items()))
     tally = every_count.where(count <= 4).groupBy("n", "count").agg(F.count("*")).collect()
 
-    tokens = spark.range(END, grams.vocabulary.size, numPartitions=1).toDF("gram")
-    levels = counts | {1: tokens.join(counts[1], "gram", "left").fillna(0)}
-    context, terms = F.shiftright(gram, grams.bits).alias("context"), []
-    shorter = spark.range(1).select("id", F.lit(1 / (grams.vocabulary.size - END))).toDF("suffix", "lower")
-    for length in range(1, grams.order + 1):
-        steps = F.lit([0.0, *discounts({seen: number for n, seen, number in tally if n == length})])
-        discount = F.get(steps, F.least(count, F.lit(3)).cast("int"))
-        backoff = F.coalesce(F.try_divide(F.sum(discount), F.sum(count)), F.lit(1.0))
-        contexts = keep(levels[length].groupBy(context).agg(F.sum(count).alias("total"), backoff.alias("backoff")))
-        joined = (
-            levels[length]
-            .withColumn("context", context)
-            .join(contexts, "context")
-            .select("gram", F.zeroifnull(F.try_divide(count - discount, "total")).alias("own"), "backoff")
-            .join(shorter, grams.suffix(gram, length - 1) == F.col("suffix"))
-        )
-        backed_off = F.col("backoff") * F.col("lower")
-        probability = F.col("own") + backed_off
-        if length < grams.order:
-            joined = keep(joined)
-            shorter = joined.select(gram.alias("suffix"), probability.alias("lower"))
-        if length > 1:
+    terms = []
+    for length in range(1, order + 1):
+        tokens, counts_of_counts = _tokens(length), {seen: number for n, seen, number in tally if n == length}
+        discount = F.get(F.lit([0.0, *discounts(counts_of_counts)]), F.least(count, F.lit(3)).cast("int"))
+        figures = [F.sum(count).alias("total"), (F.sum(discount) / F.sum(count)).alias("backoff")]
+        gram = F.xxhash64(*tokens).alias("gram")
+        if length == 1:
+            total, backoff, words = counts[1].agg(*figures, F.count("*")).first()
+            unseen = (backoff or 1.0) / (words + unseen_words(counts_of_counts))
+            joined = counts[1].select(gram, "count", F.lit(total or 1).alias("total"))
+            backed_off = F.lit(unseen)
+        else:
+            context, suffix = F.xxhash64(*tokens[1:]).alias("context"), F.xxhash64(*tokens[:-1]).alias("suffix")
+            contexts = keep(counts[length].groupBy(context).agg(*figures))
             terms.append(contexts.select(F.col("context").alias("gram"), F.log("backoff").alias("term")))
-        terms.append(joined.select("gram", F.log(probability / (backed_off if length > 1 else 1)).alias("term")))
+            shorter = joined.select("gram", "probability").toDF("suffix", "lower")
+            joined = counts[length].select(gram, context, suffix, "count").join(contexts, "context")
+            joined, backed_off = joined.join(shorter, "suffix"), F.col("backoff") * F.col("lower")
+        probability = (count - discount) / F.col("total") + backed_off
+        joined = joined.select("gram", probability.alias("probability"), F.log(probability / backed_off).alias("term"))
+        if length < order:
+            joined = keep(joined)
+        terms.append(joined.select("gram", "term"))
 
     # The longest n-grams are no contexts, so they have one term each and need not be shuffled again.
     summed = reduce(DataFrame.union, terms[:-1]).groupBy("gram").agg(F.sum("term").alias("term")).union(terms[-1])
-    return summed.select("gram", F.rint(F.col("term") / _WEIGHT_UNIT).cast("int").alias("weight"))
+    return summed.select("gram", F.rint(F.col("term") / _WEIGHT_UNIT).cast("int").alias("weight")), math.log(unseen)
+
+
+def _shard(key: Column, shards: int) -> Column:
+    return F.shiftright((F.shiftright(key, 32) + 2**31) * shards, 32).cast("int")
 
 
-def _traffic(grams: Grams, counts: DataFrame) -> list[float]:
+def _traffic(counts: DataFrame, order: int) -> list[float]:
     shards = max(_FEWEST_SHARDS, math.ceil(counts.count() / _GRAMS_PER_SHARD))
-    lookups = dict(counts.groupBy(grams.shard(F.col("gram"), shards)).sum("count").collect())
-    return [lookups.get(shard, 0) / sum(lookups.values()) if lookups else 1.0 for shard in range(shards)]
+    homes = F.array(*(_shard(F.xxhash64(*_tokens(length + 1)), shards) for length in range(order)))
+    lookups = dict(counts.select(F.explode(homes).alias("shard"), "count").groupBy("shard").sum("count").collect())
+    # Unseen n-grams fall evenly on the shards, wherever those of the training text lie.
+    return [max(lookups.get(shard, 0) / (sum(lookups.values()) or 1), 1 / shards) for shard in range(shards)]
 
 
 def _parcel_sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of rows with a bounded amount of text, and few enough to be numbered within a parcel."""
     for batch in batches:
-        sizes = pc.max_element_wise(pc.binary_length(batch["text"]), SLICE_BYTES >> _OWNER_BITS)
-        yield from (batch[rows] for rows in bounded_slices(sizes, SLICE_BYTES))
-
-
-def _parcels(grams: Grams, shards: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """One row for each shard. Sorted entries differ by little, and their bytes of like weight compress well."""
-    found, owners = grams.of(batch["text"])
-    entries = np.sort(found << _OWNER_BITS | owners)
-    homes = grams.shard(entries >> _OWNER_BITS, shards).astype(np.uint16)
-    by_shard = np.split(entries[np.argsort(homes, kind="stable")], np.cumsum(np.bincount(homes))[:-1])
-    keys = batch["key"].to_numpy().tobytes()
-    for shard, own in enumerate(by_shard):
-        if len(own):
-            planes = np.diff(own, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
-            yield pa.record_batch([[shard], [keys], [len(own)], [pa.compress(planes, "zstd", asbytes=True)]], _PARCELS)
-
-
-def _partial_sums(grams: Grams, weights: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-    known, weight_of = weights["gram"].to_numpy(), weights["weight"].to_numpy()
-    for keys, size, packed in zip(parcels["keys"], parcels["size"], parcels["entries"], strict=True):
-        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 8 * size.as_py(), "zstd"), np.uint8)
-        entries = np.cumsum(np.frombuffer(planes.reshape(8, -1).T.tobytes(), np.int64))
-        asked, owners = entries >> _OWNER_BITS, entries & 2**_OWNER_BITS - 1
-        is_new = np.diff(asked, prepend=0) != 0
-        distinct, spread = asked[is_new], np.cumsum(is_new) - 1
-
-        found = np.zeros(len(distinct))
-        for length in range(1, grams.order + 1):
-            suffixes = grams.suffix(distinct, length)
-            at = np.searchsorted(known, suffixes).clip(max=len(known) - 1)
-            found += np.where(known[at] == suffixes, weight_of[at], 0)
-
-        keys, is_start = np.frombuffer(keys.as_buffer(), np.int64), grams.suffix(distinct, 1) == START
-        sums = (np.bincount(owners, values, len(keys)) for values in (found[spread], None, is_start[spread]))
-        answers = pa.record_batch([keys, *(total.astype(np.int64) for total in sums)], _SUMS)
-        yield answers.filter(pc.greater(answers["positions"], 0))
+        sizes = pc.max_element_wise(pc.binary_length(batch["text"]), _SLICE_BYTES >> _OWNER_BITS)
+        yield from (batch[rows] for rows in bounded_slices(sizes, _SLICE_BYTES))
+
+
+def _entries(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of the texts' n-grams of all lengths and of their repeats, and the text of each."""
+    grams, owners = _grams(texts, order)
+    repeaters = owners[(grams[0] == grams[1]) & (grams[0] != START)]
+    asked = np.append(suffix_keys(grams), np.full(len(repeaters), _REPEAT))
+    by_key = np.argsort(asked)
+    return asked[by_key], np.append(np.tile(owners, order), repeaters)[by_key]
+
+
+def _parcels(order: int, shards: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """One row for each shard. Sorted keys differ by little, and their bytes of like weight compress well."""
+    (entries, owners), documents = _entries(batch["text"], order), batch["key"].to_numpy()
+    cuts = np.searchsorted(((entries >> 32) + 2**31) * shards >> 32, np.arange(1, shards))
+    for shard, (asked, askers) in enumerate(zip(np.split(entries, cuts), np.split(owners, cuts), strict=True)):
+        if len(asked):
+            is_present = np.bincount(askers, minlength=len(documents)) > 0
+            columns = np.diff(asked, prepend=0), (np.cumsum(is_present) - 1).astype(np.uint16)[askers]
+            planes = b"".join(column.view(np.uint8).reshape(len(asked), -1).T.tobytes() for column in columns)
+            packed = pa.compress(planes, "zstd", asbytes=True)
+            yield pa.record_batch([[shard], [documents[is_present].tobytes()], [len(asked)], [packed]], _PARCELS)
+
+
+def _partial_sums(weights: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+    # A last key without weight lets every search end on an entry, even in an empty shard.
+    known, weight_of = np.append(weights["gram"].to_numpy(), 2**63 - 1), np.append(weights["weight"].to_numpy(), 0)
+    start = suffix_keys(np.array([[START]], np.int64)).item()
+    for keys, size, packed in zip(parcels["keys"], parcels["size"].to_pylist(), parcels["entries"], strict=True):
+        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 10 * size, "zstd"), np.uint8).reshape(10, size)
+        asked = np.cumsum(np.frombuffer(planes[:8].T.tobytes(), np.int64))
+        owners = planes[8] | planes[9].astype(np.int64) << 8
+
+        at = np.searchsorted(known, asked)
+        found = np.where(known[at] == asked, weight_of[at], 0)
+
+        keys, is_repeat = np.frombuffer(keys.as_buffer(), np.int64), asked == _REPEAT
+        sums = (np.bincount(owners, values, len(keys)) for values in (found, ~is_repeat, asked == start, is_repeat))
+        yield pa.record_batch([keys, *(total.astype(np.int64) for total in sums)], _SUMS)
