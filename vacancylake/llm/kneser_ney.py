@@ -42,13 +42,14 @@ _TEXT_BYTES_PER_LANE = 32 << 20
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _PARCELS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "size": pa.int32(), "entries": pa.binary()})
-_SUMS = pa.schema(dict.fromkeys(("key", "weight", "lookups", "starts", "repeats"), pa.int64()))
+_SUMS = pa.schema(dict.fromkeys(("key", "weight", "alone", "lookups", "starts", "repeats"), pa.int64()))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A written table of each `gram`'s `weight`, and the share of all lookups that each of its shards gets.
 
+    The table's `alone` is what a single word weighs if contexts are ignored, and 0 for longer n-grams.
     `unseen` is the log probability, without a context, of any one word that was not in the training text.
     """
 
@@ -89,10 +90,11 @@ def train(texts: DataFrame, order: int = 3) -> LanguageModel:
 
 
 def perplexities(model: LanguageModel, texts: DataFrame) -> DataFrame:
-    """From a 64-bit `key` and `text`, the `perplexity`, `n_tokens` and `repeat_share` of each key whose text has words.
+    """From a 64-bit `key` and `text`, the `perplexity` and `n_tokens` of each key whose text has words.
 
-    The end of a text counts as a token, and a repeat is a word that equals the one before it. Rows may
-    share a key if they share the text.
+    `repeat_share` of its tokens equal the word before them. `context_gain` is the mean log of how much
+    likelier its tokens are after the words before them than alone, which is about 0 for words in random
+    order. The end of a text counts as a token. Rows may share a key if they share the text.
     """
     order, shards = model.order, len(model.traffic)
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -123,6 +125,7 @@ def perplexities(model: LanguageModel, texts: DataFrame) -> DataFrame:
         F.exp(-F.sum("weight") / tokens * _WEIGHT_UNIT - model.unseen).alias("perplexity"),
         (tokens / F.sum("starts")).cast("bigint").alias("n_tokens"),
         (F.sum("repeats") / tokens).alias("repeat_share"),
+        ((F.sum("weight") - F.sum("alone")) / tokens * _WEIGHT_UNIT).alias("context_gain"),
     )
 
 
@@ -186,7 +189,7 @@ def _weights(counts: dict[int, DataFrame], keep: Keep) -> tuple[DataFrame, float
         else:
             context, suffix = F.xxhash64(*tokens[1:]).alias("context"), F.xxhash64(*tokens[:-1]).alias("suffix")
             contexts = keep(counts[length].groupBy(context).agg(*figures))
-            terms.append(contexts.select(F.col("context").alias("gram"), F.log("backoff").alias("term")))
+            terms.append(contexts.select("context", F.log("backoff"), F.lit(0.0)).toDF("gram", "weight", "alone"))
             shorter = joined.select("gram", "probability").toDF("suffix", "lower")
             joined = counts[length].select(gram, context, suffix, "count").join(contexts, "context")
             joined, backed_off = joined.join(shorter, "suffix"), F.col("backoff") * F.col("lower")
@@ -194,11 +197,12 @@ def _weights(counts: dict[int, DataFrame], keep: Keep) -> tuple[DataFrame, float
         joined = joined.select("gram", probability.alias("probability"), F.log(probability / backed_off).alias("term"))
         if length < order:
             joined = keep(joined)
-        terms.append(joined.select("gram", "term"))
+        terms.append(joined.select("gram", "term", F.col("term") * int(length == 1)).toDF("gram", "weight", "alone"))
 
     # The longest n-grams are no contexts, so they have one term each and need not be shuffled again.
-    summed = reduce(DataFrame.union, terms[:-1]).groupBy("gram").agg(F.sum("term").alias("term")).union(terms[-1])
-    return summed.select("gram", F.rint(F.col("term") / _WEIGHT_UNIT).cast("int").alias("weight")), math.log(unseen)
+    summed = terms[-1].union(reduce(DataFrame.union, terms[:-1]).groupBy("gram").sum("weight", "alone"))
+    rounded = (F.rint(F.col(name) / _WEIGHT_UNIT).cast("int").alias(name) for name in ("weight", "alone"))
+    return summed.select("gram", *rounded), math.log(unseen)
 
 
 def _shard(key: Column, shards: int) -> Column:
@@ -244,7 +248,8 @@ def _parcels(order: int, shards: int, batch: pa.RecordBatch) -> Iterator[pa.Reco
 
 def _partial_sums(weights: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
     # A last key without weight lets every search end on an entry, even in an empty shard.
-    known, weight_of = np.append(weights["gram"].to_numpy(), 2**63 - 1), np.append(weights["weight"].to_numpy(), 0)
+    known = np.append(weights["gram"].to_numpy(), 2**63 - 1)
+    weight_of, alone_of = (np.append(weights[name].to_numpy(), 0) for name in ("weight", "alone"))
     start = suffix_keys(np.array([[START]], np.int64)).item()
     for keys, size, packed in zip(parcels["keys"], parcels["size"].to_pylist(), parcels["entries"], strict=True):
         planes = np.frombuffer(pa.decompress(packed.as_buffer(), 10 * size, "zstd"), np.uint8).reshape(10, size)
@@ -252,8 +257,9 @@ def _partial_sums(weights: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBat
         owners = planes[8] | planes[9].astype(np.int64) << 8
 
         at = np.searchsorted(known, asked)
-        found = np.where(known[at] == asked, weight_of[at], 0)
+        at = np.where(known[at] == asked, at, -1)
 
         keys, is_repeat = np.frombuffer(keys.as_buffer(), np.int64), asked == _REPEAT
-        sums = (np.bincount(owners, values, len(keys)) for values in (found, ~is_repeat, asked == start, is_repeat))
+        found = weight_of[at], alone_of[at], ~is_repeat, asked == start, is_repeat
+        sums = (np.bincount(owners, values, len(keys)) for values in found)
         yield pa.record_batch([keys, *(total.astype(np.int64) for total in sums)], _SUMS)
