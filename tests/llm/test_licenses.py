@@ -53,6 +53,20 @@ def test_own_wording_beats_the_nearest_licence_file(spark, configure, threshold)
     assert [(row["license"], row["origin"], row["license_path"]) for row in found] == [file[2:] for file in TREE]
 
 
+def test_a_notice_is_found_among_other_sentences_of_its_line(spark):
+    # Headers and holders made up for the test.
+    headers = {
+        "Copyright 2020 Acme. Released under the MIT License.": "MIT",
+        "/* (c) 2019 Acme, Inc. Licensed under the Apache License, Version 2.0. Ask Jo Doe first. */": "Apache-2.0",
+        "x = 1\n# Photo 2021 Jo Doe (Acme Ltd.) Licensed under CC BY-NC 4.0; thanks to Kim!": "CC-BY-NC-4.0",
+        "Copyright 2020 Acme. All rights reserved. Released under the MIT License.": "MIT",
+        "Copyright 2020 Acme Widgets. All rights reserved.": "LicenseRef-Proprietary",
+        "Copyright 2020 Acme. Jo studied at MIT. The license was released.": None,
+    }
+    found = scan_licenses(small_table(spark, [(str(n), text) for n, text in enumerate(headers)], FILES))
+    assert [row.license for row in found.orderBy("path").collect()] == list(headers.values())
+
+
 def test_the_cosine_equals_one_worked_out_by_hand(spark):
     options = ScanOptions({"A": ["alpha alpha shared"], "B": ["beta shared"]}, min_cosine=0.1)
     (row,) = scan_licenses(small_table(spark, [("f", "Shared, alpha; novel")], FILES), options).collect()

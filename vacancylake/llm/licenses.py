@@ -25,12 +25,14 @@ from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import small_table
 
 UNRECOGNISED = "NOASSERTION"
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
 
 # Words, and version numbers such as 2.0. Python and, with (?U), Java read this pattern alike.
 _TERM = r"[^\W_]+(?:\.\d+)?"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
 _LINE_OF_CODE = r"(?m)^[ \t]*+(?![#*;%]|//|/\*|--|<!--|$)"
 _BLANK_LINE = r"\n[ \t\r#*;%/-]*+\n"
+_SENTENCE_END = r"""[.!?;]["')\]]*+\s|\n"""
 _MOST_TEMPLATE_TERMS = 1_000_000
 
 # English function words, which are in nearly every text and so rule nothing out. No result depends on this list.
@@ -56,8 +58,9 @@ def scan_licenses(
     """The rows of `files` with `text` replaced by `license`, `cosine`, `origin` and `license_path`.
 
     The passages compared are the leading comment block, every paragraph and line of the whole text,
-    and all of a licence file such as `LICENSE` or `COPYING.txt`. A passage takes its closest template,
-    and a file the match that covers the most wording; ties go to the first identifier.
+    every sentence of a line, and all of a licence file such as `LICENSE` or `COPYING.txt`. A passage
+    takes its closest template, and a file the match that covers the most wording; ties go to the first
+    identifier. "All rights reserved" often precedes a grant, so it counts only if the file has no other match.
 
     `origin` is `own`, `inherited` or `none`, and `license_path` names the file with the evidence. A
     licence file that matches nothing is `NOASSERTION`, and still hides the directories above its own.
@@ -136,7 +139,7 @@ class _TemplateIndex:
     def passages(self, text: Column, is_license_file: Column) -> Column:
         """The terms of each passage of `text` that may match a template."""
         header, whole = F.split(text, _LINE_OF_CODE, 2)[0], F.when(is_license_file, text)
-        parts = F.concat(F.array(header, whole), F.split(text, _BLANK_LINE), F.split(text, "\n"))
+        parts = F.concat(F.array(header, whole), *(F.split(text, end) for end in (_BLANK_LINE, "\n", _SENTENCE_END)))
         terms = F.transform(
             F.array_distinct(parts), lambda part: F.regexp_extract_all(F.lower(part), F.lit(f"(?U){_TERM}"), 0)
         )
@@ -172,7 +175,8 @@ class _TemplateIndex:
         )
         found = F.struct("license", "cosine", (F.col("cosine") * F.col("length")).alias("strength"))
         closest = cosines.groupBy(*passage).agg(F.min_by(found, F.struct(-F.col("cosine"), found)).alias("found"))
-        strongest = F.min_by("found", F.struct(-F.col("found.strength"), "found"))
+        only_reserves = F.col("found.license") == RIGHTS_RESERVED
+        strongest = F.min_by("found", F.struct(only_reserves, -F.col("found.strength"), "found"))
         return closest.groupBy("key").agg(strongest.alias("found")).select("key", "found.*")
 
     def _may_reach_cosine(self, passage: Column, known: Column) -> Column:
