@@ -1,6 +1,7 @@
 """A Spark session with the settings these jobs run best with. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,16 @@ def separate_session(spark: SparkSession, settings: Mapping[str, str] | None = N
         if at_start.get(key) != value:
             session.conf.set(key, value)
     return session
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` to the session for one block. Other threads see them too, so they must not change results."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

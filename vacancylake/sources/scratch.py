@@ -6,12 +6,14 @@ and true size statistics, which a cache does not.
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.concurrency import run_together
+from vacancylake.session import configured
 from vacancylake.sources.filesystem import FileSystemPath, literal_path
 
 
@@ -25,6 +27,14 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return _write_and_read(frame.sparkSession, frame, work_folder(frame.sparkSession, label))
 
 
+def freed_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each write frees its shuffle files as it ends, and not when the driver next collects garbage.
+
+    A job of many written steps then needs the executors' disks for its largest step only.
+    """
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 class Scratch:
     """A work folder for tables that are needed only inside a `with` block, and removed after it."""
 
