@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, documents, odd_documents, prose
 from tests.tables import read_rows, rows_of
-from vacancylake.llm import simhash
+from vacancylake.llm import stars
 from vacancylake.llm.queries import group_near_duplicates
 from vacancylake.llm.simhash import SimHashOptions, close_pairs, drop_near_duplicates, near_duplicate_groups
 from vacancylake.llm.span_hashes import xxh64
@@ -64,7 +64,7 @@ def test_the_grid_finds_exactly_the_close_pairs(spark, distance, width):
 
 
 def test_a_drifting_text_and_a_crowd_of_copies_across_many_blocks(spark, like_a_cluster, monkeypatch):
-    monkeypatch.setattr(simhash, "_LINKS_PER_BLOCK", 10)
+    monkeypatch.setattr(stars, "_LINKS_PER_BLOCK", 10)
     words = prose(1, 2500).split()
     table = documents(spark, [" ".join(words[n : n + 2000]) for n in range(0, 300, 2)] + [prose(2)] * 100)
     found = Counter((a, b % 2**64, c) for a, b, c in near_duplicate_groups(table).collect())

@@ -10,31 +10,24 @@ of near copies spread over many cells, and none can have more partners than ther
 within the distance, so the work does not grow with the square of a group.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylake.llm.batches import bounded_slices, flat_bytes, shipped
+from vacancylake.llm.batches import shipped
 from vacancylake.llm.corpus import free_name, row_digest
 from vacancylake.llm.joins import look_up
-from vacancylake.llm.span_hashes import xxh64
-from vacancylake.operators import Keep
-from vacancylake.operators.components import connected_components
+from vacancylake.llm.shingles import shingle_hashes
+from vacancylake.llm.stars import component_roots
 from vacancylake.sources.scratch import Scratch, materialize
 
 _BITS = 64
-_HASH_SEED = 42
-_SLICE_BYTES = 1 << 18
 _SHINGLES_PER_TALLY = 65_535
-_LINKS_PER_BLOCK = 1_000_000
-_BATCHES_PER_BLOCK = 128
+_FINGERPRINTS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -63,9 +56,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        slices = bounded_slices(pc.binary_length(texts), _SLICE_BYTES)
-        hashes = (own for rows in slices for own in _shingle_hashes(texts[rows], shingle_words))
-        return pa.array(map(_majority, hashes), pa.int64())
+        return pa.array(map(_majority, shingle_hashes(texts, shingle_words)), pa.int64())
 
     return F.arrow_udf(shipped(fingerprints), "bigint")(text)
 
@@ -76,7 +67,8 @@ def near_duplicate_groups(
     """One row for each row of `documents`: `doc_id`, `fingerprint` and `component_id`.
 
     A component is all that can be reached over links, and is named by its smallest id; null if it
-    has none. Null and blank texts link like any other.
+    has none. Null and blank texts link like any other. Repeated rows all stay, no rows give no rows,
+    and other columns are ignored, whatever they are called.
     """
     members = _with_components(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), options)
     groups = members.groupBy(F.col("component").alias("key")).agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
@@ -88,7 +80,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, options: SimHashOptions = SimHashOptions(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Keep exactly one row of each component, unchanged: one with its smallest id, null ids coming last."""
+    """Keep exactly one row of each component, unchanged: one with its smallest id, null ids coming last.
+
+    All columns pass through, whatever they are called, and no rows give no rows.
+    """
     # A plain text, unlike a struct, has the same type when it is read back, so the window and the join share a shuffle.
     identity = F.concat_ws(" ", row_digest(documents), doc_id)
     members = _with_components(documents.select(identity, doc_id, text).toDF("row", "id", "text"), options)
@@ -117,24 +112,6 @@ def close_pairs(fingerprints: DataFrame, options: SimHashOptions = SimHashOption
     return left.join(right.hint("merge"), "cell").where(is_link).drop("cell")
 
 
-def _shingle_hashes(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """The hashes of each text's shingles. Once every word has one space after it, a shingle is a span of bytes."""
-    content, offsets = flat_bytes(pc.ascii_lower(texts))
-    content, offsets = np.insert(content, offsets, ord(" ")), offsets + np.arange(len(offsets))
-    is_space = (content == ord(" ")) | (content >= ord("\t")) & (content <= ord("\r"))
-    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
-    words = np.diff(np.searchsorted(edges[::2], offsets))
-    starts = np.cumulative_sum(edges[1::2] - edges[::2] + 1, include_initial=True)
-    content[is_space] = ord(" ")
-    squeezed = content[1:][~(is_space[1:] & is_space[:-1])]
-
-    text_ends = np.repeat(np.cumsum(words), words)
-    after = np.arange(len(text_ends)) + np.repeat(np.minimum(words, shingle_words), words)
-    fits = after <= text_ends
-    hashes = xxh64(squeezed, starts[:-1][fits], starts[after[fits]] - 1, _HASH_SEED)
-    return np.split(hashes, np.cumsum(np.maximum(words - shingle_words + 1, words > 0))[:-1])
-
-
 def _majority(hashes: np.ndarray) -> int:
     votes = np.zeros(_BITS, np.int64)
     for start in range(0, len(hashes), _SHINGLES_PER_TALLY):
@@ -170,27 +147,10 @@ def _with_components(documents: DataFrame, options: SimHashOptions) -> DataFrame
     """The rows with `text` replaced by `fingerprint` and `component`, the smallest fingerprint in reach."""
     with Scratch(documents.sparkSession) as scratch:
         hashed = scratch.keep(documents.withColumn("fingerprint", simhash("text", options.shingle_words)).drop("text"))
-        links = scratch.keep(close_pairs(hashed.select("fingerprint").distinct(), options))
-        roots = _components(links, scratch.keep).withColumnRenamed("node", "key")
+        # Each fingerprint becomes dozens of cells, which Spark does not foresee when it merges small partitions.
+        tasks = hashed.count() // _FINGERPRINTS_PER_TASK + 1
+        links = scratch.keep(close_pairs(hashed.select("fingerprint").distinct().repartition(tasks), options))
+        roots = component_roots(links, scratch.keep).withColumnRenamed("node", "key")
         members = look_up(hashed, F.col("fingerprint"), roots, "root")
         members = members.withColumn("component", F.coalesce("root.component", "fingerprint")).drop("root")
         return materialize(members, "near-duplicates")
-
-
-def _components(links: DataFrame, keep: Keep) -> DataFrame:
-    """Thin the links out to stars block by block, which leaves the steps across blocks little to do."""
-    blocks = links.coalesce(links.count() // _LINKS_PER_BLOCK + 1)
-    return connected_components(blocks.mapInArrow(shipped(_stars), "node bigint, neighbour bigint"), keep)
-
-
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in batched(batches, _BATCHES_PER_BLOCK):
-        links = np.stack([column.to_numpy() for column in pa.Table.from_batches(block).columns])
-        nodes, ends = np.unique(links, return_inverse=True)
-        root = np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, higher := root[root]):
-                root = higher
-            ends = root[ends]
-        yield pa.record_batch({"node": nodes, "neighbour": nodes[root]})
