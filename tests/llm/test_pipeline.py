@@ -20,6 +20,9 @@ QUERIES = [
     queries.group_near_duplicates,
     queries.mix_sources,
     queries.rate_quality,
+    queries.group_similar_documents,
+    queries.audit_source_divergence,
+    queries.cluster_embeddings,
     corpus_pipeline.run,
 ]
 

@@ -1,9 +1,22 @@
 """The corpus operators applied, with their production settings, to the whole tables of a data folder."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylake.llm import boilerplate, mixing, neighbours, pieces, quality, sharding, simhash
+from vacancylake.llm import (
+    boilerplate,
+    clustering,
+    divergence,
+    jaccard,
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    sharding,
+    simhash,
+)
 from vacancylake.llm.corpus import read_corpus_table, word_count
 from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import spread
@@ -16,12 +29,17 @@ QUERY_EVERY = 100
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes. Equal texts share a shard, and so do null ones."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    size = (F.length(content) + 1).cast("bigint")
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return sharding.assign_shards(documents, SHARDS, size, group=F.xxhash64("text")).select(
+    measured = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
-        size.alias("size"),
+        (F.length(content) + 1).cast("bigint").alias("size"),
         F.crc32(content).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    placed = sharding.assign_shards(materialize(measured, "sizes"), SHARDS, F.col("size"), group=F.col("text_hash"))
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
@@ -69,3 +87,39 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang", "text"))
     model = quality.fit(quality.trusted_documents(documents, read_corpus_table(spark, data_dir, "labels")))
     return quality.classify(documents, model).drop("text")
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the smallest id that links of Jaccard 0.8 or more lead to."""
+    return jaccard.similarity_groups(spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of a language, how far each other one is from it, and the 200 terms that most set it apart."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
+    audit = divergence.audit_sources(spread(documents))
+
+    def part(findings: DataFrame, name: str, item: str) -> DataFrame:
+        return findings.select("lang", "source", F.lit(name).alias("part"), F.col(item).alias("item"), "value", "rank")
+
+    return part(audit.pairs, "pair", "other_source").union(part(audit.terms, "term", "term"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight after ten rounds, with the inertias and a digest of its centroid.
+
+    An inertia is the sum of the squared distances of a cluster, or of all vectors; null if it exceeds 64 bits.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    centroids = clustering.fit_centroids(embeddings)
+    assigned = materialize(clustering.assign_clusters(embeddings, centroids), "clusters")
+    inertia = F.when(F.count("distance") == F.count("*"), F.try_sum("distance"))
+    inertias = dict(assigned.rollup("cluster").agg(inertia).collect())
+    own_inertias = F.lit([inertias.get(cluster) for cluster in range(len(centroids))]).cast("array<bigint>")
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    return assigned.select(
+        "*",
+        F.get(own_inertias, "cluster").alias("cluster_inertia"),
+        F.lit(inertias.get(None)).cast("bigint").alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
