@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylake.llm.batches import shipped
@@ -106,7 +106,11 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 
 def _block_members(rows: DataFrame, nodes: DataFrame, options: JaccardOptions, keep: Keep) -> DataFrame:
-    """Each `node` that may have a partner, with its `weight`, and the `anchor` and `tiles` of each of its blocks."""
+    """Each `node` that may have a partner, with its `weight`, and the `anchor` and `tiles` of each of its blocks.
+
+    Partners have `least_hits` in common. So each may stay out of its weakest blocks, up to less than half of
+    that many hits, and they still meet. That does away with the blocks which chance phrases make.
+    """
     tag = F.xxhash64("digest")
     postings = rows.select(tag.alias("tag"), "shingles").select("tag", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.min("tag").alias("anchor"), F.max("tag").alias("highest"))
@@ -116,13 +120,13 @@ def _block_members(rows: DataFrame, nodes: DataFrame, options: JaccardOptions, k
         .join(shared, "shingle")
         .groupBy("tag", "anchor")
         .count()
-        .groupBy("tag")
-        .agg(F.sum("count").alias("hits"), F.collect_list("anchor").alias("anchors"))
     )
+    own, needed = Window.partitionBy("tag"), F.col("copies") * options.least_hits(F.col("size"))
+    sums = {"hits": F.sum("count").over(own), "hits_so_far": F.sum("count").over(own.orderBy("count", "anchor"))}
     members = (
-        nodes.join(hits, tag == F.col("tag"))
-        .where(F.col("hits") >= F.col("copies") * options.least_hits(F.col("size")))
-        .select("node", F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight"), F.explode("anchors").alias("anchor"))
+        nodes.join(hits.withColumns(sums), tag == F.col("tag"))
+        .where((F.col("hits") >= needed) & (2 * F.col("hits_so_far") >= needed))
+        .select("node", F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight"), "anchor")
     )
     return _with_tiles(keep(members), "tiles").where(F.col("block_weight") > F.col("weight")).drop("block_weight")
 
