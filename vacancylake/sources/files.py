@@ -1,18 +1,15 @@
 """Records from files that a caller names by path."""
 
-import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylake.sources.filesystem import FileSystemPath, literal_path
+from vacancylake.operators.counts import stack
+from vacancylake.sources.csv_files import CsvFiles
 from vacancylake.sources.formats import as_batches, delivered_records
-from vacancylake.sources.scratch import materialize, work_folder
-from vacancylake.sources.tables import small_table
-
-# How Spark names the files of a table that it writes as JSON Lines.
-_PART_FILE = r"/part-\d{5,}-[0-9a-f-]{36}[.-]c\d{3,}\.json$"
+from vacancylake.sources.json_lines import line_records, split_lines
+from vacancylake.sources.listing import delivery_of, format_of, list_deliveries
 
 
 def read_files(
@@ -20,85 +17,45 @@ def read_files(
 ) -> DataFrame:
     """The records of files, folders or globs, each given with its source, in the shape of `delivered_records`.
 
-    Deliveries are numbered from 1 in the order given, and the suffix chooses the format: `.json`,
-    `.csv` or `.jsonl`. The part files of a folder that Spark wrote as JSON, such as an export, are
-    together one delivery in JSON Lines. With `json_lines`, every file is read as JSON Lines.
+    `list_deliveries` numbers the deliveries, and the suffix chooses the format: `.json`, `.csv` or `.jsonl`.
+    The part files of a folder that Spark wrote, such as an export, are together one delivery. With `json_lines`,
+    every file is read as JSON Lines. Those and CSV are read by many tasks, and only a line feed ends a line.
     """
-    files = {file: source for path, source in sources.items() for file in FileSystemPath(spark, path).files()}
-    deliveries = {file: re.sub(_PART_FILE, "", file) for file in files}
-    ids = {name: file_id for file_id, name in enumerate(dict.fromkeys(deliveries.values()), start=1)}
-    by_line = [file for file in files if json_lines or file != deliveries[file] or file.lower().endswith(".jsonl")]
-    whole = sorted(files.keys() - set(by_line))
-
-    def listing(chosen: list[str]) -> DataFrame:
-        rows = {deliveries[file]: (ids[deliveries[file]], deliveries[file], files[file]) for file in chosen}
-        listed = small_table(spark, rows.values(), "file_id bigint, file_name string, source_name string")
-        return listed.withColumn("collected_at", collected_at)
 
-    records = delivered_records(_whole_files(spark, whole, listing(whole)))
-    if not by_line:
-        return records
-    path = F.url_decode(F.replace(F.regexp_replace("path", "^(\\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
-    return records.unionByName(_line_records(spark, by_line, F.regexp_replace(path, _PART_FILE, ""), listing(by_line)))
+    def scan(name: str, reader: str) -> DataFrame:
+        # A filter on `_metadata` is applied to the listing, so no other file is opened.
+        found = F.lit("jsonl") if json_lines else format_of("_metadata.file_name")
+        return spark.read.load(list(sources), reader, lineSep="\n").where(found == name)
 
+    def listed(*names: str) -> DataFrame:
+        return listing.where(F.col("format").isin(*names)).drop("format")
 
-def unpack_lines(pieces: DataFrame) -> DataFrame:
-    """The records of a `bulk_files` table, as `read_files` gives them.
+    listing = list_deliveries(spark, sources).withColumn("collected_at", collected_at)
+    if json_lines:
+        listing = listing.withColumn("format", F.lit("jsonl"))
+    present = {name for (name,) in listing.select("format").distinct().collect()}
 
-    Each delivery is written to a new work folder as consecutive text files, by as many tasks as its
-    size takes, and read from there.
-    """
-    spark = pieces.sparkSession
-    folder = work_folder(spark, "deliveries")
-    text = F.col("piece_text")
-    # The writer ends every piece with a line feed of its own.
-    lines = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
-    order = ["file_id", "piece_id"]
-    ordered = pieces.where(text != "").repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.select("file_id", lines).write.partitionBy("file_id").text(folder)
-    listing = pieces.select("file_id", "source_name", "collected_at").distinct()
-    listing = listing.withColumn("file_name", F.col("file_id").cast("string"))
-    return _line_records(spark, [folder], F.regexp_extract("path", r"/file_id=(-?\d+)/[^/]*$", 1), listing)
+    parts = [delivered_records(_whole_files(scan("json", "binaryFile"), listed("json", "other")))]
+    if "jsonl" in present:
+        deliveries = listed("jsonl").withColumn("problem", F.lit(None).cast("string"))
+        records = line_records(split_lines(scan("jsonl", "text")), delivery_of("path"), deliveries)
+        parts.append(_with_deliveries(records, deliveries))
+    if "csv" in present:
+        files = CsvFiles(split_lines(scan("csv", "text")))
+        unreadable = files.unreadable().withColumn("problem", F.lit("unreadable"))
+        deliveries = listed("csv").join(unreadable, "file_name", "left")
+        parts.append(_with_deliveries(files.records(deliveries), deliveries))
+    return stack(parts)
 
 
-def _whole_files(spark: SparkSession, files: list[str], listing: DataFrame) -> DataFrame:
-    """Spark reads no row from an empty file, so each of those is given one."""
-    contents = spark.read.format("binaryFile").load([literal_path(file) for file in files])
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    texts = contents.select(F.col("path").alias("file_name"), text.alias("text"))
-    empty = listing.join(texts.select("file_name").distinct(), "file_name", "left_anti").withColumn("text", F.lit(""))
-    return texts.join(listing, "file_name").unionByName(empty)
+def _with_deliveries(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """A row without a record stands for each delivery, so that an empty or unreadable one is reported too."""
+    return as_batches(records.unionByName(deliveries, allowMissingColumns=True))
 
 
-def _line_records(spark: SparkSession, paths: list[str], file_name: Column, listing: DataFrame) -> DataFrame:
-    """One record per non-blank line, numbered by its line. `file_name` tells a `path`'s delivery in `listing`.
-
-    Only a line feed ends a line. Files are read in parallel splits, each of which counts on from the
-    one before it. Lines meet their delivery by split, so a huge one is not joined on a single key.
-    """
-    scan = spark.read.text([literal_path(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        scan.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.rtrim("value", F.lit("\r")).alias("payload"),
-        ),
-        "lines",
-    )
-    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy(F.length("path"), "path", "split"))
-    splits = (
-        lines.groupBy("path", "split")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .withColumn("file_name", file_name)
-        .withColumn("shift", so_far - F.col("last_serial"))
-        .join(listing, "file_name")
-    )
-    numbered = (
-        lines.where(F.col("payload").rlike(r"\S"))
-        .join(materialize(splits, "splits"), ["path", "split"])
-        .select(*listing.columns, (F.col("serial") + F.col("shift")).alias("record_no"), "payload")
-    )
-    # A row without a record stands for each delivery, so that an empty one is reported too.
-    rows = numbered.unionByName(listing, allowMissingColumns=True)
-    return as_batches(rows.withColumn("problem", F.lit(None).cast("string")))
+def _whole_files(contents: DataFrame, listing: DataFrame) -> DataFrame:
+    """`listing` with the `text` of each file: empty if it has none or is not read, and null if it is not UTF-8."""
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    texts = contents.select(delivery_of("_metadata.file_path").alias("file_name"), text.alias("text"))
+    unread = listing.join(texts.select("file_name"), "file_name", "left_anti").withColumn("text", F.lit(""))
+    return texts.join(listing, "file_name").unionByName(unread)

@@ -1,9 +1,9 @@
 """Splits the text of delivered JSON and CSV files into records, each a JSON object.
 
 Spark's own readers do not fit: they want one schema for all files, fold the case of CSV headers,
-lose a record's position, and cannot refuse one file while going on with the others. Neither a
-JSON array nor a CSV with quoted line breaks can be split, so one task cuts a file into records,
-which are then dealt out to all. Deliveries too large for one task's memory belong in JSON Lines.
+lose a record's position, and cannot refuse one file while going on with the others. Here one task
+cuts a whole file into records, which are then dealt out to all. `sources.csv_files` and
+`sources.json_lines` read files of any size, split by split.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -44,17 +44,29 @@ def csv_records(text: Column) -> Column:
 
     def records(lines: Column, columns: Column) -> Column:
         body = F.array_remove(F.slice(lines, 2, F.size(lines)), "")
-        return F.transform(F.transform(body, _cells), lambda cells: as_object(columns, cells))
-
-    def as_object(columns: Column, cells: Column) -> Column:
-        return F.to_json(F.transform_values(columns, lambda _, position: F.get(cells, position)))
+        return F.transform(body, lambda line: csv_object(columns, line))
 
     return let(
         F.regexp_extract_all(text, F.lit(_LINE), 1),
-        lambda lines: let(let(_cells(lines[0]), _last_positions), lambda columns: records(lines, columns)),
+        lambda lines: let(csv_columns(lines[0]), lambda columns: records(lines, columns)),
     )
 
 
+def csv_columns(header: Column) -> Column:
+    """From the text of a header, a map from each name to the 0-based position of its last column."""
+    return let(_cells(header), _last_positions)
+
+
+def csv_object(columns: Column, record: Column) -> Column:
+    """The text of one CSV record as a JSON object under the `csv_columns` of its file."""
+    return let(_cells(record), lambda cells: F.to_json(F.transform_values(columns, lambda _, at: F.get(cells, at))))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a CSV record leaves a quoted cell open."""
+    return line.rlike(rf'^(?:{_CELL},)*+"{_INSIDE_QUOTES}\z')
+
+
 def delivered_records(files: DataFrame) -> DataFrame:
     """The records of files given as `file_id`, `file_name`, `source_name`, `collected_at` and `text`.
 
@@ -108,7 +120,6 @@ def _unquote(cell: Column) -> Column:
 
 
 def _last_positions(header: Column) -> Column:
-    """A map from each name of a header to the 0-based position of its last column."""
     names = F.array_distinct(header)
     positions = F.transform(names, lambda name: F.size(header) - F.array_position(F.reverse(header), name))
     return F.map_from_arrays(names, positions.cast("array<int>"))
