@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward
 from tests.tables import write_folder
@@ -50,6 +51,37 @@ def like_a_cluster(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def final_plan(configure, capsys):
+    """Runs a query and returns the plan that it ended up with."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def explain(result):
+        result.collect()
+        result.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return explain
+
+
+@pytest.fixture
+def written_plans(configure, monkeypatch):
+    """The plans of all tables that are written during a test."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    recorded = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments):
+            recorded.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments)
+
+        return record_and_write
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return recorded
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return sample_folder("sf0.01")

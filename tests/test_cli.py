@@ -39,8 +39,12 @@ def test_from_a_file_to_a_report(run, tmp_path):
     (exported,) = run("export", tmp_path / "export")
     (reloaded,) = run("ingest", exported["folder"], "--source", exported["source_name"])
     assert (reloaded["loaded_records"], reloaded["new_vacancies"]) == (1, 0)
+    (behind,) = run("drill-down", "data_analyst", "sql", "--level", "junior")
+    assert (behind["source_vacancy_id"], behind["has_skill"]) == ("1", True)
     assert run("close", "2999-01-01") == [{"outcome": "closed", "count": 1}]
     assert [row["row_count"] for row in run("compact")] == [1, 1, 1, 0, 1, 1]
+    assert [row["title"] for row in run("search", '{"skills": ["SQL"]}')] == ["Junior Data Analyst"]
+    assert sum("/recent_vacancies/" in row["folder"] for row in run("unused")) == 3
 
 
 def test_keeping_a_copied_store_up_to_date(run, awkward_dir):
@@ -61,4 +65,5 @@ def test_keeping_a_copied_store_up_to_date(run, awkward_dir):
     assert run("load", feed) == []
     roles = run("reclassify", f"{awkward_dir}/taxonomy_rules.parquet")
     assert any(row["role_code"] == "risk_modeler" and row["vacancy_count"] for row in roles)
+    assert run("fold", "--role", "risk_modeler", "data_analyst")[0]["row_count"] == len(roles) - 1
     assert {row["status"] for row in run("report", "readiness")} == {"success"}

@@ -11,9 +11,8 @@ from vacancylake.plans.ingest import FILE_LOG, ingest_files
 from vacancylake.plans.queries import ingest_json_lines, ingest_source_files, restore_from_export
 from vacancylake.schemas import POSTING_COLUMNS, SALARY_COLUMNS, VACANCY_KEY
 from vacancylake.sources import queries
-from vacancylake.sources.filesystem import FileSystemPath
+from vacancylake.sources.published import PublishedTables
 from vacancylake.sources.tables import StoreTables
-from vacancylake.sources.versioned import PublishedTables
 from vacancylake.store.export import RECORDS, export_records
 from vacancylake.store.nested import nested_vacancies
 from vacancylake.store.store import Store
@@ -130,15 +129,6 @@ def test_unknown_source_and_missing_file_are_errors(spark, tmp_path):
         ingest_files(store, [str(tmp_path / "absent.json")])
 
 
-@pytest.mark.parametrize(("pattern", "names"), [("", "ab"), ("a.json", "a"), ("*.json", "ab"), ("*", "abc")])
-def test_a_path_stands_for_its_visible_files(spark, tmp_path, pattern, names):
-    (tmp_path / "more").mkdir()
-    for name in ("b.json", "a.json", "_draft.json", ".hidden.json", "more/c.json"):
-        (tmp_path / name).touch()
-    found = FileSystemPath(spark, str(tmp_path / pattern)).files()
-    assert [path.rpartition("/")[2] for path in found] == [f"{name}.json" for name in names]
-
-
 def test_json_lines_keep_their_order_across_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     lines = [payload("same", title=f"Version {number}") for number in range(1, 301)]
@@ -213,7 +203,7 @@ def test_an_export_replaces_the_one_before_and_loads_again(spark, sample_dir, aw
     export_records(original, output)
     assert spark.read.text(output.folder, recursiveFileLookup=True).count() == original.vacancies.count()
 
-    store, exported_folder = Store(spark, str(tmp_path / "store")), f"{output.folder}/{RECORDS}/*/source_name=hh_ru"
+    store, exported_folder = Store(spark, str(tmp_path / "store")), f"{output.folder}/{RECORDS}/source_name=hh_ru"
     report = ingest_files(store, [exported_folder], "hh_ru", collected_at=at("2027-01-01"))
     assert [row.status for row in report.files.collect()] == ["loaded"]
     assert report.set_aside.isEmpty()

@@ -12,8 +12,8 @@ from vacancylake.plans import load, queries
 from vacancylake.plans.queries import FIRST_RUN_UNTIL, LOAD_TIME
 from vacancylake.quality.constraints import store_violations
 from vacancylake.schemas import STORE_SCHEMAS
+from vacancylake.sources.published import PublishedTables
 from vacancylake.sources.tables import read_feed
-from vacancylake.sources.versioned import VersionedTables
 from vacancylake.store.store import Store
 from vacancylake.taxonomy import BUILT_IN
 
@@ -153,7 +153,7 @@ def test_vacancies_keep_their_ids_and_creation_times(spark, data_dir, tmp_path):
     ids = {(row["source_name"], row["source_vacancy_id"]): row["id"] for row in rows_of(result)}
     assert len(set(ids.values()) - {None}) == len(ids)
     assert all(ids[key] == row["id"] for key, row in before.items())
-    set_aside = VersionedTables(spark, str(tmp_path)).current().read(load.SET_ASIDE)
+    set_aside = PublishedTables(spark, str(tmp_path)).current().read(load.SET_ASIDE)
     assert set_aside.count() == sum(not row["loadable"] for row in plain.feed(data_dir))
 
 

@@ -1,9 +1,13 @@
 """Published marts, their incremental refresh, and the tables behind the dashboard."""
 
 import json
+from collections import Counter
 from datetime import date
+from itertools import count
+from operator import itemgetter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import plain
@@ -11,12 +15,15 @@ from tests.tables import assert_same_rows, frame, link, payload, record, role, r
 from vacancylake import marts
 from vacancylake.plans import publish
 from vacancylake.plans.load import load
-from vacancylake.plans.queries import refresh_trend_incrementally
+from vacancylake.plans.queries import refresh_trend_incrementally, serve_readers_during_load
 from vacancylake.plans.reclassify import reclassify
 from vacancylake.reports import queries as reports
 from vacancylake.reports.slices import Selection
+from vacancylake.sources.filesystem import FileSystemPath
+from vacancylake.sources.published import PublishedTables
 from vacancylake.sources.tables import StoreTables, read_table
-from vacancylake.sources.versioned import PublishedTables
+from vacancylake.sources.versioned import Append, Replace
+from vacancylake.store.compaction import compact
 from vacancylake.store.store import Store
 
 
@@ -38,6 +45,76 @@ def test_publishing_replaces_every_mart_in_both_formats(spark, sample_dir, awkwa
     assert all(list(json.loads(line)) == published.read("top_skills_by_role").columns for line in lines)
 
 
+def plain_counts(spark, folder):
+    """The rows that readers without the library find in the tables `a` and `b`, and in the whole folder."""
+    whole = spark.read.parquet(str(folder), recursiveFileLookup=True).count()
+    return [*(len(pq.read_table(list(folder.glob(f"{name}/**/*.parquet")))) for name in "ab"), whole]
+
+
+def test_plain_readers_see_only_the_old_rows_until_the_commit(spark, tmp_path):
+    output = PublishedTables(spark, str(tmp_path))
+    output.publish({"a": spark.range(250), "b": spark.range(1)})
+    abandoned = output.prepare(output.current(), {"a": Replace(spark.range(7))})
+    assert (abandoned.read("a").count(), plain_counts(spark, tmp_path)) == (7, [250, 1, 251])
+
+    PublishedTables(spark, str(tmp_path)).publish({"a": spark.range(30)})
+    assert plain_counts(spark, tmp_path) == [30, 1, 31]
+    with pytest.raises(ValueError, match="replaced whole"):
+        output.prepare(output.current(), {"a": Append(spark.range(1))})
+
+
+@pytest.mark.parametrize("moves_done", range(4))
+def test_a_commit_that_stops_between_its_renames_doubles_nothing_and_is_finished(spark, tmp_path, moves_done):
+    output, move_to, turns = PublishedTables(spark, str(tmp_path)), FileSystemPath.move_to, count()
+    output.publish({"a": spark.range(100), "b": spark.range(200)})
+
+    def move_or_stop(path, target):
+        if next(turns) == moves_done:
+            raise OSError("stopped")
+        move_to(path, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(FileSystemPath, "move_to", move_or_stop)
+        output.publish({"a": spark.range(1), "b": spark.range(2)})
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == [300, 200, 201, 1][moves_done]
+    assert [output.current().read(name).count() for name in "ab"] == [1, 2]
+    output.bring_in(output.current())
+    assert plain_counts(spark, tmp_path) == [1, 2, 3]
+
+
+def test_readers_see_each_commit_and_nothing_before_it(spark, awkward_dir):
+    def totals(vacancies):
+        members = [row for row in vacancies.values() if row["is_active"]]
+        cohorts = plain.grouped(members, itemgetter("role_code", "seniority_level"))
+        overall, monthly = (
+            [(row["role_code"], row["vacancy_count"]) for row in plain.demand(vacancies, monthly=by_month)]
+            for by_month in (False, True)
+        )
+        entry = [(code, len(rows)) for (code, level), rows in cohorts.items() if level in ("intern", "junior")]
+        premiums = []
+        for (code, _), rows in cohorts.items():
+            priced = [row for row in rows if plain.comparable(row["salary"]) is not None]
+            holders = Counter(slug for row in priced for slug in row["links"])
+            premiums += [(code, held) for held in holders.values() if held < len(priced)]
+        return [
+            (mart, code, len(own), sum(figure for _, figure in own))
+            for mart, rows in zip(marts.MARTS, [overall, monthly, overall, entry, premiums], strict=True)
+            for code, own in plain.grouped(rows, itemgetter(0)).items()
+        ]
+
+    stored = plain.stored_vacancies(awkward_dir)
+    given, loaded = totals(stored), totals(plain.loaded(stored, plain.of_sound_batches(plain.feed(awkward_dir))))
+    stages = {"load_pending": (given, given), "publish_pending": (loaded, given), "done": (loaded, loaded)}
+    expected = [
+        (stage, reader, *row)
+        for stage, states in stages.items()
+        for reader, rows in zip(("sql", "files"), states, strict=True)
+        for row in rows
+    ]
+    assert sorted(given) != sorted(loaded)
+    assert sorted(map(tuple, serve_readers_during_load(spark, awkward_dir).collect())) == sorted(expected)
+
+
 def test_a_refreshed_trend_equals_a_fresh_one(spark, data_dir):
     def trend(vacancies):
         rows = plain.demand(vacancies, monthly=True)
@@ -68,7 +145,7 @@ def test_a_refresh_recounts_only_changed_vacancies_and_catches_up_over_several_c
     assert_same_rows(refreshed.read(publish.TREND), marts.monthly_trend(store.tables()))
     assert publish.refresh_trend(store, output).version == refreshed.version
 
-    assert publish.changed_vacancies(loaded, store.compact()) is None
+    assert publish.changed_vacancies(loaded, compact(store)) is None
     assert_same_rows(publish.refresh_trend(store, output).read(publish.TREND), marts.monthly_trend(store.tables()))
 
 

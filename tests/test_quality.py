@@ -9,14 +9,14 @@ from tests import plain
 from tests.tables import assert_same_rows, at, link, raw_row, role, salary, skill, vacancy, write_folder
 from vacancylake.quality import queries
 from vacancylake.schemas import POSTING_COLUMNS
-from vacancylake.sources.versioned import VersionedTables
+from vacancylake.sources.published import PublishedTables
 from vacancylake.vocabulary import CODED_FIELDS, FIELD_KEYS
 
 JSON_TYPES = {str: "text", int: "number", float: "number", bool: "boolean", list: "list", dict: "object"}
 
 
 def written(spark, folder, name):
-    return VersionedTables(spark, str(folder)).current().read(name)
+    return PublishedTables(spark, str(folder)).current().read(name)
 
 
 @pytest.fixture(scope="module")
@@ -70,22 +70,12 @@ def test_key_profile(spark, data_dir):
     assert_same_rows(queries.payload_key_profile(spark, data_dir), expected)
 
 
-def contains(value, pattern):
-    if type(value) is not type(pattern):
-        return False
-    if isinstance(pattern, dict):
-        return all(key in value and contains(value[key], wanted) for key, wanted in pattern.items())
-    if isinstance(pattern, list):
-        return all(any(contains(item, wanted) for item in value) for wanted in pattern)
-    return value == pattern
-
-
 @pytest.mark.parametrize("pattern", [queries.PROMOTED_WITH_RELOCATION, {"tags": []}, {}])
 def test_payload_search(spark, data_dir, pattern):
     expected = [
         row | {"vacancy_id": row["id"], "parser_version": row["raw"]["parser_version"]}
         for row in plain.stored_vacancies(data_dir).values()
-        if row["raw"] and contains(json.loads(row["raw"]["source_payload"]), pattern)
+        if row["raw"] and plain.contains(json.loads(row["raw"]["source_payload"]), pattern)
     ]
     assert expected
     assert_same_rows(queries.search_raw_payloads(spark, data_dir, pattern), expected)

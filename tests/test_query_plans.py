@@ -4,7 +4,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tests.tables import frame, payload, record
 from vacancylake.insights import queries as insights
@@ -16,43 +15,12 @@ from vacancylake.quality import queries as quality
 from vacancylake.records import queries as records
 from vacancylake.records.normalize import normalize
 from vacancylake.reports import queries as reports
+from vacancylake.sources.published import output_tables
 from vacancylake.sources.tables import read_table, spread
-from vacancylake.sources.versioned import output_tables
 from vacancylake.store.store import working_store
 from vacancylake.streaming.loading import PASSED, unseen_records
 
 
-@pytest.fixture
-def final_plan(configure, capsys):
-    """Runs a query and returns the plan that it ended up with."""
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-
-    def explain(result):
-        result.collect()
-        result.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return explain
-
-
-@pytest.fixture
-def written_plans(configure, monkeypatch):
-    """The plans of all tables that are written during a test."""
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-    recorded = []
-
-    def recording(write):
-        def record_and_write(writer, *arguments):
-            recorded.append(writer._df._jdf.queryExecution().executedPlan().toString())
-            return write(writer, *arguments)
-
-        return record_and_write
-
-    for name in ("parquet", "save"):
-        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
-    return recorded
-
-
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize(
     ("query", "large_joins"),
@@ -127,9 +95,11 @@ def test_no_level_of_frequent_sets_replays_the_earlier_ones(spark, sample_dir, w
     assert max(plan.count("Generate posexplode") for plan in written_plans) == 1
 
 
-def test_a_load_joins_its_records_to_the_winners_once(spark, awkward_dir, written_plans):
+def test_a_load_reads_each_long_text_of_its_winners_once(spark, awkward_dir, written_plans):
     plans.load_feed_into_store(spark, awkward_dir)
-    assert sum(len(re.findall(r"Join \[collected_at#\d+, record_id", plan)) for plan in written_plans) == 1
+    joins = [plan for plan in written_plans if re.search(r"Join \[collected_at#\d+, record_id", plan)]
+    read = Counter(name for plan in joins for name in re.findall(r"[<,](description_text|payload):string", plan))
+    assert read == {"description_text": 1, "payload": 1}
 
 
 def test_a_refresh_shuffles_only_the_links_of_changed_vacancies(spark, awkward_dir, written_plans):

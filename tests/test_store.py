@@ -1,4 +1,4 @@
-"""Commits, views, constraints, seeding, closing and purging."""
+"""Commits, constraints, seeding, closing, folding and purging."""
 
 import os
 from pathlib import Path
@@ -12,30 +12,35 @@ from tests.tables import (
     assert_sound,
     at,
     frame,
+    link,
     payload,
     read_rows,
     record,
     role,
     rows_of,
     run_sql,
+    salary,
+    skill,
     store_tables,
     vacancy,
 )
 from vacancylake.definitions import sql_definition
-from vacancylake.marts import DEMAND_MARTS, MARTS, top_skills
+from vacancylake.marts import DEMAND_MARTS, top_skills
 from vacancylake.plans.load import load
 from vacancylake.plans.queries import bootstrap_store_for_sql
 from vacancylake.plans.reclassify import reclassify
 from vacancylake.quality.constraints import ConstraintError
 from vacancylake.schemas import STORE_SCHEMAS
-from vacancylake.sources import versioned
 from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.tables import StoreTables, read_table
-from vacancylake.sources.versioned import Append, CommitConflictError, Replace, Upsert, VersionedTables
+from vacancylake.sources.versioned import Append, CommitConflictError, Replace, VersionedTables
 from vacancylake.store import queries, registry, staged
 from vacancylake.store.closing import close_unseen
+from vacancylake.store.compaction import merge_folders
+from vacancylake.store.folding import Folds, fold_codes
 from vacancylake.store.memory import VacancyMemory
 from vacancylake.store.purge import purge_closed
+from vacancylake.store.state import RECENT, StoreState
 from vacancylake.store.store import Store
 
 
@@ -65,32 +70,40 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert ids(tables.current().read("a")) == [0]
 
 
-def test_an_upsert_that_touches_every_file_writes_only_its_own_rows(spark, tmp_path):
-    tables = VersionedTables(spark, str(tmp_path / "odd name [1] 100%"))
-    before = tables.publish({"a": spark.range(0, 320, 1, 32).withColumn("age", F.lit("old"))})
-    reloaded = spark.range(0, 320, 10)
-    after = tables.commit(tables.prepare(before, {"a": Upsert(reloaded, reloaded.withColumn("age", F.lit("new")))}))
-    assert sorted(after.read("a").collect()) == [(id, "old" if id % 10 else "new") for id in range(320)]
-    assert set(before.read("a").inputFiles()) < set(after.read("a").inputFiles())
-    assert ids(after.written_since(before, "a")) == sorted(2 * ids(reloaded))
+def test_a_load_writes_only_its_own_rows_and_rewrites_no_file(spark, awkward_dir, tmp_path):
+    store = Store(spark, str(tmp_path / "odd name [1] 100%")).create(awkward_dir)
+    files = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    reloaded = read_rows(awkward_dir, "vacancies")[0]
+    news = record(1, payload(reloaded["source_vacancy_id"], title="Anew"), source_name=reloaded["source_name"])
+    loaded = load(store, frame(spark, "source_records", [news]))
+    assert all(file.read_bytes() == content for file, content in files.items())
+    assert loaded.read(RECENT["vacancies"]).select("id", "load_no").collect() == [(reloaded["id"], loaded.version)]
+    assert [row.title for row in loaded.read("vacancies").where(F.col("id") == reloaded["id"]).collect()] == ["Anew"]
 
 
-def test_many_changes_are_merged_without_touching_the_first_part(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PARTS", 3)
-    tables, expected = VersionedTables(spark, str(tmp_path)), dict.fromkeys(range(10), -1)
-    first = tables.publish({"a": spark.range(10).withColumn("turn", F.lit(-1))})
-    steps = [(0, 4, True), (2, 6, False), (3, 5, True), (0, 1, False), (9, 12, True)]
-    for turn, (start, stop, stays) in enumerate(steps):
-        keys = spark.range(start, stop)
-        change = Upsert(keys, keys.withColumn("turn", F.lit(turn)) if stays else None)
-        now = tables.commit(tables.prepare(tables.current(), {"a": change}))
-        expected |= dict.fromkeys(range(start, stop), turn if stays else None)
-        assert sorted(now.read("a").collect()) == [row for row in expected.items() if row[1] is not None]
-        assert len(now.tables["a"].parts) <= 3 and now.tables["a"].parts[0] in first.tables["a"].parts
+def test_a_row_counts_until_a_later_load_writes_its_vacancy_in_that_table(spark, tmp_path):
+    def commit(change, **tables):
+        base = store.current()
+        rows = {name: frame(spark, name, given) for name, given in tables.items()}
+        after = store.commit(store.prepare(base, change(base, rows))).as_tables()
+        figures = after.vacancies["id", "title"], after.salary_info["vacancy_id", "salary_from"]
+        return [sorted(table.collect()) for table in (*figures, after.vacancy_skills["vacancy_id", "skill_id"])]
+
+    store = Store(spark, str(tmp_path))
+    settled = {"vacancies": [vacancy(1, title="a"), vacancy(2, title="a")], "vacancy_skills": [link(1, 7), link(2, 7)]}
+    store.fill(store_tables(spark, **settled, salary_info=[salary(1, 10), salary(2, 20)]), checked=())
+
+    without_pay = commit(StoreState.revised, vacancies=[vacancy(1, title="b")], salary_info=[])
+    assert without_pay == [[(1, "b"), (2, "a")], [(2, 20)], [(1, 7), (2, 7)]]
+    seeded = commit(StoreState.extended, salary_info=[salary(1, 11)], vacancy_skills=[link(1, 8), link(2, 8)])
+    assert seeded == [[(1, "b"), (2, "a")], [(1, 11), (2, 20)], [(1, 7), (1, 8), (2, 7), (2, 8)]]
+    relinked = commit(StoreState.revised, vacancies=[vacancy(1, title="c")], vacancy_skills=[link(1, 9)])
+    assert relinked == [[(1, "c"), (2, "a")], [(1, 11), (2, 20)], [(1, 9), (2, 7), (2, 8)]]
 
 
 def test_a_store_needs_nothing_outside_its_folder(spark, awkward_dir, tmp_path):
-    store = Store(spark, str(tmp_path / "here")).create(awkward_dir)
+    store = Store(spark, str(tmp_path / "here"))
+    store.fill(StoreTables.in_folder(spark, awkward_dir), checked=())
     load(store, frame(spark, "source_records", [record(1, payload("1", skills="SQL"))]))
     expected = {name: rows_of(store.tables()[name]) for name in STORE_SCHEMAS}
     there = (tmp_path / "here").rename(tmp_path / "there")
@@ -105,7 +118,7 @@ def test_compaction_keeps_rows_and_notes(spark, tmp_path):
     tables = VersionedTables(spark, str(tmp_path))
     for start in (0, 20):
         tables.commit(tables.prepare(tables.current(), {"a": Append(spark.range(start, start + 20))}, {"at": start}))
-    compacted = tables.compact()
+    compacted = merge_folders(tables)
     assert (ids(compacted.read("a")), compacted.notes) == ([*range(40)], {"at": 20})
     assert len(compacted.read("a").inputFiles()) == 1
 
@@ -114,9 +127,9 @@ def test_memory_keeps_each_vacancys_last_row_through_compactions(spark, tmp_path
     tables = VersionedTables(spark, str(tmp_path))
     for record_id, key in enumerate("abaca"):
         rows = frame(spark, "source_records", [record(record_id, "")]).withColumn("source_vacancy_id", F.lit(key))
-        memory = VacancyMemory(tables.current(), "seen", max_parts=2)
+        memory = VacancyMemory(tables.current(), "seen")
         tables.commit(tables.prepare(memory.base, memory.remembering(rows)))
-    seen = tables.current().read("seen").select("source_vacancy_id", "record_id")
+    seen = merge_folders(tables, memories=["seen"]).read("seen").select("source_vacancy_id", "record_id")
     assert sorted(seen.collect()) == [("a", 4), ("b", 1), ("c", 3)]
 
 
@@ -129,30 +142,6 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     assert os.path.isdir(shared)
 
 
-def test_every_session_sees_every_writers_commits(spark, tmp_path):
-    folder = str(tmp_path / "a `store` [1]")
-    with pytest.raises(FileNotFoundError):
-        Store(spark, folder).tables()
-    Store(spark.newSession(), folder).create().expose("market")
-    leaders = "SELECT skill_slug, vacancy_share FROM market.top_skills_by_role"
-    assert spark.sql(leaders).isEmpty()
-
-    for slug in ("sql", "git"):
-        load(Store(spark, folder), frame(spark, "source_records", [record(1, payload("a", skills=slug))]))
-        assert spark.sql(leaders).collect() == [(slug, 1.0)]
-    Store(spark, folder).create().expose("market")
-    reader = spark.newSession()
-    counts = [reader.table(f"market.{name}").count() for name in (*STORE_SCHEMAS, *MARTS)]
-    assert counts == [1, 2, 1, 0, 1, 1, 1, 1, 1, 0, 0]
-
-
-def test_the_views_equal_the_marts(spark, data_dir, tmp_path):
-    tables = Store(spark, str(tmp_path)).create(data_dir).expose("compared").tables()
-    for name, mart in MARTS.items():
-        assert spark.table(f"compared.{name}").dtypes == mart(tables).dtypes
-        assert_same_rows(spark.table(f"compared.{name}"), mart(tables))
-
-
 def test_a_bootstrap_reports_each_stage_as_it_was_committed(spark, awkward_dir, tmp_path):
     found = {row[:2]: row[3:] for row in bootstrap_store_for_sql(spark, awkward_dir, str(tmp_path)).collect()}
     store = Store(spark, str(tmp_path))
@@ -187,14 +176,15 @@ def test_closing_spares_what_was_seen_at_the_cutoff_and_is_safe_to_repeat(spark,
     stored = [vacancy(1), vacancy(2), vacancy(3), vacancy(4, collected_at=cutoff), vacancy(5, is_active=False)]
     seen = [payload(2, salary_from=-1), payload(3, title=None), payload(5), payload(6)]
     feed = frame(spark, "source_records", [record(n, text, collected_at="2026-04-01") for n, text in enumerate(seen)])
-    tables = VersionedTables(spark, str(tmp_path))
-    tables.publish({"vacancies": frame(spark, "vacancies", stored)})
+    tables = Store(spark, str(tmp_path))
+    tables.fill(store_tables(spark, vacancies=stored, vacancy_skills=[link(1, 7)]), checked=())
 
     for run_time, closed in ((now, "closed"), (at("2026-11-01"), "already_closed")):
         outcomes = [row.outcome for row in close_unseen(tables, feed, cutoff, run_time).orderBy("id").collect()]
         assert outcomes == [closed, "open", closed, "open", "already_closed"]
     expected = [row | {"is_active": False, "updated_at": now} if row["id"] in (1, 3) else row for row in stored]
     assert_same_rows(tables.current().read("vacancies"), frame(spark, "vacancies", expected))
+    assert tables.current().read("vacancy_skills").count() == 1
 
 
 def test_each_vacancy_was_last_seen_in_the_store_or_the_feed(spark, data_dir):
@@ -247,3 +237,50 @@ def test_a_purge_leaves_no_orphan_and_changes_no_mart(spark, data_dir, tmp_path)
     assert_sound(store.tables())
     assert_same_rows(top_skills(store.tables()), top_skills(StoreTables.in_folder(spark, data_dir)))
     assert queries.purge_closed_vacancies(spark, data_dir, store_dir=str(tmp_path)).where("rows_deleted > 0").isEmpty()
+
+
+def test_folding_follows_chains_skips_strangers_and_is_safe_to_repeat(spark, tmp_path):
+    store, slugs = Store(spark, str(tmp_path)), ["ml", "boosting", "deep", "go", "golang", "unused"]
+    links = [link(1, 1, False), link(1, 3, True) | {"match_source": "llm"}, link(1, 2, False), link(3, 4)]
+    links += [link(2, 3, False), link(2, 2, False) | {"match_source": "title"}, link(2, 5)]
+    given = {
+        "job_roles": [role(1, "analyst"), role(2, "bi")],
+        "skills": [skill(id, slug) for id, slug in enumerate(slugs, start=1)],
+        "vacancies": [vacancy(1), vacancy(2), vacancy(3), vacancy(4, role_id=2, is_active=False)],
+        "salary_info": [salary(1, 100)],
+    }
+    store.fill(store_tables(spark, **given, vacancy_skills=links))
+    with pytest.raises(ValueError, match="into itself"):
+        fold_codes(store, Folds(skills={"go": "golang", "golang": "go"}))
+
+    folds = Folds(
+        roles={"bi": "analyst", "pilot": "analyst"},
+        skills={"deep": "boosting", "boosting": "ml", "golang": "Go", "go": "go"},
+    )
+    folded = fold_codes(store, folds, at("2026-10-01"))
+    tables = folded.as_tables()
+    assert_sound(tables)
+    assert sorted(tables.vacancy_skills.drop("created_at").collect()) == [
+        (1, 1, True, "llm"),
+        (2, 1, False, "title"),
+        (2, 5, True, "description"),
+        (3, 4, True, "description"),
+    ]
+    assert (ids(tables.job_roles), ids(tables.skills), tables.salary_info.count()) == ([1], [1, 4, 5, 6], 1)
+    assert ids(tables.vacancies.where("role_id = 1 AND updated_at > created_at")) == [1, 2, 4]
+    assert fold_codes(store, folds).version == folded.version
+
+
+def test_the_feeds_vacancies_are_looked_up_as_they_are_stored(spark, data_dir):
+    stored, expected = plain.stored_vacancies(data_dir), []
+    for key, sent in plain.grouped((row for row in plain.feed(data_dir) if row["valid"]), "key").items():
+        row = stored.get(key, {})
+        state = {name: row.get(name) for name in ("role_code", "seniority_level", "is_active", "collected_at")} | {
+            "vacancy_id": row.get("id"),
+            "salary_mid": plain.midpoint(row.get("salary")),
+            "link_count": len(row["links"]) if row else None,
+            "parser_version": (row.get("raw") or {}).get("parser_version"),
+        }
+        figures = {"record_count": len(sent), "last_sent_at": max(seen["collected_at"] for seen in sent)}
+        expected.append(sent[0] | state | figures)
+    assert_same_rows(queries.look_up_feed_vacancies(spark, data_dir), expected)

@@ -4,6 +4,7 @@ Every command prints its report to standard output, as one JSON object per line.
 """
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -14,15 +15,18 @@ from vacancylake.marts import MARTS
 from vacancylake.plans import load, publish
 from vacancylake.plans.ingest import ingest_files
 from vacancylake.plans.reclassify import reclassify
-from vacancylake.quality import constraints, health
+from vacancylake.quality import constraints, health, payloads
 from vacancylake.reports import slices
+from vacancylake.reports.drill_down import vacancies_behind
 from vacancylake.schemas import INPUT_SCHEMAS, STORE_SCHEMAS
 from vacancylake.session import build_session
+from vacancylake.sources.published import PublishedTables
 from vacancylake.sources.tables import StoreTables, small_table, spread
-from vacancylake.sources.versioned import PublishedTables
 from vacancylake.store import registry
 from vacancylake.store.closing import close_unseen
+from vacancylake.store.compaction import compact
 from vacancylake.store.export import export_records, exported_sources
+from vacancylake.store.folding import Folds, fold_codes
 from vacancylake.store.purge import purge_closed
 from vacancylake.store.staged import insert_if_absent
 from vacancylake.store.store import Store
@@ -96,15 +100,26 @@ def _close(store: Store, options: argparse.Namespace) -> DataFrame:
     return outcomes.groupBy("outcome").count().orderBy("outcome")
 
 
-def _compact(store: Store, _: argparse.Namespace) -> DataFrame:
-    """Rewrite the tables without the rows that loads have replaced, which speeds up reading."""
-    store.compact()
+def _fold(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Fold duplicate or retired roles and skills into others."""
+    fold_codes(store, Folds(dict(options.role), dict(options.skill)))
     return store.sizes()
 
 
+def _compact(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Rewrite the store without the rows that loads have replaced, arranged for fast joins and narrow reads."""
+    compact(store, options.buckets)
+    return store.sizes()
+
+
+def _unused(store: Store, _: argparse.Namespace) -> DataFrame:
+    """List the folders that the current version does not use. Delete them once nobody reads an earlier one."""
+    return small_table(store.spark, zip(store.unused_folders()), "folder string")
+
+
 def _export(store: Store, options: argparse.Namespace) -> DataFrame:
-    """Write all vacancies as JSON records, and print each source's folder, which `ingest` reads as it is."""
-    export = export_records(store.tables(), PublishedTables(store.spark, options.output))
+    """Write all vacancies as records, and print each source's folder, which `ingest` reads as it is."""
+    export = export_records(store.tables(), PublishedTables(store.spark, options.output), file_format=options.format)
     return small_table(store.spark, exported_sources(export).items(), "folder string, source_name string")
 
 
@@ -117,7 +132,7 @@ def _purge(store: Store, options: argparse.Namespace) -> DataFrame:
 def _publish(store: Store, options: argparse.Namespace) -> DataFrame:
     """Write the five marts as Parquet and JSON, and print their control totals."""
     published = publish.publish_marts(store.tables(), PublishedTables(store.spark, options.output))
-    return publish.control_totals(published).orderBy("mart", "role_code")
+    return publish.control_totals(published.read).orderBy("mart", "role_code")
 
 
 def _report(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -130,6 +145,16 @@ def _report(store: Store, options: argparse.Namespace) -> DataFrame:
     return _SLICES[options.name](store.tables(), selection)
 
 
+def _drill_down(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Print the open vacancies behind the figures of a role and skill."""
+    return vacancies_behind(store.tables(), options.role, options.skill, options.level, options.month)
+
+
+def _search(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Print the vacancies whose raw payload contains a JSON object."""
+    return payloads.search(store.tables(), options.pattern)
+
+
 def _sql(store: Store, options: argparse.Namespace) -> DataFrame:
     """Run a statement over the six tables and the five marts."""
     tables = store.tables()
@@ -177,11 +202,26 @@ def _parser() -> argparse.ArgumentParser:
     close.add_argument("since", type=datetime.fromisoformat, help="an ISO 8601 time, by default in UTC")
     close.add_argument("paths", nargs="*", help="Parquet files of source records")
 
-    add("compact", _compact)
-    add("export", _export).add_argument("output", help="the folder of the export")
+    fold = add("fold", _fold)
+    for kind in ("--role", "--skill"):
+        fold.add_argument(kind, nargs=2, action="append", default=[], metavar=("OLD", "NEW"), help="may be repeated")
+
+    export = add("export", _export)
+    export.add_argument("output", help="the folder of the export")
+    export.add_argument("--format", choices=["json", "csv"], default="json")
+
+    add("compact", _compact).add_argument("--buckets", type=int, help="by default one for half a million vacancies")
+    add("unused", _unused)
     add("purge", _purge).add_argument("before", type=datetime.fromisoformat, help="an ISO 8601 time, by default in UTC")
     add("publish", _publish).add_argument("output", help="the folder of the published marts")
     add("sql", _sql).add_argument("statement", help="a query in Spark SQL")
+    add("search", _search).add_argument("pattern", type=json.loads, help='such as {"tags": ["relocation"]}')
+
+    drill_down = add("drill-down", _drill_down)
+    drill_down.add_argument("role", help="a role code")
+    drill_down.add_argument("skill", help="a skill slug")
+    drill_down.add_argument("--level", action="append", choices=SENIORITY_LEVELS, help="may be repeated")
+    drill_down.add_argument("--month", action="append", metavar="YYYY-MM", help="may be repeated")
 
     report = add("report", _report)
     report.add_argument("name", choices=["top-skills", *_SLICES, *_OVERVIEWS])

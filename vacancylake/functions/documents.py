@@ -56,6 +56,11 @@ def parse_elements(text: Column) -> Column:
     return _parse(text, "array<variant>", f'["{_END_MARK}"]')
 
 
+def has_fragile_number(text: Column) -> Column:
+    """False only if `text` parses without any marked number. Marks hold for one process, so store no other variant."""
+    return text.rlike(rf"[:,\[]\s*+{_FRAGILE}")
+
+
 def opens_with(text: Column, bracket: str) -> Column:
     """Whether `bracket` is the first character of `text` after any white space that JSON allows."""
     return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
@@ -149,7 +154,7 @@ def _parse(text: Column, data_type: str, end_mark: str) -> Column:
 def _mark_numbers(text: Column) -> Column:
     """Quote and mark the fragile numbers outside strings. A quick look spares ordinary documents the rewriting."""
     marked = F.regexp_replace(text, f"{_UP_TO_FRAGILE_NUMBER}({_FRAGILE_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
-    return F.when(text.rlike(rf"[:,\[]\s*+{_FRAGILE}"), marked).otherwise(text)
+    return F.when(has_fragile_number(text), marked).otherwise(text)
 
 
 def _unmark_numbers(text: Column) -> Column:

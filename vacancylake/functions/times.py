@@ -53,15 +53,17 @@ def vacancy_month() -> Column:
     return F.trunc(utc_day(F.coalesce("published_at", "collected_at")), "month")
 
 
-def is_in_month(first_day: date) -> Column:
-    """Whether `vacancy_month` is `first_day`, in a form that Parquet statistics can decide."""
+def is_during_month(instant: str, first_day: date) -> Column:
+    """Whether `instant` lies in the UTC month of `first_day`, in a form that Parquet statistics can decide."""
     start = datetime.combine(first_day, time(), UTC)
     end = (start + timedelta(days=31)).replace(day=1)
+    return (F.col(instant) >= F.lit(start)) & (F.col(instant) < F.lit(end))
 
-    def within(name: str) -> Column:
-        return (F.col(name) >= F.lit(start)) & (F.col(name) < F.lit(end))
 
-    return within("published_at") | (F.col("published_at").isNull() & within("collected_at"))
+def is_in_month(first_day: date) -> Column:
+    """Whether `vacancy_month` is `first_day`, likewise."""
+    published, collected = (is_during_month(name, first_day) for name in ("published_at", "collected_at"))
+    return published | (F.col("published_at").isNull() & collected)
 
 
 def month_label(month_start: Column | str) -> Column:

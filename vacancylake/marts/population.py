@@ -3,14 +3,19 @@
 Facts are joined and aggregated by id, and names are attached last, to the small result. A dimension
 is broadcast only once it has been measured to be small.
 Vacancies, salaries and links all grow with the data and meet in sort-merge joins on `vacancy_id`,
-which is never skewed and lets each be shuffled once. That takes a hint, because ids compress so
-well that Spark would take millions of links for a table worth broadcasting.
+which is never skewed and lets each be shuffled once, or not at all from a compacted store. That takes a hint,
+because ids compress so well that Spark would take millions of links for a table worth broadcasting.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacancylake.functions.columns import any_of
 from vacancylake.functions.numbers import midpoint
+from vacancylake.functions.times import is_in_month
 from vacancylake.operators.lookups import join_dimension
 from vacancylake.sources.tables import StoreTables
 
@@ -32,6 +37,27 @@ def active_vacancies(tables: StoreTables) -> DataFrame:
     return all_vacancies(tables).where(F.col("is_active") & F.col("vacancy_id").isNotNull())
 
 
+def narrowed(
+    tables: StoreTables, role_code: Sequence[str] = (), skill_slug: Sequence[str] = (), month_start: Sequence[date] = ()
+) -> StoreTables:
+    """Only the vacancies of the given roles and months, and only the links to the given skills.
+
+    Codes are unique, so what is broadcast has no more rows than the request has codes.
+    """
+    vacancies, links = tables.with_derived("vacancies"), tables.vacancy_skills
+    if month_start:
+        vacancies = vacancies.where(any_of(map(is_in_month, month_start)))
+        if "month_start" in vacancies.columns:
+            vacancies = vacancies.where(F.col("month_start").isin(*month_start))
+    if role_code:
+        role_ids = tables.job_roles.where(F.col("role_code").isin(*role_code)).select(F.col("id").alias("role_id"))
+        vacancies = vacancies.join(F.broadcast(role_ids), "role_id", "left_semi")
+    if skill_slug:
+        skill_ids = tables.skills.where(F.col("skill_slug").isin(*skill_slug)).select(F.col("id").alias("skill_id"))
+        links = links.join(F.broadcast(skill_ids), "skill_id", "left_semi")
+    return tables.replacing(vacancies=vacancies, vacancy_skills=links)
+
+
 def is_comparable(currency_code: Column, salary_period: Column) -> Column:
     """Whether pay is stated in RUB per month. Gross and net are pooled, and nothing is converted."""
     return (currency_code == "RUB") & (salary_period == "month")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.models import aliases, classifiers, effects, families, intervals, pay, sketches
+from vacancylake.sources.published import output_tables
 from vacancylake.sources.tables import StoreTables, read_feed, read_table
-from vacancylake.sources.versioned import output_tables
 
 
 def approx_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:

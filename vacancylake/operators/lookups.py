@@ -1,4 +1,4 @@
-"""Joins many fact rows to a dimension whose commonest key may be in a third of them."""
+"""Joins of a large table with a much smaller one, which move as little of the large one as they can."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,3 +22,14 @@ def join_dimension(
     salted = facts.withColumn("salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
     repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(repeated, [key, "salt"]).drop("salt")
+
+
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large `table` that match a row of `keys`, which are columns of a written table.
+
+    Few keys are broadcast. From more, Spark builds a Bloom filter at run time and applies it in the scan of `table`,
+    so that little more than the matching rows is shuffled. `session.SETTINGS` has the size limits for that.
+    """
+    # This is always true. Spark builds such a filter only from a side that has a comparison of its own.
+    compared = keys.where(F.hash(*keys.columns) >= -(2**31))
+    return table.join(compared, keys.columns, "left_semi")

@@ -10,15 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylake.functions.times import instant_or_now
+from vacancylake.functions.times import instant_or_now, is_during_month, utc_day
 from vacancylake.records.normalize import as_set_aside, normalize
 from vacancylake.records.validation import check, is_known_source, is_refused, verdict_counts
 from vacancylake.schemas import LOAD_ORDER, VACANCY_KEY
 from vacancylake.sources.scratch import Scratch
-from vacancylake.sources.tables import StoreTables
-from vacancylake.sources.versioned import Append, Change, Snapshot
-from vacancylake.store.memory import VacancyMemory
+from vacancylake.sources.tables import spread
+from vacancylake.sources.versioned import Append, Change
+from vacancylake.store.memory import APPLIED, VacancyMemory
 from vacancylake.store.merge import Merge
+from vacancylake.store.state import StoreState
 from vacancylake.store.store import Store
 from vacancylake.taxonomy import BUILT_IN, Taxonomy
 
@@ -26,7 +27,6 @@ from vacancylake.taxonomy import BUILT_IN, Taxonomy
 BATCH_LOG = "batch_log"
 VACANCY_LOG = "vacancy_log"
 SET_ASIDE = "set_aside_records"
-APPLIED = "applied_records"
 
 # Records are joined to facts about their batch in slices of 2 ** 14, so that a bulk batch fills many tasks.
 _BATCH_SLICE = ["batch_id", "batch_slice"]
@@ -53,12 +53,20 @@ class LoadOptions:
 DEFAULT_OPTIONS = LoadOptions()
 
 
-def load(store: Store, records: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> Snapshot:
+def load(store: Store, records: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> StoreState:
     """Validate, normalize and merge `records`, which have the columns of `source_records`."""
     return store.commit(prepare_load(store, store.current(), records, options))
 
 
-def prepare_load(store: Store, base: Snapshot, records: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> Snapshot:
+def load_by_month(store: Store, feed: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> None:
+    """Backfill from a stored feed with one commit for each UTC month of collection, the oldest first."""
+    for (month,) in sorted(feed.select(F.trunc(utc_day("collected_at"), "month")).distinct().collect()):
+        load(store, spread(feed.where(is_during_month("collected_at", month))), options)
+
+
+def prepare_load(
+    store: Store, base: StoreState, records: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
+) -> StoreState:
     """Write everything that loading `records` into `base` takes, but do not commit it."""
     with Scratch(store.spark) as scratch:
         normalized = scratch.keep(normalize(records, options.taxonomy))
@@ -66,7 +74,7 @@ def prepare_load(store: Store, base: Snapshot, records: DataFrame, options: Load
         return store.prepare(base, changes | {BATCH_LOG: log_entry(base, batches)})
 
 
-def prepare_pending(store: Store, feed: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> Snapshot:
+def prepare_pending(store: Store, feed: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> StoreState:
     """`prepare_load` for the batches of `feed` that no commit has dealt with yet.
 
     This is how a job restarts: it offers the whole feed again. However often it was stopped, and
@@ -97,7 +105,7 @@ def batch_summary(checked: DataFrame, options: LoadOptions) -> DataFrame:
 
 
 def plan_load(
-    base: Snapshot, normalized: DataFrame, scratch: Scratch, options: LoadOptions
+    base: StoreState, normalized: DataFrame, scratch: Scratch, options: LoadOptions
 ) -> tuple[dict[str, Change], DataFrame]:
     """The changes that a written table of normalized records makes to `base`, and a summary per batch."""
     loadable, left_out = _sliced(normalized).where("is_loadable"), normalized.where(~F.col("is_loadable"))
@@ -108,8 +116,8 @@ def plan_load(
 
     applied = VacancyMemory(base, APPLIED) if options.newest_wins else None
     load_time = instant_or_now(options.load_time)
-    merge = Merge(StoreTables(base.read), loadable, scratch.keep, load_time, options.taxonomy, dropped, applied)
-    changes = merge.changes() | {SET_ASIDE: log_entry(base, as_set_aside(left_out))}
+    merge = Merge(base.as_tables(), loadable, scratch.keep, load_time, options.taxonomy, dropped, applied)
+    changes = merge.changes(base) | {SET_ASIDE: log_entry(base, as_set_aside(left_out))}
     if applied:
         changes |= applied.remembering(merge.targets.select(*VACANCY_KEY, *LOAD_ORDER))
     if options.log_vacancies:
@@ -120,12 +128,12 @@ def plan_load(
     return changes, batch_summary(normalized, options).join(added, "batch_id", "left").fillna(0, ["new_vacancies"])
 
 
-def log_entry(base: Snapshot, rows: DataFrame) -> Append:
+def log_entry(base: StoreState, rows: DataFrame) -> Append:
     """`rows` as an addition to a log table, marked with the version that follows `base`."""
     return Append(rows.withColumn("store_version", F.lit(base.next_version)))
 
 
-def logged(snapshot: Snapshot, log: str) -> DataFrame:
+def logged(snapshot: StoreState, log: str) -> DataFrame:
     """The rows that the commit of `snapshot` added to a log table."""
     return snapshot.read(log).where(F.col("store_version") == snapshot.version).drop("store_version")
 

@@ -4,29 +4,36 @@ Those tables are never changed. A job works on the store in `store_dir` or write
 and takes a new work folder if none is given.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylake import marts
+from vacancylake.concurrency import run_together
 from vacancylake.functions.times import instant_or_now
 from vacancylake.marts.population import COHORT_SKILL_CODES, all_vacancies
 from vacancylake.operators.counts import stack
 from vacancylake.plans import ingest, load, publish
 from vacancylake.plans.reclassify import reclassify
 from vacancylake.plans.table_merges import TableMerges
+from vacancylake.quality.queries import PROMOTED_WITH_RELOCATION
 from vacancylake.records.attributes import joined_slugs
 from vacancylake.schemas import STORE_SCHEMAS, VACANCY_KEY
 from vacancylake.session import separate_session
-from vacancylake.sources.files import read_files, unpack_lines
+from vacancylake.sources.files import read_files
 from vacancylake.sources.filesystem import literal_path
 from vacancylake.sources.formats import delivered_records
 from vacancylake.sources.inbox import unpack
+from vacancylake.sources.json_lines import unpack_lines
+from vacancylake.sources.published import output_tables
 from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import StoreTables, read_feed, read_table
-from vacancylake.sources.versioned import output_tables
 from vacancylake.store.catalog import unused_database
+from vacancylake.store.compaction import compact, contents_by_month
 from vacancylake.store.export import export_records, exported_sources
 from vacancylake.store.nested import counted_vacancies, nested_vacancies
 from vacancylake.store.staged import insert_if_absent
@@ -45,7 +52,7 @@ def ingest_source_files(spark: SparkSession, data_dir: str, store_dir: str | Non
 def load_feed_into_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the feed into the store, dropping batches that break a constraint; return all its vacancies."""
     loaded = load.load(working_store(spark, data_dir, store_dir), read_feed(spark, data_dir))
-    return nested_vacancies(StoreTables(loaded.read)).select(*VACANCY_KEY, *_summary())
+    return nested_vacancies(loaded.as_tables()).select(*VACANCY_KEY, *_summary())
 
 
 def ingest_json_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -55,7 +62,7 @@ def ingest_json_lines(spark: SparkSession, data_dir: str, store_dir: str | None
     loaded = store.current()
     origins = load.logged(loaded, load.VACANCY_LOG)
     return (
-        nested_vacancies(StoreTables(loaded.read))
+        nested_vacancies(loaded.as_tables())
         .join(origins, "vacancy_id", "left")
         .select(
             *VACANCY_KEY,
@@ -127,7 +134,7 @@ def dry_run_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_rank_skills(spark: SparkSession, data_dir: str, rank_limit: int = 10) -> DataFrame:
     """From raw records to the most wanted skills of each role and level, through a new store."""
     loaded = load.load(working_store(spark, None), read_feed(spark, data_dir))
-    return marts.top_skills(StoreTables(loaded.read)).where(F.col("skill_rank") <= rank_limit)
+    return marts.top_skills(loaded.as_tables()).where(F.col("skill_rank") <= rank_limit)
 
 
 def resume_interrupted_load(
@@ -158,7 +165,7 @@ def reload_with_new_rules(spark: SparkSession, data_dir: str, store_dir: str | N
     store = working_store(spark, data_dir, store_dir)
     cohort = F.struct("role_id", "seniority_level")
     before = all_vacancies(store.tables()).select("vacancy_id", cohort.alias("old_cohort"))
-    after = StoreTables(reclassify(store, read_table(spark, data_dir, "taxonomy_rules")).read)
+    after = reclassify(store, read_table(spark, data_dir, "taxonomy_rules")).as_tables()
     return (
         nested_vacancies(after)
         .where(F.col("parser_version").isNotNull())
@@ -177,7 +184,42 @@ def reload_with_new_rules(spark: SparkSession, data_dir: str, store_dir: str | N
 def publish_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the five marts as tables and JSON, and return control totals taken from what was written."""
     output = output_tables(spark, output_dir, "marts")
-    return publish.control_totals(publish.publish_marts(StoreTables.in_folder(spark, data_dir), output))
+    return publish.control_totals(publish.publish_marts(StoreTables.in_folder(spark, data_dir), output).read)
+
+
+def serve_readers_during_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load the feed and publish the marts again, and show what two readers see before each commit and at the end.
+
+    One reader asks for the views by name in a session of its own. The other knows only the marts' folders.
+    """
+    database, other = database or unused_database(), separate_session(spark)
+    store, output = working_store(spark, data_dir).expose(database), output_tables(spark, None, "marts")
+    publish.publish_marts(store.tables(), output)
+    readers = {
+        "sql": lambda mart: other.table(f"{database}.{mart}"),
+        "files": lambda mart: other.read.parquet(literal_path(f"{output.folder}/{mart}")),
+    }
+
+    loaded = load.prepare_load(store, store.current(), read_feed(spark, data_dir))
+    load_pending = _seen_by(spark, readers, "load_pending")
+    new_marts = publish.prepare_marts(store.commit(loaded).as_tables(), output)
+    publish_pending = _seen_by(spark, readers, "publish_pending")
+    output.commit(new_marts)
+    return stack([load_pending, publish_pending, _seen_by(spark, readers, "done")])
+
+
+def compact_store(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pattern: dict[str, Any] = PROMOTED_WITH_RELOCATION,
+) -> DataFrame:
+    """Load the feed month by month, compact the store, free its old folders, and sum up what it then holds."""
+    store = working_store(spark, data_dir, store_dir)
+    load.load_by_month(store, read_table(spark, data_dir, "source_records"))
+    compact(store)
+    store.free_space()
+    return contents_by_month(store.tables(), pattern)
 
 
 def refresh_trend_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,3 +312,14 @@ def _sizes_in_sql(spark: SparkSession, database: str, stage: str) -> DataFrame:
         for name in (*STORE_SCHEMAS, *marts.MARTS)
     )
     return spark.createDataFrame(sizes.toArrow(), sizes.schema)
+
+
+def _seen_by(spark: SparkSession, readers: dict[str, Callable[[str], DataFrame]], stage: str) -> DataFrame:
+    """The control totals of the marts, a row for each role, as each of `readers` finds them now."""
+
+    def look(reader: str) -> DataFrame:
+        totals = publish.control_totals(readers[reader]).drop("level_count")
+        totals = totals.select(F.lit(stage).alias("stage"), F.lit(reader).alias("reader"), "*")
+        return spark.createDataFrame(totals.toArrow(), totals.schema)
+
+    return stack(run_together(spark, {reader: partial(look, reader) for reader in readers}).values())

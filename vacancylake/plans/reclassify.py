@@ -12,9 +12,10 @@ from vacancylake.quality.constraints import require_sound
 from vacancylake.records.attributes import SEARCH_TEXTS, skill_link
 from vacancylake.records.fields import with_fields
 from vacancylake.sources.scratch import Scratch
-from vacancylake.sources.tables import StoreTables, spread
-from vacancylake.sources.versioned import Replace, Snapshot, Upsert
+from vacancylake.sources.tables import spread
+from vacancylake.sources.versioned import Replace
 from vacancylake.store.dimensions import ROLES, SKILLS, Dimension
+from vacancylake.store.state import StoreState
 from vacancylake.store.store import Store
 from vacancylake.taxonomy import BUILT_IN
 from vacancylake.vocabulary import UNKNOWN
@@ -58,13 +59,13 @@ def classify_payloads(raw_rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def reclassify(store: Store, rules: DataFrame, load_time: datetime | None = None) -> Snapshot:
+def reclassify(store: Store, rules: DataFrame, load_time: datetime | None = None) -> StoreState:
     """Apply `rules`, shaped like `taxonomy_rules`, to every vacancy that has a raw row, in one commit.
 
     Raises `ConstraintError`, and changes nothing, if the rules' roles or skills would break a constraint.
     """
     base = store.current()
-    stored = StoreTables(base.read)
+    stored = base.as_tables()
     now = instant_or_now(load_time)
     fallback = store.spark.range(1).select(*map(F.lit, (_FALLBACK.code, _FALLBACK.name, _FALLBACK.category)))
     role_offers = _offers(rules.where(F.col("code") != _FALLBACK.code), ROLES).union(fallback)
@@ -82,13 +83,8 @@ def reclassify(store: Store, rules: DataFrame, load_time: datetime | None = None
         )
         vacancies = stored.vacancies.drop(*cohorts.columns[1:]).join(cohorts, "id")
         links = SKILLS.resolve(found.select("vacancy_id", F.inline("skill_list")), skills)
-        rebuilt = found.select("vacancy_id")
-        changes = {
-            "job_roles": Replace(roles),
-            "skills": Replace(skills),
-            "vacancies": Upsert(rebuilt.toDF("id"), vacancies),
-            "vacancy_skills": Upsert(rebuilt, links.drop("skill_slug").withColumn("created_at", now)),
-        }
+        changes = base.revised({"vacancies": vacancies, "vacancy_skills": links.withColumn("created_at", now)})
+        changes |= {ROLES.table: Replace(roles), SKILLS.table: Replace(skills)}
         return store.commit(store.prepare(base, changes))
 
 

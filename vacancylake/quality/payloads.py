@@ -30,10 +30,24 @@ def key_profile(records: DataFrame) -> DataFrame:
 
 def search(tables: StoreTables, pattern: dict[str, Any]) -> DataFrame:
     """The stored vacancies whose raw payload contains `pattern`; see `json_contains`."""
-    allow_repeated_keys(tables.raw_source_metadata.sparkSession)
     return (
-        spread(tables.raw_source_metadata.select("vacancy_id", "source_payload", "parser_version"))
-        .where(json_contains(parse_object(F.col("source_payload")), pattern))
+        parsed_payloads(tables)
+        .where(json_contains(F.col("payload"), pattern))
         .join(all_vacancies(tables), "vacancy_id")
         .select("vacancy_id", *VACANCY_KEY, "title", "parser_version")
     )
+
+
+def parsed_payloads(tables: StoreTables) -> DataFrame:
+    """The `vacancy_id` and `parser_version` of each raw row, and its `payload` as a variant; null if it is no object.
+
+    A store parses its payloads when it is compacted, which leaves only those of later loads to be parsed here.
+    """
+    raw_rows = tables.with_derived("raw_source_metadata")
+    allow_repeated_keys(raw_rows.sparkSession)
+    if "payload" in raw_rows.columns:
+        payload = F.coalesce("payload", parse_object(F.col("unparsed_payload")))
+    else:
+        raw_rows = spread(raw_rows.select("vacancy_id", "source_payload", "parser_version"))
+        payload = parse_object(F.col("source_payload"))
+    return raw_rows.select("vacancy_id", "parser_version", payload.alias("payload"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from vacancylake.quality import constraints, health, integrity, payloads, rule_effects
 from vacancylake.records import validation
 from vacancylake.schemas import VACANCY_KEY
+from vacancylake.sources.published import output_tables
 from vacancylake.sources.tables import StoreTables, read_feed, read_table
-from vacancylake.sources.versioned import Replace, output_tables
+from vacancylake.sources.versioned import Replace
 
 PROMOTED_WITH_RELOCATION = {"meta": {"promoted": True}, "tags": ["relocation"]}
 

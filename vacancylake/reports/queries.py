@@ -1,12 +1,15 @@
 """The standard requests and dashboard views over the store tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.reports import dashboard, slices
 from vacancylake.reports.dashboard import DEFAULT_VIEW
+from vacancylake.reports.drill_down import vacancies_behind
 from vacancylake.reports.slices import Selection
+from vacancylake.sources.published import output_tables
 from vacancylake.sources.tables import StoreTables
-from vacancylake.sources.versioned import output_tables
 from vacancylake.vocabulary import ENTRY_LEVELS
 
 ENTRY_LEVEL_SCIENTISTS = Selection("data_scientist", ENTRY_LEVELS)
@@ -84,3 +87,15 @@ def dashboard_snapshot(
     """Write all report tables of a dashboard view and return its market summary."""
     output = output_tables(spark, output_dir, "dashboard")
     return dashboard.publish_dashboard(StoreTables.in_folder(spark, data_dir), output, selection)
+
+
+def drill_down_to_vacancies(
+    spark: SparkSession,
+    data_dir: str,
+    role_code: str = "data_analyst",
+    skill_slug: str = "sql",
+    levels: Sequence[str] = (),
+    months: Sequence[str] = ("2026-01", "2026-02", "2026-03"),
+) -> DataFrame:
+    """The open vacancies behind the marts' figures for a chosen role, skill and months, with pay and raw payload."""
+    return vacancies_behind(StoreTables.in_folder(spark, data_dir), role_code, skill_slug, levels, months)

@@ -8,15 +8,15 @@ number a whole slice.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylake import marts
-from vacancylake.functions.columns import all_of, any_of
-from vacancylake.functions.times import is_in_month
+from vacancylake.functions.columns import all_of
 from vacancylake.marts.demand import Demand
+from vacancylake.marts.population import narrowed
 from vacancylake.operators import Keep
 from vacancylake.sources.tables import StoreTables
 
@@ -50,7 +50,7 @@ class Selection:
         """The summed demand of the chosen role and levels, from which several marts can be read with one large join."""
         if self.levels:
             tables = tables.replacing(vacancies=tables.vacancies.where(F.col("seniority_level").isin(*self.levels)))
-        return Demand.of(_narrowed(tables, [self.role_code] if self.role_code else [])).summed(keep)
+        return Demand.of(narrowed(tables, [self.role_code] if self.role_code else [])).summed(keep)
 
     def rows_of(self, mart: Callable[..., DataFrame], tables: StoreTables, demand: Demand | None = None) -> DataFrame:
         """The rows of a mart that pass each filter for which it has the column. A demand mart may use `demand`."""
@@ -62,7 +62,7 @@ class Selection:
         }
         wanted = {name: values for name, values in chosen.items() if values}
         early = {name: values for name, values in wanted.items() if name in _EARLY_FILTERS.get(mart, ())}
-        rows = mart(tables, demand) if demand else mart(_narrowed(tables, **early))
+        rows = mart(tables, demand) if demand else mart(narrowed(tables, **early))
         return rows.where(all_of(F.col(name).isin(*values) for name, values in wanted.items() if name in rows.columns))
 
 
@@ -121,22 +121,3 @@ def numbered(report: DataFrame, *order: Column | str) -> DataFrame:
     """A report of bounded size in `order`, led by a `row_no` that keeps the order through any export."""
     row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return report.select(row_no.alias("row_no"), "*").orderBy("row_no")
-
-
-def _narrowed(
-    tables: StoreTables, role_code: Sequence[str] = (), skill_slug: Sequence[str] = (), month_start: Sequence[date] = ()
-) -> StoreTables:
-    """Only the vacancies of the given roles and months, and only the links to the given skills.
-
-    Codes are unique, so what is broadcast has no more rows than the request has codes.
-    """
-    vacancies, links = tables.vacancies, tables.vacancy_skills
-    if month_start:
-        vacancies = vacancies.where(any_of(map(is_in_month, month_start)))
-    if role_code:
-        role_ids = tables.job_roles.where(F.col("role_code").isin(*role_code)).select(F.col("id").alias("role_id"))
-        vacancies = vacancies.join(F.broadcast(role_ids), "role_id", "left_semi")
-    if skill_slug:
-        skill_ids = tables.skills.where(F.col("skill_slug").isin(*skill_slug)).select(F.col("id").alias("skill_id"))
-        links = links.join(F.broadcast(skill_ids), "skill_id", "left_semi")
-    return tables.replacing(vacancies=vacancies, vacancy_skills=links)

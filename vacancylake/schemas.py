@@ -50,6 +50,20 @@ STORE_SCHEMAS = {
         created_at timestamp""",
 }
 
+# The four large tables, each with the column that holds its vacancy's id.
+VACANCY_IDS = {
+    "vacancies": "id",
+    "salary_info": "vacancy_id",
+    "vacancy_skills": "vacancy_id",
+    "raw_source_metadata": "vacancy_id",
+}
+
+# What a compacted store keeps beside the declared columns, to make narrow reads and searches cheap.
+DERIVED_COLUMNS = {
+    "vacancies": {"month_start": "date"},
+    "raw_source_metadata": {"payload": "variant", "unparsed_payload": "string"},
+}
+
 INPUT_SCHEMAS = {
     "source_records": """
         record_id bigint, batch_id bigint, record_no bigint, source_name string,

@@ -11,6 +11,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load's keys that are too many to broadcast, up to about 16 million, filter the store as a Bloom filter of 16 MB.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(2**24),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(2**24),
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**27),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**27),
     # A load compiles more classes than the default cache holds, and a stream runs one load after another.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The ICU case tables take seconds to load on every executor, and the JVM's own lower-case just as well.

@@ -24,30 +24,20 @@ class FileSystemPath:
         """The absolute path, percent-encoded."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._fs.exists(self._path)
+
     def make_folder(self) -> None:
         """Create this folder and its parents if they are absent."""
         self._fs.mkdirs(self._path)
 
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def files(self) -> list[str]:
-        """The visible files that this file name, folder or glob stands for, as sorted full paths."""
-        matches = self._fs.globStatus(self._path)
-        if not matches:
-            raise FileNotFoundError(f"nothing matches {self._path.toString()}")
-        # Listing a file that a glob has matched would cost an object store one more request for each.
-        found = (
-            status.getPath().toString()
-            for match in matches
-            for status in (self._fs.listStatus(match.getPath()) if match.isDirectory() else [match])
-            if status.isFile()
-        )
-        return sorted(path for path in found if not path.rpartition("/")[2].startswith(("_", ".")))
-
     def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._fs.open(self._path)
@@ -79,6 +69,10 @@ class FileSystemPath:
         if self._fs.exists(target) or not self._fs.rename(self._path, target):
             raise OSError(f"cannot move {self._path.toString()} to {path}")
 
+    def delete(self) -> None:
+        """Delete this folder with all that it holds. Only for one that the caller has made itself."""
+        self._fs.delete(self._path, True)
+
     @contextmanager
     def temporary_folder(self) -> Iterator[str]:
         """Make a new folder inside this one, and delete that new folder after the block."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vacancylake.schemas import SCHEMAS
+from vacancylake.schemas import DERIVED_COLUMNS, SCHEMAS
 
 _AMPLE_SPLITS_PER_CORE = 4
 
@@ -65,13 +65,19 @@ class StoreTables:
 
     def replacing(self, **tables: DataFrame) -> "StoreTables":
         """The same tables, but for the given ones."""
-        return StoreTables(lambda name: tables[name] if name in tables else self[name])
+        return StoreTables(lambda name: tables[name] if name in tables else self.with_derived(name))
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def with_derived(self, name: str) -> DataFrame:
+        """A table with those of its `DERIVED_COLUMNS` that its source keeps."""
         if name not in self._opened:
             self._opened[name] = self._read(name)
         return self._opened[name]
 
+    def __getitem__(self, name: str) -> DataFrame:
+        table = self.with_derived(name)
+        derived = [column for column in DERIVED_COLUMNS.get(name, ()) if column in table.columns]
+        return table.drop(*derived) if derived else table
+
     @property
     def job_roles(self) -> DataFrame:
         return self["job_roles"]

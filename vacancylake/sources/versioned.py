@@ -1,39 +1,42 @@
 """Several tables that change together or not at all.
 
 Plain Parquet has no transactions, and overwriting a folder breaks whoever is reading it. So every
-write goes to a new folder, and a small manifest, published last, lists the folders of each table.
-A job that dies before that leaves the previous version as it was. Nothing is ever deleted.
-
-An upsert writes only its own rows and the keys that they replace, and readers leave the replaced
-rows out with an anti-join. So a change costs its own size, however large the table is.
+write goes to a new folder, and a small pointer file, published last, lists the folders of each table.
+A table is simply all the rows in its folders. A job that dies before its pointer appears leaves the
+previous version as it was.
 
     <folder>/_versions/000000000002.json
     <folder>/<table>/v2-<random>/part-*.parquet
-    <folder>/_removed/<table>/v2-<random>/part-*.parquet
 """
 
 import json
-import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vacancylake.concurrency import run_together
 from vacancylake.functions.documents import EXACT_TIMESTAMPS
-from vacancylake.operators.counts import stack
 from vacancylake.sources.filesystem import FileSystemPath, literal_path
-from vacancylake.sources.scratch import work_folder
-
-# A table that grows beyond this many parts has all but the first, which holds its bulk, merged into one.
-MAX_PARTS = 16
 
-_PART_NAME = re.compile(r"v\d+-[0-9a-f]{32}")
+# Spark's own defaults would cut instants to milliseconds, trim CSV cells, and escape quotes with a backslash.
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {"timestampFormat": EXACT_TIMESTAMPS},
+    "csv": {
+        "timestampFormat": EXACT_TIMESTAMPS,
+        "header": True,
+        "multiLine": True,
+        "quoteAll": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
 
 
 class CommitConflictError(RuntimeError):
@@ -41,56 +44,34 @@ class CommitConflictError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Replace:
-    """The table becomes exactly `rows`."""
+class Change:
+    """Rows that are to be written to a new folder."""
 
     rows: DataFrame
     format: str = "parquet"
     partition_by: Sequence[str] = ()
 
+    def write(self, path: str) -> None:
+        """Write the rows to `path`, where nothing may be yet."""
+        writer = self.rows.write.format(self.format).options(**_FORMAT_OPTIONS[self.format])
+        writer.partitionBy(*self.partition_by).save(path)
 
-@dataclass(frozen=True)
-class Append:
-    """`rows` join the table."""
-
-    rows: DataFrame
-
-
-@dataclass(frozen=True)
-class Upsert:
-    """Rows that match a row of `keys` leave the table, and `rows` join it. A table's keys keep the same columns."""
-
-    keys: DataFrame
-    rows: DataFrame | None = None
-
-    def applied_to(self, table: DataFrame) -> DataFrame:
-        """The rows of `table` after this change."""
-        survivors = table.join(self.keys, self.keys.columns, "left_anti").select(*table.columns)
-        return survivors if self.rows is None else survivors.unionByName(self.rows)
-
-
-Change = Replace | Append | Upsert
 
+class Replace(Change):
+    """The table becomes exactly `rows`."""
 
-class Part(NamedTuple):
-    """What one write left: a folder of `rows`, and one of the keys that it `removed` from earlier parts."""
 
-    rows: str | None = None
-    removed: str | None = None
+class Append(Change):
+    """`rows` join the table."""
 
 
 @dataclass(frozen=True)
-class TableParts:
-    """Where one version of a table lies, relative to the folder of all tables."""
+class Table:
+    """The `folders` of one version of a table, relative to the folder of all tables."""
 
     schema: dict[str, Any]
-    parts: Sequence[Part] = ()
+    folders: list[str] = field(default_factory=list)
     format: str = "parquet"
-    key: Sequence[str] = ()
-
-    def folders(self, kind: str) -> dict[int, str]:
-        """The `rows` or `removed` folders, by the position of their parts."""
-        return {position: path for position, part in enumerate(self.parts) if (path := getattr(part, kind))}
 
 
 @dataclass(frozen=True)
@@ -100,7 +81,7 @@ class Snapshot:
     spark: SparkSession
     folder: str
     version: int = 0
-    tables: Mapping[str, TableParts] = field(default_factory=dict)
+    tables: Mapping[str, Table] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
     is_draft: bool = False
 
@@ -109,143 +90,77 @@ class Snapshot:
         """The version that changes to this one will be committed as."""
         return self.version if self.is_draft else self.version + 1
 
+    def paths(self, name: str) -> list[str]:
+        """Where the rows of one table lie."""
+        return [f"{self.folder}/{folder}" for folder in self.tables[name].folders]
+
     def read(self, name: str) -> DataFrame:
         """The rows of one table."""
-        return self.resolve(self.tables[name])
+        table = self.tables[name]
+        reader = self.spark.read.schema(StructType.fromJson(table.schema)).options(**_FORMAT_OPTIONS[table.format])
+        rows = reader.load([literal_path(path) for path in self.paths(name)], table.format)
+        # Told that a table is empty, the optimizer leaves out the joins with it.
+        return rows if table.folders else rows.limit(0)
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The rows of a table that may not have been written yet and has the columns of `like`."""
         return self.read(name) if name in self.tables else like.limit(0)
 
-    def resolve(self, table: TableParts) -> DataFrame:
-        """The rows of `table` whose keys no later part has removed."""
-        rows, removed = table.folders("rows"), table.folders("removed")
-        if not rows or not removed:
-            return self.scan(table, *rows.values())
-        written = stack(self.scan(table, path).withColumn("_part", F.lit(n)) for n, path in rows.items())
-        gone = stack(self.scan(table, path).select(*table.key, F.lit(n).alias("_part")) for n, path in removed.items())
-        is_replaced = [written["_part"] < gone["_part"], *(written[name] == gone[name] for name in table.key)]
-        return written.join(gone, is_replaced, "left_anti").drop("_part")
-
-    def scan(self, table: TableParts, *paths: str) -> DataFrame:
-        """All that lies in some folders of `table`. In a folder of removed keys, the other columns are null."""
-        reader = self.spark.read.schema(StructType.fromJson(table.schema)).format(table.format)
-        return reader.load([literal_path(f"{self.folder}/{path}") for path in paths])
-
-    def written_since(self, earlier: "Snapshot", name: str) -> DataFrame | None:
-        """The rows and removed keys that a table has gained since an earlier version; None if it was rewritten."""
-        table, known = self.tables[name], earlier.tables[name].parts
-        if not known or known[0] not in table.parts:
-            return None
-        return self.scan(table, *(path for part in table.parts if part not in known for path in part if path))
-
-    def followed_by(self, tables: Mapping[str, TableParts], notes: Mapping[str, Any] | None = None) -> "Snapshot":
+    def followed_by(self, tables: Mapping[str, Table], notes: Mapping[str, Any] | None = None) -> Self:
         """A draft of the next version, in which the given tables and notes differ."""
         tables, notes = {**self.tables, **tables}, {**self.notes, **(notes or {})}
         return replace(self, version=self.next_version, tables=tables, notes=notes, is_draft=True)
 
 
-class VersionedTables:
+class VersionedTables[S: Snapshot]:
     """A folder of tables with atomic commits, for one writer at a time and any number of readers."""
 
+    snapshot_type: type[S] = Snapshot
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = FileSystemPath(spark, folder).absolute()
 
-    def current(self) -> Snapshot:
+    def current(self) -> S:
         """The last committed version; version 0, without tables, if there is none."""
         names = FileSystemPath(self.spark, f"{self.folder}/_versions").names()
         return self.at(max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0))
 
-    def at(self, version: int) -> Snapshot:
+    def at(self, version: int) -> S:
         """An earlier version."""
         if version == 0:
-            return Snapshot(self.spark, self.folder)
-        manifest = json.loads(self._manifest(version).read_bytes())
-        tables = {
-            name: TableParts(**entry | {"parts": [Part(*part) for part in entry["parts"]]})
-            for name, entry in manifest["tables"].items()
-        }
-        return Snapshot(self.spark, self.folder, version, tables, manifest["notes"])
-
-    def prepare(
-        self, base: Snapshot, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None
-    ) -> Snapshot:
+            return self.snapshot_type(self.spark, self.folder)
+        pointer = json.loads(self._pointer(version).read_bytes())
+        tables = {name: Table(**entry) for name, entry in pointer["tables"].items()}
+        return self.snapshot_type(self.spark, self.folder, version, tables, pointer["notes"])
+
+    def prepare(self, base: S, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None) -> S:
         """Write the files for `changes` to `base`. The draft can be read, but nobody else sees it yet."""
         writes = {name: partial(self._write, base, name, change) for name, change in changes.items()}
         return base.followed_by(run_together(self.spark, writes), notes)
 
-    def commit(self, draft: Snapshot) -> Snapshot:
+    def commit(self, draft: S) -> S:
         """Make a draft the current version."""
-        manifest = {"tables": {name: asdict(table) for name, table in draft.tables.items()}, "notes": draft.notes}
+        pointer = {"tables": {name: asdict(table) for name, table in draft.tables.items()}, "notes": draft.notes}
         try:
-            self._manifest(draft.version).publish_text(json.dumps(manifest, indent=1))
+            self._pointer(draft.version).publish_text(json.dumps(pointer, indent=1))
         except FileExistsError as error:
             raise CommitConflictError(f"{self.folder} already has a version {draft.version}") from error
         return replace(draft, is_draft=False)
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> Snapshot:
+    def publish(self, tables: Mapping[str, DataFrame]) -> S:
         """Replace the given tables in one commit."""
         return self.commit(self.prepare(self.current(), {name: Replace(rows) for name, rows in tables.items()}))
 
-    def compact(self) -> Snapshot:
-        """Rewrite each table that has grown into several parts as evenly sized files. No row changes."""
-        base = self.current()
-        grown = [name for name, table in base.tables.items() if len(table.parts) > 1]
-        return self.commit(self.prepare(base, {name: Replace(base.read(name).hint("rebalance")) for name in grown}))
-
-    def _manifest(self, version: int) -> FileSystemPath:
+    def _pointer(self, version: int) -> FileSystemPath:
         return FileSystemPath(self.spark, f"{self.folder}/_versions/{version:012d}.json")
 
-    def _write(self, base: Snapshot, name: str, change: Change) -> TableParts:
-        if isinstance(change, Replace):
-            path = _new_path(base, name)
-            writer = change.rows.write.format(change.format).partitionBy(*change.partition_by)
-            writer.option("timestampFormat", EXACT_TIMESTAMPS).save(f"{self.folder}/{path}")
-            return TableParts(change.rows.schema.jsonValue(), [Part(path)], change.format)
-
-        table = base.tables.get(name) or TableParts(change.rows.schema.jsonValue())
-        keys = change.keys if isinstance(change, Upsert) and table.parts else None
-        if keys is not None:
-            if table.key and list(table.key) != keys.columns:
-                raise ValueError(f"the rows of {name} are replaced by {table.key}, not by {keys.columns}")
-            table = replace(table, key=keys.columns)
-        first, *later = *table.parts, self._write_part(_new_path(base, name), change.rows, keys)
-        if len(later) >= MAX_PARTS:
-            recent = replace(table, parts=later)
-            removed = recent.folders("removed").values()
-            keys = base.scan(table, *removed).select(*table.key).distinct() if removed else None
-            later = [self._write_part(_new_path(base, name), base.resolve(recent), keys)]
-        return replace(table, parts=[first, *later])
-
-    def _write_part(self, path: str, rows: DataFrame | None, keys: DataFrame | None) -> Part:
-        part = Part(None if rows is None else path, None if keys is None else f"_removed/{path}")
-        for folder, frame in zip(part, (rows, keys), strict=True):
-            if folder:
-                frame.write.parquet(f"{self.folder}/{folder}")
-        return part
-
-
-class PublishedTables(VersionedTables):
-    """Output for readers that know no manifests: after a commit, `<folder>/<table>` holds the current rows only.
-
-    What a commit supersedes is kept under `<folder>/_superseded`, which Spark and Hadoop readers skip.
-    So earlier versions, unlike those of a store, cannot be read in place.
-    """
-
-    def commit(self, draft: Snapshot) -> Snapshot:
-        committed = super().commit(draft)
-        for name, table in committed.tables.items():
-            for part in filter(_PART_NAME.fullmatch, FileSystemPath(self.spark, f"{self.folder}/{name}").names()):
-                if (path := f"{name}/{part}") not in table.folders("rows").values():
-                    FileSystemPath(self.spark, f"{self.folder}/{path}").move_to(f"{self.folder}/_superseded/{path}")
-        return committed
-
-
-def output_tables(spark: SparkSession, output_dir: str | None, label: str) -> PublishedTables:
-    """The tables in `output_dir`, or in a new work folder if the caller names none."""
-    return PublishedTables(spark, output_dir or work_folder(spark, label))
-
-
-def _new_path(base: Snapshot, name: str) -> str:
-    return f"{name}/v{base.next_version}-{uuid.uuid4().hex}"
+    def _new_folder(self, base: S, name: str) -> str:
+        return f"{name}/v{base.next_version}-{uuid.uuid4().hex}"
+
+    def _write(self, base: S, name: str, change: Change) -> Table:
+        folder = self._new_folder(base, name)
+        change.write(f"{self.folder}/{folder}")
+        if isinstance(change, Append) and name in base.tables:
+            return replace(base.tables[name], folders=[*base.tables[name].folders, folder])
+        return Table(change.rows.schema.jsonValue(), [folder], change.format)

@@ -1,32 +1,42 @@
 """The store as permanent views in the session's catalog, for SQL users.
 
-Each of the six tables is a view over its folders, and the five marts are views over those. They
-last as long as the catalog does: with a metastore for good, otherwise until the application ends.
-The six are repointed one after another, so a statement that is planned during those moments may see
-two versions. `Store.tables` always gives one.
+Only one object, the view `store_state`, knows where the rows are: it holds those of all six tables, each under its
+table's name. The six tables and the five marts are fixed views over it, from which the optimizer drops the branches
+that they do not ask for. A commit alters that one view, and Spark looks a view up once for a whole statement.
+So a statement sees one state of the store, wherever the writer stands or stops, and keeps it until it ends.
+
+The views last as long as the catalog does: with a metastore for good, otherwise until the application ends.
 """
 
 import uuid
+from functools import cache, partial
 from pathlib import Path
 from string import Template
 
 from pyspark.sql.types import StructType
 
 from vacancylake.marts import MARTS
+from vacancylake.marts.pay import SALARY_BAND_BITS
 from vacancylake.schemas import STORE_SCHEMAS
-from vacancylake.sources.filesystem import literal_path
-from vacancylake.sources.versioned import Snapshot
+from vacancylake.store.layout import FILES_DATABASE, catalog_name, sql_text
+from vacancylake.store.state import StoreState
+
+STATE_VIEW = "store_state"
 
 _VIEWS = Path(__file__).parent / "views"
 
 
-def define_views(snapshot: Snapshot, database: str) -> None:
-    """Point the six tables in `database` at `snapshot`, and create the database and the marts if they are absent."""
-    spark, database = snapshot.spark, _quoted(database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name in STORE_SCHEMAS:
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {_table_statement(snapshot, name)}")
+def define_views(state: StoreState, database: str) -> None:
+    """Switch `database` to `state`, and create the database and whichever of its views are absent."""
+    spark, database = state.spark, _quoted(database)
+    for name in (database, FILES_DATABASE):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
     present = {row.viewName for row in spark.sql(f"SHOW VIEWS IN {database}").collect() if not row.isTemporary}
+    # CREATE OR REPLACE would drop the view for a moment.
+    verb = "ALTER" if STATE_VIEW in present else "CREATE"
+    spark.sql(f"{verb} VIEW {database}.{STATE_VIEW} AS {_state_statement(state)}")
+    for name in STORE_SCHEMAS.keys() - present:
+        spark.sql(f"CREATE VIEW {database}.{name} AS {_table_statement(name, database)}")
     for name in MARTS.keys() - present:
         spark.sql(f"CREATE VIEW {database}.{name} AS {_mart_statement(name, database)}")
 
@@ -36,33 +46,46 @@ def unused_database() -> str:
     return f"market_{uuid.uuid4().hex}"
 
 
-def _table_statement(snapshot: Snapshot, name: str) -> str:
-    """`Snapshot.read` in SQL."""
-    table = snapshot.tables[name]
-    schema = StructType.fromJson(table.schema)
+def _state_statement(state: StoreState) -> str:
+    """A row for each row of the six tables: its `table_name`, and a struct for each table, all but its own null."""
+    relation = cache(partial(_plain_relation, state))
+
+    def branch(name: str) -> str:
+        structs = (f"{'struct(*)' if other == name else 'NULL'} AS {other}" for other in STORE_SCHEMAS)
+        return f"SELECT '{name}' AS table_name, {', '.join(structs)} FROM ({state.current_rows(name, relation)})"
+
+    return " UNION ALL ".join(map(branch, STORE_SCHEMAS))
 
-    def parts(kind: str, columns: list[str]) -> str:
-        return " UNION ALL ".join(
-            f"SELECT {', '.join(columns)}, {position} AS part"
-            f" FROM parquet.{_quoted(literal_path(f'{snapshot.folder}/{path}'))}"
-            for position, path in table.folders(kind).items()
-        )
 
-    if not table.folders("rows"):
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-        return f"SELECT {', '.join(nulls)} WHERE false"
-    statement = f"SELECT {', '.join(schema.names)} FROM ({parts('rows', schema.names)}) written"
-    if table.folders("removed"):
-        same_key = " AND ".join(f"written.{column} = gone.{column}" for column in table.key)
-        statement += f" ANTI JOIN ({parts('removed', table.key)}) gone ON {same_key} AND written.part < gone.part"
-    return statement
+def _plain_relation(state: StoreState, name: str) -> str:
+    """The folders that a table has in `state`, as partitions of one external table that serves all states."""
+    spark, root = state.spark, f"{state.folder}/{name}"
+    table, columns = catalog_name(root), StructType.fromJson(state.tables[name].schema).toNullable().toDDL()
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}, folder string) USING parquet PARTITIONED BY (folder)"
+        f" LOCATION {sql_text(root)}"
+    )
+    places = {sql_text(path.rpartition("/")[2]): sql_text(path) for path in state.paths(name)}
+    if not places:
+        return f"(SELECT * FROM {table} WHERE false)"
+    partitions = (f"PARTITION (folder = {folder}) LOCATION {path}" for folder, path in places.items())
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+    return f"(SELECT * FROM {table} WHERE folder IN ({', '.join(places)}))"
+
+
+def _table_statement(name: str, database: str) -> str:
+    columns = (f"{name}.{column}" for column in StructType.fromDDL(STORE_SCHEMAS[name]).names)
+    return f"SELECT {', '.join(columns)} FROM {database}.{STATE_VIEW} WHERE table_name = '{name}'"
 
 
 def _mart_statement(name: str, database: str) -> str:
-    """The text of `views/<name>.sql`, in which `${db}` is the database and any other name one more such file."""
-    statement = Template((_VIEWS / f"{name}.sql").read_text(encoding="utf-8"))
-    included = {part: f"({_mart_statement(part, database)})" for part in statement.get_identifiers() if part != "db"}
-    return statement.substitute(included, db=database)
+    """The text of `views/<name>.sql`, in which `${facts}` stands for the common tables of `views/facts.sql`."""
+
+    def text(part: str, **values: object) -> str:
+        return Template((_VIEWS / f"{part}.sql").read_text(encoding="utf-8")).substitute(values)
+
+    facts = text("facts", state=f"{database}.{STATE_VIEW}")
+    return text(name, facts=facts, cohort_demand=text("cohort_demand"), band_bits=SALARY_BAND_BITS)
 
 
 def _quoted(identifier: str) -> str:

@@ -7,22 +7,21 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.columns import first_label
 from vacancylake.functions.times import instant_or_now
+from vacancylake.operators.lookups import rows_with_keys
 from vacancylake.records.validation import validate
 from vacancylake.schemas import VACANCY_KEY
 from vacancylake.sources.scratch import materialize
-from vacancylake.sources.versioned import Upsert, VersionedTables
+from vacancylake.store.store import Store
 
 
-def close_unseen(
-    tables: VersionedTables, records: DataFrame, cutoff: datetime, run_time: datetime | None = None
-) -> DataFrame:
+def close_unseen(store: Store, records: DataFrame, cutoff: datetime, run_time: datetime | None = None) -> DataFrame:
     """Mark the open vacancies inactive that were last seen before `cutoff`, in one commit.
 
     A vacancy is seen when it is collected, and with every valid one of `records` that has its key,
     loadable or not. Nothing is loaded. Returns each vacancy's `id`, `last_seen_at` and `outcome`:
     already_closed, closed or open.
     """
-    base = tables.current()
+    base = store.current()
     vacancies = base.read("vacancies")
     sightings = validate(records).where("is_valid").groupBy(*VACANCY_KEY).agg(F.max("collected_at").alias("sent_at"))
     last_seen = F.greatest("collected_at", "sent_at")
@@ -31,8 +30,8 @@ def close_unseen(
     outcomes = materialize(seen.select("id", last_seen.alias("last_seen_at"), outcome.alias("outcome")), "sightings")
 
     unseen = outcomes.where(F.col("outcome") == "closed").select("id")
-    closed = vacancies.join(unseen, "id", "left_semi").withColumns(
+    closed = rows_with_keys(vacancies, unseen).withColumns(
         {"is_active": F.lit(False), "updated_at": instant_or_now(run_time)}
     )
-    tables.commit(tables.prepare(base, {"vacancies": Upsert(unseen, closed)}))
+    store.commit(store.prepare(base, base.revised({"vacancies": closed})))
     return outcomes

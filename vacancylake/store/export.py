@@ -1,4 +1,4 @@
-"""The stored vacancies as JSON Lines that the loader can read again."""
+"""The stored vacancies as JSON Lines or CSV that the loader can read again."""
 
 from urllib.parse import unquote
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from vacancylake.schemas import POSTING_COLUMNS, SALARY_COLUMNS, VACANCY_KEY
 from vacancylake.sources.filesystem import FileSystemPath
+from vacancylake.sources.published import Publication, PublishedTables
 from vacancylake.sources.tables import StoreTables
-from vacancylake.sources.versioned import PublishedTables, Replace, Snapshot
+from vacancylake.sources.versioned import Replace
 from vacancylake.store.nested import nested_vacancies
 
 RECORDS = "vacancy_records"
@@ -28,18 +29,23 @@ def as_records(tables: StoreTables, role_hints: bool = True) -> DataFrame:
     )
 
 
-def export_records(tables: StoreTables, output: PublishedTables, role_hints: bool = True) -> Snapshot:
+def export_records(
+    tables: StoreTables, output: PublishedTables, role_hints: bool = True, file_format: str = "json"
+) -> Publication:
     """Publish `vacancy_records`, with one folder per source, in place of any earlier export.
 
-    Without `role_hints`, a load derives each role from the title alone.
+    Without `role_hints`, a load derives each role from the title alone. The `file_format` is json or csv.
+    CSV lists the skills with semicolons, and cannot tell an empty text from none.
     """
-    export = Replace(as_records(tables, role_hints), "json", partition_by=["source_name"])
+    records = as_records(tables, role_hints)
+    if file_format == "csv":
+        records = records.withColumn("skills", F.array_join("skills", ";"))
+    export = Replace(records, file_format, partition_by=["source_name"])
     return output.commit(output.prepare(output.current(), {RECORDS: export}))
 
 
-def exported_sources(export: Snapshot) -> dict[str, str]:
+def exported_sources(export: Publication) -> dict[str, str]:
     """The source of each folder of an export. The file loader takes such a folder as one delivery."""
-    (part,) = export.tables[RECORDS].parts
-    root = f"{export.folder}/{part.rows}"
+    (root,) = export.paths(RECORDS)
     names = sorted(name for name in FileSystemPath(export.spark, root).names() if name.startswith(_SOURCE_FOLDER))
     return {f"{root}/{name}": unquote(name.removeprefix(_SOURCE_FOLDER)) for name in names}

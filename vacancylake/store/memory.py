@@ -6,35 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.operators.groups import pick_last
+from vacancylake.operators.lookups import rows_with_keys
 from vacancylake.schemas import LOAD_ORDER, VACANCY_KEY
-from vacancylake.sources.versioned import MAX_PARTS, Append, Change, Replace, Snapshot
+from vacancylake.sources.versioned import Append, Change, Snapshot
+
+# The store's own memory: the record that each vacancy was last loaded from.
+APPLIED = "applied_records"
 
 
 @dataclass(frozen=True)
 class VacancyMemory:
     """The table `name` of `base`, in which each vacancy's last row in load order counts.
 
-    Updates are appended, so a small increment rewrites nothing. Superseded rows are dropped once
-    the table has `max_parts` parts.
+    Updates are appended, so a small increment rewrites nothing. `store.compaction` drops the superseded rows.
     """
 
     base: Snapshot
     name: str
-    max_parts: int = MAX_PARTS
 
     def recall(self, news: DataFrame) -> DataFrame:
         """The remembered row, if any, of each vacancy in `news`, which has the table's columns."""
-        keys = news.select(*VACANCY_KEY).distinct()
-        rows = self.base.read_or_empty(self.name, news).join(keys, VACANCY_KEY, "left_semi")
-        return pick_last(rows, VACANCY_KEY, LOAD_ORDER)
+        return self._recall(news, news.select(*VACANCY_KEY).distinct())
 
     def recall_all(self) -> DataFrame:
         """The remembered row of every vacancy."""
         return pick_last(self.base.read(self.name), VACANCY_KEY, LOAD_ORDER)
 
     def newer(self, latest: DataFrame) -> DataFrame:
-        """The rows of `latest`, one per vacancy, that come after the remembered one, which is added as `previous`."""
-        recalled = self.recall(latest)
+        """Of a written table with one row per vacancy, those after the remembered one, which is added as `previous`."""
+        recalled = self._recall(latest, latest.select(*VACANCY_KEY))
         previous = F.struct(*(name for name in recalled.columns if name not in VACANCY_KEY)).alias("previous")
         is_newer = F.struct(*LOAD_ORDER) > F.struct(*(F.col("previous")[name].alias(name) for name in LOAD_ORDER))
         paired = latest.join(recalled.select(*VACANCY_KEY, previous), VACANCY_KEY, "left")
@@ -42,6 +42,7 @@ class VacancyMemory:
 
     def remembering(self, rows: DataFrame) -> dict[str, Change]:
         """The change that puts `rows`, each newer than what is known of its vacancy, into the table."""
-        if self.name not in self.base.tables or len(self.base.tables[self.name].parts) < self.max_parts:
-            return {self.name: Append(rows)}
-        return {self.name: Replace(pick_last(self.base.read(self.name).unionByName(rows), VACANCY_KEY, LOAD_ORDER))}
+        return {self.name: Append(rows)}
+
+    def _recall(self, news: DataFrame, keys: DataFrame) -> DataFrame:
+        return pick_last(rows_with_keys(self.base.read_or_empty(self.name, news), keys), VACANCY_KEY, LOAD_ORDER)

@@ -2,10 +2,10 @@
 
 The result is that of applying the records one by one in load order: the last record of a vacancy
 replaces it whole, with its salary, skill links and raw row. Winners and ids are worked out on key
-columns alone, so the long texts move once, in the one join that writes the winners.
+columns alone, and each table then joins only its own columns of the winning records, so a long text
+moves once. Of the store, only the rows with the records' own keys are shuffled.
 """
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,11 +17,13 @@ from vacancylake.functions.documents import canonical_json, checksum
 from vacancylake.operators import Keep
 from vacancylake.operators.groups import pick_last
 from vacancylake.operators.ids import fill_ids
-from vacancylake.schemas import LOAD_ORDER, POSTING_COLUMNS, SALARY_COLUMNS, STORE_SCHEMAS, VACANCY_KEY
+from vacancylake.operators.lookups import rows_with_keys
+from vacancylake.schemas import LOAD_ORDER, POSTING_COLUMNS, SALARY_COLUMNS, VACANCY_IDS, VACANCY_KEY
 from vacancylake.sources.tables import StoreTables
-from vacancylake.sources.versioned import Change, Replace, Upsert
+from vacancylake.sources.versioned import Change, Replace
 from vacancylake.store.dimensions import ROLES, SKILLS
 from vacancylake.store.memory import VacancyMemory
+from vacancylake.store.state import StoreState
 from vacancylake.taxonomy import BUILT_IN, Taxonomy
 from vacancylake.vocabulary import HTTP_STATUS, PARSER_VERSION
 
@@ -32,8 +34,7 @@ class Merge:
 
     `records` is read several times and should be a written table; `keep` writes the intermediate
     ones. Records that match a row of `dropped` are left out. If `applied` knows the record that each
-    vacancy was last loaded from, a record that is not newer than that one changes nothing. Only
-    the changes to the `wanted` tables may be asked for.
+    vacancy was last loaded from, a record that is not newer than that one changes nothing.
     """
 
     stored: StoreTables
@@ -43,22 +44,25 @@ class Merge:
     taxonomy: Taxonomy = BUILT_IN
     dropped: DataFrame | None = None
     applied: VacancyMemory | None = None
-    wanted: Collection[str] = tuple(STORE_SCHEMAS)
 
-    def changes(self) -> dict[str, Change]:
-        """The change to each of the six tables."""
+    def changes(self, base: StoreState) -> dict[str, Change]:
+        """What has to be written for `base`, whose tables are the stored ones, to become the merged store."""
         ready = run_together(
             self.records.sparkSession,
-            {"winners": lambda: self.winners, "roles": lambda: self.roles, "skills": lambda: self.skills},
+            {"targets": lambda: self.targets, ROLES.table: lambda: self.roles, SKILLS.table: lambda: self.skills},
         )
-        return {
-            "job_roles": Replace(ready["roles"].drop("outcome")),
-            "skills": Replace(ready["skills"].drop("outcome")),
+        rows = {
             "vacancies": self.vacancies(),
             "salary_info": self.salaries(),
             "vacancy_skills": self.links(),
             "raw_source_metadata": self.raw_rows(),
         }
+        return base.revised(rows) | {name: Replace(ready[name].drop("outcome")) for name in (ROLES.table, SKILLS.table)}
+
+    def whole_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """The stored table `name` with `rows` in the place of what it held of the reloaded vacancies."""
+        table, key = self.stored[name], VACANCY_IDS[name]
+        return table.join(self._reloaded().toDF(key), key, "left_anti").select(*table.columns).unionByName(rows)
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -72,23 +76,9 @@ class Merge:
             F.bool_and("has_salary").alias("always_had_salary"),
             F.count("*").alias("record_count"),
         )
-        if self.applied is not None:
-            latest = self.applied.newer(latest).drop("previous")
-        return self.keep(with_vacancy_ids(latest, self.stored, "created_at"))
-
-    @cached_property
-    def winners(self) -> DataFrame:
-        """The winning records, whole, each with its ids and with what survives of its stored rows."""
-        targets = self.targets.select(*LOAD_ORDER, "vacancy_id", "created_at", "always_had_salary")
-        if "salary_info" in self.wanted:
-            known = self.stored.salary_info.select("vacancy_id", F.struct("salary_comment", "created_at").alias("kept"))
-            targets = targets.join(known, "vacancy_id", "left")
-        if "raw_source_metadata" in self.wanted:
-            stored = self.stored.raw_source_metadata
-            known = stored.select("vacancy_id", F.col("id").alias("raw_id"), F.col("created_at").alias("raw_since"))
-            targets = fill_ids(targets.join(known, "vacancy_id", "left"), "raw_id", ["vacancy_id"], stored)
-        # The load order is unique per record, so a vacancy with very many records skews nothing.
-        return self.keep(self.records.join(targets, LOAD_ORDER))
+        latest = self.keep(latest)
+        taken = latest if self.applied is None else self.applied.newer(latest).drop("previous")
+        return self.keep(with_vacancy_ids(taken, self.stored, "created_at", among=latest))
 
     @cached_property
     def roles(self) -> DataFrame:
@@ -102,9 +92,9 @@ class Merge:
         seen = SKILLS.describe(self._taken().select(F.inline("skill_list")), self.taxonomy.skills)
         return self.keep(SKILLS.merge(self.stored, seen, self.load_time, overwrite=True))
 
-    def vacancies(self) -> Upsert:
+    def vacancies(self) -> DataFrame:
         """Every column is overwritten, with nulls too, but for `id` and `created_at`."""
-        rows = ROLES.resolve(self.winners, self.roles).select(
+        return ROLES.resolve(self._winners(self.targets, "created_at"), self.roles).select(
             F.col("vacancy_id").alias("id"),
             *VACANCY_KEY,
             "role_id",
@@ -113,30 +103,33 @@ class Merge:
             self._created_at("created_at"),
             self.load_time.alias("updated_at"),
         )
-        return Upsert(self._reloaded().toDF("id"), rows)
 
-    def salaries(self) -> Upsert:
+    def salaries(self) -> DataFrame:
         """A record without pay deletes the salary, and with it the comment that an update would keep."""
+        targets = self._with_stored("salary_info", F.struct("salary_comment", "created_at").alias("kept"))
+        winners = self._winners(targets, "always_had_salary", "kept")
         kept = F.when(F.col("always_had_salary"), F.col("kept"))
-        rows = self.winners.where(F.col("salary").isNotNull()).select(
+        return winners.where(F.col("salary").isNotNull()).select(
             "vacancy_id",
             *(f"salary.{name}" for name in SALARY_COLUMNS),
             kept["salary_comment"].alias("salary_comment"),
             self._created_at(kept["created_at"]),
         )
-        return Upsert(self._reloaded(), rows)
 
-    def links(self) -> Upsert:
+    def links(self) -> DataFrame:
         """All old links of a reloaded vacancy go, also those to skills that the taxonomy lacks."""
-        found = self.winners.select("vacancy_id", F.inline("skill_list"))
-        rows = SKILLS.resolve(found, self.skills).select(
+        found = self._winners(self.targets).select("vacancy_id", F.inline("skill_list"))
+        return SKILLS.resolve(found, self.skills).select(
             "vacancy_id", "skill_id", "is_required", "match_source", self.load_time.alias("created_at")
         )
-        return Upsert(self._reloaded(), rows)
 
-    def raw_rows(self) -> Upsert:
+    def raw_rows(self) -> DataFrame:
         """Only the newest payload is kept, in canonical form."""
-        rows = self.winners.withColumn("source_payload", canonical_json(F.col("payload"))).select(
+        kept = F.col("id").alias("raw_id"), F.col("created_at").alias("raw_since")
+        targets = self._with_stored("raw_source_metadata", *kept)
+        targets = fill_ids(targets, "raw_id", ["vacancy_id"], self.stored.raw_source_metadata)
+        winners = self._winners(targets, "raw_id", "raw_since")
+        return winners.withColumn("source_payload", canonical_json(F.col("payload"))).select(
             F.col("raw_id").alias("id"),
             "vacancy_id",
             "source_name",
@@ -148,7 +141,16 @@ class Merge:
             "collected_at",
             self._created_at("raw_since"),
         )
-        return Upsert(self._reloaded(), rows)
+
+    def _winners(self, targets: DataFrame, *columns: str) -> DataFrame:
+        """The winning records, each with its `vacancy_id` and some more `columns` of its target."""
+        # The load order is unique per record, so a vacancy with very many records skews nothing.
+        return self.records.join(targets.select(*LOAD_ORDER, "vacancy_id", *columns), LOAD_ORDER)
+
+    def _with_stored(self, name: str, *columns: Column) -> DataFrame:
+        """The targets with `columns` of their row in the stored table `name`, or nulls."""
+        known = rows_with_keys(self.stored[name], self._reloaded()).select("vacancy_id", *columns)
+        return self.targets.join(known, "vacancy_id", "left")
 
     def _taken(self) -> DataFrame:
         if self.dropped is None:
@@ -162,8 +164,12 @@ class Merge:
         return F.coalesce(stored_time, self.load_time).alias("created_at")
 
 
-def with_vacancy_ids(keyed: DataFrame, stored: StoreTables, *columns: str) -> DataFrame:
-    """Give each distinct vacancy key `is_new`, its stored or a fresh `vacancy_id`, and any stored `columns`."""
-    known = stored.vacancies.select(*VACANCY_KEY, F.col("id").alias("vacancy_id"), *columns)
+def with_vacancy_ids(keyed: DataFrame, stored: StoreTables, *columns: str, among: DataFrame) -> DataFrame:
+    """Give each distinct vacancy key `is_new`, its stored or a fresh `vacancy_id`, and any stored `columns`.
+
+    `among` is a written table that holds all those keys.
+    """
+    known = rows_with_keys(stored.vacancies, among.select(*VACANCY_KEY))
+    known = known.select(*VACANCY_KEY, F.col("id").alias("vacancy_id"), *columns)
     matched = keyed.join(known, VACANCY_KEY, "left").withColumn("is_new", F.col("vacancy_id").isNull())
     return fill_ids(matched, "vacancy_id", VACANCY_KEY, stored.vacancies)

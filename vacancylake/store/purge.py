@@ -5,18 +5,23 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from vacancylake.functions.times import instant_or_now
+from vacancylake.schemas import VACANCY_IDS
 from vacancylake.sources.scratch import Scratch
-from vacancylake.sources.versioned import Snapshot, Upsert
+from vacancylake.store.state import StoreState
 from vacancylake.store.store import Store
 
-_DEPENDENT_TABLES = ("salary_info", "vacancy_skills", "raw_source_metadata")
 
+def purge_closed(store: Store, cutoff: datetime) -> StoreState:
+    """Drop the inactive vacancies collected before `cutoff` in one commit. Roles and skills stay.
 
-def purge_closed(store: Store, cutoff: datetime) -> Snapshot:
-    """Drop the inactive vacancies collected before `cutoff` in one commit. Roles and skills stay."""
+    The store is rewritten without them, which also compacts it. With nothing to drop, nothing is written.
+    """
     base = store.current()
+    stored = base.as_tables()
     is_closed = ~F.col("is_active") & (F.col("collected_at") < instant_or_now(cutoff))
     with Scratch(store.spark) as scratch:
-        closed = scratch.keep(base.read("vacancies").where(is_closed).select("id"))
-        changes = {name: Upsert(closed.toDF("vacancy_id")) for name in _DEPENDENT_TABLES}
-        return store.commit(store.prepare(base, changes | {"vacancies": Upsert(closed)}))
+        closed = scratch.keep(stored.vacancies.where(is_closed).select("id"))
+        if closed.isEmpty():
+            return base
+        left = {name: stored[name].join(closed.toDF(key), key, "left_anti") for name, key in VACANCY_IDS.items()}
+        return store.commit(store.prepare_rewrite(base, stored.replacing(**left)))

@@ -10,18 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylake.functions.numbers import midpoint
+from vacancylake.functions.times import instant_or_now
 from vacancylake.marts import MARTS
 from vacancylake.marts.population import all_vacancies, with_names
 from vacancylake.operators.counts import row_counts, stack
-from vacancylake.schemas import STORE_SCHEMAS, VACANCY_KEY
-from vacancylake.sources.scratch import materialize, work_folder
+from vacancylake.records.validation import validate
+from vacancylake.schemas import MONEY, STORE_SCHEMAS, VACANCY_KEY
+from vacancylake.sources.files import read_files
+from vacancylake.sources.filesystem import literal_path
+from vacancylake.sources.published import output_tables
+from vacancylake.sources.scratch import materialize
 from vacancylake.sources.tables import StoreTables, read_feed, read_table
-from vacancylake.sources.versioned import VersionedTables, output_tables
 from vacancylake.store import registry, staged
 from vacancylake.store.catalog import unused_database
 from vacancylake.store.closing import close_unseen
 from vacancylake.store.dimensions import ROLES, SKILLS
-from vacancylake.store.export import RECORDS, export_records
+from vacancylake.store.export import RECORDS, export_records, exported_sources
+from vacancylake.store.folding import Folds, fold_codes
+from vacancylake.store.lookup import stored_states
 from vacancylake.store.nested import counted_vacancies, nested_vacancies
 from vacancylake.store.purge import purge_closed
 from vacancylake.store.store import working_store
@@ -29,6 +35,10 @@ from vacancylake.store.store import working_store
 PURGE_CUTOFF = datetime(2026, 1, 1, tzinfo=UTC)
 UNSEEN_CUTOFF = datetime(2026, 4, 1, tzinfo=UTC)
 RUN_TIME = datetime(2026, 10, 1, tzinfo=UTC)
+RETIRED_CODES = Folds(
+    roles={"bi_developer": "data_analyst"},
+    skills={"golang": "go", "olap": "bi", "boosting": "machine_learning", "deep_learning": "machine_learning"},
+)
 
 
 def initialize_store(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -53,7 +63,7 @@ def insert_staged_if_absent(spark: SparkSession, data_dir: str, store_dir: str |
     """Seed the store from the hand-made entries without overwriting anything; return all its vacancies."""
     store = working_store(spark, data_dir, store_dir)
     known = store.tables().vacancies.select(F.col("id").alias("vacancy_id"), F.lit(True).alias("was_stored"))
-    seeded = StoreTables(staged.insert_if_absent(store, read_table(spark, data_dir, "staged_vacancies")).read)
+    seeded = staged.insert_if_absent(store, read_table(spark, data_dir, "staged_vacancies")).as_tables()
     return (
         counted_vacancies(seeded)
         .join(known, "vacancy_id", "left")
@@ -75,7 +85,7 @@ def insert_staged_if_absent(spark: SparkSession, data_dir: str, store_dir: str |
 def flatten_staged_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the final hand-made entry of each vacancy as six new tables, and join them again by their ids."""
     entries = staged.final_entries(read_table(spark, data_dir, "staged_vacancies"))
-    flat = StoreTables(staged.insert_if_absent(working_store(spark, None), entries).read)
+    flat = staged.insert_if_absent(working_store(spark, None), entries).as_tables()
     linked = all_vacancies(flat).join(flat.vacancy_skills.hint("merge"), "vacancy_id")
     return (
         with_names(linked, flat)
@@ -133,6 +143,28 @@ def export_vacancy_records(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def export_vacancies_as_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the stored vacancies as CSV, and return them as the file loader reads them back, split by split."""
+    output = output_tables(spark, output_dir, "export")
+    export = export_records(StoreTables.in_folder(spark, data_dir), output, file_format="csv")
+    sources = {literal_path(folder): source for folder, source in exported_sources(export).items()}
+    texts = ["source_vacancy_id", "title", "company_name", "city", "description_text", "skills"]
+    typed = {"published_at": "timestamp", "salary_from": MONEY, "salary_to": MONEY}
+    cells = F.from_json("payload", "map<string,string>")
+    return read_files(spark, sources, instant_or_now(None)).select(
+        "source_name",
+        *(cells[name].alias(name) for name in texts),
+        *(cells[name].try_cast(data_type).alias(name) for name, data_type in typed.items()),
+    )
+
+
+def look_up_feed_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the store holds of each vacancy that the feed's valid records name, before anything is loaded."""
+    sent = validate(read_feed(spark, data_dir)).where("is_valid").groupBy(*VACANCY_KEY)
+    keys = sent.agg(F.count("*").alias("record_count"), F.max("collected_at").alias("last_sent_at"))
+    return stored_states(StoreTables.in_folder(spark, data_dir), materialize(keys, "feed-keys"))
+
+
 def purge_closed_vacancies(
     spark: SparkSession, data_dir: str, cutoff: datetime = PURGE_CUTOFF, store_dir: str | None = None
 ) -> DataFrame:
@@ -149,7 +181,7 @@ def close_unseen_vacancies(
     spark: SparkSession, data_dir: str, cutoff: datetime = UNSEEN_CUTOFF, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Close, in a copy of the vacancies, those that no source has delivered since `cutoff`; return every outcome."""
-    copy = _copy_of(spark, data_dir, "vacancies")
+    copy = working_store(spark, data_dir, copied=["vacancies"])
     outcomes = close_unseen(copy, read_feed(spark, data_dir), cutoff, run_time)
     return outcomes.join(copy.current().read("vacancies"), "id").select(
         F.col("id").alias("vacancy_id"), "last_seen_at", "outcome", "is_active", "updated_at"
@@ -164,7 +196,7 @@ def register_roles_and_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def outcome(write_name: str) -> DataFrame:
-        copy = _copy_of(spark, data_dir, ROLES.table, SKILLS.table)
+        copy = working_store(spark, data_dir, copied=[ROLES.table, SKILLS.table])
         registration, after = registry.register(copy, writes[write_name]), copy.current()
         stored = stack(
             after.read(dimension.table)
@@ -185,7 +217,17 @@ def register_roles_and_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(map(outcome, writes))
 
 
-def _copy_of(spark: SparkSession, data_dir: str, *names: str) -> VersionedTables:
-    copy = VersionedTables(spark, work_folder(spark, "copy"))
-    copy.publish({name: read_table(spark, data_dir, name) for name in names})
-    return copy
+def merge_roles_and_skills(spark: SparkSession, data_dir: str, folds: Folds = RETIRED_CODES) -> DataFrame:
+    """Fold roles and skills into others in a copy of the store; return each vacancy's role and links afterwards."""
+    store = working_store(spark, data_dir, copied=[ROLES.table, SKILLS.table, "vacancies", "vacancy_skills"])
+    links_before = store.tables().vacancy_skills.groupBy("vacancy_id").count()
+    return (
+        nested_vacancies(fold_codes(store, folds).as_tables())
+        .join(links_before.hint("merge"), "vacancy_id", "left")
+        .select(
+            "vacancy_id",
+            "role_code",
+            F.transform("skill_list", lambda link: link.dropFields("skill_name")).alias("skill_list"),
+            (F.zeroifnull("count") - F.size("skill_list")).alias("dropped_links"),
+        )
+    )

@@ -9,13 +9,15 @@ from vacancylake.functions.documents import checksum
 from vacancylake.functions.times import instant_or_now
 from vacancylake.operators.groups import pick_first, pick_last
 from vacancylake.operators.ids import fill_ids
+from vacancylake.operators.lookups import rows_with_keys
 from vacancylake.quality.constraints import broken_entry_rules
 from vacancylake.schemas import POSTING_COLUMNS, VACANCY_KEY
 from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.tables import StoreTables
-from vacancylake.sources.versioned import Append, Replace, Snapshot
+from vacancylake.sources.versioned import Replace
 from vacancylake.store.dimensions import ROLES, SKILLS, Dimension
 from vacancylake.store.merge import with_vacancy_ids
+from vacancylake.store.state import StoreState
 from vacancylake.store.store import Store
 
 REFUSED_ENTRIES = "refused_entries"
@@ -23,7 +25,7 @@ REFUSED_ENTRIES = "refused_entries"
 _LIST_ORDER = ["entry_id", "position"]
 
 
-def insert_if_absent(store: Store, entries: DataFrame, load_time: datetime | None = None) -> Snapshot:
+def insert_if_absent(store: Store, entries: DataFrame, load_time: datetime | None = None) -> StoreState:
     """Add what the store lacks, table by table, in one commit. No stored row changes.
 
     Of several entries that offer a row, the lowest `entry_id` wins, then the first list position.
@@ -31,24 +33,24 @@ def insert_if_absent(store: Store, entries: DataFrame, load_time: datetime | Non
     are left out and kept, with their `broken_rules`, in the table `refused_entries`.
     """
     base = store.current()
-    stored = StoreTables(base.read)
+    stored = base.as_tables()
     now = instant_or_now(load_time)
     with Scratch(store.spark) as scratch:
         judged = scratch.keep(entries.withColumn("broken_rules", broken_entry_rules()))
         sound = judged.where(F.size("broken_rules") == 0)
+        keys = scratch.keep(sound.select(*VACANCY_KEY).distinct())
         roles, skills, ids = scratch.keep_all(
             _with_first_offers(ROLES, stored, sound, ["entry_id"], now),
             _with_first_offers(SKILLS, stored, _listed_skills(sound), _LIST_ORDER, now),
-            with_vacancy_ids(sound.select(*VACANCY_KEY).distinct(), stored),
+            with_vacancy_ids(keys, stored, among=keys),
         )
         changes = {
             "job_roles": Replace(roles),
             "skills": Replace(skills),
             REFUSED_ENTRIES: Replace(judged.where(F.size("broken_rules") > 0)),
         }
-        for name, rows in _absent_rows(sound, stored, roles, skills, ids).items():
-            stamped = rows.withColumns({"created_at": now, "updated_at": now})
-            changes[name] = Append(stamped.select(*stored[name].columns))
+        absent, times = _absent_rows(sound, stored, roles, skills, ids), {"created_at": now, "updated_at": now}
+        changes |= base.extended({name: rows.withColumns(times) for name, rows in absent.items()})
         return store.commit(store.prepare(base, changes))
 
 
@@ -66,20 +68,23 @@ def _absent_rows(
         offers = offering.select(*VACANCY_KEY, "entry_id", *columns)
         return pick_first(offers, VACANCY_KEY, ["entry_id"]).join(ids, VACANCY_KEY)
 
+    def held(name: str) -> DataFrame:
+        return rows_with_keys(stored[name], ids.select("vacancy_id"))
+
     vacancies = ROLES.resolve(first_offers(entries, "role_code", *POSTING_COLUMNS).where("is_new"), roles)
     salaries = first_offers(entries.where(F.col("salary").isNotNull()), "salary.*")
     links = pick_first(_listed_skills(entries), [*VACANCY_KEY, "skill_slug"], _LIST_ORDER).join(ids, VACANCY_KEY)
     links = SKILLS.resolve(links, skills)
     raw_rows = (
         first_offers(entries.where(F.col("lineage").isNotNull()), "lineage.*", "vacancy_url", "collected_at")
-        .join(stored.raw_source_metadata, "vacancy_id", "left_anti")
+        .join(held("raw_source_metadata"), "vacancy_id", "left_anti")
         .withColumnRenamed("vacancy_url", "source_url")
         .withColumns({"id": F.lit(None).cast("bigint"), "checksum": checksum(F.col("source_payload"))})
     )
     return {
         "vacancies": vacancies.withColumnRenamed("vacancy_id", "id").withColumn("is_active", F.lit(True)),
-        "salary_info": salaries.join(stored.salary_info, "vacancy_id", "left_anti"),
-        "vacancy_skills": links.join(stored.vacancy_skills.hint("merge"), ["vacancy_id", "skill_id"], "left_anti"),
+        "salary_info": salaries.join(held("salary_info"), "vacancy_id", "left_anti"),
+        "vacancy_skills": links.join(held("vacancy_skills").hint("merge"), ["vacancy_id", "skill_id"], "left_anti"),
         "raw_source_metadata": fill_ids(raw_rows, "id", ["vacancy_id"], stored.raw_source_metadata),
     }
 

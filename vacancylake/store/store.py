@@ -1,6 +1,6 @@
 """The store: six tables in one folder that always change together."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,46 +9,66 @@ from pyspark.sql.types import StructType
 from vacancylake.operators.counts import row_counts
 from vacancylake.quality.constraints import require_sound
 from vacancylake.schemas import STORE_SCHEMAS
+from vacancylake.sources.filesystem import FileSystemPath
 from vacancylake.sources.scratch import work_folder
 from vacancylake.sources.tables import StoreTables
-from vacancylake.sources.versioned import Replace, Snapshot, TableParts, VersionedTables
-from vacancylake.store.catalog import define_views
+from vacancylake.sources.versioned import Replace, Table, VersionedTables
+from vacancylake.store import catalog, layout
+from vacancylake.store.state import BUCKETS, RECENT, RECENT_SCHEMAS, StoreState
 
 _DATABASES = "databases"
 
 
-class Store(VersionedTables):
+class Store(VersionedTables[StoreState]):
     """Roles, skills, vacancies, salaries, skill links and raw rows, with the logs of the loads beside them."""
 
-    def create(self, from_dir: str | None = None) -> Self:
+    snapshot_type = StoreState
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._own_paths: set[str] = set()
+
+    def create(self, from_dir: str | None = None, copied: Collection[str] = tuple(STORE_SCHEMAS)) -> Self:
         """Create the tables that are absent and leave the others alone, so this is safe to repeat.
 
-        New tables are empty, or copies of the store tables in the data folder `from_dir` as they
-        are. The store needs nothing outside its own folder, and may be moved.
+        New tables are empty. With a data folder `from_dir`, the `copied` ones start as plain copies of its
+        tables, unchecked and not yet arranged. The store needs nothing outside its own folder, and may be moved.
         """
         base = self.current()
-        absent = {name: StructType.fromDDL(ddl) for name, ddl in STORE_SCHEMAS.items() if name not in base.tables}
-        if absent and from_dir:
-            source = StoreTables.in_folder(self.spark, from_dir)
-            self.commit(self.prepare(base, {name: Replace(source[name]) for name in absent}))
-        elif absent:
-            self.commit(base.followed_by({name: TableParts(schema.jsonValue()) for name, schema in absent.items()}))
+        absent = {name: ddl for name, ddl in (STORE_SCHEMAS | RECENT_SCHEMAS).items() if name not in base.tables}
+        if absent:
+            source = from_dir and StoreTables.in_folder(self.spark, from_dir)
+            copies = {name: Replace(source[name]) for name in copied if source and name in absent}
+            self.commit(self.prepare(base.followed_by(_empty(absent)), copies))
         return self
 
-    def fill(self, source: StoreTables, checked: Collection[str] = tuple(STORE_SCHEMAS)) -> Snapshot:
-        """Replace all six tables by a copy of `source`.
+    def fill(self, source: StoreTables, checked: Collection[str] = tuple(STORE_SCHEMAS)) -> StoreState:
+        """Replace all six tables by an arranged copy of `source`.
 
         Raises `ConstraintError`, and commits nothing, if one of the `checked` tables breaks a row
         constraint or a unique key.
         """
-        copies = {name: Replace(source[name].to(StructType.fromDDL(schema))) for name, schema in STORE_SCHEMAS.items()}
-        draft = self.prepare(self.current(), copies)
-        require_sound(StoreTables(draft.read), checked)
+        draft = self.prepare_rewrite(self.current(), source)
+        require_sound(draft.as_tables(), checked)
         return self.commit(draft)
 
+    def prepare_rewrite(self, base: StoreState, source: StoreTables, buckets: int | None = None) -> StoreState:
+        """A draft in which the six tables are `source`, written anew as `layout` describes.
+
+        By default the number of `buckets` follows from the number of vacancies.
+        """
+        buckets = buckets or layout.bucket_count(source.vacancies.count())
+        typed = {name: source[name].to(StructType.fromDDL(schema)) for name, schema in STORE_SCHEMAS.items()}
+        changes = {
+            name: layout.arranged(name, rows, buckets) if name in RECENT else Replace(rows)
+            for name, rows in typed.items()
+        }
+        with layout.writing_layout(self.spark):
+            return self.prepare(base.followed_by(_empty(RECENT_SCHEMAS)), changes, {BUCKETS: buckets})
+
     def tables(self) -> StoreTables:
         """The tables as last committed. They do not change under a reader."""
-        return StoreTables(self._created().read)
+        return self._created().as_tables()
 
     def sizes(self) -> DataFrame:
         """The `row_count` of each of the six tables as last committed."""
@@ -62,24 +82,53 @@ class Store(VersionedTables):
         """
         base = self._created()
         databases = base.notes.get(_DATABASES, [])
-        define_views(base, database)
+        catalog.define_views(base, database)
         if database not in databases:
             super().commit(base.followed_by({}, {_DATABASES: [*databases, database]}))
         return self
 
-    def commit(self, draft: Snapshot) -> Snapshot:
+    def commit(self, draft: StoreState) -> StoreState:
         committed = super().commit(draft)
         for database in committed.notes.get(_DATABASES, []):
-            define_views(committed, database)
+            catalog.define_views(committed, database)
         return committed
 
-    def _created(self) -> Snapshot:
-        snapshot = self.current()
-        if not snapshot.version:
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and of abandoned drafts. Ask between jobs, when no draft is under way."""
+        current = self.current()
+        in_use = {path for name in current.tables for path in current.paths(name)}
+        roots = (f"{self.folder}/{name}" for name in current.tables)
+        present = {f"{root}/{name}" for root in roots for name in FileSystemPath(self.spark, root).names()}
+        return sorted(present - in_use)
+
+    def free_space(self) -> None:
+        """Delete the unused folders that this very object wrote. Call it once nobody reads an earlier version."""
+        for path in self._own_paths & set(self.unused_folders()):
+            self.spark.sql(f"DROP TABLE IF EXISTS {layout.catalog_name(path)}")
+            FileSystemPath(self.spark, path).delete()
+            self._own_paths.remove(path)
+
+    def _new_folder(self, base: StoreState, name: str) -> str:
+        folder = super()._new_folder(base, name)
+        self._own_paths.add(f"{self.folder}/{folder}")
+        return folder
+
+    def _created(self) -> StoreState:
+        state = self.current()
+        if not state.version:
             raise FileNotFoundError(f"no store has been created in {self.folder}")
-        return snapshot
+        return state
 
 
-def working_store(spark: SparkSession, data_dir: str | None, store_dir: str | None = None) -> Store:
+def working_store(
+    spark: SparkSession,
+    data_dir: str | None,
+    store_dir: str | None = None,
+    copied: Collection[str] = tuple(STORE_SCHEMAS),
+) -> Store:
     """The store in `store_dir`, or in a new work folder, started as a copy of `data_dir` if it is new."""
-    return Store(spark, store_dir or work_folder(spark, "store")).create(data_dir)
+    return Store(spark, store_dir or work_folder(spark, "store")).create(data_dir, copied)
+
+
+def _empty(schemas: Mapping[str, str]) -> dict[str, Table]:
+    return {name: Table(StructType.fromDDL(ddl).jsonValue()) for name, ddl in schemas.items()}

@@ -4,10 +4,10 @@ SELECT role_code, role_name, seniority_level, skill_slug, skill_name, vacancy_co
 FROM (
     SELECT /*+ MERGE(links) */ role_id, seniority_level, skill_id,
            count(*) AS vacancy_count, count_if(is_required) AS required_count
-    FROM ${postings} JOIN ${db}.vacancy_skills links USING (vacancy_id)
+    FROM postings JOIN links USING (vacancy_id)
     GROUP BY ALL
 )
-JOIN (SELECT role_id, seniority_level, count(*) AS group_size FROM ${postings} GROUP BY ALL)
+JOIN (SELECT role_id, seniority_level, count(*) AS group_size FROM postings GROUP BY ALL)
     USING (role_id, seniority_level)
-JOIN ${db}.job_roles ON job_roles.id = role_id
-JOIN ${db}.skills ON skills.id = skill_id
+JOIN job_roles ON job_roles.id = role_id
+JOIN skills ON skills.id = skill_id

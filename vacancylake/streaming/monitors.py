@@ -15,7 +15,8 @@ from vacancylake.records.validation import check, is_refused
 from vacancylake.schemas import LOAD_ORDER, MONEY, SALARY_COLUMNS, VACANCY_KEY
 from vacancylake.sources.scratch import Scratch
 from vacancylake.sources.tables import spread
-from vacancylake.sources.versioned import Append, Change, Replace, Snapshot, Upsert, VersionedTables
+from vacancylake.sources.versioned import Append, Change, Replace, Snapshot, VersionedTables
+from vacancylake.store.compaction import merge_folders
 from vacancylake.store.memory import VacancyMemory
 from vacancylake.streaming.ordering import release_in_order
 from vacancylake.streaming.runner import start
@@ -84,8 +85,8 @@ def watch_feed_health(records: DataFrame, tables: VersionedTables, every: str |
 
     def step(increment: DataFrame, base: Snapshot, scratch: Scratch) -> dict[str, Change]:
         changed = scratch.keep(increment)
-        update = Upsert(changed.select("source_name", "window_start"), changed)
-        return {FEED_HEALTH: Replace(update.applied_to(base.read_or_empty(FEED_HEALTH, changed)))}
+        unchanged = base.read_or_empty(FEED_HEALTH, changed).join(changed, ["source_name", "window_start"], "left_anti")
+        return {FEED_HEALTH: Replace(unchanged.unionByName(changed))}
 
     return start(windows, tables, "health", step, every, output_mode="update")
 
@@ -125,6 +126,11 @@ def report_pay_changes(records: DataFrame, tables: VersionedTables, every: str |
     return start(records, tables, "pay", step, every)
 
 
+def compact_tables(tables: VersionedTables) -> Snapshot:
+    """Merge the folders that increments have added, and forget superseded readings. Run it between two increments."""
+    return merge_folders(tables, memories=[_COUNTED, _LAST_PAY])
+
+
 def _tallies(vacancies: DataFrame, sign: int) -> DataFrame:
     """A row for each skill of each vacancy, and one with a null slug that counts the vacancy itself."""
     slug = F.explode(F.array_append("slugs", F.lit(None))).alias("skill_slug")

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vacancylake.plans.load import APPLIED
 from vacancylake.records.attributes import joined_slugs
 from vacancylake.schemas import VACANCY_KEY
 from vacancylake.session import separate_session
+from vacancylake.sources.scratch import work_folder
 from vacancylake.sources.tables import read_table
-from vacancylake.sources.versioned import Snapshot, VersionedTables, output_tables
-from vacancylake.store.memory import VacancyMemory
+from vacancylake.sources.versioned import Snapshot, VersionedTables
+from vacancylake.store.memory import APPLIED, VacancyMemory
 from vacancylake.store.nested import nested_vacancies
 from vacancylake.store.store import working_store
 from vacancylake.streaming import loading, monitors
@@ -49,7 +49,7 @@ def stream_load_store(spark: SparkSession, data_dir: str, pace: Pace = USUAL_PAC
 
 def stream_file_drops(spark: SparkSession, data_dir: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Take in the delivered files as they appear in a folder, and sum up the intake per source and day."""
-    tables = output_tables(spark, None, "landing")
+    tables = VersionedTables(spark, work_folder(spark, "landing"))
     files = read_table(spark, data_dir, "source_files")
     replay_files(files, lambda inbox: loading.land_files(inbox, tables, max_files=pace.max_files), pace.deliveries)
     return loading.daily_intake(tables.current())
@@ -82,6 +82,6 @@ def stream_salary_changes(spark: SparkSession, data_dir: str, pace: Pace = USUAL
 def _backfill(
     spark: SparkSession, data_dir: str, pace: Pace, job: Callable[[DataFrame, VersionedTables], StreamingQuery]
 ) -> Snapshot:
-    tables = output_tables(spark, None, "stream")
+    tables = VersionedTables(spark, work_folder(spark, "stream"))
     replay_records(read_table(spark, data_dir, "source_records"), lambda stream: job(stream, tables), pace)
     return tables.current()
