@@ -1,14 +1,18 @@
 """Licence scans of a made-up repository."""
 
 import math
+import random
+import re
 import textwrap
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose
 from tests.tables import rows_of
-from vacancylake.llm.license_templates import TEMPLATES
+from vacancylake.llm import licenses
+from vacancylake.llm.license_templates import FULL_TEXTS, RIGHTS_RESERVED, TEMPLATES
 from vacancylake.llm.licenses import ScanOptions, scan_licenses
 from vacancylake.sources.tables import small_table
 
@@ -67,9 +71,82 @@ def test_a_notice_is_found_among_other_sentences_of_its_line(spark):
     assert [row.license for row in found.orderBy("path").collect()] == list(headers.values())
 
 
+def test_tags_siblings_and_full_texts(spark):
+    # Files and holders made up for the test.
+    governed = "// Copyright 2020 Acme. All rights reserved.\n// Use of this code is governed by a BSD-style license."
+    affero = FULL_TEXTS["GPL-3.0"][0].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("29 June", "19 November")
+    own_terms = f"The Acme Licence\n\n{prose(5)}\nAll rights reserved.\nGNU General Public License, version 2"
+    files = {
+        "r/LICENSE": (wrapped("BSD-3-Clause"), "BSD-3-Clause"),
+        "r/tagged.c": ("// SPDX-License-Identifier: GPL-2.0\nint x;", "GPL-2.0"),
+        "r/later.c": ("/* SPDX-License-Identifier: LGPL-2.1-or-later */", "LGPL-2.1"),
+        "r/rare.c": ("// SPDX-License-Identifier: EUPL-1.2", "NOASSERTION"),
+        "r/governed.go": (governed, "BSD-3-Clause"),
+        "s/sa.md": ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+        "s/nd.md": ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
+        "s/v3.md": ("Licensed under the GNU General Public License v3.0", "GPL-3.0"),
+        "s/short.md": ("Released under the GNU GPLv2.", "GPL-2.0"),
+        "s/old.md": ("Licensed under the Apache License, Version 1.1", None),
+        "affero/COPYING": (affero, "AGPL-3.0"),
+        "own/LICENSE": (own_terms, "NOASSERTION"),
+        "mit/LICENSE": (f"MIT License\n\nCopyright (c) 2020 Acme\n\n{TEMPLATES['MIT'][-2]}", "MIT"),
+    }
+    files |= {f"{name}/COPYING": (f"Copyright 2020 Acme\n\n{text}", name) for name, (text,) in FULL_TEXTS.items()}
+    files |= {f"{name}/LICENSE": (text, name) for name, (text,) in FULL_TEXTS.items()}
+    found = scan_licenses(small_table(spark, [(path, text) for path, (text, _) in files.items()], FILES))
+    assert dict(found.select("path", "license").collect()) == {path: name for path, (_, name) in files.items()}
+
+
+def plain_terms(text):
+    text = re.sub(r"(\d)\.0\b", r"\1", re.sub(r"(\b|gpl)v(\d)", r"\1 \2", text.lower()))
+    return Counter(re.findall(r"[^\W_]+(?:\.\d+)?", text))
+
+
+def plain_scan(texts):
+    """The licence and cosine of each text, from the cosine of every passage with every template."""
+    templates = [(name, plain_terms(wording)) for name, wordings in TEMPLATES.items() for wording in wordings]
+    users = Counter(term for _, term in {(name, term) for name, terms in templates for term in terms})
+
+    def vector(terms):
+        idfs = {term: 1 + math.log((1 + len(TEMPLATES)) / (1 + users[term])) for term in terms}
+        weights = {term: (1 + math.log(count)) * idfs[term] for term, count in terms.items()}
+        return weights, math.hypot(*weights.values())
+
+    def matches(passage):
+        own, norm = vector(plain_terms(passage))
+        for name, (weights, length) in vectors:
+            shared = own.keys() & weights.keys()
+            if len(shared) >= 0.7 * len(weights) and not any(term[0].isdigit() for term in weights.keys() - shared):
+                cosine = round(sum(own[term] * weights[term] for term in shared) / norm / length, 9)
+                if cosine >= 0.7:
+                    yield -cosine, name, round(cosine * length, 6)
+
+    vectors, tag = [(name, vector(terms)) for name, terms in templates], "SPDX-License-Identifier:"
+    for text in texts:
+        parts = [part for end in (licenses.BLANK_LINE, "\n", licenses.SENTENCE_END) for part in re.split(end, text)]
+        parts.append(re.split(licenses.LINE_OF_CODE, text, maxsplit=1)[0])
+        closest = filter(None, (min(matches(part), default=None) for part in parts))
+        best = min(closest, key=lambda match: (match[1] == RIGHTS_RESERVED, -match[2], match[1]), default=None)
+        yield (best[1], pytest.approx(-best[0])) if best else ("NOASSERTION" if tag in text else None, None)
+
+
+def test_no_prefilter_loses_a_match(spark):
+    chance, texts = random.Random(0), []
+    for wording in (wording for wordings in TEMPLATES.values() for wording in wordings):
+        # Deliberately garbled notices, made up for the test: words are lost, doubled, and mixed with others.
+        words = [word for word in wording.split() for _ in range(chance.choices([0, 1, 2], [1, 8, 1])[0])]
+        words += prose(len(texts), chance.randrange(3)).split()
+        notice = textwrap.fill(" ".join(words), 70, initial_indent="# ", subsequent_indent="# ")
+        texts.append(f"{chance.choice([notice, notice.upper()])}\n{prose(len(texts), 20)}")
+    found = scan_licenses(small_table(spark, [(f"{n:04}", text) for n, text in enumerate(texts)], FILES))
+    expected = list(plain_scan(texts))
+    assert 0.1 < expected.count((None, None)) / len(texts) < 0.7
+    assert [(row.license, row.cosine) for row in found.orderBy("path").collect()] == expected
+
+
 def test_the_cosine_equals_one_worked_out_by_hand(spark):
     options = ScanOptions({"A": ["alpha alpha shared"], "B": ["beta shared"]}, min_cosine=0.1)
-    (row,) = scan_licenses(small_table(spark, [("f", "Shared, alpha; novel")], FILES), options).collect()
+    (row,) = scan_licenses(small_table(spark, [("f", "Shared, alpha, novel")], FILES), options).collect()
     alpha, shared, novel = math.log(3 / 2) + 1, 1, math.log(3) + 1
     twice = (1 + math.log(2)) * alpha
     expected = (alpha * twice + shared) / math.hypot(alpha, shared, novel) / math.hypot(twice, shared)

@@ -1,4 +1,12 @@
-"""Wordings by which common licences are recognised, under their SPDX identifiers: notices, titles and grants."""
+"""Wordings by which common licences are recognised, under their SPDX identifiers.
+
+`TEMPLATES` holds tags, notices, titles and short grants. `FULL_TEXTS` holds the published texts of the long
+licences, unchanged, from the folder `license_texts`.
+"""
+
+from pathlib import Path
+
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
 
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
@@ -29,22 +37,71 @@ _BSD_DISCLAIMER = (
     "otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage."
 )
 
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
+)
+
+_ISC_DISCLAIMER = (
+    'The software is provided "as is" and the author disclaims all warranties with regard to this software including '
+    "all implied warranties of merchantability and fitness. In no event shall the author be liable for any special, "
+    "direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or "
+    "profits, whether in an action of contract, negligence or other tortious action, arising out of or in connection "
+    "with the use or performance of this software."
+)
+
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without '
+    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+    "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+)
+
+_MIT_CONDITIONS = (
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+    'of the Software. The Software is provided "as is", without warranty of any kind, express or implied, including '
+    "but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In "
+    "no event shall the authors or copyright holders be liable for any claim, damages or other liability, whether in "
+    "an action of contract, tort or otherwise, arising from, out of or in connection with the Software or the use or "
+    "other dealings in the Software."
+)
+
 
 def _notices(*names: str) -> list[str]:
     return [f"{grant} under {name}" for name in names for grant in ("Licensed", "Released", "This work is licensed")]
 
 
-def _gnu(name: str, version: str, date: str) -> list[str]:
-    title = f"{name}, version {version}"
-    return [*_notices(f"the {title}"), f"{title}, {date}", _GNU_NOTICE.format(name=name, version=version)]
+def _gnu(code: str, name: str, dates: dict[str, str]) -> dict[str, list[str]]:
+    """The versions of one GNU licence, each given with its date."""
+    return {
+        f"{code}-{version}": [
+            *_notices(f"the {name}, version {version}", f"the GNU {code} {version}"),
+            *(f"SPDX-License-Identifier: {code}-{version}-{suffix}" for suffix in ("only", "or-later")),
+            f"{name}, version {version}",
+            f"{name}, version {version}, {date}",
+            _GNU_NOTICE.format(name=name, version=version),
+        ]
+        for version, date in dates.items()
+    }
 
 
-def _creative_commons(code: str, terms: str) -> list[str]:
-    return _notices(f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License")
+def _creative_commons() -> dict[str, list[str]]:
+    conditions = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    licenses = {}
+    for code in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA"):
+        for version, reach in (("3.0", "Unported"), ("4.0", "International")):
+            title = f"{'-'.join(map(conditions.get, code.split('-')))} {version} {reach}"
+            notices = _notices(f"CC {code} {version}", f"a Creative Commons {title} License")
+            licenses[f"CC-{code}-{version}"] = [title, *notices]
+    return licenses
 
 
-TEMPLATES: dict[str, list[str]] = {
-    "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "19 November 2007"),
+_WORDINGS = {
+    **_gnu("AGPL", "GNU Affero General Public License", {"3.0": "19 November 2007"}),
+    **_gnu("GPL", "GNU General Public License", {"1.0": "February 1989", "2.0": "June 1991", "3.0": "29 June 2007"}),
+    **_gnu("LGPL", "GNU Library General Public License", {"2.0": "June 1991"}),
+    **_gnu("LGPL", "GNU Lesser General Public License", {"2.1": "February 1999", "3.0": "29 June 2007"}),
+    **_creative_commons(),
     "Apache-2.0": [
         *_notices("the Apache License, Version 2.0"),
         "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
@@ -59,28 +116,18 @@ TEMPLATES: dict[str, list[str]] = {
     ],
     "BSD-2-Clause": [*_notices("the BSD 2-Clause License"), _BSD_CONDITIONS + _BSD_DISCLAIMER],
     "BSD-3-Clause": [*_notices("the BSD 3-Clause License"), _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER],
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": [*_notices("CC0 1.0"), "Creative Commons CC0 1.0 Universal Public Domain Dedication"],
-    "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
-    "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
-    "ISC": [
-        *_notices("the ISC License"),
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "CC0-1.0": [
+        *_notices("CC0 1.0"),
+        "CC0 1.0 Universal",
+        "Creative Commons CC0 1.0 Universal Public Domain Dedication",
     ],
-    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999"),
-    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007"),
-    "LicenseRef-Proprietary": ["All rights reserved.", "Copyright (c). All rights reserved."],
-    "MIT": [
-        *_notices("the MIT License"),
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without '
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions:",
+    "EPL-2.0": [*_notices("the Eclipse Public License 2.0"), "Eclipse Public License - v 2.0"],
+    "ISC": [*_notices("the ISC License"), _ISC_GRANT + _ISC_DISCLAIMER, _ISC_GRANT],
+    "MIT": [*_notices("the MIT License"), _MIT_GRANT + _MIT_CONDITIONS, _MIT_GRANT],
+    "MPL-1.1": [
+        *_notices("the Mozilla Public License, Version 1.1"),
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License.",
     ],
     "MPL-2.0": [
         *_notices("the Mozilla Public License, Version 2.0"),
@@ -89,3 +136,10 @@ TEMPLATES: dict[str, list[str]] = {
     ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+
+TEMPLATES = {name: [f"SPDX-License-Identifier: {name}", *wordings] for name, wordings in _WORDINGS.items()}
+TEMPLATES[RIGHTS_RESERVED] = ["All rights reserved.", "Copyright (c). All rights reserved."]
+
+FULL_TEXTS = {
+    path.stem: [path.read_text(encoding="utf-8")] for path in sorted(Path(__file__).parent.glob("license_texts/*.txt"))
+}

@@ -1,55 +1,48 @@
 """Finds the licence of every file: in its own text, or else in the nearest directory above it that has one.
 
-Passages of a file and the templates are sparse TF-IDF vectors, and a join on the term gives their
-cosines. Terms weigh by how few of the licences use them, which is what tells similar licences apart.
+Passages of a file and the templates are sparse TF-IDF vectors; see `template_index`. Only the passages that may match
+leave the task that reads the file, and files with the same such passages are compared once.
 """
 
-import json
-import math
-import re
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.functions.columns import let
-from vacancylake.llm.batches import shipped
-from vacancylake.llm.corpus import free_name
+from vacancylake.llm.corpus import WHITE_SPACE, free_name
 from vacancylake.llm.joins import look_up
-from vacancylake.llm.license_templates import TEMPLATES
+from vacancylake.llm.license_templates import FULL_TEXTS, RIGHTS_RESERVED, TEMPLATES
+from vacancylake.llm.template_index import TemplateIndex, terms_of
 from vacancylake.sources.scratch import materialize
-from vacancylake.sources.tables import small_table
 
 UNRECOGNISED = "NOASSERTION"
-RIGHTS_RESERVED = "LicenseRef-Proprietary"
 
-# Words, and version numbers such as 2.0. Python and, with (?U), Java read this pattern alike.
-_TERM = r"[^\W_]+(?:\.\d+)?"
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
-_LINE_OF_CODE = r"(?m)^[ \t]*+(?![#*;%]|//|/\*|--|<!--|$)"
-_BLANK_LINE = r"\n[ \t\r#*;%/-]*+\n"
-_SENTENCE_END = r"""[.!?;]["')\]]*+\s|\n"""
-_MOST_TEMPLATE_TERMS = 1_000_000
+LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
+LINE_OF_CODE = r"(?m)^[ \t]*+(?![#*;%]|//|/\*|--|<!--|$)"
+BLANK_LINE = r"\n[ \t\r#*;%/-]*+\n"
+SENTENCE_END = r"""[.!?;]["')\]]*+\s|\n"""
 
-# English function words, which are in nearly every text and so rule nothing out. No result depends on this list.
-_FUNCTION_WORDS = "a all and any are as at be by for from in is it not of on or that the this to under with".split()
+_TAG = "SPDX-License-Identifier:"
 
 
 @dataclass(frozen=True)
 class ScanOptions:
-    """A passage matches a template if their cosine reaches `min_cosine` and it has `min_coverage` of its terms."""
+    """A passage matches a template if their cosine reaches `min_cosine`, and it has its numbers and most of its terms.
+
+    Licence files are also compared with `full_texts`. Related licences share most of their wording, so a match
+    with one of those takes `min_text_cosine`.
+    """
 
     templates: Mapping[str, Sequence[str]] = field(default_factory=TEMPLATES.copy)
     min_cosine: float = 0.7
     min_coverage: float = 0.7
+    full_texts: Mapping[str, Sequence[str]] = field(default_factory=FULL_TEXTS.copy)
+    min_text_cosine: float = 0.9
 
     def __post_init__(self):
-        if not self.templates or not 0 < self.min_coverage <= 1:
-            raise ValueError("templates and a coverage above 0 and up to 1 are needed")
+        if not self.templates or not self.full_texts or not 0 < self.min_coverage <= 1:
+            raise ValueError("templates, full texts and a coverage above 0 and up to 1 are needed")
 
 
 def scan_licenses(
@@ -57,30 +50,36 @@ def scan_licenses(
 ) -> DataFrame:
     """The rows of `files` with `text` replaced by `license`, `cosine`, `origin` and `license_path`.
 
-    The passages compared are the leading comment block, every paragraph and line of the whole text,
-    every sentence of a line, and all of a licence file such as `LICENSE` or `COPYING.txt`. A passage
-    takes its closest template, and a file the match that covers the most wording; ties go to the first
-    identifier. "All rights reserved" often precedes a grant, so it counts only if the file has no other match.
-
-    `origin` is `own`, `inherited` or `none`, and `license_path` names the file with the evidence. A
-    licence file that matches nothing is `NOASSERTION`, and still hides the directories above its own.
-    Of several in a directory, the strongest match counts, then the first path. Paths are separated
-    by `/` and should begin with their repository. A null text has no licence of its own, a null path
-    inherits none, and repeated rows stay, with equal results. No files give no rows. The four new
-    columns replace any of their names, and all others pass through.
+    A licence file, such as `LICENSE` or `COPYING.txt`, is judged whole or by its first paragraph, the title,
+    whichever has the higher cosine; the licences that it merely mentions do not count. Of any other file, the
+    leading comment block is compared, every paragraph and line of the whole text, and every sentence of a line.
+    A passage takes its closest template, and the file the match that covers the most wording. Ties go to the first
+    identifier. "All rights reserved" often stands beside a grant, so it yields to any other match of the file,
+    and to a recognised licence that the file inherits.
+
+    `origin` is `own`, `inherited` or `none`, and `license_path` names the file with the evidence. A licence file,
+    or a file with an SPDX tag, that matches nothing is `NOASSERTION` and inherits nothing. Of several licence files
+    in a directory, the strongest match counts, then the first path. Paths are separated by `/` and should begin
+    with their repository. A null text has no licence of its own, a null path inherits none, and repeated rows
+    stay, with equal results. No files give no rows. The four new columns replace any of their names, and all
+    others pass through.
     """
-    index = _TemplateIndex(options)
+    notices = TemplateIndex(options.templates, options.min_cosine, options.min_coverage, exact_numbers=True)
     candidates, note, match, parent = (free_name(files, name) for name in ("candidates", "note", "match", "parent"))
-    is_license_file = F.coalesce(F.col(path).rlike(_LICENSE_FILE), F.lit(False))
-    passages = F.when(index.may_match(F.col(text)), index.passages(F.col(text), is_license_file))
+    is_license_file, content = F.coalesce(F.col(path).rlike(LICENSE_FILE), F.lit(False)), F.col(text)
+    passages = F.when(is_license_file, _title_and_whole(content)).when(
+        notices.may_match(content), F.filter(_passages(content), notices.is_candidate)
+    )
     directory = F.array_remove(F.split(F.regexp_extract(path, "(?s)^.*/", 0), "/"), "")
-    wording = F.sha2(F.to_json(candidates), 256)
-    facts = F.struct(wording.alias("wording"), is_license_file.alias("grants"), directory.alias("directory"))
+    wording = F.sha2(F.to_json(F.struct(is_license_file, candidates)), 256)
+    states = (is_license_file | content.contains(_TAG)).alias("states")
+    facts = F.struct(wording.alias("wording"), is_license_file.alias("grants"), states, directory.alias("directory"))
     scanned = materialize(files.withColumn(candidates, passages).withColumn(note, facts).drop(text), "license-passages")
 
     notes, wording = scanned.drop(candidates), F.col(note)["wording"]
-    wordings = scanned.where(F.size(candidates) > 0).select(wording, candidates).toDF("key", "passages").distinct()
-    matched = look_up(notes, wording, materialize(index.best_matches(wordings), "licenses"), match)
+    wordings = scanned.where(F.size(candidates) > 0).select(wording, F.col(note)["grants"], candidates)
+    best = _best_matches(wordings.toDF("key", "grants", "passages").distinct(), notices, options)
+    matched = look_up(notes, wording, materialize(best, "licenses"), match)
 
     own, directory = F.col(match), F.col(note)["directory"]
     evidence = F.struct(
@@ -92,7 +91,9 @@ def scan_licenses(
     grants = matched.where(F.col(note)["grants"]).groupBy(directory.alias("key")).agg(F.min(evidence).alias("grant"))
     inherited = _nearest_grants(notes.select(directory.alias("key")).distinct(), materialize(grants, "grants"))
 
-    has_own = own.isNotNull() | F.col(note)["grants"]
+    is_granted = F.col(parent)["grant"]["license"] != UNRECOGNISED
+    yields = F.coalesce((own["license"] == RIGHTS_RESERVED) & is_granted, F.lit(False))
+    has_own = F.col(note)["states"] | own.isNotNull() & ~yields
     found = F.when(has_own, evidence).otherwise(F.col(parent)["grant"])
     results = {
         "license": found["license"],
@@ -103,122 +104,31 @@ def scan_licenses(
     return look_up(matched, directory, inherited, parent).withColumns(results).drop(note, match, parent)
 
 
+def _title_and_whole(text: Column) -> Column:
+    return F.transform(F.array(F.split(F.ltrim(text, F.lit(WHITE_SPACE)), BLANK_LINE, 2)[0], text), terms_of)
+
+
+def _passages(text: Column) -> Column:
+    header = F.array(F.split(text, LINE_OF_CODE, 2)[0])
+    parts = F.concat(header, *(F.split(text, end) for end in (BLANK_LINE, "\n", SENTENCE_END)))
+    return F.transform(F.array_distinct(parts), terms_of)
+
+
+def _best_matches(wordings: DataFrame, notices: TemplateIndex, options: ScanOptions) -> DataFrame:
+    """From `key`, `grants` and `passages`, the `license`, `cosine` and `strength` of each key that has a match."""
+    texts = TemplateIndex(options.full_texts, options.min_text_cosine, options.min_coverage, exact_numbers=False)
+    passages = wordings.select("key", "grants", F.posexplode("passages").alias("pos", "terms"))
+    matches = notices.matches(passages).union(texts.matches(passages.where("grants")))
+    found = F.struct("license", "cosine", "strength")
+    nearest = F.min_by(found, F.struct(-F.col("cosine"), found))
+    closest = matches.groupBy("key", "grants", "pos").agg(nearest.alias("found"))
+    merit = F.when(F.col("grants"), F.col("found.cosine")).otherwise(F.col("found.strength"))
+    order = F.struct(F.col("found.license") == RIGHTS_RESERVED, -merit, -F.col("found.strength"), "found")
+    return closest.groupBy("key").agg(F.min_by("found", order).alias("found")).select("key", "found.*")
+
+
 def _nearest_grants(directories: DataFrame, grants: DataFrame) -> DataFrame:
     """For each directory, the `grant` of the deepest one that has any among itself and its ancestors."""
     depths = directories.withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size("key"))))
     found = look_up(depths, F.slice("key", 1, F.col("depth")), grants, "ancestor").where(F.col("ancestor").isNotNull())
     return materialize(found.groupBy("key").agg(F.max_by("ancestor.grant", "depth").alias("grant")), "inherited")
-
-
-class _TemplateIndex:
-    """The templates as unit TF-IDF vectors."""
-
-    def __init__(self, options: ScanOptions):
-        self._options = options
-        self._templates = [
-            (name, Counter(re.findall(_TERM, wording.lower())))
-            for name, wordings in options.templates.items()
-            for wording in wordings
-        ]
-        if not 0 < sum(len(terms) for _, terms in self._templates) <= _MOST_TEMPLATE_TERMS:
-            raise ValueError(f"the templates are broadcast, and must have 1 to {_MOST_TEMPLATE_TERMS} terms")
-        users = Counter(term for _, term in {(name, term) for name, terms in self._templates for term in terms})
-        self._unseen_idf = math.log(1 + len(options.templates)) + 1
-        self._idf = {term: self._unseen_idf - math.log(1 + count) for term, count in users.items()}
-        self._telling = sorted({term for _, terms in self._templates for term in self._telling_terms(terms)})
-
-    def may_match(self, text: Column) -> Column:
-        """False only if no part of `text` can match. Arrow's regex engine tries all the terms in one linear pass."""
-        pattern = f"(^|[^a-z])({'|'.join(map(re.escape, self._telling))})"
-
-        def mentions(texts: pa.Array) -> pa.Array:
-            return pc.match_substring_regex(texts, pattern, ignore_case=True)
-
-        return F.arrow_udf(shipped(mentions), "boolean")(text)
-
-    def passages(self, text: Column, is_license_file: Column) -> Column:
-        """The terms of each passage of `text` that may match a template."""
-        header, whole = F.split(text, _LINE_OF_CODE, 2)[0], F.when(is_license_file, text)
-        parts = F.concat(F.array(header, whole), *(F.split(text, end) for end in (_BLANK_LINE, "\n", _SENTENCE_END)))
-        terms = F.transform(
-            F.array_distinct(parts), lambda part: F.regexp_extract_all(F.lower(part), F.lit(f"(?U){_TERM}"), 0)
-        )
-
-        def is_candidate(passage: Column) -> Column:
-            known = F.filter(passage, lambda term: term.isin(list(self._idf)))
-            passes = let(known, lambda known: self._may_reach_cosine(passage, known) & self._covers_a_template(known))
-            return F.exists(passage, lambda term: term.isin(self._telling)) & passes
-
-        return F.filter(terms, is_candidate)
-
-    def best_matches(self, wordings: DataFrame) -> DataFrame:
-        """From `key` and `passages`, the `license`, `cosine` and `strength` of each key that has a match."""
-        spark, passage = wordings.sparkSession, ["key", "pos"]
-        weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(self._unseen_idf))
-        known = F.when(F.col("idf").isNotNull(), F.struct("term", weight.alias("weight")))
-        vectors = (
-            wordings.select("key", F.posexplode("passages"))
-            .select(*passage, F.explode("col").alias("term"))
-            .groupBy(*passage, "term")
-            .count()
-            .join(F.broadcast(small_table(spark, self._idf.items(), "term string, idf double")), "term", "left")
-            .groupBy(*passage)
-            .agg(F.sqrt(F.sum(weight * weight)).alias("norm"), F.collect_list(known).alias("known"))
-        )
-        schema = "term string, unit_weight double, template int, license string, length double, needed int"
-        cosines = (
-            vectors.select(*passage, "norm", F.inline("known"))
-            .join(F.broadcast(small_table(spark, self._postings(), schema)), "term")
-            .groupBy(*passage, "template", "license", "length", "needed")
-            .agg(F.round(F.sum(F.expr("weight * unit_weight / norm")), 9).alias("cosine"), F.count("*").alias("shared"))
-            .where((F.col("cosine") >= self._options.min_cosine) & (F.col("shared") >= F.col("needed")))
-        )
-        found = F.struct("license", "cosine", (F.col("cosine") * F.col("length")).alias("strength"))
-        closest = cosines.groupBy(*passage).agg(F.min_by(found, F.struct(-F.col("cosine"), found)).alias("found"))
-        only_reserves = F.col("found.license") == RIGHTS_RESERVED
-        strongest = F.min_by("found", F.struct(only_reserves, -F.col("found.strength"), "found"))
-        return closest.groupBy("key").agg(strongest.alias("found")).select("key", "found.*")
-
-    def _may_reach_cosine(self, passage: Column, known: Column) -> Column:
-        """No cosine exceeds the part of a passage's norm that lies in its `known` terms, those of any template.
-
-        In units of the highest IDF, every other term weighs at least 1, and the known ones weigh
-        most if they occur equally often.
-        """
-        kinds = F.size(F.array_distinct(known))
-        inside = kinds * (1 + F.log(F.try_divide(F.size(known), kinds))) ** 2
-        outside = F.size(F.array_distinct(passage)) - kinds
-        return inside >= self._options.min_cosine**2 * (inside + outside)
-
-    def _covers_a_template(self, known: Column) -> Column:
-        demands = [
-            {"terms": list(terms), "telling": self._telling_terms(terms), "needed": self._terms_needed(terms)}
-            for _, terms in self._templates
-        ]
-        schema = "array<struct<terms array<string>, telling array<string>, needed int>>"
-        templates = F.from_json(F.lit(json.dumps(demands)), schema)
-
-        def covers_any(terms: Column) -> Column:
-            return F.exists(
-                templates,
-                lambda template: F.arrays_overlap(terms, template["telling"])
-                & (F.size(F.array_intersect(template["terms"], terms)) >= template["needed"]),
-            )
-
-        return let(F.array_distinct(known), covers_any)
-
-    def _telling_terms(self, terms: Counter) -> list[str]:
-        """So many of a template's terms that a passage which lacks them all cannot cover it; the likely rarest."""
-        by_rarity = sorted(terms, key=lambda term: (term in _FUNCTION_WORDS, -len(term)))
-        return by_rarity[: len(terms) - self._terms_needed(terms) + 1]
-
-    def _postings(self) -> list[tuple]:
-        postings = []
-        for number, (name, terms) in enumerate(self._templates):
-            weights = {term: (1 + math.log(count)) * self._idf[term] for term, count in terms.items()}
-            length, needed = math.hypot(*weights.values()), self._terms_needed(terms)
-            postings += [(term, weight / length, number, name, length, needed) for term, weight in weights.items()]
-        return postings
-
-    def _terms_needed(self, terms: Counter) -> int:
-        return math.ceil(len(terms) * self._options.min_coverage)
