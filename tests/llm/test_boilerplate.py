@@ -1,4 +1,4 @@
-"""Boilerplate removal by hand-made cases and against plain SQL."""
+"""Boilerplate removal by hand-made cases, and against plain Python and SQL."""
 
 import duckdb
 import pytest
@@ -30,11 +30,27 @@ def test_lines_go_only_above_the_ratio_of_their_own_host(spark, configure, thres
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     given = [(n, url, text, "mine") for n, (url, text, _, _) in enumerate(PAGES)]
     pages = small_table(spark, given, "doc_id int, url string, text string, site string")
-    found = by_id(drop_boilerplate(pages, host_of("url"), max_ratio=0.5, min_pages=2))
+    found = by_id(drop_boilerplate(pages, host_of("url"), max_ratio=0.5))
     assert [(found[n]["text"], found[n]["lines_dropped"]) for n in range(len(PAGES))] == [page[2:] for page in PAGES]
     assert {row["site"] for row in found.values()} == {"mine"}
 
 
+def test_the_ratio_decides_on_hosts_of_any_size_and_copies_count_once(spark):
+    def page(n):
+        shared = [line for line, pages in {"Pair": 2, "Trio": 3, "Menu": 500}.items() if n < pages]
+        return "\n".join([f"Own {n}", *shared])
+
+    given = [(size, page(n)) for size in (4, 50, 500) for n in [*range(size), *[size - 1] * 6]]
+    expected = []
+    for host, text in given:
+        site = {frozenset(other.split("\n")) for other_host, other in given if other_host == host}
+        holders = {line: sum(line in lines for lines in site) for line in text.split("\n")}
+        expected.append((host, "\n".join(line for line, n in holders.items() if n == 1 or n / len(site) <= 0.005)))
+    found = drop_boilerplate(small_table(spark, given, "host int, text string"), F.col("host"))
+    assert sorted(found.select("host", "text").collect()) == sorted(expected)
+    assert {(4, "Own 0"), (4, "Own 3"), (50, "Own 0"), (500, "Own 0\nPair"), (500, "Own 499")} <= set(expected)
+
+
 def test_a_very_long_shared_block_goes_whole(spark):
     block = "\n".join(f"line {n}" for n in range(30_000))
     found = by_id(drop_boilerplate(documents(spark, [f"{block}\nown {n}" for n in range(5)]), F.col("source")))

@@ -20,18 +20,17 @@ def host_of(url: Column | str) -> Column:
     return F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
 
 
-def drop_boilerplate(
-    pages: DataFrame, host: Column, max_ratio: float = 0.01, min_pages: int = 5, text: str = "text"
-) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, host: Column, max_ratio: float = 0.005, text: str = "text") -> DataFrame:
     """Rewrite `text` without its host's boilerplate, and add the number of `lines_dropped`.
 
-    A line is boilerplate if more than `max_ratio` of the host's pages hold it, and at least
-    `min_pages` do, which protects small sites. Lines end at line feeds and are compared without the
-    white space around them. Blank lines stay, and so do the order and spelling of all that is kept.
+    A line is boilerplate if it is on more than one page, and on more than `max_ratio` of its host's pages.
+    Pages with the same set of lines are copies and count as one, so copying a text does not make boilerplate
+    of it. Lines end at line feeds and are compared without the white space around them. Blank lines stay, and
+    so do the order and spelling of all that is kept.
 
-    Every row is a page, repeated or not, and stays in the result; a page of nothing but boilerplate
-    becomes empty. A null text counts as a page without lines and stays null. Null is one more host.
-    No pages give no rows. An earlier `lines_dropped` is replaced, and other columns pass through.
+    Every row stays in the result, repeated or not; a page of nothing but boilerplate becomes empty.
+    A null text counts as a page without lines and stays null. Null is one more host. No pages give
+    no rows. An earlier `lines_dropped` is replaced, and other columns pass through.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
@@ -42,7 +41,7 @@ def drop_boilerplate(
         return ~F.get(boilerplate, count_up_to(boilerplate, digest) - 1).eqNullSafe(digest)
 
     return (
-        look_up(pages, host, _boilerplate_by_host(pages, host, lines, max_ratio, min_pages), site)
+        look_up(pages, host, _boilerplate_by_host(pages, host, lines, max_ratio), site)
         .withColumn(kept, F.filter(lines, lambda line: let(_line_digest(line), is_content)))
         .withColumn("lines_dropped", F.zeroifnull(F.size(lines) - F.size(kept)).cast("bigint"))
         .withColumn(text, F.array_join(kept, "\n"))
@@ -54,14 +53,14 @@ def _line_digest(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
-def _boilerplate_by_host(pages: DataFrame, host: Column, lines: Column, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate_by_host(pages: DataFrame, host: Column, lines: Column, max_ratio: float) -> DataFrame:
     """Each host as `key`, with the sorted digests of its boilerplate `lines`."""
     digests = F.array_except(F.transform(lines, _line_digest), F.array(_line_digest(F.lit(""))))
-    counts = pages.select(host.alias("key"), F.explode(digests).alias("line")).groupBy("key", "line").count()
+    contents = pages.select(host.alias("key"), F.coalesce(F.sort_array(digests), F.array()).alias("lines"))
     with Scratch(pages.sparkSession) as scratch:
-        repeated, totals = scratch.keep_all(
-            counts.where(F.col("count") >= min_pages), pages.groupBy(host.alias("key")).count()
-        )
+        distinct = scratch.keep(contents.distinct())
+        counts = distinct.select("key", F.explode("lines").alias("line")).groupBy("key", "line").count()
+        repeated, totals = scratch.keep_all(counts.where(F.col("count") > 1), distinct.groupBy("key").count())
         frequent = look_up(repeated, F.col("key"), totals, "host").where(
             F.col("count") / F.col("host.count") > max_ratio
         )
