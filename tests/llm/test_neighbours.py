@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import read_rows
-from vacancylake.llm.neighbours import build_index, estimate_distances, search
+from vacancylake.llm import neighbours
+from vacancylake.llm.neighbours import SearchOptions, build_index, estimate_distances, search
 from vacancylake.llm.queries import nearest_embeddings
 from vacancylake.sources.tables import small_table
 
@@ -41,12 +43,25 @@ def test_many_blocks_with_unequal_norms_and_a_third_of_the_vectors_equal(spark,
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
     table = small_table(spark, vectors.items(), VECTORS)
-    found = sorted(map(tuple, search(build_index(table), table.where("vec_id % 5 = 0"), block_values=4800).collect()))
+    index, options = build_index(table, list_rows=300), SearchOptions(recall=1, block_values=4800)
+    found = sorted(map(tuple, search(index, table.where("vec_id % 5 = 0"), options).collect()))
     expected = plain_nearest(vectors, range(0, 1500, 5))
     assert recall(found, expected) >= 0.99
     assert [row for row in found if row[0] % 3 == 0] == [row for row in expected if row[0] % 3 == 0]
 
 
+@pytest.mark.parametrize(("topic_spread", "most_probes"), [(0, 45), (5, 5)])
+def test_as_few_lists_are_probed_as_the_data_allow(spark, monkeypatch, topic_spread, most_probes):
+    chance, scan, probed = np.random.default_rng(3), neighbours._scan, []
+    monkeypatch.setattr(neighbours, "_scan", lambda *arguments: probed.append(arguments[3]) or scan(*arguments))
+    topics = topic_spread * chance.standard_normal((30, 32))
+    vectors = dict(enumerate((chance.choice(topics, 5000) + chance.standard_normal((5000, 32))).tolist()))
+    table = small_table(spark, vectors.items(), VECTORS)
+    found = search(build_index(table, list_rows=100), table.where("vec_id % 10 = 0")).collect()
+    assert recall(found, plain_nearest(vectors, range(0, 5000, 10))) >= 0.95
+    assert probed[0] == 50 and probed[1] <= most_probes
+
+
 def test_the_bounds_hold_and_spare_most_vectors_a_measurement(spark):
     matrix = np.random.default_rng(2).standard_normal((4020, 64))
     index = build_index(small_table(spark, enumerate(matrix[20:].tolist()), VECTORS))
@@ -73,5 +88,5 @@ def test_unusable_rows_take_no_part(spark):
 
 def test_vectors_that_all_lie_on_the_centre(spark):
     table = small_table(spark, [(n, [2.0, 2.0]) for n in range(30)], VECTORS)
-    found = search(build_index(table), table.where("vec_id = 1"), k=3).collect()
+    found = search(build_index(table), table.where("vec_id = 1"), SearchOptions(k=3)).collect()
     assert sorted(map(tuple, found)) == [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0)]

@@ -4,9 +4,10 @@ A vector's direction from the centre of the data is rotated at random, and only
 coordinate is kept. With two scalars, these bits give an unbiased estimate of any inner product and
 a bound on its error. A distance is computed exactly only where the bound cannot rule a vector out.
 
-Queries and index are both cut into blocks of bounded size by a hash of their ids, and a task
-searches one block of the index for one block of queries. Neither side is broadcast, and a crowd
-of equal vectors spreads over all blocks, each of which returns no more than `k` rows per query.
+The index is cut into coarse lists, and a query scans only the codes of the lists nearest to it. How
+many those must be depends on the data, so it is measured on a few of the queries. A crowded list,
+and its queries, are dealt into blocks of bounded size by a hash of their ids. Neither side is
+broadcast, and each block returns no more than `k` rows per query, even from a crowd of equal vectors.
 """
 
 import math
@@ -15,14 +16,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from vacancylake.llm.batches import delimited, flat_bytes, shipped
-from vacancylake.sources.scratch import materialize
+from vacancylake.llm.coarse_lists import CoarseLists, as_matrix
+from vacancylake.sources.scratch import Scratch, materialize
+from vacancylake.sources.tables import small_table
 
 _QUERIES_PER_PRODUCT = 128
 
+# So many queries scan every list, to find out how many lists the others need.
+_TRIAL_QUERIES = 200
+
+_FOUND = pa.schema({"query_id": pa.int64(), "probe": pa.int32(), "vec_id": pa.int64(), "distance": pa.float64()})
+
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -52,16 +61,36 @@ class Quantizer:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A written table of `id`, `vector`, `code`, `radius` and `cosine`, and the quantizer that made it."""
+    """A written table of `id`, `vector`, `code`, `radius`, `cosine` and `list`, and the models that made it."""
 
     entries: DataFrame
     quantizer: Quantizer
+    lists: CoarseLists
+
+
+@dataclass(frozen=True)
+class SearchOptions:
+    """A query probes as many lists as the trial queries need to find `recall` of their `k` neighbours; at 1, all.
+
+    `confidence` is the width of the error bound in standard deviations: at 3, a true neighbour in a probed
+    list is passed over less than once in 700 times. A block holds about `block_values` vector components.
+    """
+
+    k: int = 10
+    recall: float = 0.97
+    confidence: float = 3.0
+    block_values: int = 1 << 20
 
 
 def build_index(
-    vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", min_bits: int = 256, seed: int = 0
+    vectors: DataFrame,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+    min_bits: int = 256,
+    list_rows: int = 1024,
+    seed: int = 0,
 ) -> VectorIndex:
-    """Index every usable row. Nothing is fitted but the centre, which is the mean of them all.
+    """Index every usable row. The centre is the mean of them all; only the lists are fitted on a bounded sample.
 
     Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite
     component, or is not of the commonest length. Of rows with the same id, the smallest vector counts.
@@ -75,51 +104,66 @@ def build_index(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = quantizer.encode(_matrix(batch["vector"]))
-            yield pa.record_batch({"id": batch["id"], "vector": batch["vector"], **codes})
+            matrix = as_matrix(batch["vector"])
+            derived = quantizer.encode(matrix) | {"list": lists.nearest(matrix, 1)[:, 0]}
+            yield pa.record_batch({"id": batch["id"], "vector": batch["vector"], **derived})
 
-    schema = f"id bigint, vector {dict(usable.dtypes)['vector']}, code binary, radius double, cosine double"
-    return VectorIndex(materialize(_one_per_id(usable).mapInArrow(shipped(encode), schema), "vector-index"), quantizer)
+    schema = f"id bigint, vector {dict(usable.dtypes)['vector']}, code binary, radius double, cosine double, list int"
+    with Scratch(vectors.sparkSession) as scratch:
+        distinct = scratch.keep(_one_per_id(usable))
+        lists = CoarseLists.fitted(distinct, distinct.count(), length, list_rows)
+        return VectorIndex(materialize(distinct.mapInArrow(shipped(encode), schema), "vector-index"), quantizer, lists)
 
 
 def search(
     index: VectorIndex,
     queries: DataFrame,
-    k: int = 10,
+    options: SearchOptions = SearchOptions(),
     vec_id: str = "vec_id",
     vector: str = "embedding",
-    confidence: float = 3.0,
-    block_values: int = 1 << 20,
 ) -> DataFrame:
     """The `k` nearest entries found for each query: `query_id`, `rank` from 1, `vec_id` and `distance`.
 
     The distance is Euclidean, computed in double precision from the original vectors, and ties go to
     the smaller id. The entry with a query's own id is no candidate. Queries are usable on the terms
-    of `build_index`. `confidence` is the width of the error bound in standard deviations: at 3, a
-    true neighbour is passed over less than once in 700 times. A block holds about `block_values`
-    vector components. With fewer than `k` candidates a query gets them all, so an empty index gives
+    of `build_index`. With fewer than `k` candidates a query gets them all, so an empty index gives
     no rows. Further columns are ignored.
     """
-    quantizer = index.quantizer
-    asked = _usable(queries, vec_id, vector).where(F.size("vector") == len(quantizer.centre))
+    asked = _usable(queries, vec_id, vector).where(F.size("vector") == len(index.quantizer.centre))
     asked = materialize(_one_per_id(asked), "queries")
-    block_rows = max(1, block_values // max(1, len(quantizer.centre)))
-    entry_blocks, query_blocks = index.entries.count() // block_rows + 1, asked.count() // block_rows + 1
-    entries = index.entries.withColumns({"query_block": _all(query_blocks), "entry_block": _block(entry_blocks)})
-    asked = asked.withColumns({"query_block": _block(query_blocks), "entry_block": _all(entry_blocks)})
+    sizes = dict(index.entries.groupBy("list").count().collect())
+    probes = len(index.lists.centroids)
+    if probes > 1 and options.recall < 1:
+        trial = _scan(index, asked.orderBy(F.xxhash64("id")).limit(_TRIAL_QUERIES), sizes, probes, options)
+        farthest = trial.agg(F.percentile_approx("probe", options.recall, 100_000)).first()[0] or 0
+        # Even the smallest lists must together hold a query's `k` neighbours.
+        too_few = np.cumsum(sorted(sizes.get(number, 0) for number in range(probes))) <= options.k
+        probes = min(probes, max(farthest, int(too_few.sum())) + 1)
+    return _scan(index, asked, sizes, probes, options).drop("probe")
+
+
+def _scan(
+    index: VectorIndex, asked: DataFrame, sizes: dict[int, int], probes: int, options: SearchOptions
+) -> DataFrame:
+    """The result of `search` within each query's nearest lists. `probe` tells which of them held a neighbour."""
+    quantizer, block_rows = index.quantizer, max(1, options.block_values // max(1, len(index.quantizer.centre)))
+    routed = materialize(asked.withColumn("lists", index.lists.probed_by("vector", probes)), "routed-queries")
+    asked = routed.select("id", "vector", F.posexplode("lists").alias("probe", "list"))
+    visits = asked.groupBy("list").count().collect()
+    blocks = [(number, sizes.get(number, 0) // block_rows + 1, count // block_rows + 1) for number, count in visits]
+
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
+        layout = small_table(side.sparkSession, blocks, "list int, entry_block int, query_block int")
+        places = {own: F.pmod(F.hash("id"), own) + 1, other: F.explode(F.sequence(F.lit(1), other))}
+        return side.join(F.broadcast(layout), "list").withColumns(places).groupBy(*layout.columns)
 
     def search_block(queries: pa.Table, entries: pa.Table) -> pa.Table:
-        found = _nearest(quantizer, queries, entries, k, confidence) if len(queries) and len(entries) else []
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
-        return pa.Table.from_batches(found, schema).combine_chunks()
+        return _nearest(quantizer, queries, entries, options) if len(queries) and len(entries) else _FOUND.empty_table()
 
-    found = (
-        asked.groupBy("query_block", "entry_block")
-        .cogroup(entries.groupBy("query_block", "entry_block"))
-        .applyInArrow(shipped(search_block), "query_id bigint, vec_id bigint, distance double")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
+    meetings = dealt(asked, "query_block", "entry_block").cogroup(dealt(index.entries, "entry_block", "query_block"))
+    found = meetings.applyInArrow(shipped(search_block), from_arrow_schema(_FOUND))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id")).alias("rank")
+    return found.select("query_id", rank, "vec_id", "distance", "probe").where(F.col("rank") <= options.k)
 
 
 def estimate_distances(
@@ -138,24 +182,22 @@ def estimate_distances(
             yield squares + radius * (radius - scales * products), radius * errors
 
 
-def _nearest(
-    quantizer: Quantizer, queries: pa.Table, entries: pa.Table, k: int, confidence: float
-) -> Iterator[pa.RecordBatch]:
+def _nearest(quantizer: Quantizer, queries: pa.Table, entries: pa.Table, options: SearchOptions) -> pa.Table:
     """The best estimates are measured first. The farthest of them is then the distance that a bound has to beat."""
-    ids, vectors = entries["id"].to_numpy(), _matrix(entries["vector"].combine_chunks())
-    points = _matrix(queries["vector"].combine_chunks())
-    estimated = estimate_distances(quantizer, points, entries, confidence)
-    for query_id, point, (estimates, errors) in zip(queries["id"].to_numpy(), points, estimated, strict=True):
-        chosen = ids != query_id
+    ids, vectors, k = entries["id"].to_numpy(), as_matrix(entries["vector"].combine_chunks()), options.k
+    query_ids, points = queries["id"].to_numpy(), as_matrix(queries["vector"].combine_chunks())
+    found = []
+    for query, (estimates, errors) in enumerate(estimate_distances(quantizer, points, entries, options.confidence)):
+        chosen = ids != query_ids[query]
         if chosen.sum() > k:
             best = np.argpartition(np.where(chosen, estimates, np.inf), k - 1)[:k]
-            chosen &= estimates - errors <= np.square(vectors[best] - point).sum(axis=1).max() * (1 + 1e-9)
+            chosen &= estimates - errors <= np.square(vectors[best] - points[query]).sum(axis=1).max() * (1 + 1e-9)
             chosen[best] = True
-        distances = np.sqrt(np.square(vectors[chosen] - point).sum(axis=1))
+        distances = np.sqrt(np.square(vectors[chosen] - points[query]).sum(axis=1))
         order = np.lexsort((ids[chosen], distances))[:k]
-        yield pa.record_batch(
-            {"query_id": np.full(len(order), query_id), "vec_id": ids[chosen][order], "distance": distances[order]}
-        )
+        found.append((np.full(len(order), query), ids[chosen][order], distances[order]))
+    askers, neighbours, distances = map(np.concatenate, zip(*found, strict=True))
+    return pa.table([query_ids[askers], queries["probe"].take(askers), neighbours, distances], _FOUND)
 
 
 def _usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -166,15 +208,3 @@ def _usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.min("vector").alias("vector"))
-
-
-def _block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-
-
-def _all(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
