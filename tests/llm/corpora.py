@@ -3,6 +3,7 @@
 import random
 
 import pyarrow.parquet as pq
+from xxhash import xxh64_intdigest
 
 from tests.tables import rows_of
 from vacancylake.sources.tables import small_table
@@ -66,3 +67,11 @@ def write_corpus(spark, folder, documents=(), labels=(), embeddings=(), conversa
 
 def by_id(result, key="doc_id"):
     return {row[key]: row for row in rows_of(result)}
+
+
+def spark_hash(*values):
+    """Spark's `xxhash64` of values that are given as their bytes."""
+    digest = 42
+    for value in values:
+        digest = xxh64_intdigest(value, digest)
+    return digest - (digest >> 63 << 64)

@@ -1,11 +1,14 @@
 """Targets against repeated resharing, and the samples' size and odds."""
 
+import math
 import re
+import struct
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpora import spark_hash
 from tests.tables import assert_same_rows, read_rows, rows_of
 from vacancylake.llm.corpus import read_corpus_table, word_count
 from vacancylake.llm.mixing import MixOptions, cycling_weights, named_weights, plan_mix, repeat_copies
@@ -60,6 +63,28 @@ def test_the_query_reports_words_and_reruns_agree(spark, corpus_dir, configure):
     assert_same_rows(mix_sources(spark, corpus_dir), first)
 
 
+def test_the_documents_taken_are_the_first_in_pareto_order(spark, sample_dir):
+    documents, expected = read_rows(sample_dir, "documents"), {}
+
+    def rank(doc_id):
+        identity = struct.pack("<q", spark_hash(struct.pack("<q", doc_id)))
+        draw = (spark_hash(struct.pack("<i", 0), identity) % 2**64 // 2**12 + 0.5) / 2**52
+        return draw / (1 - draw) / math.log1p(sizes[doc_id])
+
+    for source, target in plain_targets(documents).items():
+        sizes = {row["doc_id"]: plain_size(row["text"]) for row in documents if row["source"] == source}
+        certain, wanted = divmod(target, sum(sizes.values()))
+        for doc_id in sorted(sizes, key=rank):
+            expected[doc_id] = certain + (sizes[doc_id] / 2 < wanted)
+            wanted -= sizes[doc_id]
+    assert dict(mix_sources(spark, sample_dir).select("doc_id", "copies").collect()) == expected
+
+
+def test_repeating_replaces_only_an_earlier_copy_number(spark):
+    planned = small_table(spark, [(1, 2, "mine"), (2, 0, "mine"), (3, None, "mine")], "id int, copies int, copy string")
+    assert sorted(repeat_copies(planned).collect()) == [(1, 2, 1), (1, 2, 2)]
+
+
 def test_a_sample_has_a_fixed_size_and_follows_the_inclusion_odds(spark, like_a_cluster):
     documents = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("hot").alias("source"))
     preference = F.when(F.col("doc_id") % 2 == 0, 6.0).otherwise(1.0)

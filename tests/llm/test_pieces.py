@@ -92,6 +92,13 @@ def test_any_ids_decode_as_in_the_library(spark, bpe_model):
         assert text == library.decode(ids), ids
 
 
+def test_decoding_replaces_an_earlier_text_and_copes_with_no_rows(spark, bpe_model):
+    model = PieceModel.parse(bpe_model)
+    encoded = encode(documents(spark, ["Hello"] * 2), model).withColumn("text", F.lit(7))
+    assert [row.text for row in decode(encoded, model).collect()] == ["Hello"] * 2
+    assert decode(encoded.where("doc_id < 0"), model).collect() == []
+
+
 def test_impossible_ids_decode_as_unknown(spark, bpe_model):
     table = small_table(spark, zip([[None], [-1], [2**40], None]), "token_ids array<bigint>")
     assert [row.text for row in decode(table, PieceModel.parse(bpe_model)).collect()] == [" ⁇ "] * 3 + [None]

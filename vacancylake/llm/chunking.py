@@ -54,7 +54,10 @@ def chunk_boundaries(text: Column | str, sizes: ChunkSizes = ChunkSizes()) -> Co
 
 
 def fingerprint(text: Column | str, sizes: ChunkSizes = ChunkSizes()) -> Column:
-    """The set of a text's chunks as a sorted array, each entry a digest with a length. Null counts as empty."""
+    """The set of a text's chunks as a sorted array, each entry a digest with a length. Null counts as empty.
+
+    It depends on nothing but the text, so repeated rows get equal fingerprints and an empty table stays empty.
+    """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_entries(*chunked) for chunked in _chunked(texts, sizes)], pa.list_(pa.int64()))

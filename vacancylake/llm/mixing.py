@@ -99,7 +99,10 @@ def plan_mix(
 
 
 def repeat_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of `plan_mix` as often as it is taken, with its `copy` numbered from 1."""
+    """The mix itself: each row of `plan_mix` as often as it is taken, with its `copy` numbered from 1.
+
+    An earlier `copy` is replaced, and other columns pass through. Null `copies` count as none.
+    """
     taken = planned.where(F.col("copies") > 0)
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
 

@@ -60,7 +60,8 @@ def decode(sequences: DataFrame, model: PieceModel, token_ids: str = "token_ids"
     """Add the `text` that each array of ids stands for; null for null.
 
     Control ids give nothing. Null, unknown and out-of-range ids give the model's mark for the
-    unknown, and each fallback byte that is no part of a character gives U+FFFD.
+    unknown, and each fallback byte that is no part of a character gives U+FFFD. Repeated rows
+    all stay and no rows give no rows. An earlier `text` is replaced, and other columns pass through.
     """
     decoder = broadcast_with_code(sequences.sparkSession, _Decoder(model))
 
