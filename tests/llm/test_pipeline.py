@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import prose, write_corpus
+from tests.llm.corpora import documents, prose, write_corpus
 from tests.tables import rows_of, run_side_by_side
 from vacancylake.llm import queries
 from vacancylake.llm.corpus import read_corpus_table
@@ -56,6 +56,21 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted(map(repr, rows_of(corpus_pipeline.run(spark, folder)))) == sorted(map(repr, encoded))
 
 
+def test_one_whole_copy_of_a_much_copied_article_reaches_the_mix_and_no_emptied_row(spark):
+    articles, footer = [prose(n) for n in range(102)], prose(999, 8)
+    texts = [f"{text}\n{footer}" for text in articles + articles[:2] * 5]
+    docs = documents(spark, [*texts, f" \n{footer}\n"])
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_copies):
+        docs = materialize(stage(spark, docs, None), "stage")
+    assert sorted(docs.select("doc_id", "text").collect()) == list(enumerate(articles))
+
+
+def test_the_last_stage_replaces_columns_of_its_own_names(spark):
+    docs = documents(spark, ["Hello"]).withColumns(dict.fromkeys(["token_ids", "n_tokens", "is_lossless"], F.lit("x")))
+    (row,) = corpus_pipeline.tokenize(spark, docs, None).collect()
+    assert (row.n_tokens, row.is_lossless) == (len(row.token_ids), True)
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark, odd_corpus_dir):
     clashing = ["doc", "keep", "perplexity", "lines_dropped", "row", "fingerprint", "copies", "copy", "target", "key"]
     docs = read_corpus_table(spark, odd_corpus_dir, "documents").withColumns(dict.fromkeys(clashing, F.lit("mine")))
