@@ -1,13 +1,10 @@
-"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), estimated and applied by joins.
+"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), estimated by joins of counts.
 
 Every word and n-gram of the training text is counted, and known by a 64-bit hash. The model is stored
 as one *weight* per n-gram: the log of how much seeing it raises the probability over backing off, plus
-the log of its own back-off factor as a context. A text's log probability is then that of as many unseen
-words, plus the weights of all its n-grams of all lengths, an unseen one weighing nothing.
-
-For scoring, the model is sharded by ranges of the hash, its single words included. Documents send
-their n-grams there in compressed parcels and get partial sums back. A shard is served by as many
-*lanes* as its share of the traffic needs, which spreads even the commonest word over the cluster.
+the log of its own back-off factor as a context. Single words back off to a model of their spelling.
+A text's log probability is then that of spelling out all its words, plus the weights of all its n-grams
+of all lengths, an unseen one weighing nothing. `perplexity` adds those up.
 """
 
 import math
@@ -23,110 +20,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vacancylake.llm.batches import bounded_slices, shipped
-from vacancylake.llm.word_tokens import END, START, suffix_keys, tokenize
+from vacancylake.llm.key_filter import KeyFilter
+from vacancylake.llm.spelling import SpellingModel
+from vacancylake.llm.word_tokens import END, START, Words, split_words, tokens_of, words_of
 from vacancylake.operators import Keep
-from vacancylake.sources.scratch import Scratch, materialize
-
-# A parcel's entries are an n-gram's key and the position of its document among those of the parcel.
-_SLICE_BYTES, _OWNER_BITS = 1 << 22, 12
+from vacancylake.sources.scratch import Scratch, freed_shuffles, materialize
 
-# The key of one more entry, which is sent for each word that repeats the one before it.
-_REPEAT = 0
-
-# Weights are whole multiples of this, so their sums do not depend on the order of adding.
-_WEIGHT_UNIT = 2.0**-20
+# Logs are whole multiples of this, so their sums do not depend on the order of adding.
+LOG_UNIT = 2.0**-20
 
+_SLICE_BYTES = 1 << 22
 _FEWEST_SHARDS = 4
-_GRAMS_PER_SHARD = 500_000
-_TEXT_BYTES_PER_LANE = 32 << 20
+_GRAMS_PER_SHARD = 250_000
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_PARCELS = pa.schema({"shard": pa.int32(), "keys": pa.binary(), "size": pa.int32(), "entries": pa.binary()})
-_SUMS = pa.schema(dict.fromkeys(("key", "weight", "alone", "lookups", "starts", "repeats"), pa.int64()))
-
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A written table of each `gram`'s `weight`, and the share of all lookups that each of its shards gets.
+    """A written table of each `gram`'s `weight`, a filter of its keys, and the share of all lookups of each shard.
 
     The table's `alone` is what a single word weighs if contexts are ignored, and 0 for longer n-grams.
-    `unseen` is the log probability, without a context, of any one word that was not in the training text.
+    `escape` is the log probability that a word without a context is spelt out instead of being recalled.
     """
 
     order: int
     weights: DataFrame
+    seen: KeyFilter
     traffic: list[float]
-    unseen: float
+    spelling: SpellingModel
+    escape: float
 
 
 def train(texts: DataFrame, order: int = 3) -> LanguageModel:
-    """Estimate a model from every word of `text`.
+    """Estimate a model from every word of `text`, which is read twice.
 
     The three discounts of each length come from its counts of counts. Where there are too few for
-    that, they are 0.5, 1 and 1.5. What they take from single words is shared equally by the seen
-    words and the `unseen_words`. Without any words, every text has the perplexity 1.
+    that, they are 0.5, 1 and 1.5. What they take from single words goes to all possible words, seen
+    or not, by their spelling. Without any training words, all bytes are equally likely.
     """
     if not 2 <= order <= 6:
         raise ValueError("the order must be from 2 to 6")
     schema = pa.schema(dict.fromkeys([*_tokens(order), "count"], pa.int64()))
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parcel_sized(batches):
-            grams, _ = _grams(batch["text"], order)
-            found = pa.table(list(grams[:, grams[0] != START]), _tokens(order))
-            counted = found.group_by(_tokens(order), use_threads=False).aggregate([([], "count_all")])
-            yield from counted.rename_columns({"count_all": "count"}).to_batches()
-
-    with Scratch(texts.sparkSession) as scratch:
+        for batch in batches:
+            for rows in bounded_slices(pc.binary_length(batch["text"]), _SLICE_BYTES):
+                grams, _ = grams_of(split_words(batch["text"][rows]), order)
+                found = pa.table(list(grams[:, grams[0] != START]), _tokens(order))
+                counted = found.group_by(_tokens(order), use_threads=False).aggregate([([], "count_all")])
+                yield from counted.rename_columns({"count_all": "count"}).to_batches()
+
+    with freed_shuffles(texts.sparkSession), Scratch(texts.sparkSession) as scratch:
         # The rows are already summed by slice, so a second sum before the shuffle would gain little.
         partial = texts.select("text").mapInArrow(shipped(count_grams), from_arrow_schema(schema))
         by_gram = partial.repartition(*_tokens(order)).groupBy(*_tokens(order))
-        counts = {order: scratch.keep(by_gram.agg(F.sum("count").alias("count")))}
+        words = texts.select(F.explode(F.array_append(words_of("text"), "")).alias("word")).distinct()
+        longest, words = scratch.keep_all(by_gram.agg(F.sum("count").alias("count")), words)
+        spelling = SpellingModel(words, LOG_UNIT)
+
         # A shorter n-gram counts the distinct tokens that it follows, not its occurrences.
-        for length in range(order - 1, 0, -1):
+        counts = {order: longest}
+        for length in range(order - 1, 1, -1):
             counts[length] = scratch.keep(counts[length + 1].groupBy(*_tokens(length)).count())
-        weights, unseen = _weights(counts, scratch.keep)
-        return LanguageModel(order, materialize(weights, "language-model"), _traffic(counts[order], order), unseen)
-
+        spelt = words.select(F.xxhash64("word").alias("token0"), (spelling.column("word") * LOG_UNIT).alias("spelt"))
+        counts[1] = scratch.keep(counts[2].groupBy("token0").count().join(spelt, "token0"))
 
-def perplexities(model: LanguageModel, texts: DataFrame) -> DataFrame:
-    """From a 64-bit `key` and `text`, the `perplexity` and `n_tokens` of each key whose text has words.
-
-    `repeat_share` of its tokens equal the word before them. `context_gain` is the mean log of how much
-    likelier its tokens are after the words before them than alone, which is about 0 for words in random
-    order. The end of a text counts as a token. Rows may share a key if they share the text.
-    """
-    order, shards = model.order, len(model.traffic)
-    volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    lanes = F.get(F.lit([int(volume * share) // _TEXT_BYTES_PER_LANE + 1 for share in model.traffic]), "shard")
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parcel_sized(batches):
-            yield from _parcels(order, shards, batch)
-
-    def answer(weights: pa.Table, parcels: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_partial_sums(weights.sort_by("gram"), parcels), _SUMS)
-
-    # The lane follows the input partition, so a task that is run again sends every n-gram the same way.
-    parcels = (
-        texts.select("key", "text")
-        .mapInArrow(shipped(post), from_arrow_schema(_PARCELS))
-        .withColumn("lane", F.spark_partition_id() % lanes)
-    )
-    weights = model.weights.withColumn("shard", _shard(F.col("gram"), shards))
-    weights = weights.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    sums = (
-        weights.groupBy("shard", "lane")
-        .cogroup(parcels.groupBy("shard", "lane"))
-        .applyInArrow(shipped(answer), from_arrow_schema(_SUMS))
-    )
-    tokens = F.sum("lookups") / order - F.sum("starts")
-    return sums.groupBy("key").agg(
-        F.exp(-F.sum("weight") / tokens * _WEIGHT_UNIT - model.unseen).alias("perplexity"),
-        (tokens / F.sum("starts")).cast("bigint").alias("n_tokens"),
-        (F.sum("repeats") / tokens).alias("repeat_share"),
-        ((F.sum("weight") - F.sum("alone")) / tokens * _WEIGHT_UNIT).alias("context_gain"),
-    )
+        weights, escape = _weights(counts, scratch.keep)
+        weights = materialize(weights, "language-model")
+        seen = KeyFilter(weights.select("gram"))
+        return LanguageModel(order, weights, seen, _traffic(longest, order), spelling, escape)
 
 
 def discounts(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
@@ -139,38 +101,36 @@ def discounts(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def unseen_words(counts_of_counts: dict[int, int]) -> float:
-    """How many words the training text missed, from how many it has once and twice (Chao, 1987). At least one."""
-    once, twice = (counts_of_counts.get(count, 0) for count in (1, 2))
-    return max(1.0, once * (once - 1) / (2 * (twice + 1)))
-
-
-def _tokens(length: int) -> list[str]:
-    """The columns of an n-gram, its last token first."""
-    return [f"token{back}" for back in range(length)]
-
-
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of all texts that have words, in a row for each of `_tokens`, and the position of each one's text.
+def grams_of(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all texts that have words, as columns with their last token on top, and the text of each.
 
     A text gives one n-gram of start tokens only, one ending in each word, and one for its end.
     """
-    tokens, owners = tokenize(texts)
-    lengths = np.bincount(owners, minlength=len(texts))
+    lengths = np.bincount(words.owners, minlength=1)
     ends = np.cumsum(lengths + order + 1)
     stream = np.full(ends[-1], START, np.int64)
-    stream[np.arange(len(tokens)) + owners * (order + 1) + order] = tokens
+    stream[np.arange(len(words.owners)) + words.owners * (order + 1) + order] = tokens_of(words.spellings)[words.places]
     stream[ends - 1] = END
 
     is_counted = stream != START
     is_counted[ends - lengths - 2] = True
-    owners = np.repeat(np.arange(len(texts), dtype=np.uint16), lengths + order + 1)
+    owners = np.repeat(np.arange(len(lengths)), lengths + order + 1)
     places = np.flatnonzero(is_counted & (lengths > 0)[owners])
     return np.stack([stream[places - back] for back in range(order)]), owners[places]
 
 
+def shard_of(key: Column, shards: int) -> Column:
+    """The number of the range of hashes that `key` lies in."""
+    return F.shiftright((F.shiftright(key, 32) + 2**31) * shards, 32).cast("int")
+
+
+def _tokens(length: int) -> list[str]:
+    """The columns of an n-gram, its last token first."""
+    return [f"token{back}" for back in range(length)]
+
+
 def _weights(counts: dict[int, DataFrame], keep: Keep) -> tuple[DataFrame, float]:
-    """The table of weights and the log probability of an unseen word, from the counts of each length."""
+    """The table of weights and the log of the single words' back-off factor, from the counts of each length."""
     order, count = max(counts), F.col("count")
     every_count = reduce(DataFrame.union, (table.select(F.lit(n).alias("n"), "count") for n, table in counts.items()))
     tally = every_count.where(count <= 4).groupBy("n", "count").agg(F.count("*")).collect()
@@ -179,87 +139,36 @@ def _weights(counts: dict[int, DataFrame], keep: Keep) -> tuple[DataFrame, float
     for length in range(1, order + 1):
         tokens, counts_of_counts = _tokens(length), {seen: number for n, seen, number in tally if n == length}
         discount = F.get(F.lit([0.0, *discounts(counts_of_counts)]), F.least(count, F.lit(3)).cast("int"))
-        figures = [F.sum(count).alias("total"), (F.sum(discount) / F.sum(count)).alias("backoff")]
+        figures = [F.sum(count).alias("total"), F.log(F.sum(discount) / F.sum(count)).alias("backoff")]
         gram = F.xxhash64(*tokens).alias("gram")
+        # Probabilities are logs throughout, since that of a long spelling is far below the smallest double.
         if length == 1:
-            total, backoff, words = counts[1].agg(*figures, F.count("*")).first()
-            unseen = (backoff or 1.0) / (words + unseen_words(counts_of_counts))
-            joined = counts[1].select(gram, "count", F.lit(total or 1).alias("total"))
-            backed_off = F.lit(unseen)
+            total, escape = (figure or 0.0 for figure in counts[1].agg(*figures).first())
+            recalled, backed_off = F.log((count - discount) / total), F.col("spelt") + escape
+            joined = counts[1].select(gram, recalled, backed_off)
         else:
             context, suffix = F.xxhash64(*tokens[1:]).alias("context"), F.xxhash64(*tokens[:-1]).alias("suffix")
             contexts = keep(counts[length].groupBy(context).agg(*figures))
-            terms.append(contexts.select("context", F.log("backoff"), F.lit(0.0)).toDF("gram", "weight", "alone"))
+            terms.append(contexts.select("context", "backoff", F.lit(0.0)).toDF("gram", "weight", "alone"))
             shorter = joined.select("gram", "probability").toDF("suffix", "lower")
             joined = counts[length].select(gram, context, suffix, "count").join(contexts, "context")
-            joined, backed_off = joined.join(shorter, "suffix"), F.col("backoff") * F.col("lower")
-        probability = (count - discount) / F.col("total") + backed_off
-        joined = joined.select("gram", probability.alias("probability"), F.log(probability / backed_off).alias("term"))
-        if length < order:
-            joined = keep(joined)
+            recalled = F.log((count - discount) / F.col("total")).alias("recalled")
+            joined = keep(joined.select("gram", "suffix", recalled, "backoff")).join(shorter, "suffix")
+            joined = joined.select("gram", "recalled", F.col("backoff") + F.col("lower"))
+        lead = F.col("recalled") - F.col("backed_off")
+        term = (F.greatest(lead, F.lit(0.0)) + F.log1p(F.exp(-F.abs(lead)))).alias("term")
+        for_longer = [(F.col("backed_off") + term).alias("probability")] if length < order else []
+        joined = keep(joined.toDF("gram", "recalled", "backed_off").select("gram", term, *for_longer))
         terms.append(joined.select("gram", "term", F.col("term") * int(length == 1)).toDF("gram", "weight", "alone"))
 
     # The longest n-grams are no contexts, so they have one term each and need not be shuffled again.
     summed = terms[-1].union(reduce(DataFrame.union, terms[:-1]).groupBy("gram").sum("weight", "alone"))
-    rounded = (F.rint(F.col(name) / _WEIGHT_UNIT).cast("int").alias(name) for name in ("weight", "alone"))
-    return summed.select("gram", *rounded), math.log(unseen)
-
-
-def _shard(key: Column, shards: int) -> Column:
-    return F.shiftright((F.shiftright(key, 32) + 2**31) * shards, 32).cast("int")
+    rounded = (F.rint(F.col(name) / LOG_UNIT).cast("bigint").alias(name) for name in ("weight", "alone"))
+    return summed.select("gram", *rounded), escape
 
 
 def _traffic(counts: DataFrame, order: int) -> list[float]:
     shards = max(_FEWEST_SHARDS, math.ceil(counts.count() / _GRAMS_PER_SHARD))
-    homes = F.array(*(_shard(F.xxhash64(*_tokens(length + 1)), shards) for length in range(order)))
+    homes = F.array(*(shard_of(F.xxhash64(*_tokens(length + 1)), shards) for length in range(order)))
     lookups = dict(counts.select(F.explode(homes).alias("shard"), "count").groupBy("shard").sum("count").collect())
-    # Unseen n-grams fall evenly on the shards, wherever those of the training text lie.
-    return [max(lookups.get(shard, 0) / (sum(lookups.values()) or 1), 1 / shards) for shard in range(shards)]
-
-
-def _parcel_sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with a bounded amount of text, and few enough to be numbered within a parcel."""
-    for batch in batches:
-        sizes = pc.max_element_wise(pc.binary_length(batch["text"]), _SLICE_BYTES >> _OWNER_BITS)
-        yield from (batch[rows] for rows in bounded_slices(sizes, _SLICE_BYTES))
-
-
-def _entries(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of the texts' n-grams of all lengths and of their repeats, and the text of each."""
-    grams, owners = _grams(texts, order)
-    repeaters = owners[(grams[0] == grams[1]) & (grams[0] != START)]
-    asked = np.append(suffix_keys(grams), np.full(len(repeaters), _REPEAT))
-    by_key = np.argsort(asked)
-    return asked[by_key], np.append(np.tile(owners, order), repeaters)[by_key]
-
-
-def _parcels(order: int, shards: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """One row for each shard. Sorted keys differ by little, and their bytes of like weight compress well."""
-    (entries, owners), documents = _entries(batch["text"], order), batch["key"].to_numpy()
-    cuts = np.searchsorted(((entries >> 32) + 2**31) * shards >> 32, np.arange(1, shards))
-    for shard, (asked, askers) in enumerate(zip(np.split(entries, cuts), np.split(owners, cuts), strict=True)):
-        if len(asked):
-            is_present = np.bincount(askers, minlength=len(documents)) > 0
-            columns = np.diff(asked, prepend=0), (np.cumsum(is_present) - 1).astype(np.uint16)[askers]
-            planes = b"".join(column.view(np.uint8).reshape(len(asked), -1).T.tobytes() for column in columns)
-            packed = pa.compress(planes, "zstd", asbytes=True)
-            yield pa.record_batch([[shard], [documents[is_present].tobytes()], [len(asked)], [packed]], _PARCELS)
-
-
-def _partial_sums(weights: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-    # A last key without weight lets every search end on an entry, even in an empty shard.
-    known = np.append(weights["gram"].to_numpy(), 2**63 - 1)
-    weight_of, alone_of = (np.append(weights[name].to_numpy(), 0) for name in ("weight", "alone"))
-    start = suffix_keys(np.array([[START]], np.int64)).item()
-    for keys, size, packed in zip(parcels["keys"], parcels["size"].to_pylist(), parcels["entries"], strict=True):
-        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 10 * size, "zstd"), np.uint8).reshape(10, size)
-        asked = np.cumsum(np.frombuffer(planes[:8].T.tobytes(), np.int64))
-        owners = planes[8] | planes[9].astype(np.int64) << 8
-
-        at = np.searchsorted(known, asked)
-        at = np.where(known[at] == asked, at, -1)
-
-        keys, is_repeat = np.frombuffer(keys.as_buffer(), np.int64), asked == _REPEAT
-        found = weight_of[at], alone_of[at], ~is_repeat, asked == start, is_repeat
-        sums = (np.bincount(owners, values, len(keys)) for values in found)
-        yield pa.record_batch([keys, *(total.astype(np.int64) for total in sums)], _SUMS)
+    return [lookups.get(shard, 0) / (sum(lookups.values()) or 1) for shard in range(shards)]

@@ -4,27 +4,52 @@ A word is a run of anything but ASCII white space, with its case and punctuation
 and n-grams alone, so no list of them is ever held in one place.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pandas.util import hash_array
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-START, END = 1, 2
+from vacancylake.llm.batches import flat_bytes
+from vacancylake.llm.span_hashes import xxh64
 
 # The seed and primes of Spark's `xxhash64`.
 _SEED = 42
 _PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
-def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts end to end, and for each token the position of its text in `texts`."""
+class Words(NamedTuple):
+    """The words of some texts end to end, as `places` among their distinct `spellings`, and the text of each."""
+
+    spellings: pa.Array
+    places: np.ndarray
+    owners: np.ndarray
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The words of `texts`. Null has none."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     words, owners = lists.flatten(), pc.list_parent_indices(lists)
     is_word = pc.greater(pc.binary_length(words), 0)
     words = words.filter(is_word).dictionary_encode()
-    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = hash_array(spellings, categorize=False).view(np.int64)
-    return hashes[words.indices.to_numpy()], owners.filter(is_word).to_numpy()
+    return Words(words.dictionary, words.indices.to_numpy(), owners.filter(is_word).to_numpy())
+
+
+def words_of(text: Column | str) -> Column:
+    """The same words, as an array."""
+    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
+def tokens_of(spellings: pa.Array) -> np.ndarray:
+    """What Spark's `xxhash64` gives for each."""
+    content, offsets = flat_bytes(spellings)
+    return xxh64(content, offsets[:-1], offsets[1:], _SEED).view(np.int64)
+
+
+# No word is spelt like these.
+START, END = tokens_of(pa.array([" ", ""])).tolist()
 
 
 def suffix_keys(grams: np.ndarray) -> np.ndarray:
