@@ -26,6 +26,7 @@ class PlainModel:
             counts = Counter(gram[1:] for gram in counts)
         self.byte_pairs = Counter(pair for word in self.followers[()] for pair in pairwise(b" " + word + b" "))
         self.first_bytes = Counter(first for first, _ in self.byte_pairs.elements())
+        self.byte_total = self.first_bytes.total()
         self.log_probability = cache(self.log_probability)
 
     def grams(self, text):
@@ -34,8 +35,11 @@ class PlainModel:
         return [tuple(tokens[n : n + self.order]) for n in range(len(words) + 1)] if words else []
 
     def spelling(self, word):
-        pairs = pairwise(b" " + word + b" ")
-        return sum(math.log((self.byte_pairs[pair] + 1) / (self.first_bytes[pair[0]] + 256)) for pair in pairs)
+        def probability(first, second):
+            prior = 256 * (self.first_bytes[second] + 1) / (self.byte_total + 256)
+            return (self.byte_pairs[first, second] + prior) / (self.first_bytes[first] + 256)
+
+        return sum(math.log(probability(*pair)) for pair in pairwise(b" " + word + b" "))
 
     def log_probability(self, gram):
         context, word = gram[:-1], gram[-1]

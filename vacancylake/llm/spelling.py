@@ -13,7 +13,7 @@ _BYTES = 256
 
 
 class SpellingModel:
-    """The probability of each byte after each other in the column `word`, smoothed by adding one to every count.
+    """The probability of each byte after each other in the column `word`, smoothed towards the bytes' own shares.
 
     A space stands before and after each word, so the probabilities of all strings without one add up to 1.
     """
@@ -27,9 +27,10 @@ class SpellingModel:
             yield pa.record_batch({"pair": seen, "count": counts[seen]})
 
         partial = words.select("word").mapInArrow(shipped(count_pairs), "pair bigint, count bigint")
-        table = np.ones((_BYTES, _BYTES))
+        table = np.zeros((_BYTES, _BYTES))
         for pair, count in partial.groupBy("pair").sum("count").collect():
-            table.flat[pair] += count
+            table.flat[pair] = count
+        table += _BYTES * (table.sum(axis=0) + 1) / (table.sum() + _BYTES)
         self._logs = np.rint(np.log(table / table.sum(axis=1, keepdims=True)) / unit).astype(np.int32).ravel()
 
     def log_probabilities(self, words: pa.Array) -> np.ndarray:
