@@ -29,7 +29,7 @@ from vacancylake.sources.scratch import Scratch, freed_shuffles, materialize
 # Logs are whole multiples of this, so their sums do not depend on the order of adding.
 LOG_UNIT = 2.0**-20
 
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 _FEWEST_SHARDS = 4
 _GRAMS_PER_SHARD = 250_000
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)

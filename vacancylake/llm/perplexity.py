@@ -25,9 +25,9 @@ from vacancylake.operators.counts import stack
 from vacancylake.sources.scratch import freed_shuffles, materialize
 
 # A parcel's entries are an n-gram's key and the position of its document among those of the parcel.
-_SLICE_BYTES, _OWNER_BITS = 1 << 22, 12
+_SLICE_BYTES, _OWNER_BITS = 1 << 21, 12
 
-_TEXT_BYTES_PER_LANE = 48 << 20
+_TEXT_BYTES_PER_LANE = 40 << 20
 _TEXT_BYTES_PER_WAVE, _MOST_WAVES = 256 << 20, 3
 
 _SUMS = pa.schema(dict.fromkeys(("key", "weight", "alone", "spelt", "tokens", "repeats", "rows"), pa.int64()))
@@ -107,12 +107,8 @@ class _Sender:
     def parcels(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """A row for each shard that is asked anything. One of them also carries the sums that need no shard."""
         words, documents = split_words(batch["text"]), batch["key"].to_numpy()
-        grams, owners = grams_of(words, self.order)
-        keys = suffix_keys(grams)
-        own_sums = self._own_sums(documents, words, _repeaters(grams, keys[-1], owners))
-
-        travels = self.seen.admits(keys.ravel())
-        entries, owners = keys.ravel()[travels], np.tile(owners.astype(np.uint16), self.order)[travels]
+        entries, owners, repeaters = self._entries(words)
+        own_sums = self._own_sums(documents, words, repeaters)
         by_key = np.argsort(entries)
         entries, owners = entries[by_key], owners[by_key]
         cuts = np.searchsorted(((entries >> 32) + 2**31) * self.shards >> 32, np.arange(1, self.shards))
@@ -124,6 +120,16 @@ class _Sender:
                 row = [[shard], [documents[is_present].tobytes()], [len(asked)], [packed]]
                 yield pa.record_batch([*row, pa.ListArray.from_arrays([0, carried], own_sums)], _PARCELS)
 
+    def _entries(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys of the n-grams that the model may have seen, the text of each, and the text of each repeat."""
+        grams, owners = grams_of(words, self.order)
+        entries, askers = [], []
+        for keys in suffix_keys(grams):
+            travels = self.seen.admits(keys)
+            entries.append(keys[travels])
+            askers.append(owners[travels].astype(np.uint16))
+        return np.concatenate(entries), np.concatenate(askers), _repeaters(grams, keys, owners)
+
     def _own_sums(self, documents: np.ndarray, words: Words, repeaters: np.ndarray) -> pa.StructArray:
         lengths, none = np.bincount(words.owners, minlength=len(documents)), np.zeros_like(documents)
         spelt = none + self.spelling.log_probabilities(pa.array([""]))

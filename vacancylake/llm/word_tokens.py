@@ -4,6 +4,7 @@ A word is a run of anything but ASCII white space, with its case and punctuation
 and n-grams alone, so no list of them is ever held in one place.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -52,16 +53,16 @@ def tokens_of(spellings: pa.Array) -> np.ndarray:
 START, END = tokens_of(pa.array([" ", ""])).tolist()
 
 
-def suffix_keys(grams: np.ndarray) -> np.ndarray:
-    """Row `n` of the result is what Spark's `xxhash64` gives for the first `n + 1` rows of `grams`."""
+def suffix_keys(grams: np.ndarray) -> Iterator[np.ndarray]:
+    """What Spark's `xxhash64` gives for the first row of `grams`, then for the first two, and so on."""
     first, second, third, fourth, fifth = map(np.uint64, _PRIMES)
-    keys, key = np.empty(grams.shape, np.uint64), np.full(grams.shape[1], _SEED, np.uint64)
-    for row, tokens in enumerate(grams.view(np.uint64)):
+    key = np.full(grams.shape[1], _SEED, np.uint64)
+    for tokens in grams.view(np.uint64):
         key = _rotated((key + fifth + 8) ^ (_rotated(tokens * second, 31) * first), 27) * first + fourth
         key = (key ^ key >> 33) * second
         key = (key ^ key >> 29) * third
-        keys[row] = key = key ^ key >> 32
-    return keys.view(np.int64)
+        key ^= key >> 32
+        yield key.view(np.int64)
 
 
 def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
