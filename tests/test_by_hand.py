@@ -1,14 +1,17 @@
-"""Reports, audits and insights on a few made-up rows, against results that were worked out by hand."""
+"""Reports, audits, insights and store jobs on a few made-up rows, against results that were worked out by hand."""
 
 import math
 from datetime import date
+from functools import partial
 
 import pytest
 
-from tests.tables import at, link, pay, posting, role, rows_of, salary, skill, vacancy, write_folder
+from tests.tables import at, link, pay, payload, posting, raw_row, role, rows_of, salary, skill, vacancy, write_folder
 from vacancylake.insights import queries as insights
+from vacancylake.plans import queries as plans
 from vacancylake.quality import queries as quality
 from vacancylake.reports import queries as reports
+from vacancylake.store import queries as store
 
 ROLES = [role(1, "data_analyst", "Zed Analyst"), role(2, "ml_engineer", "ML"), role(3, "unused", "aside")]
 SKILLS = [skill(1, "sql", "SQL"), skill(2, "python", "python"), skill(3, "git", "Git"), skill(4, "github", "Git")]
@@ -211,3 +214,79 @@ def test_gaps_that_tie_only_as_exact_fractions(run):
         ("data_analyst", cosine, 1, "python"),
         ("ml_engineer", cosine, 1, "git"),
     ]
+
+
+def test_one_write_of_codes_commits_and_the_other_is_refused_whole(run):
+    offered = [("role", "pilot", "Pilot", "data"), ("role", "pilot", "Aviator", "ml"), ("skill", "sql", "Sequel", "db")]
+    names = ["kind", "code", "display_name", "category"]
+    rules = [dict(zip(names, rule, strict=True)) | {"rule_id": n, "term": "x"} for n, rule in enumerate(offered)]
+    roles = [(None, "Nameless"), ("twin_a", "Twin"), ("twin_b", "Twin"), ("sound", "Sound")]
+    staged = entries(*({"role_code": code, "role_name": name} for code, name in roles))
+    columns = "write_name kind code broken_rules committed stored_name stored_category"
+    assert run(store.register_roles_and_skills, columns, taxonomy_rules=rules, staged_vacancies=staged) == [
+        ("rules", "role", "pilot", "", True, "Pilot", "data"),
+        ("rules", "skill", "sql", "", True, "SQL", None),
+        ("staged", "role", "", "not_null,role_code", False, None, None),
+        ("staged", "role", "sound", "", False, None, None),
+        ("staged", "role", "twin_a", "role_name", False, None, None),
+        ("staged", "role", "twin_b", "role_name", False, None, None),
+    ]
+
+
+def test_all_objects_after_seeding_and_after_a_load_that_replaces_a_seeded_vacancy(run):
+    def listing(*slugs):
+        return [{"skill_slug": s, "skill_name": s, "is_required": True, "match_source": "manual"} for s in slugs]
+
+    raw = {"lineage": {"source_payload": "{}", "parser_version": "v1"}}
+    staged = entries(
+        {"source_vacancy_id": "1", "salary": pay(100, None), "skill_list": listing("sql", "python")} | raw,
+        {"source_vacancy_id": "2", "salary": pay(200, None), "skill_list": listing("sql")},
+        {"source_vacancy_id": "refused", "vacancy_url": "ftp://example.org"},
+    )
+    staged = [entry | {"role_code": "data_analyst"} for entry in staged]
+    replacing = payload(2, title="Junior Data Analyst", skills="Git")
+    new = payload(3, title="Senior Data Scientist", skills="SQL", salary_from=300)
+    receipt = {"file_name": "jobs.json", "source_name": "manual", "collected_at": at("2026-07-01")}
+    texts = [f"[{replacing}, {new}]", f"[{payload(4)}, {payload('refused', salary_from=-1)}]"]
+    files = [receipt | {"file_id": n, "file_text": text} for n, text in enumerate(texts)]
+    columns = "stage object_name object_type row_count vacancy_sum"
+    assert run(plans.bootstrap_store_for_sql, columns, staged_vacancies=staged, source_files=files) == [
+        ("loaded", "job_roles", "table", 2, None),
+        ("loaded", "junior_roles_overview", "view", 1, 2),
+        ("loaded", "raw_source_metadata", "table", 3, None),
+        ("loaded", "role_skill_distribution", "view", 4, 4),
+        ("loaded", "salary_info", "table", 2, None),
+        ("loaded", "skill_salary_premium", "view", 0, 0),
+        ("loaded", "skills", "table", 3, None),
+        ("loaded", "skills_trend_monthly", "view", 4, 4),
+        ("loaded", "top_skills_by_role", "view", 4, 4),
+        ("loaded", "vacancies", "table", 3, None),
+        ("loaded", "vacancy_skills", "table", 4, None),
+        ("seeded", "job_roles", "table", 1, None),
+        ("seeded", "junior_roles_overview", "view", 1, 2),
+        ("seeded", "raw_source_metadata", "table", 1, None),
+        ("seeded", "role_skill_distribution", "view", 2, 3),
+        ("seeded", "salary_info", "table", 2, None),
+        ("seeded", "skill_salary_premium", "view", 1, 1),
+        ("seeded", "skills", "table", 2, None),
+        ("seeded", "skills_trend_monthly", "view", 2, 3),
+        ("seeded", "top_skills_by_role", "view", 2, 3),
+        ("seeded", "vacancies", "table", 2, None),
+        ("seeded", "vacancy_skills", "table", 3, None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("asked", "expected"),
+    [
+        ({"levels": ["junior"]}, [(1, True, 100, '{"a": 1}'), (2, False, None, None)]),
+        ({"levels": ["lead"], "months": [], "skill_slug": "SQL"}, [(4, False, None, None), (5, False, None, None)]),
+        ({"role_code": "pilot"}, []),
+    ],
+)
+def test_the_vacancies_behind_a_figure(run, asked, expected):
+    stored = [vacancy(1), vacancy(2), vacancy(3, is_active=False), vacancy(4, seniority_level="lead")]
+    stored.append(vacancy(5, seniority_level="lead", published_at=at("2025-12-31 23:59:59")))
+    tables = {"vacancies": stored, "raw_source_metadata": [raw_row(1, {"a": 1})]}
+    query, columns = partial(reports.drill_down_to_vacancies, **asked), "vacancy_id has_skill salary_mid source_payload"
+    assert run(query, columns, links={1: [1, 2], 2: [2], 4: [1]}, pays={1: 100}, **tables) == expected

@@ -129,6 +129,16 @@ def test_pay_changes_wait_for_the_rest_of_a_delivery(spark, tmp_path):
     assert sorted(events.collect()) == [(2, 100), (3, -100)]
 
 
+def test_a_stream_goes_on_from_compacted_tables(spark, tmp_path):
+    feed, tables = str(tmp_path / "feed"), VersionedTables(spark, str(tmp_path / "tables"))
+    for record_id, pay in enumerate([100, 200, 150]):
+        deliver_records(readings(spark, (record_id, pay)), feed)
+        monitors.report_pay_changes(watch_feed(spark, feed), tables).awaitTermination()
+        compacted = monitors.compact_tables(tables)
+    assert {len(table.folders) for table in compacted.tables.values()} == {1}
+    assert sorted(row.mid_change for row in compacted.read(monitors.PAY_CHANGES).collect()) == [-50, 100]
+
+
 def test_a_record_out_of_order_stops_the_pay_stream(spark, tmp_path):
     feed, tables = str(tmp_path / "feed"), VersionedTables(spark, str(tmp_path / "tables"))
     deliver_records(readings(spark, (1, 100), (3, 300)), feed)

@@ -33,7 +33,7 @@ _PARTITIONS = {"vacancies": ["month_start"]}
 # Unless this option is off, Spark takes a table's location for a pattern.
 _GLOB_OPTION = "__globPaths__"
 
-# Payloads share no schema and have keys that differ only in case, so they cannot be split into typed columns.
+# A search takes each payload whole, so splitting payloads into typed columns would only cost time.
 _WHOLE_VARIANTS = {"spark.sql.variant.writeShredding.enabled": "false"}
 
 

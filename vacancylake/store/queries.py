@@ -151,7 +151,8 @@ def export_vacancies_as_csv(spark: SparkSession, data_dir: str, output_dir: str
     texts = ["source_vacancy_id", "title", "company_name", "city", "description_text", "skills"]
     typed = {"published_at": "timestamp", "salary_from": MONEY, "salary_to": MONEY}
     cells = F.from_json("payload", "map<string,string>")
-    return read_files(spark, sources, instant_or_now(None)).select(
+    records = read_files(spark, sources, instant_or_now(None)).where(F.col("record_no").isNotNull())
+    return records.select(
         "source_name",
         *(cells[name].alias(name) for name in texts),
         *(cells[name].try_cast(data_type).alias(name) for name, data_type in typed.items()),

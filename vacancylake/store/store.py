@@ -88,10 +88,7 @@ class Store(VersionedTables[StoreState]):
         return self
 
     def commit(self, draft: StoreState) -> StoreState:
-        committed = super().commit(draft)
-        for database in committed.notes.get(_DATABASES, []):
-            catalog.define_views(committed, database)
-        return committed
+        return self._shown(super().commit(draft))
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and of abandoned drafts. Ask between jobs, when no draft is under way."""
@@ -103,11 +100,18 @@ class Store(VersionedTables[StoreState]):
 
     def free_space(self) -> None:
         """Delete the unused folders that this very object wrote. Call it once nobody reads an earlier version."""
+        # A writer that stopped just after its commit has left the views on the version before.
+        self._shown(self.current())
         for path in self._own_paths & set(self.unused_folders()):
             self.spark.sql(f"DROP TABLE IF EXISTS {layout.catalog_name(path)}")
             FileSystemPath(self.spark, path).delete()
             self._own_paths.remove(path)
 
+    def _shown(self, state: StoreState) -> StoreState:
+        for database in state.notes.get(_DATABASES, []):
+            catalog.define_views(state, database)
+        return state
+
     def _new_folder(self, base: StoreState, name: str) -> str:
         folder = super()._new_folder(base, name)
         self._own_paths.add(f"{self.folder}/{folder}")
