@@ -1,6 +1,7 @@
 """The Kneser-Ney recursion of the textbook, on words as they are spelt."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import pairwise
@@ -12,6 +13,10 @@ from vacancylake.llm.kneser_ney import discounts
 START, END = b" ", b""
 
 
+def byte_pairs(word):
+    return pairwise(b" " + re.sub(rb"\d", b"0", word) + b" ")
+
+
 class PlainModel:
     def __init__(self, order, texts):
         self.order = order
@@ -24,7 +29,7 @@ class PlainModel:
                 self.totals[gram[:-1]] += count
                 self.freed[gram[:-1]] += self.discounts[length][min(count, 3)]
             counts = Counter(gram[1:] for gram in counts)
-        self.byte_pairs = Counter(pair for word in self.followers[()] for pair in pairwise(b" " + word + b" "))
+        self.byte_pairs = Counter(pair for word in self.followers[()] for pair in byte_pairs(word))
         self.first_bytes = Counter(first for first, _ in self.byte_pairs.elements())
         self.byte_total = self.first_bytes.total()
         self.log_probability = cache(self.log_probability)
@@ -39,7 +44,7 @@ class PlainModel:
             prior = 256 * (self.first_bytes[second] + 1) / (self.byte_total + 256)
             return (self.byte_pairs[first, second] + prior) / (self.first_bytes[first] + 256)
 
-        return sum(math.log(probability(*pair)) for pair in pairwise(b" " + word + b" "))
+        return sum(math.log(probability(*pair)) for pair in byte_pairs(word))
 
     def log_probability(self, gram):
         context, word = gram[:-1], gram[-1]

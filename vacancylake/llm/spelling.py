@@ -15,7 +15,8 @@ _BYTES = 256
 class SpellingModel:
     """The probability of each byte after each other in the column `word`, smoothed towards the bytes' own shares.
 
-    A space stands before and after each word, so the probabilities of all strings without one add up to 1.
+    A space stands before and after each word, so the probabilities of all spellings add up to 1. Every digit is
+    spelt as 0, as in CCNet (Wenzek et al., 2020): which number a text names says nothing of its fluency.
     """
 
     def __init__(self, words: DataFrame, unit: float):
@@ -51,4 +52,5 @@ def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the byte pairs of all words end to end, and the offsets that delimit each word's."""
     content, offsets = flat_bytes(words)
     spaced = np.insert(content, offsets, ord(" ")).astype(np.int32)
+    spaced[(spaced > ord("0")) & (spaced <= ord("9"))] = ord("0")
     return spaced[:-1] * _BYTES + spaced[1:], offsets + np.arange(len(offsets))
