@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a running plan anew after every stage, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
     # Streaming state that never expires must not live on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

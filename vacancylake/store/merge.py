@@ -128,7 +128,8 @@ class Merge:
         kept = F.col("id").alias("raw_id"), F.col("created_at").alias("raw_since")
         targets = self._with_stored("raw_source_metadata", *kept)
         targets = fill_ids(targets, "raw_id", ["vacancy_id"], self.stored.raw_source_metadata)
-        winners = self._winners(targets, "raw_id", "raw_since")
+        # Spark would otherwise broadcast a small load's payloads, and leave all their parsing to one task.
+        winners = self._winners(targets.hint("shuffle_hash"), "raw_id", "raw_since")
         return winners.withColumn("source_payload", canonical_json(F.col("payload"))).select(
             F.col("raw_id").alias("id"),
             "vacancy_id",
