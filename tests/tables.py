@@ -123,7 +123,7 @@ def run_side_by_side(spark, data_dir, queries):
     def run(query):
         return query(spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
         return {name: pool.submit(run, query) for name, query in queries.items()}
 
 

@@ -18,6 +18,15 @@ from vacancylake.store.store import Store
 from vacancylake.taxonomy import BUILT_IN
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """The results of the jobs that need no folder of the test's own."""
+    jobs = [queries.resume_interrupted_load, queries.load_and_rank_skills, queries.upsert_dimensions]
+    jobs += [queries.upsert_salaries, queries.replace_skill_links, queries.upsert_raw_lineage]
+    results = run_side_by_side(spark, data_dir, {job: job for job in jobs})
+    return lambda job: spark.createDataFrame(results[job].result())
+
+
 def before_and_after(data_dir):
     before = plain.stored_vacancies(data_dir)
     return before, plain.loaded(before, plain.feed(data_dir), LOAD_TIME)
@@ -100,7 +109,7 @@ def test_dry_run_counts_and_writes_nothing(spark, data_dir):
     assert set(os.listdir(shared)) == folders
 
 
-def test_ranking_from_raw_records(spark, data_dir):
+def test_ranking_from_raw_records(result_of, data_dir):
     names = {concept.code: concept.name for concept in (*BUILT_IN.roles, BUILT_IN.fallback_role, *BUILT_IN.skills)}
     counts = plain.demand(plain.loaded({}, plain.of_sound_batches(plain.feed(data_dir))), monthly=False)
     counts.sort(key=lambda row: (-row["vacancy_count"], names[row["skill_slug"]]))
@@ -109,10 +118,10 @@ def test_ranking_from_raw_records(spark, data_dir):
         for rows in plain.grouped(counts, lambda row: (row["role_code"], row["seniority_level"])).values()
         for rank, row in enumerate(rows[:10], start=1)
     )
-    assert_same_rows(queries.load_and_rank_skills(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.load_and_rank_skills), expected)
 
 
-def test_a_restart_ends_as_one_uninterrupted_load(spark, data_dir):
+def test_a_restart_ends_as_one_uninterrupted_load(result_of, data_dir):
     records = plain.of_sound_batches(plain.feed(data_dir))
     stages = {"after_stop": [row for row in records if row["collected_at"] < FIRST_RUN_UNTIL], "after_restart": records}
     expected = (
@@ -130,7 +139,7 @@ def test_a_restart_ends_as_one_uninterrupted_load(spark, data_dir):
             plain.loaded(plain.stored_vacancies(data_dir), applied).values(), "source_name"
         ).items()
     )
-    assert_same_rows(queries.resume_interrupted_load(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.resume_interrupted_load), expected)
 
 
 def test_a_restart_skips_committed_batches_and_a_late_one_replaces_nothing(spark, tmp_path):
@@ -157,7 +166,7 @@ def test_vacancies_keep_their_ids_and_creation_times(spark, data_dir, tmp_path):
     assert set_aside.count() == sum(not row["loadable"] for row in plain.feed(data_dir))
 
 
-def test_a_deletion_on_the_way_loses_the_salary_comment(spark, data_dir):
+def test_a_deletion_on_the_way_loses_the_salary_comment(result_of, data_dir):
     before, after = before_and_after(data_dir)
     had_salary = {key for key, row in before.items() if row["salary"]}
     expected = (
@@ -165,10 +174,10 @@ def test_a_deletion_on_the_way_loses_the_salary_comment(spark, data_dir):
         for key, row in after.items()
         if row["salary"] or key in had_salary
     )
-    assert_same_rows(queries.upsert_salaries(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.upsert_salaries), expected)
 
 
-def test_links_of_reloaded_vacancies_are_replaced(spark, data_dir):
+def test_links_of_reloaded_vacancies_are_replaced(result_of, data_dir):
     expected = (
         row | {
             "skill_slug": slug,
@@ -179,17 +188,17 @@ def test_links_of_reloaded_vacancies_are_replaced(spark, data_dir):
         for row in before_and_after(data_dir)[1].values()
         for slug, (is_required, source) in row["links"].items()
     )
-    assert_same_rows(queries.replace_skill_links(spark, data_dir), expected)
+    assert_same_rows(result_of(queries.replace_skill_links), expected)
 
 
-def test_only_the_newest_payload_is_kept(spark, data_dir):
+def test_only_the_newest_payload_is_kept(result_of, data_dir):
     before, after = before_and_after(data_dir)
     expected = {
         key: row | row["raw"] | {"source_name": key[0], "outcome": outcome(row, key in before and before[key]["raw"])}
         for key, row in after.items()
         if row["raw"]
     }
-    result = queries.upsert_raw_lineage(spark, data_dir)
+    result = result_of(queries.upsert_raw_lineage)
     assert_same_rows(result, expected.values(), ignore=["source_payload", "checksum"])
     for row in rows_of(result):
         wanted = expected[row["source_name"], row["source_vacancy_id"]]
@@ -197,7 +206,7 @@ def test_only_the_newest_payload_is_kept(spark, data_dir):
         assert row["checksum"] == wanted.get("checksum", plain.sha256(row["source_payload"]))
 
 
-def test_seen_codes_take_their_built_in_names(spark, data_dir):
+def test_seen_codes_take_their_built_in_names(result_of, data_dir):
     stored = {
         ("role", row["role_code"]): (row["id"], row["role_name"], row["role_group"])
         for row in read_rows(data_dir, "job_roles")
@@ -211,7 +220,7 @@ def test_seen_codes_take_their_built_in_names(spark, data_dir):
     seen |= {("skill", slug) for row in loadable for slug in row["links"]}
     concepts = {concept.code: concept for concept in (*BUILT_IN.roles, BUILT_IN.fallback_role, *BUILT_IN.skills)}
 
-    rows = {(row["kind"], row["code"]): row for row in rows_of(queries.upsert_dimensions(spark, data_dir))}
+    rows = {(row["kind"], row["code"]): row for row in rows_of(result_of(queries.upsert_dimensions))}
     assert rows.keys() == stored.keys() | seen
     assert len({(row["kind"], row["id"]) for row in rows.values()}) == len(rows)
     for key, row in rows.items():

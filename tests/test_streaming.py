@@ -14,6 +14,16 @@ from vacancylake.sources.versioned import VersionedTables
 from vacancylake.streaming import loading, monitors, queries, replay
 from vacancylake.streaming.replay import Pace
 
+STREAMS = [name for name in dir(queries) if name.startswith("stream_")]
+
+
+@pytest.fixture(scope="module")
+def backfilled(spark, data_dir):
+    """The result of a stream by its name. That of pay changes is run apart, under other settings."""
+    streams = {name: getattr(queries, name) for name in STREAMS if name != "stream_salary_changes"}
+    results = run_side_by_side(spark, data_dir, streams)
+    return lambda name: spark.createDataFrame(results[name].result())
+
 
 def verdicts(records):
     return {
@@ -23,12 +33,12 @@ def verdicts(records):
     }
 
 
-def test_the_store_ends_with_each_vacancys_latest_record(spark, data_dir):
+def test_the_store_ends_with_each_vacancys_latest_record(backfilled, data_dir):
     expected = plain.summaries(plain.loaded(plain.stored_vacancies(data_dir), plain.feed(data_dir)))
-    assert_same_rows(queries.stream_load_store(spark, data_dir), expected)
+    assert_same_rows(backfilled("stream_load_store"), expected)
 
 
-def test_each_dropped_file_is_taken_in_once(spark, data_dir):
+def test_each_dropped_file_is_taken_in_once(backfilled, data_dir):
     days = plain.grouped(
         plain.deliveries(data_dir), lambda file: (file["source_name"], file["collected_at"].astimezone(UTC).date())
     )
@@ -38,15 +48,15 @@ def test_each_dropped_file_is_taken_in_once(spark, data_dir):
         counts = {"file_count": len(files), "failed_files": sum(bool(file["problem"]) for file in files)}
         counts["landed_records"] = sum(row["loadable"] for row in records)
         expected.append({"source_name": source, "collected_day": day} | counts | verdicts(records))
-    assert_same_rows(queries.stream_file_drops(spark, data_dir), expected)
+    assert_same_rows(backfilled("stream_file_drops"), expected)
 
 
-def test_corrections_are_taken_back_from_the_trend(spark, data_dir):
+def test_corrections_are_taken_back_from_the_trend(backfilled, data_dir):
     expected = plain.demand(plain.loaded({}, plain.feed(data_dir)), monthly=True)
-    assert_same_rows(queries.stream_skill_trend(spark, data_dir), expected)
+    assert_same_rows(backfilled("stream_skill_trend"), expected)
 
 
-def test_every_record_counts_in_seven_windows(spark, data_dir):
+def test_every_record_counts_in_seven_windows(backfilled, data_dir):
     midnight = {"hour": 0, "minute": 0, "second": 0, "microsecond": 0}
     placed = (
         row | {"window_start": row["collected_at"].replace(**midnight) - timedelta(days=back)}
@@ -62,10 +72,10 @@ def test_every_record_counts_in_seven_windows(spark, data_dir):
         }
         for rows in plain.grouped(placed, lambda row: (row["source_name"], row["window_start"])).values()
     )
-    assert_same_rows(queries.stream_feed_health(spark, data_dir), expected)
+    assert_same_rows(backfilled("stream_feed_health"), expected)
 
 
-def test_resends_are_dropped_across_restarts(spark, data_dir):
+def test_resends_are_dropped_across_restarts(backfilled, data_dir):
     expected = (
         rows[0] | {
             "passed_records": len(set(map(plain.content_of, rows))),
@@ -73,7 +83,7 @@ def test_resends_are_dropped_across_restarts(spark, data_dir):
         }
         for rows in plain.grouped((row for row in plain.feed(data_dir) if row["valid"]), "key").values()
     )
-    assert_same_rows(queries.stream_drop_resends(spark, data_dir), expected)
+    assert_same_rows(backfilled("stream_drop_resends"), expected)
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -94,7 +104,6 @@ def test_pay_changes_ignore_stale_and_silent_records(spark, data_dir):
     assert_same_rows(queries.stream_salary_changes(spark, data_dir), events)
 
 
-STREAMS = [name for name in dir(queries) if name.startswith("stream_")]
 PACES = [Pace(deliveries=1, max_files=1), Pace(deliveries=3, max_files=2), Pace(deliveries=7, max_files=None)]
 
 
