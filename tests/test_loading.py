@@ -7,7 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.tables import assert_same_rows, assert_sound, at, frame, payload, read_rows, record, rows_of
+from tests.tables import (
+    assert_same_rows,
+    assert_sound,
+    at,
+    frame,
+    payload,
+    read_rows,
+    record,
+    rows_of,
+    run_side_by_side,
+)
 from vacancylake.plans import load, queries
 from vacancylake.plans.queries import FIRST_RUN_UNTIL, LOAD_TIME
 from vacancylake.quality.constraints import store_violations

@@ -42,6 +42,7 @@ def cluster_vacancies(tables: StoreTables, output: VersionedTables, clusters: in
     )
     mean = F.col("mean")
     distance = F.aggregate("skill_ids", F.col("squared_norm"), lambda total, skill: total + 1 - 2 * mean[skill])
+    members = published.read("cluster_members")
     return members.join(means, "cluster_no").select(
         "vacancy_id",
         F.size("skill_ids").cast("bigint").alias("skill_count"),

@@ -17,7 +17,10 @@ from vacancylake.sources.versioned import Append, Change, Snapshot, Table, Versi
 
 
 class Publication(Snapshot):
-    """A version of published tables. Once a later one has replaced a table, that one's rows are read."""
+    """A version of published tables. Once a later one has replaced a table, that one's rows are read.
+
+    A commit moves files, so read a table again afterwards instead of keeping a DataFrame from before it.
+    """
 
     def paths(self, name: str) -> list[str]:
         (draft,) = super().paths(name)
