@@ -2,10 +2,12 @@
 
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 from xxhash import xxh64_intdigest
 
 from tests.tables import rows_of
+from vacancylake.definitions import sql_definition
 from vacancylake.sources.tables import small_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -65,6 +67,13 @@ def write_corpus(spark, folder, documents=(), labels=(), embeddings=(), conversa
     return str(folder)
 
 
+def defined_rows(data_dir, name):
+    """What the statement `name` gives over the documents of a data folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        return connection.sql(sql_definition(name)).to_arrow_table().to_pylist()
+
+
 def by_id(result, key="doc_id"):
     return {row[key]: row for row in rows_of(result)}
 

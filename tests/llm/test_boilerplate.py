@@ -1,12 +1,10 @@
 """Boilerplate removal by hand-made cases, and against plain Python and SQL."""
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import by_id, documents
+from tests.llm.corpora import by_id, defined_rows, documents
 from tests.tables import assert_same_rows
-from vacancylake.definitions import sql_definition
 from vacancylake.llm.boilerplate import drop_boilerplate, host_of
 from vacancylake.llm.queries import strip_boilerplate
 from vacancylake.sources.tables import small_table
@@ -58,7 +56,4 @@ def test_a_very_long_shared_block_goes_whole(spark):
 
 
 def test_the_query_equals_its_sql(spark, corpus_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
-        expected = connection.sql(sql_definition("strip_boilerplate")).to_arrow_table().to_pylist()
-    assert_same_rows(strip_boilerplate(spark, corpus_dir), expected)
+    assert_same_rows(strip_boilerplate(spark, corpus_dir), defined_rows(corpus_dir, "strip_boilerplate"))

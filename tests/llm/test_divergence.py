@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import DOCUMENTS, odd_documents
-from tests.tables import read_rows, rows_of
+from tests.llm.corpora import DOCUMENTS, defined_rows, odd_documents
+from tests.tables import assert_same_rows, read_rows, rows_of
 from vacancylake.llm import divergence
 from vacancylake.llm.divergence import AuditOptions, audit_sources, shares
 from vacancylake.llm.queries import audit_source_divergence
@@ -44,10 +44,11 @@ def findings(audit):
     return sorted((lang, source, part, *rest) for part, table in parts for lang, source, *rest in table.collect())
 
 
-def test_the_query_equals_brute_force(spark, corpus_dir):
+def test_the_query_equals_brute_force_and_its_sql(spark, corpus_dir):
     result = audit_source_divergence(spark, corpus_dir)
     assert result.dtypes[2:] == [("part", "string"), ("item", "string"), ("value", "bigint"), ("rank", "int")]
     assert sorted(map(tuple, result.collect())) == sorted(plain_audit(read_rows(corpus_dir, "documents")))
+    assert_same_rows(result, defined_rows(corpus_dir, "audit_source_divergence"))
 
 
 def test_values_worked_out_by_hand(spark):

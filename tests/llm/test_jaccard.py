@@ -11,8 +11,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import DOCUMENTS, documents, odd_documents, prose
-from tests.tables import read_rows, rows_of
+from tests.llm.corpora import DOCUMENTS, defined_rows, documents, odd_documents, prose
+from tests.tables import assert_same_rows, read_rows, rows_of
 from vacancylake.llm import jaccard, prefix_tree
 from vacancylake.llm.jaccard import JaccardOptions, similarity_groups
 from vacancylake.llm.prefix_tree import PrefixTree
@@ -77,8 +77,10 @@ def test_a_shared_prefix_is_read_once_and_a_hopeless_subtree_never(monkeypatch):
     assert max(read) < 1000
 
 
-def test_the_query_equals_brute_force(spark, corpus_dir):
-    found = Counter(map(tuple, group_similar_documents(spark, corpus_dir).collect()))
+def test_the_query_equals_brute_force_and_its_sql(spark, corpus_dir):
+    result = group_similar_documents(spark, corpus_dir)
+    assert_same_rows(result, defined_rows(corpus_dir, "group_similar_documents"))
+    found = Counter(map(tuple, result.collect()))
     assert found == Counter(row[:3] for row in plain_groups(read_rows(corpus_dir, "documents")))
 
 
