@@ -10,7 +10,7 @@
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +115,7 @@ def _block_members(rows: DataFrame, nodes: DataFrame, options: JaccardOptions, k
     postings = rows.select(tag.alias("tag"), "shingles").select("tag", F.explode("shingles").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.min("tag").alias("anchor"), F.max("tag").alias("highest"))
     shared = keep(holders.where(F.col("anchor") < F.col("highest")).drop("highest"))
+    # The shingles of a crowd are hot keys here. Each has one row on the right, so Spark's skew handling splits them.
     hits = (
         postings.where(KeyFilter(shared.select("shingle")).condition("shingle"))
         .join(shared, "shingle")
@@ -178,7 +179,8 @@ class _BlockJoin:
         outsiders = keep(self._outsiders(roots))
         if outsiders.isEmpty():
             return roots
-        return component_roots(keep(self._probed(outsiders, link, LINKS).union(roots)), keep)
+        crowded = replace(self, sets=self.sets.where(F.array_max("blocks.tiles") > 1))
+        return component_roots(keep(crowded._probed(outsiders, link, LINKS).union(roots)), keep)
 
     def partners(self) -> DataFrame:
         """For each `node`, the copies of all other sets that it links with. A pair counts in its lowest block."""
