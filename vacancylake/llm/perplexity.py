@@ -22,6 +22,7 @@ from vacancylake.llm.kneser_ney import LOG_UNIT, LanguageModel, grams_of, shard_
 from vacancylake.llm.spelling import SpellingModel
 from vacancylake.llm.word_tokens import START, Words, split_words, suffix_keys
 from vacancylake.operators.counts import stack
+from vacancylake.session import configured
 from vacancylake.sources.scratch import freed_shuffles, materialize
 
 # A parcel's entries are an n-gram's key and the position of its document among those of the parcel.
@@ -30,6 +31,9 @@ _SLICE_BYTES, _OWNER_BITS = 1 << 21, 12
 _TEXT_BYTES_PER_LANE = 40 << 20
 _TEXT_BYTES_PER_WAVE, _MOST_WAVES = 256 << 20, 3
 
+# The JVM and Python each hold several copies of a batch, outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"}
+
 _SUMS = pa.schema(dict.fromkeys(("key", "weight", "alone", "spelt", "tokens", "repeats", "rows"), pa.int64()))
 _PARCELS = pa.schema(
     {
@@ -52,7 +56,7 @@ def perplexities(model: LanguageModel, texts: DataFrame) -> DataFrame:
     """
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     waves = min(_MOST_WAVES, volume // _TEXT_BYTES_PER_WAVE + 1)
-    with freed_shuffles(texts.sparkSession):
+    with freed_shuffles(texts.sparkSession), configured(texts.sparkSession, _SMALL_BATCHES):
         turns = (texts.where(F.pmod(F.hash("key"), F.lit(waves)) == wave) for wave in range(waves))
         return stack([materialize(_scored(model, turn, volume // waves), "perplexities") for turn in turns])
 
