@@ -24,6 +24,11 @@ def prose(seed, words=120):
     return "".join(text).strip()
 
 
+def bulky_texts():
+    """Some 24 MB in 600 texts, each of four long words that no other has."""
+    return [" ".join(f"{n}-{place}-" + "balo" * 2500 for place in range(4)) for n in range(600)]
+
+
 def odd_documents():
     """Nulls in every column, empty and very long texts, copies, repeated rows and repeated ids."""
     rows = [

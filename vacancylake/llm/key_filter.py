@@ -4,12 +4,15 @@ Its size is bounded whatever the number of keys. Beyond the bound it lets more s
 behind it drops them, so it never changes a result.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.llm.batches import shipped
+from vacancylake.llm.parcels import SHARD_BITS, parcels_in, shard_of
 
 _KEYS_PER_WORD = 8
 _MOST_WORDS = 1 << 22
@@ -46,3 +49,42 @@ class KeyFilter:
             return pa.array(self.admits(keys.to_numpy()))
 
         return F.arrow_udf(shipped(admitted), "boolean")(key)
+
+
+class ShardFilter:
+    """Such a filter of the first column of written `parcels`, at most one from each of `shards` senders.
+
+    Each shard has a stretch of the words to itself, so they are filled where the keys lie, without a shuffle.
+    """
+
+    def __init__(self, parcels: DataFrame, shards: int):
+        count = parcels.agg(F.sum("size")).first()[0] or 0
+        size = max(1, min(_MOST_WORDS, count // _KEYS_PER_WORD) // shards)
+
+        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for parcel in parcels_in(batch):
+                    keys, stretch = parcel.columns()[0], np.zeros(size, np.int64)
+                    np.bitwise_or.at(stretch, _word_of(keys, size), _bits_of(keys))
+                    yield pa.record_batch({"shard": [parcel.sender], "stretch": [stretch.tobytes()]})
+
+        words = np.zeros((shards, size), np.int64)
+        for shard, stretch in parcels.mapInArrow(shipped(fill), "shard bigint, stretch binary").collect():
+            words[shard] = np.frombuffer(stretch, np.int64)
+        self._words = parcels.sparkSession.sparkContext.broadcast(words)
+
+    def admits(self, keys: np.ndarray) -> np.ndarray:
+        """True for every key of the parcels, and for a few others. For use inside tasks."""
+        words, bits = self._words.value, _bits_of(keys)
+        shards, size = words.shape
+        return words.take(shard_of(keys, shards) * size + _word_of(keys, size)) & bits == bits
+
+
+def _word_of(keys: np.ndarray, size: int) -> np.ndarray:
+    width = 64 - SHARD_BITS - _WORD_SHIFT
+    return (keys >> _WORD_SHIFT & 2**width - 1) * size >> width
+
+
+def _bits_of(keys: np.ndarray) -> np.ndarray:
+    first, second, third = (1 << (keys >> shift & 63) for shift in _BIT_SHIFTS)
+    return first | second | third

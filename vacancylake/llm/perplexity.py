@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vacancylake.llm.batches import bounded_slices, shipped
-from vacancylake.llm.key_filter import KeyFilter
-from vacancylake.llm.kneser_ney import LOG_UNIT, LanguageModel, grams_of, shard_of
+from vacancylake.llm.key_filter import ShardFilter
+from vacancylake.llm.kneser_ney import LOG_UNIT, LanguageModel, grams_of
+from vacancylake.llm.parcels import SMALL_BATCHES, compressed, opened, parcels_in, shard_cuts
 from vacancylake.llm.spelling import SpellingModel
 from vacancylake.llm.word_tokens import START, Words, split_words, suffix_keys
 from vacancylake.operators.counts import stack
@@ -26,14 +27,11 @@ from vacancylake.session import configured
 from vacancylake.sources.scratch import freed_shuffles, materialize
 
 # A parcel's entries are an n-gram's key and the position of its document among those of the parcel.
-_SLICE_BYTES, _OWNER_BITS = 1 << 21, 12
+_SLICE_BYTES, _OWNER_BITS = 1 << 20, 12
 
 _TEXT_BYTES_PER_LANE = 40 << 20
 _TEXT_BYTES_PER_WAVE, _MOST_WAVES = 256 << 20, 3
 
-# The JVM and Python each hold several copies of a batch, outside the heap.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"}
-
 _SUMS = pa.schema(dict.fromkeys(("key", "weight", "alone", "spelt", "tokens", "repeats", "rows"), pa.int64()))
 _PARCELS = pa.schema(
     {
@@ -56,7 +54,7 @@ def perplexities(model: LanguageModel, texts: DataFrame) -> DataFrame:
     """
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     waves = min(_MOST_WAVES, volume // _TEXT_BYTES_PER_WAVE + 1)
-    with freed_shuffles(texts.sparkSession), configured(texts.sparkSession, _SMALL_BATCHES):
+    with freed_shuffles(texts.sparkSession), configured(texts.sparkSession, SMALL_BATCHES):
         turns = (texts.where(F.pmod(F.hash("key"), F.lit(waves)) == wave) for wave in range(waves))
         return stack([materialize(_scored(model, turn, volume // waves), "perplexities") for turn in turns])
 
@@ -64,7 +62,8 @@ def perplexities(model: LanguageModel, texts: DataFrame) -> DataFrame:
 def _scored(model: LanguageModel, texts: DataFrame, volume: int) -> DataFrame:
     shards = len(model.traffic)
     sender = _Sender(model.order, shards, model.seen, model.spelling)
-    lanes = F.get(F.lit([int(volume * share) // _TEXT_BYTES_PER_LANE + 1 for share in model.traffic]), "shard")
+    lane_counts = [int(volume * share) // _TEXT_BYTES_PER_LANE + 1 for share in model.traffic]
+    lanes = F.get(F.lit(lane_counts), "shard")
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +74,7 @@ def _scored(model: LanguageModel, texts: DataFrame, volume: int) -> DataFrame:
 
     def answer(weights: pa.Table, parcels: pa.Table) -> pa.Table:
         own_sums = pa.RecordBatch.from_struct_array(parcels["own_sums"].combine_chunks().flatten())
-        return pa.Table.from_batches([own_sums, *_partial_sums(weights.sort_by("gram"), parcels)], _SUMS)
+        return pa.Table.from_batches([own_sums, *_partial_sums(weights, parcels)], _SUMS).combine_chunks()
 
     # The lane follows the input partition, so a task that is run again sends every n-gram the same way.
     parcels = (
@@ -83,8 +82,10 @@ def _scored(model: LanguageModel, texts: DataFrame, volume: int) -> DataFrame:
         .mapInArrow(shipped(post), from_arrow_schema(_PARCELS))
         .withColumn("lane", F.spark_partition_id() % lanes)
     )
-    weights = model.weights.withColumn("shard", shard_of(F.col("gram"), shards))
-    weights = weights.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    # While each shard has one lane, the model stays in its buckets and only the documents' parcels move.
+    weights = model.parcels
+    if max(lane_counts) > 1:
+        weights = weights.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     sums = (
         weights.groupBy("shard", "lane")
         .cogroup(parcels.groupBy("shard", "lane"))
@@ -105,7 +106,7 @@ class _Sender:
 
     order: int
     shards: int
-    seen: KeyFilter
+    seen: ShardFilter
     spelling: SpellingModel
 
     def parcels(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -115,7 +116,7 @@ class _Sender:
         own_sums = self._own_sums(documents, words, repeaters)
         by_key = np.argsort(entries)
         entries, owners = entries[by_key], owners[by_key]
-        cuts = np.searchsorted(((entries >> 32) + 2**31) * self.shards >> 32, np.arange(1, self.shards))
+        cuts = shard_cuts(entries, self.shards)
         for shard, (asked, askers) in enumerate(zip(np.split(entries, cuts), np.split(owners, cuts), strict=True)):
             carried = len(own_sums) if shard == documents[0] % self.shards else 0
             if len(asked) or carried:
@@ -151,23 +152,22 @@ def _repeaters(grams: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> np.nd
 
 
 def _packed(asked: np.ndarray, askers: np.ndarray) -> bytes:
-    """Sorted keys differ by little, and their bytes of like weight compress well."""
-    columns = np.diff(asked, prepend=0), askers
-    planes = b"".join(column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes() for column in columns)
-    return pa.compress(planes, "zstd", asbytes=True)
+    """Sorted keys differ by little."""
+    return compressed(np.diff(asked, prepend=0), askers)
 
 
 def _partial_sums(weights: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-    # A last key without weight lets every search end on an entry, even in an empty shard.
-    known = np.append(weights["gram"].to_numpy(), 2**63 - 1)
-    weight_of, alone_of = (np.append(weights[name].to_numpy(), 0) for name in ("weight", "alone"))
+    known, weight_of, alone_of = opened(parcels_in(weights), "weights", 3)
+    if not len(known):
+        return
     for keys, size, packed in zip(parcels["keys"], parcels["size"].to_pylist(), parcels["entries"], strict=True):
         planes = np.frombuffer(pa.decompress(packed.as_buffer(), 10 * size, "zstd"), np.uint8).reshape(10, size)
         asked = np.cumsum(np.frombuffer(planes[:8].T.tobytes(), np.int64))
         owners = planes[8] | planes[9].astype(np.int64) << 8
 
-        at = np.searchsorted(known, asked)
-        at = np.where(known[at] == asked, at, -1)
+        at = np.searchsorted(known[:-1], asked)
+        is_known = known[at] == asked
+        at, owners = at[is_known], owners[is_known]
 
         keys = np.frombuffer(keys.as_buffer(), np.int64)
         sums = [np.bincount(owners, values[at], len(keys)).astype(np.int64) for values in (weight_of, alone_of)]

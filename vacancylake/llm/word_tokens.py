@@ -14,11 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacancylake.llm.batches import flat_bytes
+from vacancylake.llm.parcels import SHARD_BITS
 from vacancylake.llm.span_hashes import xxh64
 
-# The seed and primes of Spark's `xxhash64`.
+# The seed of Spark's `xxhash64`.
 _SEED = 42
-_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+
+# In the key of an n-gram, each token is multiplied by this odd number once for every token after it.
+_FACTOR = 0xC2B2AE3D27D4EB4D
 
 
 class Words(NamedTuple):
@@ -54,16 +57,17 @@ START, END = tokens_of(pa.array([" ", ""])).tolist()
 
 
 def suffix_keys(grams: np.ndarray) -> Iterator[np.ndarray]:
-    """What Spark's `xxhash64` gives for the first row of `grams`, then for the first two, and so on."""
-    first, second, third, fourth, fifth = map(np.uint64, _PRIMES)
-    key = np.full(grams.shape[1], _SEED, np.uint64)
-    for tokens in grams.view(np.uint64):
-        key = _rotated((key + fifth + 8) ^ (_rotated(tokens * second, 31) * first), 27) * first + fourth
-        key = (key ^ key >> 33) * second
-        key = (key ^ key >> 29) * third
-        key ^= key >> 32
+    """A hash of the first row of `grams`, which is that row itself, then of the first two, and so on.
+
+    From the second on they share their leading bits, and so their shard.
+    """
+    key = np.zeros(grams.shape[1], np.uint64)
+    for back, tokens in enumerate(grams.view(np.uint64)):
+        placed = tokens * np.uint64(pow(_FACTOR, back, 2**64))
+        key = key + placed if back < 2 else key ^ placed >> SHARD_BITS
         yield key.view(np.int64)
 
 
-def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
-    return values << bits | values >> 64 - bits
+def last_tokens(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """The last token of each pair, from the pair's key and its `earlier` token."""
+    return keys - (earlier.view(np.uint64) * np.uint64(_FACTOR)).view(np.int64)
