@@ -168,6 +168,27 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_taken_in(spark, tm
     assert sorted(row["source_vacancy_id"] for row in rows_of(tables.current().read(loading.LANDED))) == ["0", "1"]
 
 
+def test_new_files_are_looked_up_in_few_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.parallelism": "10000"})
+    inbox, tables = Inbox(spark, str(tmp_path / "inbox")), VersionedTables(spark, str(tmp_path / "tables"))
+    count, tracker = 100 + 4 * spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    file = {"file_name": "jobs.json", "source_name": "manual", "collected_at": at("2026-07-01"), "file_text": "[]"}
+    inbox.deliver(frame(spark, "source_files", [file | {"file_id": file_id} for file_id in range(count)]))
+    stream = loading.land_files(inbox, tables)
+    stream.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(stream.runId)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < count / 2
+    assert tables.current().read(loading.INTAKE_LOG).count() == count
+
+
+def test_receipts_do_not_pass_through_the_driver(spark, tmp_path, final_plan):
+    inbox = Inbox(spark, str(tmp_path))
+    file = {"file_id": 1, "file_name": "jobs.json", "source_name": "manual", "collected_at": at("2026-07-01")}
+    inbox.deliver(frame(spark, "source_files", [file | {"file_text": "[]"}]))
+    assert "Broadcast" not in final_plan(inbox.read())
+
+
 class FailingOnce(VersionedTables):
     """Tables whose first commit fails, either before or after it has taken effect."""
 
