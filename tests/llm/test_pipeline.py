@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import documents, prose, write_corpus
+from tests.llm.corpora import bulky_texts, documents, prose, spark_hash, write_corpus
 from tests.tables import rows_of, run_side_by_side
-from vacancylake.llm import queries
+from vacancylake.llm import quality, queries
 from vacancylake.llm.corpus import read_corpus_table
 from vacancylake.sources.scratch import materialize
 
@@ -36,6 +36,21 @@ def run_stages(spark, docs, data_dir):
     return results
 
 
+def test_the_quality_stage_learns_from_all_of_a_large_trusted_text(spark, tmp_path, monkeypatch):
+    texts, models, classify = bulky_texts(), [], quality.classify
+
+    def record_and_classify(docs, model, *columns):
+        models.append(model.language_model)
+        return classify(docs, model, *columns)
+
+    monkeypatch.setattr(quality, "classify", record_and_classify)
+    given = [(n, text, "en", "a", 0) for n, text in enumerate(texts)]
+    folder = write_corpus(spark, tmp_path, given, [(n, 1, 0) for n in range(len(texts))])
+    corpus_pipeline.filter_quality(spark, documents(spark, texts[:1]), folder)
+    training = [text for text in texts if spark_hash(text.encode()) % 5]
+    assert models[0].weights.where("alone > 0").count() == len(" ".join(training).split()) + 1
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     footer = prose(0, 8)
     clean = {n: prose(n) for n in range(1, 121)}
