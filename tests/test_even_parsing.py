@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import at, frame, payload, record
 from vacancylake.plans import load
+from vacancylake.sources.files import read_files
 from vacancylake.store.store import working_store
 
 
@@ -44,3 +45,9 @@ def offered(monkeypatch):
 def test_pending_batches_are_parsed_on_all_cores(spark, ordered_feed, offered):
     load.prepare_pending(working_store(spark, None), ordered_feed.where("month(collected_at) = 8"))
     assert_even(*offered)
+
+
+def test_json_lines_are_parsed_on_all_cores(spark, tmp_path):
+    path = tmp_path / "jobs.jsonl"
+    path.write_text("\n".join(map(payload, range(200 * spark.sparkContext.defaultParallelism))))
+    assert_even(read_files(spark, {str(path): "manual"}, F.lit(at("2026-07-15"))))

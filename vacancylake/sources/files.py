@@ -10,6 +10,7 @@ from vacancylake.sources.csv_files import CsvFiles
 from vacancylake.sources.formats import as_batches, delivered_records
 from vacancylake.sources.json_lines import line_records, split_lines
 from vacancylake.sources.listing import delivery_of, format_of, list_deliveries
+from vacancylake.sources.tables import deal_evenly
 
 
 def read_files(
@@ -39,7 +40,7 @@ def read_files(
     if "jsonl" in present:
         deliveries = listed("jsonl").withColumn("problem", F.lit(None).cast("string"))
         records = line_records(split_lines(scan("jsonl", "text")), delivery_of("path"), deliveries)
-        parts.append(_with_deliveries(records, deliveries))
+        parts.append(deal_evenly(_with_deliveries(records, deliveries)))
     if "csv" in present:
         files = CsvFiles(split_lines(scan("csv", "text")))
         unreadable = files.unreadable().withColumn("problem", F.lit("unreadable"))
