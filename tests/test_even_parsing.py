@@ -47,6 +47,13 @@ def test_pending_batches_are_parsed_on_all_cores(spark, ordered_feed, offered):
     assert_even(*offered)
 
 
+def test_each_month_of_a_backfill_is_parsed_on_all_cores(spark, ordered_feed, offered):
+    load.load_by_month(working_store(spark, None), ordered_feed)
+    july, august = offered
+    assert_even(july)
+    assert_even(august)
+
+
 def test_json_lines_are_parsed_on_all_cores(spark, tmp_path):
     path = tmp_path / "jobs.jsonl"
     path.write_text("\n".join(map(payload, range(200 * spark.sparkContext.defaultParallelism))))
