@@ -130,6 +130,13 @@ def test_every_character_name_and_every_special_number(spark):
     assert apply(spark, decode_entities, texts) == [html.unescape(text) for text in texts]
 
 
+def test_no_kind_of_white_space_passes_for_ordinary_text(spark):
+    characters = map(chr, [*range(0x3100), 0xFEFF, 0xFFFD, 0x1F600])
+    texts = [layout.replace("?", character) for character in characters for layout in ("?", " a?b ", "я ? я")]
+    texts += ["", "  ", "word слово " * 100_000]
+    assert apply(spark, clean_text, texts) == [plain.clean(text) for text in texts]
+
+
 @few_large_examples
 @given(tables_of(*"&&#xX;<> \n\xa0a1я", "amp", "lt", "not", "notin", "nbsp", "&#", "38", "&gt;"))
 def test_cleaning_of_generated_markup(spark, texts):
