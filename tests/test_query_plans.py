@@ -70,6 +70,11 @@ def test_normalization_parses_each_payload_once_without_a_shuffle(spark, awkward
     assert not re.search("Python|Exchange", plan)
 
 
+def test_the_generators_of_normalization_only_pass_on_columns(spark, awkward_dir, final_plan):
+    plan = final_plan(normalize(read_table(spark, awkward_dir, "source_records")).where("is_loadable"))
+    assert len(re.findall(r"\*\(\d+\) Generate explode\(array\(\w+#\d+\)\)", plan)) == plan.count("Generate ") == 2
+
+
 def test_a_dry_run_does_not_clean_or_search_descriptions(spark, awkward_dir, final_plan):
     assert "description" not in final_plan(plans.dry_run_load_summary(spark, awkward_dir))
 
