@@ -1,9 +1,10 @@
 """Scores texts under a Kneser-Ney model by a sharded join, so that no task holds the whole model.
 
-The model is sharded by ranges of the hash, its single words included. Documents send their n-grams there in
-compressed parcels and get partial sums back. An n-gram that the model's filter rules out weighs nothing and stays at
-home. A shard is served by as many *lanes* as its share of the traffic needs, which spreads even the commonest word
-over the cluster. A large corpus is scored in a few *waves*, each of which frees its parcels before the next starts.
+The model is sharded by ranges of the hash, its single words included. A *slice* of texts asks for each of its distinct
+n-grams once, gets their weights back and adds up each text in one place. What travels thus follows the number of
+n-grams, and a text is one row however many shards there are. An n-gram that the model's filter rules out weighs nothing
+and stays at home. A shard is served by as many *lanes* as its share of the traffic needs. A large corpus is scored in
+*waves*, each of which frees its parcels before the next starts.
 """
 
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -19,29 +21,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from vacancylake.llm.batches import bounded_slices, shipped
 from vacancylake.llm.key_filter import ShardFilter
 from vacancylake.llm.kneser_ney import LOG_UNIT, LanguageModel, grams_of
-from vacancylake.llm.parcels import SMALL_BATCHES, compressed, opened, parcels_in, shard_cuts
+from vacancylake.llm.parcels import PARCELS, SMALL_BATCHES, Parcel, as_table, deal, opened, pack, parcels_in
 from vacancylake.llm.spelling import SpellingModel
 from vacancylake.llm.word_tokens import START, Words, split_words, suffix_keys
 from vacancylake.operators.counts import stack
 from vacancylake.session import configured
 from vacancylake.sources.scratch import freed_shuffles, materialize
 
-# A parcel's entries are an n-gram's key and the position of its document among those of the parcel.
-_SLICE_BYTES, _OWNER_BITS = 1 << 20, 12
+# A *use* is the place of an n-gram among those that a slice asks for, above the bits of its text's place in the slice.
+_SLICE_BYTES, _OWNER_BITS = 2 << 20, 12
+_OWNER_MASK = (1 << _OWNER_BITS) - 1
 
 _TEXT_BYTES_PER_LANE = 40 << 20
 _TEXT_BYTES_PER_WAVE, _MOST_WAVES = 256 << 20, 3
 
-_SUMS = pa.schema(dict.fromkeys(("key", "weight", "alone", "spelt", "tokens", "repeats", "rows"), pa.int64()))
-_PARCELS = pa.schema(
-    {
-        "shard": pa.int32(),
-        "keys": pa.binary(),
-        "size": pa.int32(),
-        "entries": pa.binary(),
-        "own_sums": pa.list_(pa.struct(_SUMS)),
-    }
-)
+_SUMS = pa.schema(dict.fromkeys(("key", "weight", "alone", "spelt", "tokens", "repeats"), pa.int64()))
 
 
 def perplexities(model: LanguageModel, texts: DataFrame) -> DataFrame:
@@ -60,27 +54,16 @@ def perplexities(model: LanguageModel, texts: DataFrame) -> DataFrame:
 
 
 def _scored(model: LanguageModel, texts: DataFrame, volume: int) -> DataFrame:
-    shards = len(model.traffic)
-    sender = _Sender(model.order, shards, model.seen, model.spelling)
+    sender = _Sender(model.order, len(model.traffic), model.seen, model.spelling)
     lane_counts = [int(volume * share) // _TEXT_BYTES_PER_LANE + 1 for share in model.traffic]
-    lanes = F.get(F.lit(lane_counts), "shard")
+    lanes = F.get(F.lit(np.array(lane_counts, np.int32)), "shard")
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # Short texts count for more than their size, so that the documents of a slice can be numbered.
-            sizes = pc.max_element_wise(pc.binary_length(batch["text"]), _SLICE_BYTES >> _OWNER_BITS)
-            for rows in bounded_slices(sizes, _SLICE_BYTES):
-                yield from sender.parcels(batch[rows])
-
-    def answer(weights: pa.Table, parcels: pa.Table) -> pa.Table:
-        own_sums = pa.RecordBatch.from_struct_array(parcels["own_sums"].combine_chunks().flatten())
-        return pa.Table.from_batches([own_sums, *_partial_sums(weights, parcels)], _SUMS).combine_chunks()
-
-    # The lane follows the input partition, so a task that is run again sends every n-gram the same way.
+    # The texts are sorted so that a task that is run again cuts the same slices, and the replies still fit them.
     parcels = (
         texts.select("key", "text")
-        .mapInArrow(shipped(post), from_arrow_schema(_PARCELS))
-        .withColumn("lane", F.spark_partition_id() % lanes)
+        .sortWithinPartitions("key")
+        .mapInArrow(shipped(sender.post), from_arrow_schema(PARCELS))
+        .withColumn("lane", F.pmod(F.hash("sender"), lanes))
     )
     # While each shard has one lane, the model stays in its buckets and only the documents' parcels move.
     weights = model.parcels
@@ -89,12 +72,14 @@ def _scored(model: LanguageModel, texts: DataFrame, volume: int) -> DataFrame:
     sums = (
         weights.groupBy("shard", "lane")
         .cogroup(parcels.groupBy("shard", "lane"))
-        .applyInArrow(shipped(answer), from_arrow_schema(_SUMS))
+        .applyInArrow(shipped(_answer), from_arrow_schema(PARCELS))
+        .groupBy("sender")
+        .applyInArrow(shipped(_add_up), from_arrow_schema(_SUMS))
     )
     tokens = F.sum("tokens")
     return sums.groupBy("key").agg(
         (-(F.sum("weight") + F.sum("spelt")) / tokens * LOG_UNIT - model.escape).alias("entropy"),
-        (tokens / F.sum("rows")).cast("bigint").alias("n_tokens"),
+        (tokens / F.count("*")).cast("bigint").alias("n_tokens"),
         (F.sum("repeats") / tokens).alias("repeat_share"),
         ((F.sum("weight") - F.sum("alone")) / tokens * LOG_UNIT).alias("context_gain"),
     )
@@ -109,66 +94,70 @@ class _Sender:
     seen: ShardFilter
     spelling: SpellingModel
 
-    def parcels(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """A row for each shard that is asked anything. One of them also carries the sums that need no shard."""
+    def post(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The parcels of a task's slices, each of which is a sender with a number of its own."""
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            # Short texts count for more than their size, so that the documents of a slice can be numbered.
+            sizes = pc.max_element_wise(pc.binary_length(batch["text"]), _SLICE_BYTES >> _OWNER_BITS)
+            for rows in bounded_slices(sizes, _SLICE_BYTES):
+                yield from as_table(self._parcels(batch[rows], number)).to_batches()
+                number += 1
+
+    def _parcels(self, batch: pa.RecordBatch, number: int) -> Iterator[Parcel]:
+        """The keys that each shard is asked for. Any one shard also passes on what is needed to add up the replies."""
         words, documents = split_words(batch["text"]), batch["key"].to_numpy()
         entries, owners, repeaters = self._entries(words)
-        own_sums = self._own_sums(documents, words, repeaters)
-        by_key = np.argsort(entries)
-        entries, owners = entries[by_key], owners[by_key]
-        cuts = shard_cuts(entries, self.shards)
-        for shard, (asked, askers) in enumerate(zip(np.split(entries, cuts), np.split(owners, cuts), strict=True)):
-            carried = len(own_sums) if shard == documents[0] % self.shards else 0
-            if len(asked) or carried:
-                is_present = np.bincount(askers, minlength=len(documents)) > 0
-                packed = _packed(asked, (np.cumsum(is_present) - 1).astype(np.uint16)[askers])
-                row = [[shard], [documents[is_present].tobytes()], [len(asked)], [packed]]
-                yield pa.record_batch([*row, pa.ListArray.from_arrays([0, carried], own_sums)], _PARCELS)
+        carrier = int(documents[0]) % self.shards
+        yield pack("texts", carrier, number, documents, *self._own_sums(len(documents), words, repeaters))
+        if len(entries):
+            by_key = np.argsort(entries)
+            entries = entries[by_key]
+            is_new = np.append(True, entries[1:] != entries[:-1])
+            yield pack("uses", carrier, number, np.sort(np.cumsum(is_new) - 1 << _OWNER_BITS | owners[by_key]))
+            yield from deal("keys", self.shards, number, entries.compress(is_new))
 
     def _entries(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The keys of the n-grams that the model may have seen, the text of each, and the text of each repeat."""
         grams, owners = grams_of(words, self.order)
         entries, askers = [], []
         for keys in suffix_keys(grams):
-            travels = self.seen.admits(keys)
+            travels = np.flatnonzero(self.seen.admits(keys))
             entries.append(keys[travels])
             askers.append(owners[travels].astype(np.uint16))
         return np.concatenate(entries), np.concatenate(askers), _repeaters(grams, keys, owners)
 
-    def _own_sums(self, documents: np.ndarray, words: Words, repeaters: np.ndarray) -> pa.StructArray:
-        lengths, none = np.bincount(words.owners, minlength=len(documents)), np.zeros_like(documents)
-        spelt = none + self.spelling.log_probabilities(pa.array([""]))
+    def _own_sums(self, count: int, words: Words, repeaters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The log probability of spelling each text out, and its numbers of tokens and of repeats."""
+        spelt = np.repeat(self.spelling.log_probabilities(pa.array([""])), count)
         np.add.at(spelt, words.owners, self.spelling.log_probabilities(words.spellings)[words.places])
-        repeats = np.bincount(repeaters, minlength=len(documents))
-        sums = pa.record_batch([documents, none, none, spelt, lengths + 1, repeats, none + 1], _SUMS)
-        return sums.filter(lengths > 0).to_struct_array()
+        return spelt, np.bincount(words.owners, minlength=count) + 1, np.bincount(repeaters, minlength=count)
 
 
-def _repeaters(grams: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """The text of each token that equals the word before it, or whose n-gram that text has had before."""
-    stutters = (grams[0] == grams[1]) & (grams[0] != START)
-    marked = np.sort(keys[~stutters] << _OWNER_BITS | owners[~stutters])
-    return np.append(owners[stutters], marked[1:][marked[1:] == marked[:-1]] & (1 << _OWNER_BITS) - 1)
+def _answer(weights: pa.Table, parcels: pa.Table) -> pa.Table:
+    """The same parcels, with the weights of the keys in their place. An unknown key weighs nothing."""
+    known, *columns = opened(parcels_in(weights), "weights", 3) if len(weights) else np.zeros((3, 1), np.int64)
 
+    def weighed(parcel: Parcel) -> Parcel:
+        (asked,) = parcel.columns()
+        at = np.searchsorted(known[:-1], asked)
+        is_known = known[at] == asked
+        return pack("weights", parcel.shard, parcel.sender, *(column[at] * is_known for column in columns))
 
-def _packed(asked: np.ndarray, askers: np.ndarray) -> bytes:
-    """Sorted keys differ by little."""
-    return compressed(np.diff(asked, prepend=0), askers)
+    return as_table(weighed(parcel) if parcel.kind == "keys" else parcel for parcel in parcels_in(parcels))
 
 
-def _partial_sums(weights: pa.Table, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-    known, weight_of, alone_of = opened(parcels_in(weights), "weights", 3)
-    if not len(known):
-        return
-    for keys, size, packed in zip(parcels["keys"], parcels["size"].to_pylist(), parcels["entries"], strict=True):
-        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 10 * size, "zstd"), np.uint8).reshape(10, size)
-        asked = np.cumsum(np.frombuffer(planes[:8].T.tobytes(), np.int64))
-        owners = planes[8] | planes[9].astype(np.int64) << 8
+def _add_up(replies: pa.Table) -> pa.Table:
+    """The sums of those texts of one slice that have words. Shard after shard, the weights follow the sorted keys."""
+    parcels = sorted(parcels_in(replies), key=lambda parcel: parcel.shard)
+    (keys, spelt, tokens, repeats), (uses,) = opened(parcels, "texts", 4), opened(parcels, "uses", 1)
+    places, owners = uses >> _OWNER_BITS, uses & _OWNER_MASK
+    sums = [np.bincount(owners, column[places], len(keys)).astype(np.int64) for column in opened(parcels, "weights", 2)]
+    return pa.table([keys, *sums, spelt, tokens, repeats], schema=_SUMS).filter(tokens > 1)
 
-        at = np.searchsorted(known[:-1], asked)
-        is_known = known[at] == asked
-        at, owners = at[is_known], owners[is_known]
 
-        keys = np.frombuffer(keys.as_buffer(), np.int64)
-        sums = [np.bincount(owners, values[at], len(keys)).astype(np.int64) for values in (weight_of, alone_of)]
-        yield pa.record_batch([keys, *sums, *[np.zeros_like(keys)] * 4], _SUMS)
+def _repeaters(grams: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The text of each token that equals the word before it, or whose n-gram that text has had before."""
+    stutters = (grams[0] == grams[1]) & (grams[0] != START)
+    marked = np.sort(keys[~stutters] << _OWNER_BITS | owners[~stutters])
+    return np.append(owners[stutters], marked[1:][marked[1:] == marked[:-1]] & _OWNER_MASK)
