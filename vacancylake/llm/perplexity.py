@@ -33,7 +33,7 @@ _SLICE_BYTES, _OWNER_BITS = 2 << 20, 12
 _OWNER_MASK = (1 << _OWNER_BITS) - 1
 
 _TEXT_BYTES_PER_LANE = 40 << 20
-_TEXT_BYTES_PER_WAVE, _MOST_WAVES = 256 << 20, 3
+_TEXT_BYTES_PER_WAVE, _MOST_WAVES = 48 << 20, 16
 
 _SUMS = pa.schema(dict.fromkeys(("key", "weight", "alone", "spelt", "tokens", "repeats"), pa.int64()))
 
