@@ -1,10 +1,11 @@
 """Parcels give back exactly the numbers that were packed."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from vacancylake.llm.parcels import pack
+from vacancylake.llm.parcels import SHARD_BITS, deal, opened, pack, shard_of
 
 WIDE = st.integers(-(2**63), 2**63 - 1) | st.sampled_from([-(2**63), 0, 2**63 - 1])
 
@@ -15,3 +16,30 @@ def test_sorted_wide_small_and_constant_columns_come_back(entries, copies):
     hashes, others, small = np.tile(np.array(entries, np.int64).T, copies)
     columns = [np.sort(hashes), hashes, others, small, np.zeros_like(small)]
     assert np.array_equal(pack("any", 0, 0, *columns).columns(), columns)
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.tuples(WIDE, WIDE, st.integers(-300, 70_000))), min_size=1), st.integers(1, 50))
+def test_parcels_of_unlike_forms_open_together(senders, shards):
+    sent = [np.array(entries, np.int64).reshape(-1, 3).T for entries in senders]
+    parcels = [parcel for sender, columns in enumerate(sent) for parcel in deal("any", shards, sender, *columns)]
+    expected = np.hstack([columns[:, np.argsort(columns[0], kind="stable")] for columns in sent])
+    assert np.array_equal(opened(parcels, "any", 3), expected)
+
+
+@pytest.mark.parametrize("shards", [1, 7, 64, 1000])
+def test_keys_on_the_borders_of_shards_are_dealt_to_their_own(shards):
+    firsts = np.arange(-(2 ** (SHARD_BITS - 1)), 2 ** (SHARD_BITS - 1)) << 64 - SHARD_BITS
+    keys = np.sort(np.append(firsts, firsts - 1))
+    parcels = list(deal("any", shards, 0, keys))
+    assert np.array_equal(opened(parcels, "any", 1), [keys])
+    assert [parcel.shard for parcel in parcels for _ in range(parcel.size)] == shard_of(keys, shards).tolist()
+
+
+@pytest.mark.parametrize("shards", [1, 300])
+def test_a_column_of_mostly_zeros_comes_back(shards):
+    chance = np.random.default_rng(0)
+    keys = np.sort(chance.integers(-(2**63), 2**63 - 1, 5001))
+    weights = chance.integers(-(2**25), 2**25, len(keys)) * (chance.random(len(keys)) < 0.05)
+    parcels = [*deal("any", shards, 0, keys, weights), *deal("any", shards, 1, keys, weights + 1)]
+    assert np.array_equal(opened(parcels, "any", 2), np.hstack([[keys, weights], [keys, weights + 1]]))

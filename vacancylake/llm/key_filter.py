@@ -17,6 +17,9 @@ from vacancylake.llm.parcels import SHARD_BITS, parcels_in, shard_of
 _KEYS_PER_WORD = 8
 _MOST_WORDS = 1 << 22
 
+# So many keys are tested at a time, which keeps the arrays between the steps small.
+_KEYS_PER_TEST = 1 << 15
+
 # A key sets three bits of one 64-bit word. Their numbers, and then that of the word, are read off these bits of it.
 _BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
 
@@ -75,9 +78,12 @@ class ShardFilter:
 
     def admits(self, keys: np.ndarray) -> np.ndarray:
         """True for every key of the parcels, and for a few others. For use inside tasks."""
-        words, bits = self._words.value, _bits_of(keys)
+        words, found = self._words.value, []
         shards, size = words.shape
-        return words.take(shard_of(keys, shards) * size + _word_of(keys, size)) & bits == bits
+        for some in np.array_split(keys, len(keys) // _KEYS_PER_TEST + 1):
+            bits = _bits_of(some)
+            found.append(words.take(shard_of(some, shards) * size + _word_of(some, size)) & bits == bits)
+        return np.concatenate(found)
 
 
 def _word_of(keys: np.ndarray, size: int) -> np.ndarray:

@@ -21,7 +21,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from vacancylake.llm.batches import bounded_slices, shipped
 from vacancylake.llm.key_filter import ShardFilter
 from vacancylake.llm.kneser_ney import LOG_UNIT, LanguageModel, grams_of
-from vacancylake.llm.parcels import PARCELS, SMALL_BATCHES, Parcel, as_table, deal, opened, pack, parcels_in
+from vacancylake.llm.parcels import (
+    PARCELS,
+    SMALL_BATCHES,
+    Parcel,
+    as_table,
+    bundles,
+    deal,
+    opened,
+    pack,
+    pack_all,
+    parcels_in,
+)
+from vacancylake.llm.sorted_hashes import Directory, in_order, runs
 from vacancylake.llm.spelling import SpellingModel
 from vacancylake.llm.word_tokens import START, Words, split_words, suffix_keys
 from vacancylake.operators.counts import stack
@@ -29,12 +41,16 @@ from vacancylake.session import configured
 from vacancylake.sources.scratch import freed_shuffles, materialize
 
 # A *use* is the place of an n-gram among those that a slice asks for, above the bits of its text's place in the slice.
-_SLICE_BYTES, _OWNER_BITS = 2 << 20, 12
+_SLICE_BYTES, _OWNER_BITS = 4 << 20, 13
 _OWNER_MASK = (1 << _OWNER_BITS) - 1
 
+_TEXT_BYTES_PER_TASK = 16 << 20
 _TEXT_BYTES_PER_LANE = 40 << 20
 _TEXT_BYTES_PER_WAVE, _MOST_WAVES = 48 << 20, 16
 
+# Every wave reads the whole model, so beyond so many shards a wave grows with it, to a third of its training text.
+_SHARDS_PER_WAVE = 48
+
 _SUMS = pa.schema(dict.fromkeys(("key", "weight", "alone", "spelt", "tokens", "repeats"), pa.int64()))
 
 
@@ -47,7 +63,8 @@ def perplexities(model: LanguageModel, texts: DataFrame) -> DataFrame:
     text has had before. Rows may share a key if they share the text.
     """
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    waves = min(_MOST_WAVES, volume // _TEXT_BYTES_PER_WAVE + 1)
+    wave_volume = _TEXT_BYTES_PER_WAVE * max(len(model.traffic), _SHARDS_PER_WAVE) // _SHARDS_PER_WAVE
+    waves = min(_MOST_WAVES, volume // wave_volume + 1)
     with freed_shuffles(texts.sparkSession), configured(texts.sparkSession, SMALL_BATCHES):
         turns = (texts.where(F.pmod(F.hash("key"), F.lit(waves)) == wave) for wave in range(waves))
         return stack([materialize(_scored(model, turn, volume // waves), "perplexities") for turn in turns])
@@ -57,10 +74,13 @@ def _scored(model: LanguageModel, texts: DataFrame, volume: int) -> DataFrame:
     sender = _Sender(model.order, len(model.traffic), model.seen, model.spelling)
     lane_counts = [int(volume * share) // _TEXT_BYTES_PER_LANE + 1 for share in model.traffic]
     lanes = F.get(F.lit(np.array(lane_counts, np.int32)), "shard")
+    # A wave leaves little of each split, and starting a task in Python costs as much as scoring a small one.
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, volume // _TEXT_BYTES_PER_TASK + 1)
 
     # The texts are sorted so that a task that is run again cuts the same slices, and the replies still fit them.
     parcels = (
         texts.select("key", "text")
+        .coalesce(tasks)
         .sortWithinPartitions("key")
         .mapInArrow(shipped(sender.post), from_arrow_schema(PARCELS))
         .withColumn("lane", F.pmod(F.hash("sender"), lanes))
@@ -111,20 +131,25 @@ class _Sender:
         carrier = int(documents[0]) % self.shards
         yield pack("texts", carrier, number, documents, *self._own_sums(len(documents), words, repeaters))
         if len(entries):
-            by_key = np.argsort(entries)
-            entries = entries[by_key]
-            is_new = np.append(True, entries[1:] != entries[:-1])
-            yield pack("uses", carrier, number, np.sort(np.cumsum(is_new) - 1 << _OWNER_BITS | owners[by_key]))
-            yield from deal("keys", self.shards, number, entries.compress(is_new))
+            # The texts of each key stay in order, so the uses are sorted, which packs best.
+            entries, by_key = in_order(entries)
+            entries, uses = runs(entries)
+            uses <<= _OWNER_BITS
+            uses |= owners.take(by_key)
+            yield pack("uses", carrier, number, uses)
+            yield from deal("keys", self.shards, number, entries)
 
     def _entries(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The keys of the n-grams that the model may have seen, the text of each, and the text of each repeat."""
         grams, owners = grams_of(words, self.order)
-        entries, askers = [], []
+        entries, askers, owners = [], [], owners.astype(np.uint16)
+        travels, is_start = np.arange(len(owners)), grams[0] == START
         for keys in suffix_keys(grams):
-            travels = np.flatnonzero(self.seen.admits(keys))
-            entries.append(keys[travels])
-            askers.append(owners[travels].astype(np.uint16))
+            travels = travels.compress(self.seen.admits(keys.take(travels)))
+            entries.append(keys.take(travels))
+            askers.append(owners.take(travels))
+            # The model has a longer n-gram only if it has this one and the one before it. Only starts precede a start.
+            travels = travels.compress((np.diff(travels, prepend=-1) == 1) | is_start.take(travels))
         return np.concatenate(entries), np.concatenate(askers), _repeaters(grams, keys, owners)
 
     def _own_sums(self, count: int, words: Words, repeaters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,14 +162,15 @@ class _Sender:
 def _answer(weights: pa.Table, parcels: pa.Table) -> pa.Table:
     """The same parcels, with the weights of the keys in their place. An unknown key weighs nothing."""
     known, *columns = opened(parcels_in(weights), "weights", 3) if len(weights) else np.zeros((3, 1), np.int64)
-
-    def weighed(parcel: Parcel) -> Parcel:
-        (asked,) = parcel.columns()
-        at = np.searchsorted(known[:-1], asked)
-        is_known = known[at] == asked
-        return pack("weights", parcel.shard, parcel.sender, *(column[at] * is_known for column in columns))
-
-    return as_table(weighed(parcel) if parcel.kind == "keys" else parcel for parcel in parcels_in(parcels))
+    directory, received = Directory(known), parcels_in(parcels)
+    answers = [parcel for parcel in received if parcel.kind != "keys"]
+    for bundle in bundles(received, "keys"):
+        (asked,) = opened(bundle, "keys", 1)
+        at = directory.places(asked)
+        is_known = known.take(at) == asked
+        labels = [(parcel.shard, parcel.sender, parcel.size) for parcel in bundle]
+        answers += pack_all("weights", labels, *(column.take(at) * is_known for column in columns))
+    return as_table(answers)
 
 
 def _add_up(replies: pa.Table) -> pa.Table:
